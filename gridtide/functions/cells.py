@@ -15,15 +15,12 @@ from gridtide.functions.names import quoted
 MISSING_MARK = "-"
 
 # The accepted times: `Feb 3, 2024 1:15 PM`, `Feb 3, 2024`, `2024-02-03 13:15:00`, `2024-02-03`.
-_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_SPELLED_FORMAT = "MMM d, yyyy[ h:mm a]"
 _YEAR = r"(?!0000)\d{4}"
 _SPELLED_TIME = rf"(?i)^ *[a-z]{{3}} \d\d?, {_YEAR}(?: (?:0?[1-9]|1[0-2]):[0-5]\d [ap]m)? *\z"
 _ISO_TIME = rf"^ *{_YEAR}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *\z"
 _NON_FINITE = r"(?i)^ *[+-]?(?:nan|inf|infinity) *\z"
 
-# A number written with fewer characters than this cannot overflow a double.
-_OVERFLOW_LENGTH = 309
-
 
 @dataclass(frozen=True)
 class NumberFormat:
@@ -52,9 +49,9 @@ def parse_number(name: str, number_format: NumberFormat = DECIMAL_POINT) -> Colu
         plain = f'replace({plain}, r"{number_format.thousands}")'
     if number_format.decimal != ".":
         plain = f"replace({plain}, '{number_format.decimal}', '.')"
-    value = f"try_cast({plain} AS DOUBLE)"
-    is_finite = f"octet_length({cell}) < {_OVERFLOW_LENGTH} OR abs({value}) < double('inf')"
-    return F.expr(f"if({cell} RLIKE r\"{number_format.pattern}\" AND ({is_finite}), {value}, NULL)")
+    value = f'try_cast(if({cell} RLIKE r"{number_format.pattern}", {plain}, NULL) AS DOUBLE)'
+    # Modulo infinity keeps a finite number and turns an overflow into NaN, in one evaluation.
+    return F.expr(f"nanvl({value} % double('inf'), NULL)")
 
 
 def parse_time(name: str) -> Column:
@@ -90,21 +87,11 @@ def is_non_finite_text(cell: Column) -> Column:
 
 
 def _time_sql(cell: str) -> str:
-    # Built from its fields: Spark's lenient pattern parser goes through the session's zone
-    # and would shift the hour that a clock change skips.
-    def field(text: str) -> str:
-        return f"try_cast({text} AS INT)"
-
-    year = field(f"substr(substring_index({cell}, ',', -1), 2, 4)")
-    month = f"find_in_set(lower(substr(ltrim({cell}), 1, 3)), '{_MONTHS}')"
-    day = field(f"substr(substring_index({cell}, ',', 1), -2)")
-    hour = field(f"substr(substring_index({cell}, ':', 1), -2)")
-    afternoon = f"if(substr(rtrim({cell}), -2, 1) IN ('P', 'p'), 12, 0)"
-    minute = field(f"substr(substring_index({cell}, ':', -1), 1, 2)")
-    has_clock = f"contains({cell}, ':')"
+    # The pattern parser yields an instant. Reading the cell as UTC and counting from the epoch
+    # keeps the session's zone from shifting the hour that a clock change skips.
+    instant = f"try_to_timestamp(concat(trim({cell}), 'Z'), '{_SPELLED_FORMAT}X')"
     return f"""CASE
-        WHEN {cell} RLIKE r'{_SPELLED_TIME}' THEN try_make_timestamp_ntz(
-            {year}, {month}, {day},
-            if({has_clock}, {hour} % 12 + {afternoon}, 0), if({has_clock}, {minute}, 0), 0)
+        WHEN {cell} RLIKE r'{_SPELLED_TIME}'
+        THEN TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * unix_seconds({instant})
         WHEN {cell} RLIKE r'{_ISO_TIME}' THEN try_cast({cell} AS TIMESTAMP_NTZ)
     END"""

@@ -2,11 +2,17 @@
 
 Frames count rows and end at the current one, so absent hours stretch them and a null keeps its
 place.
+
+Spark aggregates a sliding frame afresh for every row. Long frames are therefore put together from
+lagged summaries of short ones: a week is seven days, which is 31 steps instead of 168. Nothing is
+ever subtracted, so no rounding error builds up along a series.
 """
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gridtide.functions.arithmetic import total
+
 DAY_ROWS = 24
 WEEK_ROWS = 168
 
@@ -16,9 +22,22 @@ def trailing(window: WindowSpec, rows: int) -> WindowSpec:
     return window.rowsBetween(1 - rows, Window.currentRow)
 
 
+def piece_offsets(rows: int) -> range:
+    """How many rows back each piece of a frame ends; the step is the length of a piece."""
+    return range(0, rows, DAY_ROWS if rows % DAY_ROWS == 0 else rows)
+
+
 def rolling_mean(value: Column, window: WindowSpec, rows: int) -> Column:
     """Mean of the values present in the frame; one is enough."""
-    return F.avg(value).over(trailing(window, rows))
+    offsets = piece_offsets(rows)
+    piece = trailing(window, offsets.step)
+    if len(offsets) == 1:
+        return F.avg(value).over(piece)
+    sums, counts = F.coalesce(F.sum(value).over(piece), F.lit(0.0)), F.count(value).over(piece)
+    return F.try_divide(
+        total(F.lag(sums, back, 0.0).over(window) for back in offsets),
+        total(F.lag(counts, back, 0).over(window) for back in offsets),
+    )
 
 
 def full_rolling_mean(value: Column, window: WindowSpec, rows: int) -> Column:

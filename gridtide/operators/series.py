@@ -75,17 +75,21 @@ class Series:
             lambda long: long.withColumn(name, F.col("_position")),
         )
 
-    def framed(self, lookback: int, derive: Derive) -> Series:
-        """Add the window columns of ``derive``, which may look ``lookback`` rows back."""
+    def framed(self, lookback: int, *steps: Derive) -> Series:
+        """Add the window columns of each step. Together they may look ``lookback`` rows back."""
+
+        def derived(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            for derive in steps:
+                rows = rows.withColumns(derive(window))
+            return rows
 
         def with_overlap(long: DataFrame) -> DataFrame:
             own = self._chunk_of(F.col("_position"))
             last_reached = self._chunk_of(F.col("_position") + lookback)
             copies = long.withColumn("_chunk", F.explode(F.sequence(own, last_reached)))
-            derived = copies.withColumns(derive(self._chunked))
-            return derived.where(F.col("_chunk") == own).drop("_chunk")
+            return derived(copies, self._chunked).where(F.col("_chunk") == own).drop("_chunk")
 
-        return self._apply(lambda short: short.withColumns(derive(self._whole)), with_overlap)
+        return self._apply(lambda short: derived(short, self._whole), with_overlap)
 
     def carried(self, name: str, value: Column) -> Series:
         """Add the last non-null ``value`` up to each row, however far back it lies."""

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.functions.frames import DAY_ROWS, WEEK_ROWS, trailing
+from gridtide.functions.frames import DAY_ROWS, WEEK_ROWS
 from gridtide.functions.moments import correlation, pearson
 from gridtide.operators.correlation import TOP_COUNT, moments_against, strength_rank
 from gridtide.operators.joins import join_on_time
 from gridtide.operators.regression import fit_linear_models
+from gridtide.operators.rolling import rolling_moments
 from gridtide.operators.series import Series
 from gridtide.sources.catalog import HOME_ZONE, INTERVAL_KEY, Catalog
 
@@ -52,22 +53,12 @@ def rolling_load_price_correlation(
     """
     catalog = Catalog(spark, data_dir)
     pairs = _beside_price(catalog, zone, {"actual_consumption": ["residual_load"]}).dropna()
-
-    def moments(window: WindowSpec) -> dict[str, Column]:
-        frame = trailing(window, WEEK_ROWS)
-        return {
-            "n": F.count("*").over(frame),
-            "load_variance": F.var_pop("residual_load").over(frame),
-            "price_variance": F.var_pop(zone).over(frame),
-            "covariance": F.covar_pop("residual_load", zone).over(frame),
-        }
-
-    corr = pearson(F.col("covariance"), F.col("load_variance"), F.col("price_variance"))
-    slope = F.try_divide("covariance", "load_variance")
+    pairs = pairs.toDF(*INTERVAL_KEY, "y", "x")
+    series = Series.of(pairs, ["area_id"], ["start_ts"], catalog.raw("day_ahead_prices"))
+    corr = pearson(F.col("cov_x_y"), F.col("cov_x_x"), F.col("cov_y_y"))
+    slope = F.try_divide("cov_x_y", "cov_x_x")
     return (
-        Series.of(pairs, ["area_id"], ["start_ts"], catalog.raw("day_ahead_prices"))
-        .framed(WEEK_ROWS, moments)
-        .rows()
+        rolling_moments(series, ["x", "y"], WEEK_ROWS)
         .withColumn("corr", F.when(F.col("n") >= DAY_ROWS, corr))
         .select(*INTERVAL_KEY, "n", "corr", F.when(F.col("corr").isNotNull(), slope).alias("slope"))
     )

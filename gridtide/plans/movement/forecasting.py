@@ -20,12 +20,7 @@ from gridtide.operators.columns import union_all
 from gridtide.operators.ranks import ranked_values
 from gridtide.operators.sampling import TEST_SHARE
 from gridtide.plans.movement.classifying import on_test_rows, store_with_metrics, with_rounds
-from gridtide.plans.movement.examples import (
-    EXAMPLE_KEY,
-    FEATURE_BINS,
-    basket_periods,
-    examples_of,
-)
+from gridtide.plans.movement.examples import EXAMPLE_KEY, basket_periods, examples_of
 from gridtide.session import concurrently
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import OutputFolder, from_records
@@ -33,6 +28,9 @@ from gridtide.sources.scratch import materialize
 
 FOLD_STARTS = ("2024-01-01", "2024-07-01", "2025-01-01")
 
+# No sharp threshold decides the next move, so the forecast needs fewer bins than the classifiers.
+FORECAST_BINS = {"rolling_mean": 24, "price_change": 48, "lag_1": 24}
+
 _TRIAL_SCHEMA = (
     "model STRING, depth INT, rate DOUBLE, rounds INT, n_folds INT, validation_loss DOUBLE"
 )
@@ -118,7 +116,7 @@ def boost_until_no_gain(
         examples = next_hour_examples(Catalog(spark, data_dir))
         (cut,) = periods_at(examples, [1 - TEST_SHARE])
         is_validation = F.col("period") > cut
-        binning = Binning.fit(examples.where(~is_validation), FEATURE_BINS["hour"])
+        binning = Binning.fit(examples.where(~is_validation), FORECAST_BINS)
         booster.start(examples, binning, "target", is_validation)
     while len(booster.curve) <= rounds and not booster.has_stalled(min_gain, patience):
         booster.add_round(BoosterSettings(depth, rate))
@@ -145,7 +143,7 @@ def tune_booster_settings(
     examples = next_hour_examples(Catalog(spark, data_dir))
     cuts = periods_at(examples, [Fraction(n, folds + 1) for n in range(1, folds + 1)])
     block = total((F.col("period") > cut).cast("int") for cut in cuts)
-    binning = Binning.fit(examples.where(block == 0), FEATURE_BINS["hour"])
+    binning = Binning.fit(examples.where(block == 0), FORECAST_BINS)
     candidates = [
         (name, replace(usual, depth=depth, rate=rate, rounds=rounds))
         for name, usual in ENSEMBLE.items()
@@ -182,7 +180,7 @@ def periods_at(examples: DataFrame, shares: Sequence[Fraction]) -> list[Column]:
 
 def _train(examples: DataFrame, rounds: int) -> Classifier:
     settings = with_rounds(SINGLE, rounds)
-    return Classifier.train(examples, EXAMPLE_KEY, FEATURE_BINS["hour"], "target", settings)
+    return Classifier.train(examples, EXAMPLE_KEY, FORECAST_BINS, "target", settings)
 
 
 def _cross_validate(

@@ -7,6 +7,7 @@ from gridtide.functions.arithmetic import percent_change, row_mean
 from gridtide.functions.frames import DAY_ROWS, WEEK_ROWS, full_rolling_mean, price_history
 from gridtide.functions.moments import correlation, paired_moments
 from gridtide.functions.periods import HOUR, shifted
+from gridtide.operators.rolling import rolling_moments
 from gridtide.operators.series import Series, framed_by_clock
 from gridtide.sources.catalog import HOME_ZONE, INTERVAL_KEY, Catalog, Measures
 from gridtide.sources.scratch import materialize
@@ -82,21 +83,19 @@ def price_spikes(
     """
     catalog = Catalog(spark, data_dir)
     prices = catalog.values("day_ahead_prices", [zone]).withColumnRenamed(zone, "price").dropna()
-
-    def baseline(window: WindowSpec) -> dict[str, Column]:
-        before = window.rowsBetween(-WEEK_ROWS, -1)
-        return {
-            "baseline_n": F.count("price").over(before),
-            "baseline_mean": F.avg("price").over(before),
-            "baseline_sd": F.stddev_samp("price").over(before),
-        }
-
+    series = Series.of(prices, ["area_id"], ["start_ts"], catalog.raw("day_ahead_prices"))
+    n = F.col("n")
     return (
-        Series.of(prices, ["area_id"], ["start_ts"], catalog.raw("day_ahead_prices"))
-        .framed(WEEK_ROWS, baseline)
-        .rows()
+        rolling_moments(series, ["price"], WEEK_ROWS, skip=1)
+        .where((n >= DAY_ROWS) & (F.col("cov_price_price") > 0))
+        .select(
+            *prices.columns,
+            n.alias("baseline_n"),
+            F.col("mean_price").alias("baseline_mean"),
+            F.sqrt(F.try_divide(F.col("cov_price_price") * n, n - 1)).alias("baseline_sd"),
+        )
         .withColumn("z_score", F.try_divide(F.col("price") - F.col("baseline_mean"), "baseline_sd"))
-        .where((F.col("baseline_n") >= DAY_ROWS) & (F.abs("z_score") > deviations))
+        .where(F.abs("z_score") > deviations)
     )
 
 

@@ -3,7 +3,11 @@ WITH joined AS (
     SELECT p.row_id AS price_row_id, s.row_id AS scheduled_row_id, area_id, start_ts,
         germany AS price, net_export AS scheduled
     FROM timed_day_ahead_prices p JOIN timed_scheduled_exchanges s USING (area_id, start_ts)
-    WHERE coalesce(*COLUMNS('^[a-z]+$|port$')) IS NOT NULL
+    WHERE coalesce(
+        germany, belgium, france, netherlands, switzerland, austria, denmark, norway, sweden,
+        poland, czechia, hungary, net_export, netherlands_export, netherlands_import, france_export,
+        france_import, switzerland_export, switzerland_import, austria_export, austria_import
+    ) IS NOT NULL
 ), lines AS (
     SELECT area_id, count(price + scheduled) AS n, line_slope(price, scheduled) AS slope,
         regr_avgy(price, scheduled) - slope * regr_avgx(price, scheduled) AS intercept

@@ -38,9 +38,7 @@ DELIVERY_ORDER = ("received_at", "row_id")
 _IDENTITY = ("row_id", "market_id", "area_id", "received_at")
 _TIMES = ("start_date", "end_date", "start_ts", "end_ts")
 
-# A table of few files and this little data per core may hold too few row groups to keep the
-# cores busy. Below the lower bound, spreading it costs more than it saves.
-_SPREAD_BYTES_PER_CORE = 16 << 20
+# Below this size, spreading a file over the cores costs more than it saves.
 _SPREAD_MIN_BYTES = 512 << 10
 
 Measures = Sequence[str] | None
@@ -189,10 +187,10 @@ def latest_delivery(timed: DataFrame) -> DataFrame:
 
 
 def spread(table: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal a small table out to all cores by ``key``. A large one is read in parallel anyway."""
+    """Deal a table out to all cores by ``key`` if it is one file of too few row groups for them."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if not 0 < filesystem.count_entries(spark, path) < cores:
-        return table
-    is_small = _SPREAD_MIN_BYTES < filesystem.size_of(spark, path) < cores * _SPREAD_BYTES_PER_CORE
-    return table.repartition(cores, key) if is_small else table
+    is_sizeable_file = filesystem.file_size(spark, path) > _SPREAD_MIN_BYTES
+    if is_sizeable_file and filesystem.count_row_groups(spark, path) <= cores // 2:
+        return table.repartition(cores, key)
+    return table

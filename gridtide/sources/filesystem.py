@@ -48,10 +48,21 @@ def count_entries(spark: SparkSession, path: str) -> int:
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """Bytes stored at or below ``path``."""
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a plain file; 0 for anything else."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+
+
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """Into how many pieces a Parquet file can be split for reading."""
+    system, location = _resolve(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, system.getConf()))
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
