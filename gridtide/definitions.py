@@ -49,18 +49,23 @@ def has_definition(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """The named statement, made self-contained by putting everything that it uses before it."""
+    """The named statement, ready to run."""
+    return self_contained(_statements()[name])
+
+
+def self_contained(query: str) -> str:
+    """The query with everything that it uses put before it, and its macros expanded."""
     parts: dict[str, str] = {}
 
-    def include(relation: str) -> None:
-        text = re.sub("--.*", "", _statements()[relation])
+    def include(relation: str, text: str) -> None:
+        text = re.sub("--.*", "", text)
         for word in re.findall(r"\w+", text):
             if word in _statements() and word not in parts:
-                include(word)
+                include(word, _statements()[word])
         parts[relation] = f"{relation} AS MATERIALIZED ({text})"
 
-    include(name)
-    statement = "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
+    include("result", query)
+    statement = "WITH " + ",\n".join(parts.values()) + "\nSELECT * FROM result"
     return re.sub(
         rf"({'|'.join(_MACROS)})\(([\w.]+)(?:, ([\w.]+))?\)",
         lambda call: _MACROS[call[1]].replace("$1", call[2]).replace("$2", call[3] or ""),
@@ -70,7 +75,9 @@ def definition(name: str) -> str:
 
 @cache
 def _statements() -> dict[str, str]:
-    statements = {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+    statements = {
+        path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")
+    }
     for name, dataset in DATASETS.items():
         numbers = ", ".join(f"read_number({measure}) AS {measure}" for measure in dataset.measures)
         for view, text in _DATASET_VIEWS.items():

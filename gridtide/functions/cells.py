@@ -39,7 +39,6 @@ class NumberFormat:
 
 
 DECIMAL_POINT = NumberFormat()
-DECIMAL_COMMA = NumberFormat(decimal=",", thousands=None)
 
 
 def parse_number(name: str, number_format: NumberFormat = DECIMAL_POINT) -> Column:

@@ -5,6 +5,7 @@ files with different headers are processed at once. Each rule exists for both.
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def as_doubles(names: Iterable[str]) -> str:
+    """The part of a schema that declares these columns as doubles."""
+    return ", ".join(f"{quoted(name)} DOUBLE" for name in names)
+
+
 def is_time_name(name: str) -> bool:
     """Whether a column of this name holds times."""
     return re.search(_TIME_WORDS, name.lower()) is not None

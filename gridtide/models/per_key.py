@@ -42,7 +42,9 @@ def fit_per_key(
 
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(order)
-        model = small_trees.fit(group[features].to_numpy(), group[label].to_numpy(), depth, rate, rounds)
+        model = small_trees.fit(
+            group[features].to_numpy(), group[label].to_numpy(), depth, rate, rounds
+        )
         return pd.DataFrame([dict(zip(keys, key)) | model])
 
     groups = examples.select(*keys, order, *features, label).groupBy(*keys)
@@ -59,7 +61,9 @@ def predict_per_key(
         if model.empty or group.empty:
             return group.assign(prediction=None)
         classes, trees = model["classes"].iloc[0], model["trees"].iloc[0]
-        return group.assign(prediction=small_trees.predict(classes, trees, group[features].to_numpy()))
+        return group.assign(
+            prediction=small_trees.predict(classes, trees, group[features].to_numpy())
+        )
 
     paired = rows.groupBy(*keys).cogroup(models.groupBy(*keys))
     return paired.applyInPandas(predict, _extended(rows, "prediction INT"))

@@ -13,7 +13,9 @@ def fit(features: np.ndarray, labels: np.ndarray, depth: int, rate: float, round
     """Boost until every example is classified correctly, or for ``rounds`` rounds."""
     classes, codes = np.unique(labels, return_inverse=True)
     edges = np.quantile(features, np.arange(1, _BINS) / _BINS, axis=0, method="midpoint").T
-    bins = np.stack([np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)], axis=1)
+    bins = np.stack(
+        [np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)], axis=1
+    )
     indicators = np.eye(len(classes))[codes]
     scores = np.zeros_like(indicators)
     trees = []

@@ -42,7 +42,9 @@ class StagewiseBooster:
         """The round with the least validation loss, the earliest on a tie."""
         return min(self.curve, key=lambda point: point["validation_loss"] or 0.0)["round_no"]
 
-    def start(self, examples: DataFrame, binning: Binning, target: str, is_validation: Column) -> None:
+    def start(
+        self, examples: DataFrame, binning: Binning, target: str, is_validation: Column
+    ) -> None:
         """Store the cells of the examples as round 0."""
         self.out.write_note("bins", binning.edges)
         with binning.cells(examples, target, **{IS_VALIDATION: is_validation}) as cells:
@@ -75,7 +77,9 @@ class StagewiseBooster:
                 minWeightFractionPerNode=leaf_share(settings, self.curve[0]["n_train"]),
                 seed=0,
             )
-            tree = learner.fit(fitting.withColumn("label", indicator(label) - F.col(score_name(label))))
+            tree = learner.fit(
+                fitting.withColumn("label", indicator(label) - F.col(score_name(label)))
+            )
             tree.write().overwrite().save(self._tree_path(len(self.curve), label))
             return tree
 

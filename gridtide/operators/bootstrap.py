@@ -84,5 +84,7 @@ def _resampled_fits(
 
 def _percentile(ordered: Column, share: float) -> Column:
     rank = (F.size(ordered) - 1) * share
-    below, above = F.get(ordered, F.floor(rank).cast("int")), F.get(ordered, F.ceil(rank).cast("int"))
+    below, above = F.get(ordered, F.floor(rank).cast("int")), F.get(
+        ordered, F.ceil(rank).cast("int")
+    )
     return below + (rank - F.floor(rank)) * (above - below)

@@ -132,7 +132,9 @@ class Series:
                 .withColumn("_carry", running(F.col("_carry")).over(before))
             )
             merged = merge(F.col("_carry"), running(value).over(up_to(self._chunked, 0)))
-            return attach(chunks, carry, chunk_key).withColumn(name, merged).drop("_chunk", "_carry")
+            return attach(chunks, carry, chunk_key).withColumn(name, merged).drop(
+                "_chunk", "_carry"
+            )
 
         whole = running(value).over(up_to(self._whole, 0))
         return self._apply(lambda short: short.withColumn(name, whole), with_carry)
@@ -175,7 +177,9 @@ def framed_by_clock(
     )
 
 
-def _with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     # Stored, because the ranges of a sort come from a sample and may differ if it runs again.
     ranged = materialize(
         rows.orderBy(*keys, *order).withColumns(

@@ -10,5 +10,6 @@ WITH zones AS (
     FROM zones
 )
 SELECT * EXCLUDE (n_given),
-    (list_count(list_value(*COLUMNS(* EXCLUDE (row_id, market_id, n_given)))) - n_given)::INT AS n_filled
+    (list_count(list_value(*COLUMNS(* EXCLUDE (row_id, market_id, n_given)))) - n_given)::INT
+        AS n_filled
 FROM filled

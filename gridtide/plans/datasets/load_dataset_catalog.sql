@@ -5,10 +5,12 @@ WITH names AS (
         'forecast_generation', 'physical_flows', 'scheduled_exchanges', 'balancing_energy',
         'operator_costs', 'installed_capacity']) AS dataset
 ), parsed AS (
-    SELECT dataset, row_id, area_id, read_time(start_date) AS start_ts, read_time(end_date) AS end_ts,
+    SELECT dataset, row_id, area_id, read_time(start_date) AS start_ts,
+        read_time(end_date) AS end_ts,
         coalesce(start_ts, end_ts) IS NOT NULL AS is_kept,
         list_count(list_transform(
-            list_transform(cells, lambda entry: entry.value), lambda cell: read_number(cell))) AS numbers
+            list_transform(cells, lambda entry: entry.value),
+                lambda cell: read_number(cell))) AS numbers
     FROM dataset_rows
 )
 SELECT dataset, count(row_id) AS n_rows,

@@ -38,12 +38,16 @@ def load_dataset_catalog(
     typed tables.
     """
     catalog, out = Catalog(spark, data_dir), OutputFolder(spark, output_dir)
-    sizes = concurrently(spark, lambda name: {"dataset": name, "n_rows": catalog.raw(name).count()}, datasets)
+    sizes = concurrently(
+        spark, lambda name: {"dataset": name, "n_rows": catalog.raw(name).count()}, datasets
+    )
 
     def store(name: str) -> DataFrame:
         table = out.store(name, refined(catalog, name))
         n_numbers = row_count(measures_of(table)).alias("n_numbers")
-        return table.select(F.lit(name).alias("dataset"), "area_id", "start_ts", "end_ts", n_numbers)
+        return table.select(
+            F.lit(name).alias("dataset"), "area_id", "start_ts", "end_ts", n_numbers
+        )
 
     contents = (
         union_all(concurrently(spark, store, datasets))

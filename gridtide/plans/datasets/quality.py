@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.arithmetic import choose
 from gridtide.functions.cells import MISSING_MARK, is_non_finite_text, parse_number, parse_time
-from gridtide.functions.periods import HOUR, QUARTER_HOUR, to_seconds
+from gridtide.functions.periods import DAY, HOUR, QUARTER_HOUR, to_seconds
 from gridtide.operators.columns import union_all
 from gridtide.operators.series import Series
 from gridtide.sources.catalog import DATASETS, Catalog
@@ -39,7 +39,9 @@ def strict_time_check(
     With ``strict``, any such cell then fails the job.
     """
     out = OutputFolder(spark, output_dir)
-    return quarantine_times(Catalog(spark, data_dir), out, datasets, strict, ["start_date", "end_date"])
+    return quarantine_times(
+        Catalog(spark, data_dir), out, datasets, strict, ["start_date", "end_date"]
+    )
 
 
 def quarantine_times(
@@ -58,7 +60,9 @@ def quarantine_times(
     )
     unreadable = cells.where(F.col("raw_text").isNotNull() & parse_time("raw_text").isNull())
     stored = out.store(
-        "unreadable_times", unreadable.select("dataset", "row_id", "column_name", "area_id", "raw_text")
+        "unreadable_times", unreadable.select(
+            "dataset", "row_id", "column_name", "area_id", "raw_text"
+        )
     )
     bad = stored.first() if strict else None
     if bad:
@@ -72,7 +76,7 @@ def quarantine_times(
 def measure_quality_audit(
     spark: SparkSession, data_dir: str, *, datasets: Sequence[str] = tuple(DATASETS)
 ) -> DataFrame:
-    """Count per market and measure the cells that are null, missing, numbers, non-finite or junk."""
+    """Count per market and measure the null, missing, numeric, non-finite and junk cells."""
     catalog = Catalog(spark, data_dir)
     cells = union_all(
         catalog.cells(name)
@@ -115,7 +119,34 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         Series.of(starts.distinct(), keys, ["start_ts"], sized_by=delivered)
         .framed(1, lambda window: {"gap_after": F.lag("start_ts").over(window)})
         .rows()
-        .withColumn("missing_steps", F.ceil(distance / choose(F.col("dataset"), EXPECTED_STEPS)) - 1)
+        .withColumn(
+            "missing_steps", F.ceil(distance / choose(F.col("dataset"), EXPECTED_STEPS)) - 1
+        )
         .where(F.col("missing_steps") > 0)
         .select(*keys, "gap_after", F.col("start_ts").alias("resumes_at"), "missing_steps")
     )
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per dataset and market how long after its start an interval is first and last delivered.
+
+    This shows how long a result has to be treated as provisional. Delays are in hours, and
+    negative for figures that are published ahead.
+    """
+    catalog = Catalog(spark, data_dir)
+    delay = to_seconds(F.col("received_at")) - to_seconds(F.col("start_ts"))
+    deliveries = union_all(
+        catalog.timed(name, []).withColumn("dataset", F.lit(name)) for name in EXPECTED_STEPS
+    )
+    return (
+        deliveries.groupBy("dataset", "market_id", "area_id", "start_ts")
+        .agg(F.count("*").alias("n"), F.min(delay).alias("first"), F.max(delay).alias("last"))
+        .groupBy("dataset", "market_id")
+        .agg(
+            F.count("*").alias("n_intervals"),
+            F.count_if(F.col("first") > DAY).alias("n_over_a_day_late"),
+            F.count_if(F.col("n") > 1).alias("n_redelivered"),
+            (F.avg("first") / HOUR).alias("mean_first_delay"),
+            (F.max("last") / HOUR).alias("max_last_delay"),
+        )
+    )

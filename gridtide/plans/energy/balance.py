@@ -15,7 +15,9 @@ _BALANCE_TERMS = {
 }
 
 
-def hourly_energy_balance(spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE) -> DataFrame:
+def hourly_energy_balance(
+    spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE
+) -> DataFrame:
     """Sum load, generation and net export to whole hours, and set them beside the price.
 
     A sum is null unless all four quarter-hours have a value, so that an incomplete hour never
@@ -23,7 +25,9 @@ def hourly_energy_balance(spark: SparkSession, data_dir: str, *, zone: str = HOM
     """
     catalog = Catalog(spark, data_dir)
     readings = union_all(
-        catalog.values(dataset, [measure]).toDF(*INTERVAL_KEY, "mwh").withColumn("term", F.lit(term))
+        catalog.values(dataset, [measure]).toDF(*INTERVAL_KEY, "mwh").withColumn(
+            "term", F.lit(term)
+        )
         for term, (dataset, measure) in _BALANCE_TERMS.items()
     )
 
@@ -35,7 +39,9 @@ def hourly_energy_balance(spark: SparkSession, data_dir: str, *, zone: str = HOM
     return (
         readings.groupBy("area_id", hour_start(F.col("start_ts")).alias("hour_ts"))
         .agg(*map(whole_hour, _BALANCE_TERMS))
-        .withColumn("balance_mwh", F.col("generation_mwh") - F.col("load_mwh") - F.col("net_export_mwh"))
+        .withColumn(
+            "balance_mwh", F.col("generation_mwh") - F.col("load_mwh") - F.col("net_export_mwh")
+        )
         .join(prices, ["area_id", "hour_ts"], "left")
     )
 
@@ -59,12 +65,8 @@ def monthly_costs_and_prices(
             F.stddev_samp(zone).alias("sd_price"),
         )
     )
-    # The table also has a row for each whole month, which starts with its first quarter-hour.
-    quarter_hours = catalog.timed(
-        "balancing_energy", ["volume_up", "volume_down"], end_ts=end_time()
-    ).where(F.col("end_ts") == shifted(F.col("start_ts"), QUARTER_HOUR))
     balancing = (
-        latest_delivery(quarter_hours)
+        quarter_hour_balancing(catalog)
         .groupBy("area_id", month)
         .agg(F.sum("volume_up").alias("up_mwh"), F.sum("volume_down").alias("down_mwh"))
     )
@@ -74,3 +76,13 @@ def monthly_costs_and_prices(
         .fillna(0, "n_prices")
         .drop("month")
     )
+
+
+def quarter_hour_balancing(catalog: Catalog) -> DataFrame:
+    """The latest balancing volumes of every quarter-hour.
+
+    The dataset also has a row for each whole month, which starts with the month's first
+    quarter-hour and must not be taken for a correction of it.
+    """
+    rows = catalog.timed("balancing_energy", ["volume_up", "volume_down"], end_ts=end_time())
+    return latest_delivery(rows.where(F.col("end_ts") == shifted(F.col("start_ts"), QUARTER_HOUR)))

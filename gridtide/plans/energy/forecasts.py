@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.moments import correlation, paired_moments, slope
 from gridtide.functions.periods import HOUR, hour_start, month_start, to_seconds
+from gridtide.operators.joins import join_on_time
+from gridtide.plans.energy.balance import quarter_hour_balancing
 from gridtide.sources.catalog import (
     BORDERS,
     DIRECTIONS,
@@ -73,6 +76,31 @@ def unscheduled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def balancing_against_load_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per area and month how much balancing energy follows the load forecast's error.
+
+    ``slope`` is the net upward energy activated per MWh by which the load exceeded its forecast.
+    """
+    catalog = Catalog(spark, data_dir)
+    volumes = quarter_hour_balancing(catalog).select(*INTERVAL_KEY, "volume_up", "volume_down")
+    others = {"_forecast": catalog.values("forecast_consumption", ["grid_load"]), "": volumes}
+    error = F.col("grid_load") - F.col("grid_load_forecast")
+    return (
+        join_on_time(catalog.values("actual_consumption", ["grid_load"]), others, INTERVAL_KEY)
+        .groupBy("area_id", month_start(F.col("start_ts")).alias("month"))
+        .agg(*paired_moments(error, F.col("volume_up") - F.col("volume_down")))
+        .select(
+            "area_id",
+            "month",
+            "n",
+            F.col("mean_x").alias("mean_error"),
+            F.col("mean_y").alias("mean_net_up"),
+            correlation().alias("corr"),
+            slope().alias("slope"),
+        )
+    )
+
+
 def _error_scores(error: Column) -> list[Column]:
     return [
         F.avg(error).alias("bias"),

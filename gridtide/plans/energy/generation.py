@@ -30,7 +30,9 @@ def capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("mwh").alias("n"), F.sum("mwh").alias("energy_mwh"))
     )
     capacity = _by_source(catalog.values("installed_capacity", SOURCES), "capacity_mw")
-    possible = F.when(F.col("capacity_mw") > 0, F.col("capacity_mw") * _HOURS_PER_READING * F.col("n"))
+    possible = F.when(
+        F.col("capacity_mw") > 0, F.col("capacity_mw") * _HOURS_PER_READING * F.col("n")
+    )
     return (
         output.withColumn("start_ts", F.trunc("month", "year").cast("timestamp_ntz"))
         .join(capacity, [*INTERVAL_KEY, "source"], "left")

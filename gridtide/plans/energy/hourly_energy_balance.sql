@@ -1,8 +1,10 @@
 -- Whole-hour sums of load, generation and net export beside the price.
 WITH readings AS (
     SELECT area_id, start_ts, grid_load AS load_mwh FROM latest_actual_consumption
-    UNION ALL BY NAME SELECT area_id, start_ts, total AS generation_mwh FROM latest_actual_generation
-    UNION ALL BY NAME SELECT area_id, start_ts, net_export AS net_export_mwh FROM latest_physical_flows
+    UNION ALL BY NAME SELECT area_id, start_ts,
+        total AS generation_mwh FROM latest_actual_generation
+    UNION ALL BY NAME SELECT area_id, start_ts,
+        net_export AS net_export_mwh FROM latest_physical_flows
 ), hours AS (
     SELECT area_id, date_trunc('hour', start_ts) AS hour_ts,
         CASE WHEN count(COLUMNS('_mwh')) = 4 THEN sum(COLUMNS('_mwh')) END

@@ -11,12 +11,14 @@ WITH costs AS (
 ), quarter_hours AS (
     SELECT * FROM timed_balancing_energy
     WHERE end_ts = start_ts + INTERVAL 15 MINUTE
-    QUALIFY row_number() OVER (PARTITION BY area_id, start_ts ORDER BY received_at DESC, row_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY area_id, start_ts ORDER BY received_at DESC, row_id DESC) = 1
 ), balancing AS (
     SELECT area_id, date_trunc('month', start_ts) AS month,
         sum(volume_up) AS up_mwh, sum(volume_down) AS down_mwh
     FROM quarter_hours
     GROUP BY ALL
 )
-SELECT area_id, start_ts, total_cost, coalesce(n, 0) AS n_prices, mean_price, sd_price, up_mwh, down_mwh
+SELECT area_id, start_ts, total_cost, coalesce(n, 0) AS n_prices, mean_price, sd_price, up_mwh,
+    down_mwh
 FROM costs LEFT JOIN prices USING (area_id, month) LEFT JOIN balancing USING (area_id, month)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from gridtide.functions.frames import DAY_ROWS, WEEK_ROWS
 from gridtide.functions.moments import correlation, pearson
 from gridtide.operators.correlation import TOP_COUNT, moments_against, strength_rank
+from gridtide.operators.groups import attach
 from gridtide.operators.joins import join_on_time
 from gridtide.operators.regression import fit_linear_models
 from gridtide.operators.rolling import rolling_moments
 from gridtide.operators.series import Series
 from gridtide.sources.catalog import HOME_ZONE, INTERVAL_KEY, Catalog
+from gridtide.sources.scratch import materialize
 
 MAIN_DRIVERS = {
     "actual_consumption": ["grid_load"],
@@ -28,7 +30,9 @@ def top_price_drivers(spark: SparkSession, data_dir: str, *, zone: str = HOME_ZO
     joined = _beside_price(catalog, zone, measures)
     candidates = [f"{dataset}/{name}" for dataset, names in measures.items() for name in names]
     return (
-        moments_against(joined.toDF(*INTERVAL_KEY, zone, *candidates), ["area_id"], zone, candidates)
+        moments_against(
+            joined.toDF(*INTERVAL_KEY, zone, *candidates), ["area_id"], zone, candidates
+        )
         .withColumns(
             {
                 "dataset": F.substring_index("name", "/", 1),
@@ -73,6 +77,30 @@ def price_driver_regression(
     return fit_linear_models(joined, ["area_id"], zone, predictors)
 
 
+def merit_order_curve(
+    spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE, steps: int = 10
+) -> DataFrame:
+    """Trace how each area's price rises with residual load, over equally filled load steps.
+
+    Dearer plants run only when load is high, so the curve bends where a line cannot.
+    """
+    pairs = _beside_price(Catalog(spark, data_dir), zone, {"actual_consumption": ["residual_load"]})
+    pairs = materialize(pairs.dropna())
+    ranked = Series.of(pairs, ["area_id"], ["residual_load", "start_ts"]).numbered("rank").rows()
+    step = F.floor(F.col("rank") * steps / F.col("count")).cast("int") + 1
+    return (
+        attach(ranked, pairs.groupBy("area_id").count(), ["area_id"])
+        .groupBy("area_id", step.alias("step"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("residual_load").alias("min_load"),
+            F.max("residual_load").alias("max_load"),
+            F.avg(zone).alias("mean_price"),
+            F.avg((F.col(zone) < 0).cast("double")).alias("negative_share"),
+        )
+    )
+
+
 def _beside_price(catalog: Catalog, zone: str, measures: Mapping[str, Sequence[str]]) -> DataFrame:
     """The latest price and measures of every start that all the datasets have.
 

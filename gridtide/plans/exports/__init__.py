@@ -1 +1,25 @@
 """Jobs on folders of CSV exports in which every file has its own header."""
+
+from gridtide.plans.exports.inspection import (
+    export_folder_status,
+    export_header_catalog,
+    infer_export_schemas,
+    required_columns_check,
+)
+from gridtide.plans.exports.large import refine_large_export, transform_large_export
+from gridtide.plans.exports.readings import load_decimal_comma_files, load_raw_readings
+from gridtide.plans.exports.refine import refine_exports
+from gridtide.plans.exports.transform import transform_exports
+
+__all__ = [
+    "export_folder_status",
+    "export_header_catalog",
+    "infer_export_schemas",
+    "load_decimal_comma_files",
+    "load_raw_readings",
+    "refine_exports",
+    "refine_large_export",
+    "required_columns_check",
+    "transform_exports",
+    "transform_large_export",
+]

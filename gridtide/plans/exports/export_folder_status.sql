@@ -6,7 +6,8 @@ WITH times AS (
     WHERE role = 'time'
     GROUP BY ALL
 ), shapes AS (
-    SELECT file_id, count(*)::INT AS n_columns, count(*) FILTER (role = 'time')::INT AS n_time_columns
+    SELECT file_id, count(*)::INT AS n_columns,
+        count(*) FILTER (role = 'time')::INT AS n_time_columns
     FROM export_header_catalog
     GROUP BY ALL
 ), counts AS (
@@ -15,6 +16,7 @@ WITH times AS (
     FROM shapes JOIN export_grids USING (file_id) LEFT JOIN times USING (file_id)
 )
 SELECT file_id, folder,
-    CASE WHEN status <> 'sound' THEN status WHEN kept_lines = 0 THEN 'empty' ELSE 'ok' END AS status,
+    CASE WHEN status <> 'sound' THEN status WHEN kept_lines = 0 THEN 'empty' ELSE 'ok' END
+        AS status,
     sightings, n_columns, n_time_columns, n_lines, missing_times, kept_lines
 FROM export_grids LEFT JOIN counts USING (file_id)

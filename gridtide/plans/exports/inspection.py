@@ -61,7 +61,9 @@ def export_folder_status(
         "kept_lines": F.count_if(is_line & is_kept()),
     }
     is_sound = F.col("status") == SOUND
-    verdict = F.when(~is_sound, F.col("status")).when(F.col("kept_lines") == 0, EMPTY).otherwise("ok")
+    verdict = F.when(~is_sound, F.col("status")).when(
+        F.col("kept_lines") == 0, EMPTY
+    ).otherwise("ok")
     status = (
         lines_with_times(parse_files(files), keep_lineless=True)
         .withColumn("n_time_columns", F.array_size("time_nos"))
@@ -125,7 +127,9 @@ def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def required_columns_check(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def required_columns_check(
+    spark: SparkSession, data_dir: str, *, strict: bool = False
+) -> DataFrame:
     """Find in each price, generation and flow export the columns that the jobs require.
 
     With ``strict``, a file that lacks any of them fails the job.
@@ -139,7 +143,9 @@ def required_columns_check(spark: SparkSession, data_dir: str, *, strict: bool =
         column_no = first_column_no(lambda header: header["clean_name"].startswith(name))
         return F.struct(name.alias("required_name"), column_no.alias("column_no"))
 
-    files = read_exports(spark, data_dir).withColumn("required", F.flatten(F.array_compact(F.array(*by_mark))))
+    files = read_exports(spark, data_dir).withColumn(
+        "required", F.flatten(F.array_compact(F.array(*by_mark)))
+    )
     findings = (
         sound_files(parse_files(files.where(F.size("required") > 0)))
         .withColumn("found", F.transform("required", locate))

@@ -26,7 +26,9 @@ from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.scratch import cached
 
 
-def load_raw_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_raw_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load all raw exports into the table ``readings``, partitioned by month.
 
     What cannot be loaded goes to ``quarantine`` with a reason: broken files, files without a
@@ -45,7 +47,9 @@ def load_raw_readings(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.drop("month")
 
 
-def load_decimal_comma_files(spark: SparkSession, data_dir: str, *, decimal: str = ",") -> DataFrame:
+def load_decimal_comma_files(
+    spark: SparkSession, data_dir: str, *, decimal: str = ","
+) -> DataFrame:
     """Read the energy columns of flow exports that write 12.5 as ``12,5``, one row per cell."""
     parsed = parse_files(read_exports(spark, data_dir, DECIMAL_COMMA_FOLDER), QUOTED_COMMAS)
     start_no = first_column_no(lambda header: F.trim(header["raw_name"]) == START_HEADER)
@@ -78,7 +82,9 @@ def _start_no() -> Column:
 
 
 def _measure_lines(parsed: DataFrame) -> DataFrame:
-    measures = F.filter("columns", lambda header: header["clean_name"].contains("[") & ~is_repeat(header))
+    measures = F.filter(
+        "columns", lambda header: header["clean_name"].contains("[") & ~is_repeat(header)
+    )
     return _started_lines(parsed, _start_no(), measures).where(F.col("start_no").isNotNull())
 
 

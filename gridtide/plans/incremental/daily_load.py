@@ -20,7 +20,9 @@ _DAY_SCHEMA = (
 )
 
 
-def refresh_daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_daily_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring each area's daily mean and peak load up to date, one year of deliveries at a time.
 
     A finished year is noted under ``loads/`` with its number of rows, and is applied again

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.movement import BASKET_ZONES
+from gridtide.functions.names import as_doubles
 from gridtide.functions.periods import wall_time
 from gridtide.sources.catalog import (
     DELIVERY_ORDER,
@@ -22,6 +23,12 @@ from gridtide.sources.scratch import materialize
 
 FIRST_LOAD_END = "2024-07-01"
 
+_DELIVERY_SCHEMA = "row_id LONG, received_at TIMESTAMP_NTZ"
+_HISTORY_SCHEMA = (
+    "market_id LONG, area_id LONG, start_ts TIMESTAMP_NTZ, "
+    "versions LONG, first_received TIMESTAMP_NTZ"
+)
+
 
 def upsert_price_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cut: str = FIRST_LOAD_END
@@ -53,13 +60,10 @@ class PriceStore:
 
     def __init__(self, out: OutputFolder, zones: Sequence[str] = ZONES):
         self.zones = zones
-        key = "area_id LONG, start_ts TIMESTAMP_NTZ"
-        numbers = ", ".join(f"{zone} DOUBLE" for zone in zones)
-        history = "versions LONG, first_received TIMESTAMP_NTZ"
-        schema = f"{key}, market_id LONG, row_id LONG, received_at TIMESTAMP_NTZ, {numbers}, {history}"
+        schema = f"{_HISTORY_SCHEMA}, {_DELIVERY_SCHEMA}, {as_doubles(zones)}"
         self.prices = KeyedTable(out, "prices", schema, INTERVAL_KEY, "start_ts")
         self.merged_rows = KeyedTable(
-            out, "merged_rows", "row_id LONG, received_at TIMESTAMP_NTZ", DELIVERY_ORDER, "received_at"
+            out, "merged_rows", _DELIVERY_SCHEMA, DELIVERY_ORDER, "received_at"
         )
         self.quarantine = quarantine_table(out)
 

@@ -30,7 +30,8 @@ WITH filled AS (
     FROM labelled
     GROUP BY ALL
 ), grid AS (
-    SELECT is_scaled, area_id, grain, unnest(generate_series(min(period), max(period), step)) AS period
+    SELECT is_scaled, area_id, grain,
+        unnest(generate_series(min(period), max(period), step)) AS period
     FROM labelled
     GROUP BY is_scaled, area_id, grain, step
 )

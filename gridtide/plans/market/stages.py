@@ -98,7 +98,9 @@ class MarketLayers:
         if not self._progress(FINALIZED_TABLE):
             return from_records(spark, [], _DAILY_SCHEMA)
         reader = spark.read.schema(f"{_DAILY_SCHEMA}, grain STRING")
-        return reader.parquet(self.out.path(FINALIZED_TABLE)).where(F.col("grain") == "day").drop("grain")
+        return reader.parquet(
+            self.out.path(FINALIZED_TABLE)
+        ).where(F.col("grain") == "day").drop("grain")
 
     def _progress(self, table: str) -> dict | None:
         return self.out.read_note(f"progress/{table}")
@@ -118,4 +120,8 @@ class MarketLayers:
 
 
 def _tally(rows_read: int, rows_written: int) -> dict:
-    return {"rows_read": rows_read, "rows_dropped": rows_read - rows_written, "rows_written": rows_written}
+    return {
+        "rows_read": rows_read,
+        "rows_dropped": rows_read - rows_written,
+        "rows_written": rows_written,
+    }

@@ -1 +1,43 @@
 """Jobs that label price movements and train, evaluate and apply classifiers of them."""
+
+from gridtide.plans.movement.balancing import oversample_movement_classes, same_class_neighbours
+from gridtide.plans.movement.baselines import baseline_movement_metrics, movement_transitions
+from gridtide.plans.movement.classifying import (
+    movement_feature_importance,
+    score_saved_models,
+    train_area_classifiers,
+    train_daily_weekly_classifiers,
+    train_movement_ensemble,
+)
+from gridtide.plans.movement.examples import (
+    model_features,
+    movement_labels,
+    scale_model_features,
+    stratified_split,
+)
+from gridtide.plans.movement.forecasting import (
+    boost_until_no_gain,
+    forecast_next_movement,
+    tune_booster_settings,
+    walk_forward_backtest,
+)
+
+__all__ = [
+    "baseline_movement_metrics",
+    "boost_until_no_gain",
+    "forecast_next_movement",
+    "model_features",
+    "movement_feature_importance",
+    "movement_labels",
+    "movement_transitions",
+    "oversample_movement_classes",
+    "same_class_neighbours",
+    "scale_model_features",
+    "score_saved_models",
+    "stratified_split",
+    "train_area_classifiers",
+    "train_daily_weekly_classifiers",
+    "train_movement_ensemble",
+    "tune_booster_settings",
+    "walk_forward_backtest",
+]

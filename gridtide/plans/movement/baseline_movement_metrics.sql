@@ -10,7 +10,8 @@ WITH guesses AS (
 )
 SELECT area_id, predictor, count(*) AS n, avg((y = p)::INT) AS accuracy,
     avg(abs(y - p)) AS mae, sqrt(avg((y - p) ** 2)) AS rmse,
-    if(min(y) = max(y), 0, 1 - abs(stddev_pop(y) - stddev_pop(p)) / stddev_pop(y)) AS volatility_capture,
+    if(min(y) = max(y), 0, 1 - abs(stddev_pop(y) - stddev_pop(p)) / stddev_pop(y))
+        AS volatility_capture,
     coalesce(avg((p > 0.15)::INT) FILTER (y > 0.15), 0) AS extreme_accuracy
 FROM guesses UNPIVOT (p FOR predictor IN (previous_hour, previous_day, ensemble))
 GROUP BY ALL

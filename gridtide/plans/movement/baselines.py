@@ -36,7 +36,9 @@ def movement_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count at every grain how often each move follows each other one, over all areas."""
     keys = ["grain", "from_label", "to_label"]
     following = F.lead("label").over(Window.partitionBy("area_id", "grain").orderBy("period"))
-    seen = movement_labels(spark, data_dir).select("grain", "label", following, F.lit(1)).toDF(*keys, "n")
+    seen = movement_labels(spark, data_dir).select(
+        "grain", "label", following, F.lit(1)
+    ).toDF(*keys, "n")
     every_pair = [
         {"grain": grain, "from_label": first, "to_label": second, "n": 0}
         for grain in GRAINS

@@ -83,7 +83,10 @@ def examples_of(periods: DataFrame) -> DataFrame:
 
 
 def with_labels(
-    periods: DataFrame, keys: Sequence[str] = ("area_id", "grain"), threshold: float = MOVE_THRESHOLD
+    periods: DataFrame, keys: Sequence[str] = (
+        "area_id",
+        "grain",
+    ), threshold: float = MOVE_THRESHOLD
 ) -> DataFrame:
     """Add ``basket`` and ``label`` to a grid.
 
@@ -118,7 +121,9 @@ def with_features(periods: DataFrame, keys: Sequence[str] = ("area_id", "grain")
 
 def feature_bounds(examples: DataFrame) -> DataFrame:
     """``min`` and ``max`` per ``grain`` and ``feature`` that the grain's model uses."""
-    used = choose(F.col("grain"), {grain: F.lit(list(bins)) for grain, bins in FEATURE_BINS.items()})
+    used = choose(
+        F.col("grain"), {grain: F.lit(list(bins)) for grain, bins in FEATURE_BINS.items()}
+    )
     return (
         examples.unpivot("grain", list(FEATURES), "feature", "value")
         .where(F.array_contains(used, F.col("feature")))
@@ -137,11 +142,15 @@ def scalers_from(bounds: DataFrame) -> dict[str, Scaler]:
 
 
 def scaled_by_grain(scalers: Mapping[str, Scaler]) -> dict[str, Column]:
-    """Each feature scaled by the bounds of the row's grain; null where the grain does not use it."""
+    """Each feature scaled by the bounds of the row's grain; null if that grain does not use it."""
     return {
         name: choose(
             F.col("grain"),
-            {grain: scaler.scaled(name) for grain, scaler in scalers.items() if name in scaler.bounds},
+            {
+                grain: scaler.scaled(name)
+                for grain, scaler in scalers.items()
+                if name in scaler.bounds
+            },
         )
         for name in FEATURES
     }

@@ -39,7 +39,7 @@ _TRIAL_SCHEMA = (
 def forecast_next_movement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rounds: int = 100
 ) -> DataFrame:
-    """Forecast next hour's move, learning from the first four fifths of time and testing on the rest.
+    """Forecast next hour's move, and test it on the last fifth of the examples in time.
 
     Stores ``model``, ``predictions`` and ``metrics``.
     """
@@ -155,13 +155,25 @@ def tune_booster_settings(
         def run_trial(candidate: tuple[str, BoosterSettings]) -> dict:
             name, settings = candidate
             losses = _cross_validate(cells, binning, settings, judged_blocks)
-            best = {"rounds": losses.index(min(losses)) + 1, "validation_loss": min(losses)} if losses else {}
-            return {"model": name, "depth": settings.depth, "rate": settings.rate, "n_folds": len(judged_blocks)} | best
+            best = {
+                "rounds": losses.index(min(losses)) + 1,
+                "validation_loss": min(losses),
+            } if losses else {}
+            return {
+                "model": name,
+                "depth": settings.depth,
+                "rate": settings.rate,
+                "n_folds": len(judged_blocks),
+            } | best
 
         trials = from_records(spark, concurrently(spark, run_trial, candidates), _TRIAL_SCHEMA)
-    rank = F.row_number().over(Window.partitionBy("model").orderBy("validation_loss", "depth", "rate"))
+    rank = F.row_number().over(
+        Window.partitionBy("model").orderBy("validation_loss", "depth", "rate")
+    )
     is_chosen = (rank == 1) & F.col("validation_loss").isNotNull()
-    return OutputFolder(spark, output_dir).store("trials", trials.withColumn("is_chosen", is_chosen))
+    return OutputFolder(spark, output_dir).store(
+        "trials", trials.withColumn("is_chosen", is_chosen)
+    )
 
 
 def next_hour_examples(catalog: Catalog) -> DataFrame:

@@ -1 +1,27 @@
 """Reports on day-ahead prices alone."""
+
+from gridtide.plans.prices.history import (
+    forward_fill_prices,
+    negative_price_spells,
+    price_autocorrelation,
+    price_spikes,
+    price_window_features,
+)
+from gridtide.plans.prices.levels import (
+    approx_price_quantiles,
+    market_price_index,
+    price_duration_curve,
+    zone_price_spreads,
+)
+
+__all__ = [
+    "approx_price_quantiles",
+    "forward_fill_prices",
+    "market_price_index",
+    "negative_price_spells",
+    "price_autocorrelation",
+    "price_duration_curve",
+    "price_spikes",
+    "price_window_features",
+    "zone_price_spreads",
+]

@@ -39,7 +39,9 @@ def forward_fill_prices(spark: SparkSession, data_dir: str, *, zone: str = HOME_
         delivered_prices(Catalog(spark, data_dir), [zone], price=F.col(zone))
         .numbered("row_no")
         .carried("known", F.when(price.isNotNull(), F.struct(price, "row_no")))
-        .with_columns(filled=F.col("known.price"), rows_carried=F.col("row_no") - F.col("known.row_no"))
+        .with_columns(
+            filled=F.col("known.price"), rows_carried=F.col("row_no") - F.col("known.row_no")
+        )
         .framed(DAY_ROWS, changes)
         .rows()
         .drop("row_no", "known")
@@ -53,7 +55,9 @@ def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     price = F.col("avg_price")
 
     def features(window: WindowSpec) -> dict[str, Column]:
-        return price_history(price, window) | {"full_mean_24": full_rolling_mean(price, window, DAY_ROWS)}
+        return price_history(price, window) | {
+            "full_mean_24": full_rolling_mean(price, window, DAY_ROWS)
+        }
 
     return (
         delivered_prices(catalog, zones, avg_price=row_mean(zones))
@@ -128,7 +132,9 @@ def negative_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_autocorrelation(spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE) -> DataFrame:
+def price_autocorrelation(
+    spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE
+) -> DataFrame:
     """Correlate each market's price with itself 1 to 24, 48 and 168 clock hours earlier.
 
     All lags are looked up in one sorted pass rather than by a self-join per lag.

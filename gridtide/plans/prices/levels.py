@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.frames import DAY_ROWS, WEEK_ROWS, rolling_deviation, rolling_mean
 from gridtide.functions.periods import HOUR, hour_start, month_start
-from gridtide.operators.ranks import group_medians, median_name
+from gridtide.operators.ranks import group_medians, median_name, ranked_values
 from gridtide.operators.resampling import fill_grid
 from gridtide.sources.catalog import HOME_ZONE, Catalog
 from gridtide.sources.scratch import materialize
@@ -74,7 +74,9 @@ def zone_price_spreads(spark: SparkSession, data_dir: str, *, zone: str = HOME_Z
     keys = ["market_id", "month"]
     return (
         group_medians(spreads, keys, others, beside=summaries)
-        .withColumns({n: F.col(n).withField("median_spread", F.col(median_name(n))) for n in others})
+        .withColumns(
+            {n: F.col(n).withField("median_spread", F.col(median_name(n))) for n in others}
+        )
         .unpivot(keys, others, "zone", "summary")
         .select(*keys, "zone", "summary.*")
         .where(F.col("n") > 0)
@@ -107,3 +109,20 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({name: F.col("cuts")[index] for index, name in enumerate(QUANTILES)})
         .drop("cuts")
     )
+
+
+def price_duration_curve(spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE) -> DataFrame:
+    """Give per market and year the price that was reached in 1, 2, ... 100 percent of the hours.
+
+    The curve tells how many hours a plant with a given running cost would have been in the
+    money. Its points are exact prices, not estimates.
+    """
+    keys = ["market_id", "year"]
+    prices = Catalog(spark, data_dir).latest("day_ahead_prices", [zone])
+    prices = prices.select(
+        "market_id", F.year("start_ts").alias("year"), F.col(zone).alias("price")
+    )
+    first = F.expr("int(100 * (n - n_through) DIV n) + 1")
+    last = F.expr("int(100 * (n - n_below) DIV n)")
+    percents = F.explode(F.when(first <= last, F.sequence(first, last))).alias("percent_of_hours")
+    return ranked_values(prices, keys, "price").select(*keys, percents, "n", "price")

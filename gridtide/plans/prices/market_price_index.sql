@@ -4,7 +4,8 @@ WITH scoped AS (
         date_trunc('hour', start_ts) AS hour_ts, germany
     FROM latest_day_ahead_prices, unnest(['market', 'system']) AS scopes(scope)
 ), grid AS (
-    SELECT scope, market_id, unnest(generate_series(min(hour_ts), max(hour_ts), INTERVAL 1 HOUR)) AS hour_ts
+    SELECT scope, market_id,
+        unnest(generate_series(min(hour_ts), max(hour_ts), INTERVAL 1 HOUR)) AS hour_ts
     FROM scoped
     GROUP BY scope, market_id
 ), hours AS (

@@ -1,7 +1,8 @@
 -- Runs of consecutive hours with a negative price.
 WITH negative AS (
     SELECT area_id, zone, start_ts, price, start_ts IS DISTINCT FROM
-        lag(start_ts) OVER (PARTITION BY area_id, zone ORDER BY start_ts) + INTERVAL 1 HOUR AS begins
+        lag(start_ts) OVER (
+            PARTITION BY area_id, zone ORDER BY start_ts) + INTERVAL 1 HOUR AS begins
     FROM zone_prices SEMI JOIN latest_day_ahead_prices USING (row_id)
     WHERE price < 0
 ), spells AS (

@@ -1,6 +1,7 @@
 -- Correlation of the home-zone price with itself some clock hours earlier.
 WITH later AS (
-    SELECT market_id, area_id, start_ts, germany, unnest(range(1, 25) || [48, 168])::INT AS lag_hours
+    SELECT market_id, area_id, start_ts, germany,
+        unnest(range(1, 25) || [48, 168])::INT AS lag_hours
     FROM latest_day_ahead_prices
 )
 SELECT later.market_id, lag_hours,

@@ -8,7 +8,8 @@ WITH means AS (
 SELECT *,
     avg(avg_price) OVER (series ROWS 23 PRECEDING) AS mean_24,
     avg(avg_price) OVER (series ROWS 167 PRECEDING) AS mean_168,
-    CASE WHEN count(avg_price) OVER (series ROWS 23 PRECEDING) = 24 THEN mean_24 END AS full_mean_24,
+    CASE WHEN count(avg_price) OVER (
+        series ROWS 23 PRECEDING) = 24 THEN mean_24 END AS full_mean_24,
     stddev_samp(avg_price) OVER (series ROWS 23 PRECEDING) AS volatility_24,
     lag(avg_price, 1) OVER series AS lag_1,
     lag(avg_price, 24) OVER series AS lag_24,

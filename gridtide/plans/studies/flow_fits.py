@@ -25,7 +25,9 @@ def bootstrap_exchange_band(
     return bootstrap_band(pairs, ["area_id"], ["x_row_id", "y_row_id"], resamples=resamples)
 
 
-def robust_flow_price_fit(spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE) -> DataFrame:
+def robust_flow_price_fit(
+    spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE
+) -> DataFrame:
     """Fit each area's line of price on physical net export so that spikes do not dominate it."""
     return fit_huber_lines(_pairs(Catalog(spark, data_dir), "physical_flows", zone), ["area_id"])
 
@@ -35,7 +37,9 @@ def _pairs(catalog: Catalog, flow_dataset: str, zone: str) -> DataFrame:
 
     def side(dataset: str, measure: str, axis: str) -> DataFrame:
         rows = catalog.timed(dataset, [measure]).dropna(subset=measure)
-        return rows.select(*INTERVAL_KEY, F.col("row_id").alias(f"{axis}_row_id"), F.col(measure).alias(axis))
+        return rows.select(
+            *INTERVAL_KEY, F.col("row_id").alias(f"{axis}_row_id"), F.col(measure).alias(axis)
+        )
 
     prices = side("day_ahead_prices", zone, "y")
     return prices.join(side(flow_dataset, "net_export", "x"), list(INTERVAL_KEY)).drop("start_ts")

@@ -27,7 +27,9 @@ def study_border_flows(
     """Extract each area's exports and imports per border in long form, as the table ``series``."""
     ways = {f"{border}_{way}": (border, way) for border in borders for way in DIRECTIONS}
     cells = [
-        F.struct(F.lit(border).alias("border"), F.lit(way).alias("direction"), F.col(name).alias("mwh"))
+        F.struct(
+            F.lit(border).alias("border"), F.lit(way).alias("direction"), F.col(name).alias("mwh")
+        )
         for name, (border, way) in ways.items()
     ]
     series = (
@@ -101,7 +103,9 @@ def _relate(prices: DataFrame, flows: DataFrame, role: str, out: OutputFolder) -
     def smoothed(window: WindowSpec) -> dict[str, Column]:
         return {f"rolling_{n}": rolling_mean(F.col(n), window, DAY_ROWS) for n in ("price", role)}
 
-    series = Series.of(joined, ["area_id"], ["start_ts", *row_ids]).framed(DAY_ROWS, smoothed).rows()
+    series = Series.of(joined, ["area_id"], ["start_ts", *row_ids]).framed(
+        DAY_ROWS, smoothed
+    ).rows()
     with_lines = series.join(lines, "area_id", "left").select(
         *series.columns, "n", "slope", "intercept", fitted(F.col(role)).alias("fitted")
     )

@@ -14,7 +14,8 @@ WITH joined AS (
     FROM joined
     GROUP BY area_id
 )
-SELECT joined.*, avg(price) OVER frame AS rolling_price, avg(scheduled) OVER frame AS rolling_scheduled,
+SELECT joined.*, avg(price) OVER frame AS rolling_price,
+    avg(scheduled) OVER frame AS rolling_scheduled,
     n, slope, intercept, intercept + slope * scheduled AS fitted
 FROM joined JOIN lines USING (area_id)
 WINDOW frame AS (

@@ -12,7 +12,8 @@ WITH reported AS (
     GROUP BY ALL
 ), ranks AS (
     SELECT market_id, zone_a, zone_b, row_number() OVER (
-        PARTITION BY market_id ORDER BY round(abs(corr), 9) DESC NULLS LAST, zone_b)::INT AS top_rank
+        PARTITION BY market_id ORDER BY round(abs(corr), 9) DESC NULLS LAST,
+            zone_b)::INT AS top_rank
     FROM matrix
     WHERE zone_a = 'germany' AND zone_b <> 'germany'
     QUALIFY top_rank <= 10

@@ -17,4 +17,5 @@ WITH joined AS (
 SELECT joined.*, avg(price) OVER frame AS rolling_price, avg(flow) OVER frame AS rolling_flow,
     n, slope, intercept, intercept + slope * flow AS fitted
 FROM joined JOIN lines USING (area_id)
-WINDOW frame AS (PARTITION BY area_id ORDER BY start_ts, price_row_id, flow_row_id ROWS 23 PRECEDING)
+WINDOW frame AS (
+    PARTITION BY area_id ORDER BY start_ts, price_row_id, flow_row_id ROWS 23 PRECEDING)

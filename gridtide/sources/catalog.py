@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.cells import parse_number, parse_time
 from gridtide.functions.names import column, measure_name
 from gridtide.operators.cleaning import computed_once, keep_latest
-from gridtide.operators.columns import first_of_each_name, require_columns
+from gridtide.operators.columns import columns_containing, first_of_each_name, require_columns
 from gridtide.sources import filesystem
 from gridtide.sources.csv_tables import read_csv
 
@@ -140,7 +140,8 @@ class Catalog:
         if not paths:
             raise FileNotFoundError(f"No table or export of {name} in {self.data_dir}")
         export = read_csv(self.spark, paths)
-        headers = [h for h in export.columns if "[" in h or measure_name(h) in _TIMES]
+        times = [header for header in export.columns if measure_name(header) in _TIMES]
+        headers = times + columns_containing(export, "[")
         table = export.select(
             F.monotonically_increasing_id().alias("row_id"),
             F.lit(1).cast("long").alias("market_id"),
@@ -166,7 +167,9 @@ def type_cells(raw: DataFrame, measures: Measures = None, **derived: Column) ->
 
     ``derived`` names further columns to compute from the text cells, such as `end_time`.
     """
-    numbers = {name: parse_number(name) for name in (measures_of(raw) if measures is None else measures)}
+    numbers = {
+        name: parse_number(name) for name in (measures_of(raw) if measures is None else measures)
+    }
     parsed = {"start_ts": parse_time("start_date"), **derived, **numbers}
     return raw.select(*_IDENTITY, computed_once(parsed))
 

@@ -8,12 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions.cells import DECIMAL_POINT, NumberFormat
+from gridtide.functions.csv_text import format_number
+from gridtide.functions.names import column
 from gridtide.operators.cleaning import with_inferred_types
 
 _DOUBLED_QUOTES = {"header": True, "quote": '"', "escape": '"'}
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], separator: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | list[str], separator: str | None = None
+) -> DataFrame:
     """All cells as text. Files whose headers differ fail the job instead of being misread.
 
     Without a separator, a semicolon in the header marks a raw export; otherwise it is a comma.
@@ -35,13 +39,13 @@ def read_typed_csv(
     return with_inferred_types(read_csv(spark, paths, separator), number_format, time_columns)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with comma-separated part files that `read_csv` reads back."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        timestampFormat="yyyy-MM-dd HH:mm:ss",
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", separator: str = ",") -> None:
+    """Write a folder of part files that `read_typed_csv` reads back."""
+    plain = {name: format_number(column(name)) for name, kind in rows.dtypes if kind == "double"}
+    rows.withColumns(plain).write.mode(mode).options(
+        sep=separator,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         **_DOUBLED_QUOTES,
-    )
+    ).csv(path)

@@ -118,7 +118,10 @@ def parse_files(
         F.when(~is_csv, F.lit(None))
         .when(header.isNull(), "no header line")
         .when(F.exists(grid, F.isnull), "unbalanced quotes")
-        .when(F.array_max(F.transform(grid, lambda cells: F.size(cells))) > F.size(header), "line longer than the header")
+        .when(
+            F.array_max(F.transform(grid, lambda cells: F.size(cells))) > F.size(header),
+            "line longer than the header",
+        )
     )
     status = F.when(~is_csv, IGNORED).when(F.col("problem").isNull(), SOUND).otherwise(BROKEN)
     others = [name for name in files.columns if name != "content"]

@@ -58,7 +58,9 @@ def count_row_groups(spark: SparkSession, path: str) -> int:
     """Into how many pieces a Parquet file can be split for reading."""
     system, location = _resolve(spark, path)
     parquet = spark._jvm.org.apache.parquet.hadoop
-    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, system.getConf()))
+    reader = parquet.ParquetFileReader.open(
+        parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+    )
     try:
         return reader.getRowGroups().size()
     finally:

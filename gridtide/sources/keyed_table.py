@@ -35,7 +35,9 @@ class KeyedTable:
     """
 
     def __init__(
-        self, out: OutputFolder, name: str, schema: str, keys: Sequence[str], time: str | None = None
+        self, out: OutputFolder, name: str, schema: str, keys: Sequence[
+            str
+        ], time: str | None = None
     ):
         self.spark = out.spark
         self.path = out.path(name)
@@ -61,7 +63,9 @@ class KeyedTable:
         """The current row of every key."""
         return self._current(self._history(before))
 
-    def read_appended(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
+    def read_appended(
+        self, before: int | None = None, within: DataFrame | None = None
+    ) -> DataFrame:
         """`read` without a shuffle, for a table in which no key is ever written twice.
 
         Given ``within``, only the span of `time` that those rows cover is read.
@@ -75,10 +79,12 @@ class KeyedTable:
         the span of time that ``wanted`` covers is scanned.
         """
         history = self._history(before, wanted if self.time in wanted.columns else None)
-        return self._current(history.join(wanted, wanted.columns, "semi"))
+        return self._current(history.join(wanted.distinct(), wanted.columns, "semi"))
 
     def _within_span_of(self, wanted: DataFrame) -> Column:
-        bounds = wanted.agg(F.min(self.time).cast("string"), F.max(self.time).cast("string")).first()
+        bounds = wanted.agg(
+            F.min(self.time).cast("string"), F.max(self.time).cast("string")
+        ).first()
         time_type = self._stored_schema[self.time].dataType
         return F.col(self.time).between(*[F.lit(bound).cast(time_type) for bound in bounds])
 
@@ -95,12 +101,16 @@ class KeyedTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(self._stored_schema).parquet(*folders)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema]
+        nulls = [
+            F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema
+        ]
         return self.spark.range(1).select(*nulls).limit(0)
 
     def _write(self, kind: str, load: int, rows: DataFrame) -> str:
         withdrawn = F.col(WITHDRAWN) if WITHDRAWN in rows.columns else F.lit(False)
-        stored = rows.withColumns({WITHDRAWN: withdrawn, "_load": F.lit(load)}).to(self._stored_schema)
+        stored = rows.withColumns({WITHDRAWN: withdrawn, "_load": F.lit(load)}).to(
+            self._stored_schema
+        )
         if self.time:
             stored = stored.sortWithinPartitions(self.time)
         folder = filesystem.child(self.path, f"{kind}-{load:09d}")

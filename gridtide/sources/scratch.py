@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,13 @@ from gridtide.sources import filesystem
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_this_run: list[str] = []
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders", default=_made_in_this_run)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     folder = filesystem.child(_shared_folder(spark), f"gridtide-{label}-{uuid.uuid4().hex}")
-    _made_in_this_run.append(folder)
+    _made_in_scope.get().append(folder)
     return folder
 
 
@@ -42,6 +44,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that this thread makes inside the block when the block ends."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            filesystem.remove_folder(spark, folder)
+
+
 def release(spark: SparkSession) -> None:
     """Delete this run's scratch folders. DataFrames that read from them stop working."""
     while _made_in_this_run:

@@ -7,3 +7,22 @@ a stop overwrites its own load, so nothing is lost or doubled.
 A job processes whatever has landed and returns its table. Run it again with the same output
 folder to take in what has landed since.
 """
+
+from gridtide.streaming.exports import stream_refine_exports
+from gridtide.streaming.load import stream_consumption_imbalance, stream_hourly_load
+from gridtide.streaming.prices import (
+    stream_movement_alerts,
+    stream_price_features,
+    stream_zone_correlation,
+)
+from gridtide.streaming.scoring import stream_score_movements
+
+__all__ = [
+    "stream_consumption_imbalance",
+    "stream_hourly_load",
+    "stream_movement_alerts",
+    "stream_price_features",
+    "stream_refine_exports",
+    "stream_score_movements",
+    "stream_zone_correlation",
+]

@@ -18,9 +18,11 @@ from gridtide.sources.export_files import (
 from gridtide.sources.keyed_table import KeyedTable
 from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.scratch import cached
-from gridtide.streaming.runner import DEFAULT_BATCHES, catch_up, stream_table
+from gridtide.streaming.runner import DEFAULT_BATCHES, catch_up, paced_reader, stream_table
 
-_LINE_SCHEMA = "file_id LONG, line_no LONG, position LONG, first_time TIMESTAMP_NTZ, csv_line STRING"
+_LINE_SCHEMA = (
+    "file_id LONG, line_no LONG, position LONG, first_time TIMESTAMP_NTZ, csv_line STRING"
+)
 _LOG_SCHEMA = (
     "file_id LONG, file_name STRING, status STRING, problem STRING, lines_written LONG, "
     "lines_dropped LONG, min_time TIMESTAMP_NTZ, max_time TIMESTAMP_NTZ"
@@ -30,7 +32,11 @@ _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content
 
 
 def stream_refine_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Refine each raw export once, however often it arrives, and return the ``log`` of files.
 
@@ -57,6 +63,5 @@ def _arriving_files(out: OutputFolder, source: str, batches: int) -> DataFrame:
     if filesystem.exists(spark, table_path(source, EXPORT_TABLE)):
         table = stream_table(out, source, EXPORT_TABLE, EXPORT_SCHEMA, batches)
         return table.where(F.col("folder") == RAW_FOLDER)
-    per_batch = max(1, round(filesystem.count_entries(spark, source) / batches))
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    return from_binary_files(reader.option("maxFilesPerTrigger", per_batch).load(str(source)), RAW_FOLDER)
+    reader = paced_reader(spark, source, batches).format("binaryFile").schema(_LISTING_SCHEMA)
+    return from_binary_files(reader.load(str(source)), RAW_FOLDER)

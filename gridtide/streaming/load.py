@@ -22,7 +22,11 @@ _PAIR_SCHEMA = (
 
 
 def stream_hourly_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep each area's hourly mean and peak load current in the table ``hours``.
 
@@ -46,12 +50,21 @@ def stream_hourly_load(
     )
     startless = type_cells(raw, [], start_text=start_text()).where(~has_start())
     catch_up(changed_hours, out, lambda rows, batch: hours.upsert(batch, rows), "update")
-    catch_up(startless, out, lambda rows, batch: quarantine.upsert(batch, rows), checkpoint="quarantine_checkpoint")
+    catch_up(
+        startless,
+        out,
+        lambda rows, batch: quarantine.upsert(batch, rows),
+        checkpoint="quarantine_checkpoint",
+    )
     return hours.read()
 
 
 def stream_consumption_imbalance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Pair actual and forecast load as they arrive, and append their imbalance to ``pairs``.
 
@@ -64,7 +77,9 @@ def stream_consumption_imbalance(
         raw = stream_dataset(out, data_dir, f"{role}_consumption", batches)
         loads = type_cells(raw, ["grid_load"]).where(has_start())
         return loads.select(
-            *INTERVAL_KEY, F.col("row_id").alias(f"{role}_row_id"), F.col("grid_load").alias(f"{role}_load")
+            *INTERVAL_KEY, F.col("row_id").alias(
+                f"{role}_row_id"
+            ), F.col("grid_load").alias(f"{role}_load")
         )
 
     actual, forecast = concurrently(spark, side, ["actual", "forecast"])

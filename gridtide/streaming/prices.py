@@ -33,9 +33,12 @@ _FEATURE_SCHEMA = (
     "mean_24 DOUBLE, mean_168 DOUBLE, volatility_24 DOUBLE, lag_1 DOUBLE, lag_24 DOUBLE"
 )
 _ALERT_SCHEMA = (
-    "area_id LONG, start_ts TIMESTAMP_NTZ, basket DOUBLE, previous DOUBLE, change_pct DOUBLE, label INT"
+    "area_id LONG, start_ts TIMESTAMP_NTZ, "
+    "basket DOUBLE, previous DOUBLE, change_pct DOUBLE, label INT"
+)
+_RELATION_SCHEMA = (
+    "market_id LONG, zone STRING, n LONG, corr DOUBLE, slope DOUBLE, intercept DOUBLE"
 )
-_RELATION_SCHEMA = "market_id LONG, zone STRING, n LONG, corr DOUBLE, slope DOUBLE, intercept DOUBLE"
 
 
 def stream_price_features(
@@ -69,7 +72,9 @@ def stream_price_features(
         features.upsert(batch, revised.where("is_affected"))
 
     prices = price_stream(out, data_dir, [zone], batches).select(
-        *INTERVAL_KEY, *DELIVERY_ORDER, block_of(F.col("start_ts")).alias("block"), F.col(zone).alias("price")
+        *INTERVAL_KEY, *DELIVERY_ORDER, block_of(
+            F.col("start_ts")
+        ).alias("block"), F.col(zone).alias("price")
     )
     catch_up(prices, out, revise)
     return features.read().drop(*DELIVERY_ORDER, "block")
@@ -96,13 +101,17 @@ def stream_movement_alerts(
         arrivals = materialize(arrivals)
         nearby = F.explode(F.array(shifted(start, -HOUR), start, shifted(start, HOUR)))
         stored = baskets.lookup(arrivals.select("area_id", nearby.alias("start_ts")), before=batch)
-        rivals = arrivals.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
+        rivals = arrivals.withColumn("is_new", F.lit(True)).union(
+            stored.withColumn("is_new", F.lit(False))
+        )
         current = materialize(latest_delivery(rivals))
         baskets.upsert(batch, current.where("is_new"))
 
         hour_before = current.select("area_id", shifted(start, HOUR), basket, "is_new")
         judged = (
-            current.join(hour_before.toDF(*INTERVAL_KEY, "previous", "follows_new"), list(INTERVAL_KEY))
+            current.join(
+                hour_before.toDF(*INTERVAL_KEY, "previous", "follows_new"), list(INTERVAL_KEY)
+            )
             .where(F.col("is_new") | F.col("follows_new"))
             .withColumn("change_pct", percent_change(basket, previous))
             .withColumn("label", movement_label(basket, previous, threshold))
@@ -133,7 +142,14 @@ def stream_zone_correlation(
     prices = type_cells(stream_dataset(out, data_dir, "day_ahead_prices", batches))
     changed = (
         moments_against(prices, ["market_id"], zone, [name for name in ZONES if name != zone])
-        .withColumns({"zone": F.col("name"), "corr": correlation(), "slope": slope(), "intercept": intercept()})
+        .withColumns(
+            {
+                "zone": F.col("name"),
+                "corr": correlation(),
+                "slope": slope(),
+                "intercept": intercept(),
+            }
+        )
         .select(*relations.columns)
     )
     catch_up(changed, out, lambda rows, batch: relations.upsert(batch, rows), "update")

@@ -24,7 +24,9 @@ class BlockIndex:
     """The table ``blocks``: how many rows of a series count toward frames in each block."""
 
     def __init__(self, out: OutputFolder):
-        self.table = KeyedTable(out, "blocks", "area_id LONG, block TIMESTAMP_NTZ, n LONG", BLOCK_KEY)
+        self.table = KeyedTable(
+            out, "blocks", "area_id LONG, block TIMESTAMP_NTZ, n LONG", BLOCK_KEY
+        )
 
     def around(self, changed: DataFrame, frame_rows: int, batch: int) -> DataFrame:
         """The blocks that hold ``changed`` rows or lie within ``frame_rows`` rows of one.

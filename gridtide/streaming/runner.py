@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from gridtide.sources import filesystem
+from gridtide.sources import filesystem, scratch
 from gridtide.sources.catalog import DATASETS, table_path
 from gridtide.sources.outputs import OutputFolder
 
@@ -27,7 +28,9 @@ def stream_dataset(out: OutputFolder, data_dir: str, name: str, batches: int) ->
     return stream_table(out, data_dir, name, DATASETS[name].schema, batches)
 
 
-def stream_table(out: OutputFolder, data_dir: str, name: str, schema: str, batches: int) -> DataFrame:
+def stream_table(
+    out: OutputFolder, data_dir: str, name: str, schema: str, batches: int
+) -> DataFrame:
     """A Parquet table as a stream that works off its backlog in about ``batches`` batches.
 
     If the table is a folder, it is watched for new files. A table archived as a single file is
@@ -39,9 +42,13 @@ def stream_table(out: OutputFolder, data_dir: str, name: str, schema: str, batch
         if not filesystem.is_complete(spark, landing):
             rows_per_file = math.ceil(archive.count() / batches)
             archive.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, "overwrite")
-    n_files = len(spark.read.schema(schema).parquet(landing).inputFiles())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, round(n_files / batches)))
-    return reader.parquet(landing)
+    return paced_reader(spark, landing, batches).schema(schema).parquet(landing)
+
+
+def paced_reader(spark: SparkSession, folder: str, batches: int) -> DataStreamReader:
+    """A file stream that takes the files now in ``folder`` in about ``batches`` batches."""
+    files_per_batch = max(1, round(filesystem.count_entries(spark, folder) / batches))
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
 def catch_up(
@@ -52,8 +59,13 @@ def catch_up(
     checkpoint: str = "checkpoint",
 ) -> None:
     """Pass every batch that is not yet in the checkpoint to ``handle_batch``, then stop."""
+
+    def run_batch(rows: DataFrame, batch: int) -> None:
+        with scratch.short_lived(out.spark):
+            handle_batch(rows, batch)
+
     writer = (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", out.path(checkpoint))
         .trigger(availableNow=True)

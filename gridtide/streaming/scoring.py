@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.arithmetic import row_count
 from gridtide.functions.movement import BASKET_ZONES
+from gridtide.functions.names import as_doubles
 from gridtide.functions.periods import HOUR, hour_start, wall_time
 from gridtide.models.classifier import Classifier
 from gridtide.operators.resampling import fill_grid, means_of
@@ -26,8 +27,8 @@ from gridtide.streaming.reach import BLOCK_KEY, BlockIndex, block_of
 from gridtide.streaming.runner import DEFAULT_BATCHES, catch_up
 
 _HOUR = "area_id LONG, period TIMESTAMP_NTZ"
-_MEAN_SCHEMA = f"{_HOUR}, block TIMESTAMP_NTZ, " + ", ".join(f"{z} DOUBLE" for z in BASKET_ZONES)
-_PREDICTION_SCHEMA = f"{_HOUR}, {', '.join(f'{n} DOUBLE' for n in FEATURES)}, label INT, prediction INT"
+_MEAN_SCHEMA = f"{_HOUR}, block TIMESTAMP_NTZ, {as_doubles(BASKET_ZONES)}"
+_PREDICTION_SCHEMA = f"{_HOUR}, {as_doubles(FEATURES)}, label INT, prediction INT"
 
 
 def stream_score_movements(
@@ -76,7 +77,9 @@ def stream_score_movements(
 def _revised_examples(hours: DataFrame) -> DataFrame:
     """The examples of each stretch, less the leading hours that were read only to fill frames."""
     keys = ["area_id", "stretch"]
-    lead_in_end = F.max(F.when(~F.col("is_affected"), F.col("period"))).over(Window.partitionBy(*keys))
+    lead_in_end = F.max(F.when(~F.col("is_affected"), F.col("period"))).over(
+        Window.partitionBy(*keys)
+    )
     grid = fill_grid(hours, keys, "period", HOUR).withColumn("grain", F.lit("hour"))
     return (
         with_features(grid, keys)
