@@ -5,6 +5,7 @@ and one parsed expression is far cheaper to build than a chain of `Column` calls
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -21,6 +22,9 @@ _SPELLED_TIME = rf"(?i)^ *[a-z]{{3}} \d\d?, {_YEAR}(?: (?:0?[1-9]|1[0-2]):[0-5]\
 _ISO_TIME = rf"^ *{_YEAR}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *\z"
 _NON_FINITE = r"(?i)^ *[+-]?(?:nan|inf|infinity) *\z"
 
+# A number written with fewer characters than this cannot overflow a double.
+_OVERFLOW_LENGTH = 309
+
 
 @dataclass(frozen=True)
 class NumberFormat:
@@ -43,14 +47,17 @@ DECIMAL_POINT = NumberFormat()
 
 def parse_number(name: str, number_format: NumberFormat = DECIMAL_POINT) -> Column:
     """The text column ``name`` as a finite double."""
-    cell = plain = quoted(name)
-    if number_format.thousands:
-        plain = f'replace({plain}, r"{number_format.thousands}")'
-    if number_format.decimal != ".":
-        plain = f"replace({plain}, '{number_format.decimal}', '.')"
-    value = f'try_cast(if({cell} RLIKE r"{number_format.pattern}", {plain}, NULL) AS DOUBLE)'
-    # Modulo infinity keeps a finite number and turns an overflow into NaN, in one evaluation.
-    return F.expr(f"nanvl({value} % double('inf'), NULL)")
+    return F.expr(_number_sql(quoted(name), number_format))
+
+
+def parse_numbers(names: Sequence[str], number_format: NumberFormat = DECIMAL_POINT) -> Column:
+    """`parse_number` for many columns, as one array.
+
+    Spelled out per column, the generated code of a wide table outgrows what the JVM compiles and
+    runs several times slower than this loop.
+    """
+    cells = ", ".join(map(quoted, names))
+    return F.expr(f"transform(array({cells}), cell -> {_number_sql('cell', number_format)})")
 
 
 def parse_time(name: str) -> Column:
@@ -85,6 +92,17 @@ def is_non_finite_text(cell: Column) -> Column:
     return cell.rlike(_NON_FINITE)
 
 
+def _number_sql(cell: str, number_format: NumberFormat) -> str:
+    plain = cell
+    if number_format.thousands:
+        plain = f'replace({plain}, r"{number_format.thousands}")'
+    if number_format.decimal != ".":
+        plain = f"replace({plain}, '{number_format.decimal}', '.')"
+    value = f"try_cast({plain} AS DOUBLE)"
+    is_finite = f"octet_length({cell}) < {_OVERFLOW_LENGTH} OR abs({value}) < double('inf')"
+    return f'if({cell} RLIKE r"{number_format.pattern}" AND ({is_finite}), {value}, NULL)'
+
+
 def _time_sql(cell: str) -> str:
     # The pattern parser yields an instant. Reading the cell as UTC and counting from the epoch
     # keeps the session's zone from shifting the hour that a clock change skips.

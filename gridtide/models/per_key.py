@@ -1,18 +1,25 @@
 """A separate classifier for each of very many keys, all trained in one Spark job.
 
 MLlib spreads one model over the cluster and would need hundreds of jobs per key. Here Spark
-spreads the keys instead. Each key's examples must fit a task, as those on a calendar grid do.
+spreads the keys instead. A key with too many examples for one task is first condensed to a
+bounded number of weighted ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtide.models import small_trees
+from gridtide.models.binning import WEIGHT
 from gridtide.models.boosting import BoosterSettings
+from gridtide.operators.columns import union_all
+from gridtide.operators.groups import attach, split_by_group_size
+from gridtide.operators.ranks import ranked_values
+from gridtide.session import max_group_rows
 
 SHORT_SERIES = BoosterSettings(depth=3, rate=0.3, rounds=30)
 
@@ -28,45 +35,73 @@ cloudpickle.register_pickle_by_value(small_trees)
 def fit_per_key(
     examples: DataFrame,
     keys: Sequence[str],
-    order: str,
-    features: Sequence[str],
+    bins: Mapping[str, int],
     label: str = "label",
     settings: BoosterSettings = SHORT_SERIES,
 ) -> DataFrame:
     """One row per key with its model: the ``classes`` that it saw, and its ``trees``.
 
-    Examples are sorted by ``order`` first, so that a rerun gives the same model.
+    ``bins`` names the features, and how finely each is kept where a key has to be condensed.
     """
-    keys, features = list(keys), list(features)
-    depth, rate, rounds = settings.depth, settings.rate, settings.rounds
+    keys, features = list(keys), list(bins)
+    growth = {"depth": settings.depth, "rate": settings.rate, "rounds": settings.rounds}
 
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(order)
-        model = small_trees.fit(
-            group[features].to_numpy(), group[label].to_numpy(), depth, rate, rounds
-        )
-        return pd.DataFrame([dict(zip(keys, key)) | model])
+        # In a fixed order, so that a rerun gives the same model.
+        group = group.sort_values([*features, label])
+        arrays = (group[name].to_numpy() for name in (features, label, WEIGHT))
+        return pd.DataFrame([dict(zip(keys, key)) | small_trees.fit(*arrays, **growth)])
 
-    groups = examples.select(*keys, order, *features, label).groupBy(*keys)
-    return groups.applyInPandas(fit, _extended(examples.select(*keys), _MODEL_SCHEMA))
+    examples = examples.select(*keys, *features, label, F.lit(1.0).alias(WEIGHT))
+    small, large = split_by_group_size(examples, keys)
+    bounded = union_all([small, None if large is None else _condensed(large, keys, bins, label)])
+    return bounded.groupBy(*keys).applyInPandas(
+        fit, _extended(examples.select(*keys), _MODEL_SCHEMA)
+    )
 
 
 def predict_per_key(
     rows: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str]
 ) -> DataFrame:
-    """Add the ``prediction`` of each row's own model; null where its key has none."""
-    features = list(features)
+    """Add the ``prediction`` of each row's own model; null where its key has none.
+
+    A large key is salted, and each of its parts meets a copy of the model.
+    """
+    keys, features = list(keys), list(features)
 
-    def predict(group: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if model.empty or group.empty:
-            return group.assign(prediction=None)
+    def predict(part: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if model.empty or part.empty:
+            return part.assign(prediction=None)
         classes, trees = model["classes"].iloc[0], model["trees"].iloc[0]
-        return group.assign(
-            prediction=small_trees.predict(classes, trees, group[features].to_numpy())
+        return part.assign(
+            prediction=small_trees.predict(classes, trees, part[features].to_numpy())
         )
 
-    paired = rows.groupBy(*keys).cogroup(models.groupBy(*keys))
-    return paired.applyInPandas(predict, _extended(rows, "prediction INT"))
+    n_parts = F.ceil(F.count("*") / max_group_rows(rows.sparkSession)).alias("_parts")
+    sizes = rows.groupBy(*keys).agg(n_parts)
+    salt = F.pmod(F.xxhash64(*rows.columns), "_parts").alias("_part")
+    salted = attach(rows, sizes, keys).select(*rows.columns, salt)
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    copies = models.join(sizes, keys).withColumn("_part", every_part)
+    paired = salted.groupBy(*keys, "_part").cogroup(copies.groupBy(*keys, "_part"))
+    return paired.applyInPandas(predict, _extended(salted, "prediction INT")).drop("_part")
+
+
+def _condensed(
+    examples: DataFrame, keys: list[str], bins: Mapping[str, int], label: str
+) -> DataFrame:
+    """One weighted example for each label and combination of the key's own quantile bins."""
+    binned = examples
+    for feature, count in bins.items():
+        bin_no = F.floor(F.col("n_below") * count / F.col("n")).alias(f"_bin_{feature}")
+        places = ranked_values(examples, keys, feature).select(*keys, feature, bin_no)
+        binned = attach(binned, places, [*keys, feature])
+    bin_names = [f"_bin_{feature}" for feature in bins]
+    return (
+        binned.groupBy(*keys, label, *bin_names)
+        .agg(*[F.min(feature).alias(feature) for feature in bins], F.sum(WEIGHT).alias(WEIGHT))
+        .drop(*bin_names)
+    )
 
 
 def _extended(rows: DataFrame, more: str) -> StructType:

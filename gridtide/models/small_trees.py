@@ -9,18 +9,23 @@ import numpy as np
 _BINS = 256
 
 
-def fit(features: np.ndarray, labels: np.ndarray, depth: int, rate: float, rounds: int) -> dict:
+def fit(
+    features: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    depth: int,
+    rate: float,
+    rounds: int,
+) -> dict:
     """Boost until every example is classified correctly, or for ``rounds`` rounds."""
     classes, codes = np.unique(labels, return_inverse=True)
     edges = np.quantile(features, np.arange(1, _BINS) / _BINS, axis=0, method="midpoint").T
-    bins = np.stack(
-        [np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)], axis=1
-    )
+    bins = np.column_stack(list(map(np.searchsorted, edges, features.T)))
     indicators = np.eye(len(classes))[codes]
     scores = np.zeros_like(indicators)
     trees = []
     for _ in range(rounds):
-        split_features, split_bins, leaves = _grow(bins, indicators - scores, depth)
+        split_features, split_bins, leaves = _grow(bins, indicators - scores, weights, depth)
         tree = {
             "features": split_features.tolist(),
             "thresholds": edges[split_features, split_bins].tolist(),
@@ -33,7 +38,7 @@ def fit(features: np.ndarray, labels: np.ndarray, depth: int, rate: float, round
     return {"classes": classes.tolist(), "trees": trees}
 
 
-def predict(classes, trees, features: np.ndarray) -> np.ndarray:
+def predict(classes: list[int], trees: list[dict], features: np.ndarray) -> np.ndarray:
     """The class of each row under the result of `fit`."""
     return np.asarray(classes)[sum(_scores(tree, features) for tree in trees).argmax(axis=1)]
 
@@ -47,25 +52,28 @@ def _scores(tree: dict, features: np.ndarray) -> np.ndarray:
     return np.reshape(tree["leaves"], (n_splits + 1, -1))[nodes - n_splits]
 
 
-def _grow(bins: np.ndarray, residuals: np.ndarray, depth: int):
-    """The splits that explain most of the residuals, and each leaf's mean residual."""
+def _grow(
+    bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The feature and last left bin of the best splits, and each leaf's mean residual."""
     rows, nodes = np.arange(len(bins)), np.zeros(len(bins), dtype=np.int64)
-    tallied = np.column_stack([np.ones(len(bins)), residuals]).T
+    terms = np.vstack([weights, weights * residuals.T])
 
     def tally(slots: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(slots, weights, size) for weights in tallied])
+        return np.stack([np.bincount(slots, term, size) for term in terms])
 
     def explained(sums: np.ndarray) -> np.ndarray:
         return (sums[1:] ** 2).sum(axis=0) / (sums[0] + 1)
 
-    splits = []
+    split_features, split_bins = [], []
     for level in range(depth):
         width = 1 << level
         histograms = [tally(nodes * _BINS + column, width * _BINS) for column in bins.T]
         below = np.stack([h.reshape(-1, width, _BINS) for h in histograms], axis=2).cumsum(axis=3)
         gains = (explained(below) + explained(below[..., -1:] - below))[..., :-1]
         feature, last_bin = np.divmod(gains.reshape(width, -1).argmax(axis=1), _BINS - 1)
-        splits.append((feature, last_bin))
+        split_features.append(feature)
+        split_bins.append(last_bin)
         nodes = 2 * nodes + (bins[rows, feature[nodes]] > last_bin[nodes])
     sums = tally(nodes, 1 << depth)
-    return *map(np.concatenate, zip(*splits)), (sums[1:] / (sums[0] + 1)).T
+    return np.concatenate(split_features), np.concatenate(split_bins), (sums[1:] / (sums[0] + 1)).T

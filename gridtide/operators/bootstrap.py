@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.draws import DEFAULT_SEED, poisson_count, uniform
-from gridtide.operators.groups import attach, on_all_cores
+from gridtide.operators.groups import attach, spread_evenly
 from gridtide.operators.regression import along_lines, fit_lines, fitted
 from gridtide.sources.scratch import materialize
 
 _TAIL = 0.025
+_PAIRS_PER_TASK = 100_000
 
 
 def bootstrap_band(
@@ -32,7 +33,7 @@ def bootstrap_band(
     """
     pairs = materialize(pairs)
     lines = fit_lines(pairs, keys, min_distinct_x)
-    centred = attach(on_all_cores(pairs), lines, keys).select(
+    centred = attach(spread_evenly(pairs, _PAIRS_PER_TASK), lines, keys).select(
         *keys,
         *identity,
         (F.col("x") - F.col("mean_x")).alias("dx"),

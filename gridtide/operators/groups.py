@@ -9,6 +9,8 @@ from gridtide.functions.names import quoted
 from gridtide.session import max_group_rows
 from gridtide.sources.scratch import materialize
 
+_MAX_TASKS_PER_CORE = 16
+
 
 def split_by_group_size(
     rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
@@ -44,10 +46,11 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def on_all_cores(stored: DataFrame) -> DataFrame:
-    """Spread a stored table of few files before a step that multiplies its rows."""
+def spread_evenly(stored: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal a stored table out in equal shares, before a step that multiplies its rows."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored
+    tasks = min(max(cores, stored.count() // rows_per_task), cores * _MAX_TASKS_PER_CORE)
+    return stored.repartition(tasks)
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

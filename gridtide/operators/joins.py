@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def join_on_time(first: DataFrame, others: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
@@ -21,3 +22,17 @@ def join_on_time(first: DataFrame, others: Mapping[str, DataFrame], on: Sequence
         names = [name + suffix if name.lower() in taken else name for name in other.columns]
         joined = joined.join(other.toDF(*names), list(on))
     return joined
+
+
+def could_meet(coarse: DataFrame, time: str) -> Column:
+    """A condition that holds for every time which equals one in ``coarse``.
+
+    It tests three bit masks: of the minutes, hours and days of the month that occur there.
+    Against an hourly table it drops three quarter-hours in four before they are parsed or
+    shuffled, without assuming anything about the table's grain.
+    """
+    fields = [F.minute(time), F.hour(time), F.dayofmonth(time)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), field) for field in fields]
+    masks = coarse.agg(*map(F.bit_or, bits)).first()
+    minute, hour, day = (bit.bitwiseAND(mask or 0) != 0 for bit, mask in zip(bits, masks))
+    return minute & hour & day

@@ -9,7 +9,7 @@ from gridtide.functions.frames import DAY_ROWS, WEEK_ROWS
 from gridtide.functions.moments import correlation, pearson
 from gridtide.operators.correlation import TOP_COUNT, moments_against, strength_rank
 from gridtide.operators.groups import attach
-from gridtide.operators.joins import join_on_time
+from gridtide.operators.joins import could_meet, join_on_time
 from gridtide.operators.regression import fit_linear_models
 from gridtide.operators.rolling import rolling_moments
 from gridtide.operators.series import Series
@@ -106,5 +106,9 @@ def _beside_price(catalog: Catalog, zone: str, measures: Mapping[str, Sequence[s
 
     Choosing the latest rows partitions each table by area and start, which the joins reuse.
     """
-    others = {f"_{dataset}": catalog.values(dataset, names) for dataset, names in measures.items()}
+    on_the_hour = could_meet(catalog.typed("day_ahead_prices", []), "start_ts")
+    others = {
+        f"_{dataset}": catalog.values(dataset, names).where(on_the_hour)
+        for dataset, names in measures.items()
+    }
     return join_on_time(catalog.values("day_ahead_prices", [zone]), others, INTERVAL_KEY)

@@ -13,6 +13,7 @@ from gridtide.plans.datasets.preparation import refined
 from gridtide.plans.market.finalize import (
     FINALIZED_TABLE,
     MARKET_DATASETS,
+    joinable,
     rows_per_start,
     store_finalized,
 )
@@ -82,7 +83,7 @@ class MarketLayers:
         if self._progress(FINALIZED_TABLE):
             return
         tables = {name: self._finished(f"transformed/{name}") for name in MARKET_DATASETS}
-        stored = store_finalized(self.out, tables)
+        stored = store_finalized(self.out, joinable(tables, tables["day_ahead_prices"]))
         unmatched = rows_per_start(tables).where(F.col("fan_out") == 0)
         dropped = unmatched.agg(*[F.sum(name).alias(name) for name in tables]).fillna(0).first()
         counts = {

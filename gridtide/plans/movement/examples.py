@@ -26,7 +26,7 @@ EXAMPLE_KEY = ("area_id", "period")
 # number of bins in which they see it. The change is cut finest, as the classes turn on it.
 ROLLING_PERIODS = {"hour": 24, "day": 7, "week": 4}
 FEATURE_BINS = {
-    "hour": {"rolling_mean": 24, "price_change": 512, "lag_1": 24},
+    "hour": {"rolling_mean": 16, "price_change": 1024, "lag_1": 16},
     "day": {"rolling_mean": 255},
     "week": {"rolling_mean": 255},
 }

@@ -12,7 +12,7 @@ from gridtide.operators.correlation import (
     correlation_matrix,
     strength_rank,
 )
-from gridtide.operators.joins import join_on_time
+from gridtide.operators.joins import could_meet, join_on_time
 from gridtide.plans.datasets.quality import quarantine_times
 from gridtide.sources.catalog import HOME_ZONE, INTERVAL_KEY, Catalog, measures_of
 from gridtide.sources.outputs import OutputFolder
@@ -78,17 +78,16 @@ def study_balancing_costs(
     Costs are monthly, so only the first instant of each month takes part. For whole months, see
     `monthly_costs_and_prices`.
     """
-    # The costs come first because they are the most selective.
     datasets = ["operator_costs", "day_ahead_prices", "balancing_energy"]
     matrix = _joined_matrix(Catalog(spark, data_dir), datasets, keys=[])
     return OutputFolder(spark, output_dir).store("matrix", matrix)
 
 
 def _joined_matrix(catalog: Catalog, datasets: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    sides = {
-        f"_{name}": catalog.timed(name).select(*INTERVAL_KEY, *catalog.measures(name))
-        for name in datasets
-    }
+    """The matrix of all measures of the datasets, the coarsest of which must come first."""
+    joinable = could_meet(catalog.typed(datasets[0], []), "start_ts")
+    tables = {name: catalog.typed(name).where(joinable) for name in datasets}
+    sides = {f"_{name}": t.select(*INTERVAL_KEY, *measures_of(t)) for name, t in tables.items()}
     first = sides.pop(f"_{datasets[0]}")
     joined = join_on_time(first, sides, INTERVAL_KEY)
     return correlation_matrix(joined, keys, measures_of(joined)).withColumnsRenamed(_AS_MEASURES)

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.functions.cells import parse_number, parse_time
-from gridtide.functions.names import column, measure_name
+from gridtide.functions.cells import parse_number, parse_numbers, parse_time
+from gridtide.functions.names import column, measure_name, quoted
 from gridtide.operators.cleaning import computed_once, keep_latest
 from gridtide.operators.columns import columns_containing, first_of_each_name, require_columns
 from gridtide.sources import filesystem
@@ -40,6 +40,8 @@ _TIMES = ("start_date", "end_date", "start_ts", "end_ts")
 
 # Below this size, spreading a file over the cores costs more than it saves.
 _SPREAD_MIN_BYTES = 512 << 10
+# More measures than this are parsed by `parse_numbers`.
+_FEW_MEASURES = 3
 
 Measures = Sequence[str] | None
 
@@ -167,11 +169,15 @@ def type_cells(raw: DataFrame, measures: Measures = None, **derived: Column) ->
 
     ``derived`` names further columns to compute from the text cells, such as `end_time`.
     """
-    numbers = {
-        name: parse_number(name) for name in (measures_of(raw) if measures is None else measures)
-    }
-    parsed = {"start_ts": parse_time("start_date"), **derived, **numbers}
-    return raw.select(*_IDENTITY, computed_once(parsed))
+    measures = measures_of(raw) if measures is None else measures
+    # In two steps, so that a filter on the start spares the parsing of the other cells.
+    rows = raw.select("*", computed_once({"start_ts": parse_time("start_date")}))
+    if len(measures) > _FEW_MEASURES:
+        rows = rows.select("*", computed_once(derived | {"_numbers": parse_numbers(measures)}))
+        numbers = [f"get(_numbers, {n}) AS {quoted(name)}" for n, name in enumerate(measures)]
+        return rows.selectExpr(*_IDENTITY, "start_ts", *derived, *numbers)
+    parsed = derived | {name: parse_number(name) for name in measures}
+    return rows.select(*_IDENTITY, "start_ts", *([computed_once(parsed)] if parsed else []))
 
 
 def end_time() -> Column:

@@ -70,7 +70,7 @@ def catch_up(
         .option("checkpointLocation", out.path(checkpoint))
         .trigger(availableNow=True)
     )
-    with _state_on_disk(out.spark):
+    with _state_defaults(out.spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -79,11 +79,14 @@ def catch_up(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks, while a query takes its copy of them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    # Every partition keeps a store of its own, and adaptive execution cannot merge them.
+    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = _STATE_SETTINGS | partitions
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -61,7 +61,9 @@ def test_cells_are_bounded_and_account_for_every_example(spark, group_limit):
 def test_small_trees_learn_an_interaction_with_any_labels():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = np.where(points[:, 0] > 0.3, 7, np.where(points[:, 1] > -0.5, 2, 4))
-    model = small_trees.fit(points[:2000], labels[:2000], depth=3, rate=0.3, rounds=20)
+    model = small_trees.fit(
+        points[:2000], labels[:2000], np.ones(2000), depth=3, rate=0.3, rounds=20
+    )
     assert (small_trees.predict(**model, features=points[2000:]) == labels[2000:]).mean() > 0.98
 
 
@@ -102,7 +104,11 @@ def test_saved_models_score_later_hours(spark, medium_data, hours, tmp_path):
         Classifier.load(spark, partial)
 
 
-def test_every_area_gets_its_own_model(spark, medium_data, hours, tmp_path, caplog):
+@pytest.mark.parametrize("limit", [250_000, 200], ids=["whole", "condensed"])
+def test_every_area_gets_its_own_model(
+    spark, medium_data, hours, tmp_path, caplog, group_limit, limit
+):
+    group_limit(limit)
     rows = frame(classifying.train_area_classifiers(spark, medium_data, tmp_path))
     assert_same_rows(rows[[*KEY, "label"]], hours[[*KEY, "label"]])
     for _, area in rows.groupby("area_id"):
