@@ -2,7 +2,7 @@
 
 `paired_moments` goes into an aggregation; the other expressions read its columns. Spark's own
 `corr` raises on a constant column in ANSI mode, and merged partial sums of squares need not be
-exactly zero for one, so constancy is judged by the least and greatest value instead.
+exactly zero for one, so constancy is decided by the least and greatest value instead.
 """
 
 from pyspark.sql import Column

@@ -33,14 +33,15 @@ def bootstrap_band(
     """
     pairs = materialize(pairs)
     lines = fit_lines(pairs, keys, min_distinct_x)
-    centred = attach(spread_evenly(pairs, _PAIRS_PER_TASK), lines, keys).select(
+    centred = attach(pairs, lines, keys).select(
         *keys,
         *identity,
         (F.col("x") - F.col("mean_x")).alias("dx"),
         (F.col("y") - fitted(F.col("x"))).alias("residual"),
     )
+    centred = spread_evenly(centred.dropna(subset="residual"), pairs.count(), _PAIRS_PER_TASK)
     departures = (
-        _resampled_fits(centred.dropna(subset="residual"), keys, identity, resamples, seed)
+        _resampled_fits(centred, keys, identity, resamples, seed)
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("level", "tilt")).alias("_fits"))
     )
@@ -85,7 +86,6 @@ def _resampled_fits(
 
 def _percentile(ordered: Column, share: float) -> Column:
     rank = (F.size(ordered) - 1) * share
-    below, above = F.get(ordered, F.floor(rank).cast("int")), F.get(
-        ordered, F.ceil(rank).cast("int")
-    )
+    below = F.get(ordered, F.floor(rank).cast("int"))
+    above = F.get(ordered, F.ceil(rank).cast("int"))
     return below + (rank - F.floor(rank)) * (above - below)

@@ -46,11 +46,10 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def spread_evenly(stored: DataFrame, rows_per_task: int) -> DataFrame:
-    """Deal a stored table out in equal shares, before a step that multiplies its rows."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(cores, stored.count() // rows_per_task), cores * _MAX_TASKS_PER_CORE)
-    return stored.repartition(tasks)
+def spread_evenly(rows: DataFrame, n_rows: int, rows_per_task: int) -> DataFrame:
+    """Deal about ``n_rows`` rows out in equal shares, before a step that multiplies them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(max(cores, n_rows // rows_per_task), cores * _MAX_TASKS_PER_CORE))
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

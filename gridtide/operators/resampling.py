@@ -59,12 +59,8 @@ def fill_grid(
         periods.withColumn("_last", F.coalesce(distance.cast("long") - 1, F.lit(0)))
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), last, F.lit(_PIECE_STEPS))))
         .withColumn("_step", F.explode(F.sequence(piece, F.least(piece + _PIECE_STEPS - 1, last))))
-        .select(
-            *keys,
-            shifted(F.col(period), step * step_seconds).alias(period),
-            F.when(step == 0, F.struct(*values)).alias("_values"),
-        )
-        .select(*keys, period, "_values.*")
+        .withColumn(period, shifted(F.col(period), step * step_seconds))
+        .selectExpr(*keys, period, *[f"if(_step = 0, {name}, NULL) AS {name}" for name in values])
     )
 
 

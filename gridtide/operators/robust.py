@@ -108,7 +108,7 @@ def _next_trials(evaluated: DataFrame, keys: list[str]) -> DataFrame:
     damping = F.col("damping")
     eased = F.greatest(damping / _DAMPING_FACTOR, F.lit(_LEAST_DAMPING))
     stiffened = F.least(F.greatest(damping * _DAMPING_FACTOR, F.lit(_RETRY_DAMPING)), F.lit(1.0))
-    judged = evaluated.withColumns(
+    settled = evaluated.withColumns(
         {
             "best": F.when(is_better, trial).otherwise(earlier),
             "damping": F.when(is_better, eased).otherwise(stiffened),
@@ -126,7 +126,7 @@ def _next_trials(evaluated: DataFrame, keys: list[str]) -> DataFrame:
     is_level = F.abs(g0) + F.abs(g1) <= tolerance * (best["inliers"][0] + best["outliers"][0])
     is_moving = finite(F.abs(level_step) + F.abs(tilt_step)) > tolerance
     goes_on = F.coalesce(is_moving & ~is_level & ~F.col("is_stuck"), F.lit(False))
-    return judged.select(
+    return settled.select(
         *keys,
         "delta",
         "best",

@@ -132,9 +132,8 @@ class Series:
                 .withColumn("_carry", running(F.col("_carry")).over(before))
             )
             merged = merge(F.col("_carry"), running(value).over(up_to(self._chunked, 0)))
-            return attach(chunks, carry, chunk_key).withColumn(name, merged).drop(
-                "_chunk", "_carry"
-            )
+            accumulated = attach(chunks, carry, chunk_key).withColumn(name, merged)
+            return accumulated.drop("_chunk", "_carry")
 
         whole = running(value).over(up_to(self._whole, 0))
         return self._apply(lambda short: short.withColumn(name, whole), with_carry)

@@ -59,11 +59,8 @@ def quarantine_times(
         for name in datasets
     )
     unreadable = cells.where(F.col("raw_text").isNotNull() & parse_time("raw_text").isNull())
-    stored = out.store(
-        "unreadable_times", unreadable.select(
-            "dataset", "row_id", "column_name", "area_id", "raw_text"
-        )
-    )
+    report = unreadable.select("dataset", "row_id", "column_name", "area_id", "raw_text")
+    stored = out.store("unreadable_times", report)
     bad = stored.first() if strict else None
     if bad:
         raise UnreadableTimeError(
@@ -114,14 +111,13 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = union_all(
         catalog.raw(name).select(F.lit(name).alias("dataset"), "area_id") for name in EXPECTED_STEPS
     )
+    step = choose(F.col("dataset"), EXPECTED_STEPS)
     distance = to_seconds(F.col("start_ts")) - to_seconds(F.col("gap_after"))
     return (
         Series.of(starts.distinct(), keys, ["start_ts"], sized_by=delivered)
         .framed(1, lambda window: {"gap_after": F.lag("start_ts").over(window)})
         .rows()
-        .withColumn(
-            "missing_steps", F.ceil(distance / choose(F.col("dataset"), EXPECTED_STEPS)) - 1
-        )
+        .withColumn("missing_steps", F.ceil(distance / step) - 1)
         .where(F.col("missing_steps") > 0)
         .select(*keys, "gap_after", F.col("start_ts").alias("resumes_at"), "missing_steps")
     )

@@ -25,9 +25,9 @@ def hourly_energy_balance(
     """
     catalog = Catalog(spark, data_dir)
     readings = union_all(
-        catalog.values(dataset, [measure]).toDF(*INTERVAL_KEY, "mwh").withColumn(
-            "term", F.lit(term)
-        )
+        catalog.values(dataset, [measure])
+        .toDF(*INTERVAL_KEY, "mwh")
+        .withColumn("term", F.lit(term))
         for term, (dataset, measure) in _BALANCE_TERMS.items()
     )
 

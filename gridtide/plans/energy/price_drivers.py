@@ -29,10 +29,9 @@ def top_price_drivers(spark: SparkSession, data_dir: str, *, zone: str = HOME_ZO
     measures = {dataset: catalog.measures(dataset) for dataset in MAIN_DRIVERS}
     joined = _beside_price(catalog, zone, measures)
     candidates = [f"{dataset}/{name}" for dataset, names in measures.items() for name in names]
+    joined = joined.toDF(*INTERVAL_KEY, zone, *candidates)
     return (
-        moments_against(
-            joined.toDF(*INTERVAL_KEY, zone, *candidates), ["area_id"], zone, candidates
-        )
+        moments_against(joined, ["area_id"], zone, candidates)
         .withColumns(
             {
                 "dataset": F.substring_index("name", "/", 1),

@@ -1,4 +1,4 @@
--- The type of every export column, judged by all its cells.
+-- The type of every export column, decided by all its cells.
 WITH counts AS (
     SELECT file_id, column_no,
         count(*) FILTER (NOT is_gap) AS n_values,

@@ -61,15 +61,15 @@ def export_folder_status(
         "kept_lines": F.count_if(is_line & is_kept()),
     }
     is_sound = F.col("status") == SOUND
-    verdict = F.when(~is_sound, F.col("status")).when(
-        F.col("kept_lines") == 0, EMPTY
-    ).otherwise("ok")
+    outcome = (
+        F.when(~is_sound, F.col("status")).when(F.col("kept_lines") == 0, EMPTY).otherwise("ok")
+    )
     status = (
         lines_with_times(parse_files(files), keep_lineless=True)
         .withColumn("n_time_columns", F.array_size("time_nos"))
         .groupBy("file_id", "folder", "status", "sightings", "n_columns", "n_time_columns")
         .agg(*[F.when(is_sound, count).alias(name) for name, count in counts.items()])
-        .withColumn("status", verdict)
+        .withColumn("status", outcome)
     )
     return OutputFolder(spark, output_dir).store("status", status)
 
@@ -143,9 +143,8 @@ def required_columns_check(
         column_no = first_column_no(lambda header: header["clean_name"].startswith(name))
         return F.struct(name.alias("required_name"), column_no.alias("column_no"))
 
-    files = read_exports(spark, data_dir).withColumn(
-        "required", F.flatten(F.array_compact(F.array(*by_mark)))
-    )
+    required = F.flatten(F.array_compact(F.array(*by_mark)))
+    files = read_exports(spark, data_dir).withColumn("required", required)
     findings = (
         sound_files(parse_files(files.where(F.size("required") > 0)))
         .withColumn("found", F.transform("required", locate))

@@ -99,9 +99,8 @@ class MarketLayers:
         if not self._progress(FINALIZED_TABLE):
             return from_records(spark, [], _DAILY_SCHEMA)
         reader = spark.read.schema(f"{_DAILY_SCHEMA}, grain STRING")
-        return reader.parquet(
-            self.out.path(FINALIZED_TABLE)
-        ).where(F.col("grain") == "day").drop("grain")
+        periods = reader.parquet(self.out.path(FINALIZED_TABLE))
+        return periods.where(F.col("grain") == "day").drop("grain")
 
     def _progress(self, table: str) -> dict | None:
         return self.out.read_note(f"progress/{table}")

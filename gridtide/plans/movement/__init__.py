@@ -15,12 +15,8 @@ from gridtide.plans.movement.examples import (
     scale_model_features,
     stratified_split,
 )
-from gridtide.plans.movement.forecasting import (
-    boost_until_no_gain,
-    forecast_next_movement,
-    tune_booster_settings,
-    walk_forward_backtest,
-)
+from gridtide.plans.movement.forecasting import forecast_next_movement, walk_forward_backtest
+from gridtide.plans.movement.tuning import boost_until_no_gain, tune_booster_settings
 
 __all__ = [
     "baseline_movement_metrics",

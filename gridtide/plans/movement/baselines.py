@@ -7,7 +7,12 @@ from gridtide.functions.frames import DAY_ROWS
 from gridtide.functions.metrics import movement_metrics
 from gridtide.functions.movement import FLAT, LABELS, ensemble_vote
 from gridtide.functions.periods import GRAINS
-from gridtide.plans.movement.examples import basket_periods, movement_labels, with_labels
+from gridtide.plans.movement.examples import (
+    SERIES_KEY,
+    basket_periods,
+    movement_labels,
+    with_labels,
+)
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import from_records
 
@@ -17,7 +22,7 @@ def baseline_movement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A trained model is worth having only if it beats these and their ensemble.
     """
-    window = Window.partitionBy("area_id", "grain").orderBy("period")
+    window = Window.partitionBy(*SERIES_KEY).orderBy("period")
     guesses = {
         "previous_hour": F.lag("label", 1, FLAT).over(window),
         "previous_day": F.lag("label", DAY_ROWS, FLAT).over(window),
@@ -35,10 +40,9 @@ def baseline_movement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def movement_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count at every grain how often each move follows each other one, over all areas."""
     keys = ["grain", "from_label", "to_label"]
-    following = F.lead("label").over(Window.partitionBy("area_id", "grain").orderBy("period"))
-    seen = movement_labels(spark, data_dir).select(
-        "grain", "label", following, F.lit(1)
-    ).toDF(*keys, "n")
+    following = F.lead("label").over(Window.partitionBy(*SERIES_KEY).orderBy("period"))
+    labels = movement_labels(spark, data_dir)
+    seen = labels.select("grain", "label", following, F.lit(1)).toDF(*keys, "n")
     every_pair = [
         {"grain": grain, "from_label": first, "to_label": second, "n": 0}
         for grain in GRAINS

@@ -18,7 +18,8 @@ from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.scratch import materialize
 
 FEATURES = ("rolling_mean", "price_change", "lag_1")
-PERIOD_KEY = ("area_id", "grain", "period")
+SERIES_KEY = ("area_id", "grain")
+PERIOD_KEY = (*SERIES_KEY, "period")
 # Identifies an example within its grain.
 EXAMPLE_KEY = ("area_id", "period")
 
@@ -83,10 +84,7 @@ def examples_of(periods: DataFrame) -> DataFrame:
 
 
 def with_labels(
-    periods: DataFrame, keys: Sequence[str] = (
-        "area_id",
-        "grain",
-    ), threshold: float = MOVE_THRESHOLD
+    periods: DataFrame, keys: Sequence[str] = SERIES_KEY, threshold: float = MOVE_THRESHOLD
 ) -> DataFrame:
     """Add ``basket`` and ``label`` to a grid.
 
@@ -102,7 +100,7 @@ def with_labels(
     )
 
 
-def with_features(periods: DataFrame, keys: Sequence[str] = ("area_id", "grain")) -> DataFrame:
+def with_features(periods: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """`with_labels`, plus the `FEATURES`, which are 0 wherever they are undefined."""
     window = Window.partitionBy(*keys).orderBy("period")
     basket = F.col("basket")
@@ -143,14 +141,9 @@ def scalers_from(bounds: DataFrame) -> dict[str, Scaler]:
 
 def scaled_by_grain(scalers: Mapping[str, Scaler]) -> dict[str, Column]:
     """Each feature scaled by the bounds of the row's grain; null if that grain does not use it."""
-    return {
-        name: choose(
-            F.col("grain"),
-            {
-                grain: scaler.scaled(name)
-                for grain, scaler in scalers.items()
-                if name in scaler.bounds
-            },
-        )
-        for name in FEATURES
-    }
+
+    def scaled(feature: str) -> Column:
+        users = {grain: scaler for grain, scaler in scalers.items() if feature in scaler.bounds}
+        return choose(F.col("grain"), {grain: users[grain].scaled(feature) for grain in users})
+
+    return {feature: scaled(feature) for feature in FEATURES}

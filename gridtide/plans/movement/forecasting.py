@@ -1,29 +1,22 @@
-"""Models that forecast the move of the *next* hour, always judged on later hours than they saw."""
+"""Models that forecast the move of the *next* hour, always tested on later hours than they saw."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from fractions import Fraction
-from itertools import product
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtide.functions.arithmetic import total
-from gridtide.functions.metrics import movement_metrics
 from gridtide.functions.periods import HOUR, shifted, wall_time
-from gridtide.models.binning import Binning
-from gridtide.models.boosting import Booster, BoosterSettings
-from gridtide.models.classifier import ENSEMBLE, SINGLE, Classifier
-from gridtide.models.stagewise import CURVE_SCHEMA, StagewiseBooster
+from gridtide.models.boosting import BOOSTER_A, BoosterSettings
+from gridtide.models.classifier import Classifier
 from gridtide.operators.columns import union_all
 from gridtide.operators.ranks import ranked_values
 from gridtide.operators.sampling import TEST_SHARE
-from gridtide.plans.movement.classifying import on_test_rows, store_with_metrics, with_rounds
-from gridtide.plans.movement.examples import EXAMPLE_KEY, basket_periods, examples_of
+from gridtide.plans.movement.evaluation import on_test_rows, store_metrics, store_predictions
+from gridtide.plans.movement.examples import EXAMPLE_KEY, SERIES_KEY, basket_periods, examples_of
 from gridtide.session import concurrently
 from gridtide.sources.catalog import Catalog
-from gridtide.sources.outputs import OutputFolder, from_records
+from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.scratch import materialize
 
 FOLD_STARTS = ("2024-01-01", "2024-07-01", "2025-01-01")
@@ -31,13 +24,15 @@ FOLD_STARTS = ("2024-01-01", "2024-07-01", "2025-01-01")
 # No sharp threshold decides the next move, so the forecast needs fewer bins than the classifiers.
 FORECAST_BINS = {"rolling_mean": 24, "price_change": 48, "lag_1": 24}
 
-_TRIAL_SCHEMA = (
-    "model STRING, depth INT, rate DOUBLE, rounds INT, n_folds INT, validation_loss DOUBLE"
-)
-
 
 def forecast_next_movement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rounds: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    depth: int = BOOSTER_A.depth,
+    rate: float = BOOSTER_A.rate,
+    rounds: int = BOOSTER_A.rounds,
 ) -> DataFrame:
     """Forecast next hour's move, and test it on the last fifth of the examples in time.
 
@@ -45,14 +40,13 @@ def forecast_next_movement(
     """
     out = OutputFolder(spark, output_dir)
     examples = next_hour_examples(Catalog(spark, data_dir))
-    (cut,) = periods_at(examples, [1 - TEST_SHARE])
-    examples = examples.withColumn("is_test", F.col("period") > cut)
-    model = _train(examples.where(~F.col("is_test")), rounds)
+    examples = examples.withColumn("is_test", in_last_fifth(examples))
+    model = _train(examples.where(~F.col("is_test")), BoosterSettings(depth, rate, rounds))
     model.save(spark, out.path("model"))
     predictions = model.predict(examples).select(
         *EXAMPLE_KEY, "target", "is_test", on_test_rows("prediction")
     )
-    return store_with_metrics(out, predictions, "target", F.col("is_test"))
+    return store_predictions(out, predictions, "target")
 
 
 def walk_forward_backtest(
@@ -61,7 +55,9 @@ def walk_forward_backtest(
     output_dir: str | None = None,
     *,
     fold_starts: Sequence[str] = FOLD_STARTS,
-    rounds: int = 100,
+    depth: int = BOOSTER_A.depth,
+    rate: float = BOOSTER_A.rate,
+    rounds: int = BOOSTER_A.rounds,
 ) -> DataFrame:
     """Backtest the forecast by retraining at the start of each fold on all that was known then.
 
@@ -82,103 +78,19 @@ def walk_forward_backtest(
         if end:
             tested = tested.where(period < wall_time(end))
         facts = [F.lit(fold).alias("fold"), F.lit(known.count()).cast("long").alias("n_train")]
-        predictions = _train(known, rounds).predict(tested)
+        predictions = _train(known, BoosterSettings(depth, rate, rounds)).predict(tested)
         out.store(f"fold-{fold}", predictions.select(*EXAMPLE_KEY, *facts, "target", "prediction"))
         out.write_note(f"fold-{fold}", spans[fold])
 
     concurrently(spark, run_fold, pending)
     folds = union_all(out.load(f"fold-{fold}") for fold in spans)
-    scores = movement_metrics(F.col("target"), F.col("prediction"))
-    out.store("metrics", folds.dropna(subset="prediction").groupBy("fold").agg(*scores))
+    store_metrics(out, folds, "target", ["fold"])
     return folds
 
 
-def boost_until_no_gain(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    depth: int = 5,
-    rate: float = 0.3,
-    rounds: int = 100,
-    min_gain: float = 1e-3,
-    patience: int = 1,
-) -> DataFrame:
-    """Add boosting rounds to the forecast until its loss on the last fifth of time stops falling.
-
-    Returns the learning curve of Brier scores, also stored as ``curve``. It ends after
-    ``patience`` rounds that together gained less than the fraction ``min_gain``. Every round is
-    stored, and a restart in the same folder goes on from the last one.
-    """
-    out = OutputFolder(spark, output_dir)
-    booster = StagewiseBooster(out)
-    if not booster.curve:
-        examples = next_hour_examples(Catalog(spark, data_dir))
-        (cut,) = periods_at(examples, [1 - TEST_SHARE])
-        is_validation = F.col("period") > cut
-        binning = Binning.fit(examples.where(~is_validation), FORECAST_BINS)
-        booster.start(examples, binning, "target", is_validation)
-    while len(booster.curve) <= rounds and not booster.has_stalled(min_gain, patience):
-        booster.add_round(BoosterSettings(depth, rate))
-    curve = from_records(spark, booster.curve, CURVE_SCHEMA)
-    return out.store("curve", curve.withColumn("is_best", F.col("round_no") == booster.best_round))
-
-
-def tune_booster_settings(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    folds: int = 2,
-    rounds: int = 10,
-) -> DataFrame:
-    """Choose depth, rate and rounds for both boosters by cross-validation over time.
-
-    Time is cut into equal blocks, and each fold is judged on one block after learning from all
-    before it. Each booster is tried at its usual depth and two levels less, and at its usual
-    rate and twice that. The result, also stored as ``trials``, gives every trial's best number
-    of rounds and mean Brier score; ``is_chosen`` marks each booster's winner. The task is the
-    forecast, since recognising the current move is too easy to tell settings apart.
-    """
-    examples = next_hour_examples(Catalog(spark, data_dir))
-    cuts = periods_at(examples, [Fraction(n, folds + 1) for n in range(1, folds + 1)])
-    block = total((F.col("period") > cut).cast("int") for cut in cuts)
-    binning = Binning.fit(examples.where(block == 0), FORECAST_BINS)
-    candidates = [
-        (name, replace(usual, depth=depth, rate=rate, rounds=rounds))
-        for name, usual in ENSEMBLE.items()
-        for depth, rate in product((usual.depth - 2, usual.depth), (usual.rate, 2 * usual.rate))
-    ]
-    with binning.cells(examples, "target", block=block) as cells:
-        judged_blocks = sorted(row.block for row in cells.select("block").distinct().collect())[1:]
-
-        def run_trial(candidate: tuple[str, BoosterSettings]) -> dict:
-            name, settings = candidate
-            losses = _cross_validate(cells, binning, settings, judged_blocks)
-            best = {
-                "rounds": losses.index(min(losses)) + 1,
-                "validation_loss": min(losses),
-            } if losses else {}
-            return {
-                "model": name,
-                "depth": settings.depth,
-                "rate": settings.rate,
-                "n_folds": len(judged_blocks),
-            } | best
-
-        trials = from_records(spark, concurrently(spark, run_trial, candidates), _TRIAL_SCHEMA)
-    rank = F.row_number().over(
-        Window.partitionBy("model").orderBy("validation_loss", "depth", "rate")
-    )
-    is_chosen = (rank == 1) & F.col("validation_loss").isNotNull()
-    return OutputFolder(spark, output_dir).store(
-        "trials", trials.withColumn("is_chosen", is_chosen)
-    )
-
-
 def next_hour_examples(catalog: Catalog) -> DataFrame:
     """The stored hourly examples that have a next hour, whose label is their ``target``."""
-    target = F.lead("label").over(Window.partitionBy("area_id", "grain").orderBy("period"))
+    target = F.lead("label").over(Window.partitionBy(*SERIES_KEY).orderBy("period"))
     examples = examples_of(basket_periods(catalog, ["hour"])).withColumn("target", target)
     return materialize(examples.dropna(subset="target").drop("grain", "label"))
 
@@ -190,20 +102,11 @@ def periods_at(examples: DataFrame, shares: Sequence[Fraction]) -> list[Column]:
     return [wall_time(cut) for cut in ranked_values(examples, [], "period").agg(*firsts).first()]
 
 
-def _train(examples: DataFrame, rounds: int) -> Classifier:
-    settings = with_rounds(SINGLE, rounds)
-    return Classifier.train(examples, EXAMPLE_KEY, FORECAST_BINS, "target", settings)
+def in_last_fifth(examples: DataFrame) -> Column:
+    """Whether an example comes after the period by which four fifths of them have occurred."""
+    (cut,) = periods_at(examples, [1 - TEST_SHARE])
+    return F.col("period") > cut
 
 
-def _cross_validate(
-    cells: DataFrame, binning: Binning, settings: BoosterSettings, blocks: Sequence[int]
-) -> list[float]:
-    """The mean loss over the folds after each round. One fit per fold serves all rounds."""
-    block = F.col("block")
-    curves = [
-        Booster.fit(cells.where(block < judged), binning.max_bins, settings).loss_by_round(
-            cells.where(block == judged)
-        )
-        for judged in blocks
-    ]
-    return [fmean(losses) for losses in zip(*curves)]
+def _train(examples: DataFrame, settings: BoosterSettings) -> Classifier:
+    return Classifier.train(examples, EXAMPLE_KEY, FORECAST_BINS, "target", {"a": settings})

@@ -55,9 +55,8 @@ def price_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     price = F.col("avg_price")
 
     def features(window: WindowSpec) -> dict[str, Column]:
-        return price_history(price, window) | {
-            "full_mean_24": full_rolling_mean(price, window, DAY_ROWS)
-        }
+        full_mean = full_rolling_mean(price, window, DAY_ROWS)
+        return price_history(price, window) | {"full_mean_24": full_mean}
 
     return (
         delivered_prices(catalog, zones, avg_price=row_mean(zones))

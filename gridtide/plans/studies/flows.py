@@ -103,9 +103,8 @@ def _relate(prices: DataFrame, flows: DataFrame, role: str, out: OutputFolder) -
     def smoothed(window: WindowSpec) -> dict[str, Column]:
         return {f"rolling_{n}": rolling_mean(F.col(n), window, DAY_ROWS) for n in ("price", role)}
 
-    series = Series.of(joined, ["area_id"], ["start_ts", *row_ids]).framed(
-        DAY_ROWS, smoothed
-    ).rows()
+    areas = Series.of(joined, ["area_id"], ["start_ts", *row_ids])
+    series = areas.framed(DAY_ROWS, smoothed).rows()
     with_lines = series.join(lines, "area_id", "left").select(
         *series.columns, "n", "slope", "intercept", fitted(F.col(role)).alias("fitted")
     )

@@ -14,8 +14,8 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 _TUNING = {
     # Split a hot join key even if the next operator must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The joined market table averages about 65 columns, with two buffer fields each.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM does not compile longer methods, which the wide market table can give rise to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

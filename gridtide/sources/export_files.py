@@ -7,7 +7,7 @@ than an exception. A file is one row, so it must fit in a task's memory; a singl
 belongs to `gridtide.sources.csv_tables`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,14 +114,12 @@ def parse_files(
     is_csv = F.col("file_name").endswith(".csv")
     grid = F.col("_grid")
     header = F.get(grid, 0)
+    widest = F.array_max(F.transform(grid, F.array_size))
     problem = (
         F.when(~is_csv, F.lit(None))
         .when(header.isNull(), "no header line")
         .when(F.exists(grid, F.isnull), "unbalanced quotes")
-        .when(
-            F.array_max(F.transform(grid, lambda cells: F.size(cells))) > F.size(header),
-            "line longer than the header",
-        )
+        .when(widest > F.size(header), "line longer than the header")
     )
     status = F.when(~is_csv, IGNORED).when(F.col("problem").isNull(), SOUND).otherwise(BROKEN)
     others = [name for name in files.columns if name != "content"]
@@ -163,7 +161,7 @@ def cell_at(column_no: Column) -> Column:
     return F.when(cell != "", cell)
 
 
-def first_column_no(is_wanted) -> Column:
+def first_column_no(is_wanted: Callable[[Column], Column]) -> Column:
     """The number of the first of a file's ``columns`` that ``is_wanted``, or null."""
     return F.get(F.filter("columns", is_wanted), 0)["column_no"]
 

@@ -35,9 +35,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, out: OutputFolder, name: str, schema: str, keys: Sequence[
-            str
-        ], time: str | None = None
+        self,
+        out: OutputFolder,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        time: str | None = None,
     ):
         self.spark = out.spark
         self.path = out.path(name)
@@ -82,9 +85,8 @@ class KeyedTable:
         return self._current(history.join(wanted.distinct(), wanted.columns, "semi"))
 
     def _within_span_of(self, wanted: DataFrame) -> Column:
-        bounds = wanted.agg(
-            F.min(self.time).cast("string"), F.max(self.time).cast("string")
-        ).first()
+        # As text, because a Python datetime would come back as an instant in the local zone.
+        bounds = wanted.agg(*[end(self.time).cast("string") for end in (F.min, F.max)]).first()
         time_type = self._stored_schema[self.time].dataType
         return F.col(self.time).between(*[F.lit(bound).cast(time_type) for bound in bounds])
 
@@ -108,9 +110,8 @@ class KeyedTable:
 
     def _write(self, kind: str, load: int, rows: DataFrame) -> str:
         withdrawn = F.col(WITHDRAWN) if WITHDRAWN in rows.columns else F.lit(False)
-        stored = rows.withColumns({WITHDRAWN: withdrawn, "_load": F.lit(load)}).to(
-            self._stored_schema
-        )
+        marked = rows.withColumns({WITHDRAWN: withdrawn, "_load": F.lit(load)})
+        stored = marked.to(self._stored_schema)
         if self.time:
             stored = stored.sortWithinPartitions(self.time)
         folder = filesystem.child(self.path, f"{kind}-{load:09d}")

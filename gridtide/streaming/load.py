@@ -77,9 +77,9 @@ def stream_consumption_imbalance(
         raw = stream_dataset(out, data_dir, f"{role}_consumption", batches)
         loads = type_cells(raw, ["grid_load"]).where(has_start())
         return loads.select(
-            *INTERVAL_KEY, F.col("row_id").alias(
-                f"{role}_row_id"
-            ), F.col("grid_load").alias(f"{role}_load")
+            *INTERVAL_KEY,
+            F.col("row_id").alias(f"{role}_row_id"),
+            F.col("grid_load").alias(f"{role}_load"),
         )
 
     actual, forecast = concurrently(spark, side, ["actual", "forecast"])

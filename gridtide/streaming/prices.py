@@ -72,9 +72,10 @@ def stream_price_features(
         features.upsert(batch, revised.where("is_affected"))
 
     prices = price_stream(out, data_dir, [zone], batches).select(
-        *INTERVAL_KEY, *DELIVERY_ORDER, block_of(
-            F.col("start_ts")
-        ).alias("block"), F.col(zone).alias("price")
+        *INTERVAL_KEY,
+        *DELIVERY_ORDER,
+        block_of(F.col("start_ts")).alias("block"),
+        F.col(zone).alias("price"),
     )
     catch_up(prices, out, revise)
     return features.read().drop(*DELIVERY_ORDER, "block")
@@ -101,22 +102,20 @@ def stream_movement_alerts(
         arrivals = materialize(arrivals)
         nearby = F.explode(F.array(shifted(start, -HOUR), start, shifted(start, HOUR)))
         stored = baskets.lookup(arrivals.select("area_id", nearby.alias("start_ts")), before=batch)
-        rivals = arrivals.withColumn("is_new", F.lit(True)).union(
-            stored.withColumn("is_new", F.lit(False))
-        )
-        current = materialize(latest_delivery(rivals))
+        arrivals = arrivals.withColumn("is_new", F.lit(True))
+        stored = stored.withColumn("is_new", F.lit(False))
+        current = materialize(latest_delivery(arrivals.unionByName(stored)))
         baskets.upsert(batch, current.where("is_new"))
 
         hour_before = current.select("area_id", shifted(start, HOUR), basket, "is_new")
-        judged = (
-            current.join(
-                hour_before.toDF(*INTERVAL_KEY, "previous", "follows_new"), list(INTERVAL_KEY)
-            )
+        hour_before = hour_before.toDF(*INTERVAL_KEY, "previous", "follows_new")
+        moves = (
+            current.join(hour_before, list(INTERVAL_KEY))
             .where(F.col("is_new") | F.col("follows_new"))
             .withColumn("change_pct", percent_change(basket, previous))
             .withColumn("label", movement_label(basket, previous, threshold))
         )
-        alerts.upsert(batch, judged.withColumn(WITHDRAWN, F.col("label") == FLAT))
+        alerts.upsert(batch, moves.withColumn(WITHDRAWN, F.col("label") == FLAT))
 
     prices = price_stream(out, data_dir, BASKET_ZONES, batches).select(
         *INTERVAL_KEY, *DELIVERY_ORDER, snap_to_zero(row_mean(BASKET_ZONES)).alias("basket")

@@ -114,9 +114,8 @@ def test_regression_is_null_for_few_rows_or_collinear_predictors(spark):
         "if(key = 0, 2 * a + cos(id) / 1e5, cos(id)) AS b",
         "3 + a - 2 * b AS y",
     )
-    collinear, sound, short = fit_linear_models(
-        rows, ["key"], "y", ["a", "b"]
-    ).orderBy("key").collect()
+    fits = fit_linear_models(rows, ["key"], "y", ["a", "b"])
+    collinear, sound, short = fits.orderBy("key").collect()
     assert list(sound[2:]) == pytest.approx([3, 1, -2, 1])
     assert set(collinear[2:]) == set(short[2:]) == {None}
 

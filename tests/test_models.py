@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from gridtide.definitions import has_definition
 from gridtide.jobs import all_jobs
@@ -14,7 +13,7 @@ from gridtide.models.scaling import Scaler
 from gridtide.models.stagewise import StagewiseBooster
 from gridtide.operators.columns import MissingColumnsError
 from gridtide.plans.market.finalize import finalize_market_tables
-from gridtide.plans.movement import classifying, forecasting
+from gridtide.plans.movement import classifying, forecasting, tuning
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import OutputFolder
 from tests.support import assert_same_rows, defined, frame, table, values
@@ -146,7 +145,7 @@ def test_only_the_price_change_matters(spark, medium_data, hours):
     assert rows.drop("price_change")["importance"].abs().max() < 0.01
 
 
-def test_forecast_is_judged_on_later_hours(spark, medium_data, hours, tmp_path):
+def test_forecast_is_tested_on_later_hours(spark, medium_data, hours, tmp_path):
     rows = frame(forecasting.forecast_next_movement(spark, medium_data, tmp_path))
     expected = hours.dropna(subset="target").astype({"target": "int32"})
     cut = sorted(expected["period"])[-(-4 * len(expected) // 5) - 1]
@@ -182,32 +181,26 @@ def test_backtest_learns_only_from_the_past_and_keeps_finished_folds(
 
 def test_boosting_resumes_and_stops_when_the_gain_ends(spark, odd_data, tmp_path):
     settings = {"depth": 2, "rate": 0.6, "min_gain": 0.02}
-    unbroken = frame(
-        forecasting.boost_until_no_gain(spark, odd_data, **settings)
-    ).sort_values("round_no")
+    unbroken = frame(tuning.boost_until_no_gain(spark, odd_data, **settings))
     gains = -unbroken["validation_loss"].pct_change().dropna()
     assert len(gains) > 1
     assert (gains.iloc[:-1] > 0.02).all() and gains.iloc[-1] <= 0.02
     assert unbroken["train_loss"].is_monotonic_decreasing
 
-    assert forecasting.boost_until_no_gain(
-        spark, odd_data, tmp_path, rounds=1, **settings
-    ).count() == 2
+    assert tuning.boost_until_no_gain(spark, odd_data, tmp_path, rounds=1, **settings).count() == 2
     assert_same_rows(
-        forecasting.boost_until_no_gain(spark, "not read again", tmp_path, **settings), unbroken
+        tuning.boost_until_no_gain(spark, "not read again", tmp_path, **settings), unbroken
     )
 
     examples = forecasting.next_hour_examples(Catalog(spark, odd_data))
-    (cut,) = forecasting.periods_at(examples, [1 - forecasting.TEST_SHARE])
-    scored = StagewiseBooster(OutputFolder(spark, tmp_path)).predict(
-        examples.where(F.col("period") > cut)
-    )
+    latest = examples.where(forecasting.in_last_fifth(examples))
+    scored = StagewiseBooster(OutputFolder(spark, tmp_path)).predict(latest)
     best = unbroken.query("is_best").iloc[0]
     assert accuracy(frame(scored), "target") == pytest.approx(best["validation_accuracy"])
 
 
 def test_tuning_chooses_the_least_loss_for_each_booster(spark, odd_data):
-    trials = frame(forecasting.tune_booster_settings(spark, odd_data, rounds=3))
+    trials = frame(tuning.tune_booster_settings(spark, odd_data, rounds=3))
     assert trials["rounds"].between(1, 3).all()
     assert set(trials["n_folds"]) == {2}
     chosen = trials.query("is_chosen").set_index("model")["validation_loss"]
