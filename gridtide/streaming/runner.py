@@ -1,6 +1,7 @@
 """Opening a dataset as a stream, and running a stream until it has caught up."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Queries of one session start in turn, since each briefly changes the session's settings.
+_starting = threading.Lock()
 
 
 def stream_dataset(out: OutputFolder, data_dir: str, name: str, batches: int) -> DataFrame:
@@ -70,7 +73,7 @@ def catch_up(
         .option("checkpointLocation", out.path(checkpoint))
         .trigger(availableNow=True)
     )
-    with _state_defaults(out.spark):
+    with _starting, _state_defaults(out.spark):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -32,6 +32,11 @@ def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain` would print it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, statement: str) -> pd.DataFrame:
     """A DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

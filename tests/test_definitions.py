@@ -1,32 +1,64 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from gridtide.definitions import has_definition
 from gridtide.jobs import all_jobs
-from tests.support import assert_same_rows, defined
+from gridtide.session import MAX_GROUP_ROWS
+from tests.support import assert_same_rows, defined, frame, plan_of
 
 JOBS = all_jobs()
-DEFINED = sorted(filter(has_definition, JOBS))
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+pytestmark = pytest.mark.parametrize("name", sorted(filter(has_definition, JOBS)))
+
+
+def run_selected_jobs(request, spark, data_dir) -> dict[str, Future]:
+    """The rows and plan of each job under test. Tiny jobs mostly wait, so they run side by side."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return frame(result), plan_of(result)
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def market_runs(request, spark, small_data):
+    return run_selected_jobs(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_data):
+    spark.conf.set(MAX_GROUP_ROWS, 200)
+    try:
+        return run_selected_jobs(request, spark, odd_data)
+    finally:
+        spark.conf.unset(MAX_GROUP_ROWS)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_data):
+    return run_selected_jobs(request, spark, empty_data)
+
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_market_data(spark, small_data, name):
-    result = JOBS[name](spark, small_data)
-    assert_same_rows(result, defined(small_data, name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_on_market_data(market_runs, small_data, name):
+    rows, plan = market_runs[name].result()
+    assert_same_rows(rows, defined(small_data, name))
     assert not [step for step in FORBIDDEN_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_large_groups(spark, odd_data, group_limit, name):
-    group_limit(200)
-    expected = defined(odd_data, name)
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, odd_data), expected)
+def test_on_odd_rows_with_large_groups(odd_runs, odd_data, name):
+    rows, _ = odd_runs[name].result()
+    assert len(rows) > 0
+    assert_same_rows(rows, defined(odd_data, name))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_same_rows(JOBS[name](spark, empty_data), defined(empty_data, name))
+def test_on_empty_tables(empty_runs, empty_data, name):
+    rows, _ = empty_runs[name].result()
+    assert_same_rows(rows, defined(empty_data, name))

@@ -82,6 +82,13 @@ def test_transform_can_fill_without_scaling_and_goes_past_broken_files(spark, tm
     assert "such as b.csv" in caplog.text
 
 
+def test_plain_numbers_leave_grouped_and_marked_columns_alone(spark, tmp_path):
+    transform_exports(spark, folder_of(tmp_path / "in", a=REFINED), tmp_path, plain_numbers=True)
+    expected = REFINED.replace("440.00", "0.8333333333333334")
+    expected = expected.replace("410.00", "0.0").replace("446.00", "1.0")
+    assert (tmp_path / "transformed_a.csv").read_text() == expected
+
+
 def test_refine_takes_a_separator_and_time_columns(spark, tmp_path):
     source = folder_of(tmp_path / "in", a="From|date\nFeb 1, 2024|x\nJan 1, 2024|y\n")
     lines = refine_exports(spark, source, separator="|", time_columns=["From"])

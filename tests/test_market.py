@@ -22,7 +22,7 @@ from gridtide.plans.studies import correlations, flows
 from gridtide.plans.studies.price_patterns import study_price_trends
 from gridtide.sources.catalog import DATASETS, ZONES, Catalog
 from tests import odd_market
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, plan_of
 
 
 def without(folder, dataset, *columns):
@@ -32,10 +32,6 @@ def without(folder, dataset, *columns):
     )
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     ("job", "dataset", "columns", "message"),
     [
