@@ -31,7 +31,28 @@ Result = TypeVar("Result")
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Master and resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("gridtide")
-    return builder.config(map={**_TUNING, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_TUNING, **(settings or {})}).getOrCreate()
+    set_if_unset(spark, local_defaults(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core instead of 200."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has no value for, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def max_group_rows(spark: SparkSession) -> int:

@@ -1,7 +1,7 @@
 """Listings and small notes on whatever file system the cluster is configured for."""
 
 import json
-import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -58,40 +58,29 @@ def count_row_groups(spark: SparkSession, path: str) -> int:
     """Into how many pieces a Parquet file can be split for reading."""
     system, location = _resolve(spark, path)
     parquet = spark._jvm.org.apache.parquet.hadoop
-    reader = parquet.ParquetFileReader.open(
-        parquet.util.HadoopInputFile.fromPath(location, system.getConf())
-    )
-    try:
+    file = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
         return reader.getRowGroups().size()
-    finally:
-        reader.close()
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store a small JSON document. It appears whole or not at all."""
+    """Store a small JSON document, replacing any earlier one."""
     system, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.tmp")
-    stream = system.create(draft)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(json.dumps(note).encode())
-    finally:
-        stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(system, draft, location, options)
 
 
 def read_note(spark: SparkSession, path: str) -> dict | None:
-    """A document stored by `write_note`, or None if there is none."""
+    """A document stored by `write_note`; None if there is none, or its writing was cut short."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return None
-    stream = system.open(location)
+    with closing(system.open(location)) as stream:
+        text = bytes(stream.readAllBytes())
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return None
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from gridtide.session import local_defaults, set_if_unset
 from gridtide.sources import filesystem, scratch
 from gridtide.sources.catalog import DATASETS, table_path
 from gridtide.sources.outputs import OutputFolder
@@ -84,12 +85,7 @@ def catch_up(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks, while a query takes its copy of them."""
-    # Every partition keeps a store of its own, and adaptive execution cannot merge them.
-    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    defaults = _STATE_SETTINGS | partitions
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    unset = set_if_unset(spark, _STATE_SETTINGS | local_defaults(spark))
     try:
         yield
     finally:

@@ -62,6 +62,16 @@ def test_snapshots_bound_the_folders_that_a_read_opens(spark, stored, monkeypatc
     assert len({Path(name).parent for name in stored.read().inputFiles()}) <= 3
 
 
+def test_a_note_can_be_replaced_and_a_partial_one_is_absent(spark, tmp_path):
+    out = OutputFolder(spark, tmp_path)
+    out.write_note("progress", {"rows": 1})
+    out.write_note("progress", {"rows": 22})
+    assert out.read_note("progress") == {"rows": 22}
+    # A made-up remnant of a write that was cut short.
+    (tmp_path / "partial.json").write_text('{"rows": 2')
+    assert out.read_note("partial") is None
+
+
 def test_short_lived_scratch_spares_other_tables(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.short_lived(spark):

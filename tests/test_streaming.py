@@ -75,6 +75,13 @@ def test_rows_without_a_start_are_quarantined(spark, odd_data, tmp_path):
     assert sorted(values(quarantined, "row_id")) == sorted(startless["row_id"])
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_data, tmp_path):
+    settings = spark.conf.getAll
+    stream_hourly_load(spark, odd_data, tmp_path, batches=1)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_files_are_picked_up_from_a_real_folder(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
