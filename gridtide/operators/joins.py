@@ -1,27 +1,40 @@
 """Joining interval tables on their start."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on_time(first: DataFrame, others: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
-    """Inner-join tables from left to right on equal keys and time.
+def join_on_time(
+    first: DataFrame, others: Mapping[str, DataFrame], on: Sequence[str]
+) -> DataFrame:
+    """`join_all` for tables that may share column names; ``others`` are keyed by their suffix."""
+    return join_all(with_suffixes({"": first, **others}, on), on)
+
 
-    ``others`` maps a suffix to each further table. Only those of its columns that clash with an
-    earlier one take the suffix, so names never depend on the join order that Spark picks.
+def with_suffixes(tables: Mapping[str, DataFrame], on: Sequence[str]) -> list[DataFrame]:
+    """The tables, each adding its suffix to those columns that an earlier table already has.
+
+    Renaming first means that names never depend on the join order that Spark picks.
+    """
+    renamed, taken = [], set()
+    for suffix, table in tables.items():
+        names = [name + suffix if name.lower() in taken else name for name in table.columns]
+        renamed.append(table.toDF(*names))
+        taken |= {name.lower() for name in names if name not in on}
+    return renamed
+
+
+def join_all(tables: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Inner-join tables from left to right on equal keys and time.
 
     Grains are not aligned: an hour meets only the quarter-hour that starts with it. Repeated
     starts multiply, and null never matches. All joins share one key, so each table is shuffled
     at most once.
     """
-    joined = first
-    for suffix, other in others.items():
-        taken = {name.lower() for name in joined.columns if name not in on}
-        names = [name + suffix if name.lower() in taken else name for name in other.columns]
-        joined = joined.join(other.toDF(*names), list(on))
-    return joined
+    return reduce(lambda joined, table: joined.join(table, list(on)), tables)
 
 
 def could_meet(coarse: DataFrame, time: str) -> Column:

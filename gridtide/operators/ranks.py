@@ -17,13 +17,17 @@ def median_name(name: str) -> str:
     return f"median_{name}"
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None
+) -> DataFrame:
     """One row per key and distinct non-null value, with its place among the key's ``n`` values.
 
     ``n_below`` values are smaller and ``n_through`` are not greater. Equal values are counted
-    before the shuffle, so a price that occurs a billion times is sorted once.
+    before the shuffle, so a price that occurs a billion times is sorted once. With a
+    ``weight``, each row stands for that many.
     """
-    counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
+    count = (F.count("*") if weight is None else F.sum(weight)).alias("count")
+    counts = materialize(rows.dropna(subset=value).groupBy(*keys, value).agg(count))
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("n"))
     running = Series.of(counts, keys, [value]).summed("n_through", F.col("count")).rows()
     return (
@@ -33,6 +37,15 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
+def ranked_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None
+) -> DataFrame:
+    """The exact ``median`` of each key that has a value, by way of `ranked_values`."""
+    is_middle = (F.col("n_below") * 2 <= F.col("n")) & (F.col("n_through") * 2 >= F.col("n"))
+    middles = ranked_values(rows, keys, value, weight).where(is_middle)
+    return middles.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
 def group_medians(
     rows: DataFrame,
     keys: Sequence[str],
@@ -43,7 +56,7 @@ def group_medians(
     """Per key, the exact median of each named column, with the aggregates ``beside``.
 
     An even count gives the mean of the middle two. Groups that fit a task are sorted in memory;
-    large ones go through `ranked_values`.
+    large ones go through `ranked_medians`.
     """
     small, large = split_by_group_size(rows, keys, sized_by)
     if small is not None:
@@ -51,7 +64,7 @@ def group_medians(
         small = small.withColumns({median_name(name): _middle(median_name(name)) for name in names})
     if large is not None:
         groups = large.groupBy(*keys).agg(F.count("*").alias("_rows"), *beside)
-        large = attach(groups, _ranked_medians(large, keys, names), keys).drop("_rows")
+        large = attach(groups, _large_medians(large, keys, names), keys).drop("_rows")
     return union_all([small, large])
 
 
@@ -65,14 +78,13 @@ def _middle(name: str) -> Column:
     return F.expr(f"{lower} / 2 + {upper} / 2")
 
 
-def _ranked_medians(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _large_medians(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     values = F.array(*[column(name).cast("double") for name in names])
     cells = rows.select(*keys, F.posexplode(values).alias("_column", "_value"))
-    is_middle = (F.col("n_below") * 2 <= F.col("n")) & (F.col("n_through") * 2 >= F.col("n"))
-    middles = ranked_values(cells, [*keys, "_column"], "_value").where(is_middle)
-    return middles.groupBy(*keys).agg(
+    medians = ranked_medians(cells, [*keys, "_column"], "_value")
+    return medians.groupBy(*keys).agg(
         *[
-            F.avg(F.when(F.col("_column") == index, F.col("_value"))).alias(median_name(name))
+            F.max(F.when(F.col("_column") == index, F.col("median"))).alias(median_name(name))
             for index, name in enumerate(names)
         ]
     )

@@ -83,7 +83,10 @@ def balancing_against_load_error(spark: SparkSession, data_dir: str) -> DataFram
     """
     catalog = Catalog(spark, data_dir)
     volumes = quarter_hour_balancing(catalog).select(*INTERVAL_KEY, "volume_up", "volume_down")
-    others = {"_forecast": catalog.values("forecast_consumption", ["grid_load"]), "": volumes}
+    others = {
+        "_forecast": catalog.values("forecast_consumption", ["grid_load"]),
+        "_balancing": volumes,
+    }
     error = F.col("grid_load") - F.col("grid_load_forecast")
     return (
         join_on_time(catalog.values("actual_consumption", ["grid_load"]), others, INTERVAL_KEY)

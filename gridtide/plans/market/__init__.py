@@ -1,10 +1,7 @@
 """Jobs that combine the seven main datasets into feature tables."""
 
-from gridtide.plans.market.finalize import (
-    finalize_market_tables,
-    join_coverage_audit,
-    join_market_tables,
-)
+from gridtide.plans.market.finalize import finalize_market_tables
+from gridtide.plans.market.joining import join_coverage_audit, join_market_tables
 from gridtide.plans.market.stages import run_market_stages
 
 __all__ = [

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from gridtide.operators.columns import require_any, require_columns
 from gridtide.operators.imputation import fill_and_scale
 from gridtide.plans.datasets.preparation import refined
-from gridtide.plans.market.finalize import (
-    FINALIZED_TABLE,
+from gridtide.plans.market.finalize import FINALIZED_TABLE, store_finalized
+from gridtide.plans.market.joining import (
     MARKET_DATASETS,
+    fan_out,
     joinable,
+    market_sides,
     rows_per_start,
-    store_finalized,
 )
 from gridtide.session import concurrently
 from gridtide.sources.catalog import INTERVAL_KEY, Catalog, measures_of
@@ -83,12 +84,14 @@ class MarketLayers:
         if self._progress(FINALIZED_TABLE):
             return
         tables = {name: self._finished(f"transformed/{name}") for name in MARKET_DATASETS}
-        stored = store_finalized(self.out, joinable(tables, tables["day_ahead_prices"]))
-        unmatched = rows_per_start(tables).where(F.col("fan_out") == 0)
-        dropped = unmatched.agg(*[F.sum(name).alias(name) for name in tables]).fillna(0).first()
+        sides = market_sides(joinable(tables, tables["day_ahead_prices"]))
+        stored = store_finalized(self.out, sides)
+        matched = rows_per_start(sides).where(fan_out() > 0)
+        used = matched.agg(*[F.sum(name).alias(name) for name in tables]).fillna(0).first()
+        read = {name: self._size(f"transformed/{name}") for name in tables}
         counts = {
-            "rows_read": {name: self._size(f"transformed/{name}") for name in tables},
-            "rows_dropped": dropped.asDict(),
+            "rows_read": read,
+            "rows_dropped": {name: read[name] - used[name] for name in tables},
             "rows_written": stored.count(),
         }
         self._finish(FINALIZED_TABLE, counts)

@@ -7,7 +7,7 @@ import pytest
 
 from gridtide.cli import build_parser, main
 from gridtide.jobs import all_jobs
-from gridtide.plans.market.finalize import MARKET_DATASETS
+from gridtide.plans.market.joining import MARKET_DATASETS
 from gridtide.sources.catalog import DATASETS
 from gridtide.sources.csv_tables import read_typed_csv
 from tests.support import assert_same_rows, defined, frame

@@ -3,14 +3,19 @@
 import json
 import re
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from gridtide.operators.columns import MissingColumnsError
 from gridtide.plans.datasets.preparation import load_dataset_catalog
 from gridtide.plans.datasets.quality import UnreadableTimeError, strict_time_check
 from gridtide.plans.market import stages
+from gridtide.plans.market.features import PRICE_FEATURES, periods_by_joining, periods_by_weighting
 from gridtide.plans.market.finalize import finalize_market_tables
+from gridtide.plans.market.joining import MARKET_DATASETS, load_market, market_sides
 from gridtide.plans.movement.examples import (
     model_features,
     scale_model_features,
@@ -22,7 +27,7 @@ from gridtide.plans.studies import correlations, flows
 from gridtide.plans.studies.price_patterns import study_price_trends
 from gridtide.sources.catalog import DATASETS, ZONES, Catalog
 from tests import odd_market
-from tests.support import assert_same_rows, defined, plan_of
+from tests.support import assert_same_rows, defined, frame, plan_of
 
 
 def without(folder, dataset, *columns):
@@ -72,6 +77,28 @@ def test_finalized_tables_hold_all_measures_and_an_optional_imbalance(spark, tmp
         assert len(stored) == 2 + 52 + 11
 
 
+def test_weighting_equals_joining_in_every_column(spark, odd_data, group_limit):
+    group_limit(200)
+    sides = market_sides(load_market(Catalog(spark, odd_data)))
+    assert_same_rows(periods_by_weighting(sides), periods_by_joining(sides))
+
+
+def test_forty_deliveries_of_everything_are_finalized_without_joining_them(
+    spark, odd_data, tmp_path
+):
+    """The join would have 40 ** 7 times its usual rows. Means and medians stay as they were."""
+    flooded = {}
+    for name in MARKET_DATASETS:
+        copies = pa.concat_tables([odd_market.tables()[name].filter(pc.field("area_id") == 3)] * 40)
+        flooded[name] = copies.set_column(0, "row_id", pa.array(range(len(copies))))
+    periods = frame(finalize_market_tables(spark, odd_market.write_tables(tmp_path, flooded)))
+    once = defined(odd_data, "finalize_market_tables").query("area_id == 3")
+    features = list(PRICE_FEATURES)
+    assert_same_rows(periods.drop(columns=features), once.drop(columns=features))
+    # Nearly every joined row now follows a week's worth of rows with the same price.
+    np.testing.assert_allclose(periods["mean_168"], periods["avg_price"], atol=1e-4)
+
+
 @pytest.mark.parametrize(
     "job", [strict_time_check, study_price_trends, correlations.study_consumption_price]
 )
