@@ -11,12 +11,11 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridtide.models import small_trees
 from gridtide.models.binning import WEIGHT
 from gridtide.models.boosting import BoosterSettings
-from gridtide.operators.columns import union_all
+from gridtide.operators.columns import extended_schema, union_all
 from gridtide.operators.groups import attach, split_by_group_size
 from gridtide.operators.ranks import ranked_values
 from gridtide.session import max_group_rows
@@ -56,7 +55,7 @@ def fit_per_key(
     small, large = split_by_group_size(examples, keys)
     bounded = union_all([small, None if large is None else _condensed(large, keys, bins, label)])
     return bounded.groupBy(*keys).applyInPandas(
-        fit, _extended(examples.select(*keys), _MODEL_SCHEMA)
+        fit, extended_schema(examples.select(*keys), _MODEL_SCHEMA)
     )
 
 
@@ -84,7 +83,7 @@ def predict_per_key(
     every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     copies = models.join(sizes, keys).withColumn("_part", every_part)
     paired = salted.groupBy(*keys, "_part").cogroup(copies.groupBy(*keys, "_part"))
-    return paired.applyInPandas(predict, _extended(salted, "prediction INT")).drop("_part")
+    return paired.applyInPandas(predict, extended_schema(salted, "prediction INT")).drop("_part")
 
 
 def _condensed(
@@ -102,7 +101,3 @@ def _condensed(
         .agg(*[F.min(feature).alias(feature) for feature in bins], F.sum(WEIGHT).alias(WEIGHT))
         .drop(*bin_names)
     )
-
-
-def _extended(rows: DataFrame, more: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(more)])

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from gridtide.functions.names import clean_name, column, is_time_name
 
@@ -65,6 +65,11 @@ def first_of_each_name(rows: DataFrame) -> DataFrame:
     return by_index.select(*[column(str(index)).alias(name) for index, name in firsts.values()])
 
 
+def extended_schema(rows: DataFrame, more: str) -> StructType:
+    """The schema of ``rows`` followed by further columns, for a function that adds them."""
+    return StructType([*rows.schema, *StructType.fromDDL(more)])
+
+
 def union_all(parts: Iterable[DataFrame | None]) -> DataFrame:
     """All rows of the parts that exist, with columns matched by name."""
     return reduce(DataFrame.unionByName, (part for part in parts if part is not None))

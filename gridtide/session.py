@@ -42,9 +42,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def local_defaults(spark: SparkSession) -> dict[str, str]:
-    """On a single machine, one shuffle partition per core instead of 200."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+    """On a single machine, one shuffle partition per core, and not merged into fewer too soon."""
+    if not is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
 
 
 def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
