@@ -11,10 +11,12 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtide.functions.arithmetic import row_count
 from gridtide.functions.moments import correlation, paired_moments
 from gridtide.functions.names import column, quoted
 from gridtide.operators.cleaning import computed_once
 from gridtide.operators.groups import attach
+from gridtide.sources.scratch import materialize
 
 TOP_COUNT = 10
 # Correlations that agree to this many decimals rank as ties, whatever order they were summed in.
@@ -54,17 +56,23 @@ def complete_case_matrix(rows: DataFrame, keys: Sequence[str], names: Sequence[s
     A column without a single value for a key is left out of that key's matrix; otherwise it
     would leave no row complete.
     """
-    reported = F.array_compact(F.array(*[F.when(F.count(quoted(n)) > 0, n) for n in names]))
-    marked = attach(rows, rows.groupBy(*keys).agg(reported.alias("_reported")), keys)
-    is_complete = F.size(F.array_compact(_as_array(names))) == F.size("_reported")
+    has_values = [F.when(F.count(quoted(name)) > 0, name) for name in names]
+    reported = materialize(
+        rows.groupBy(*keys).agg(F.array_compact(F.array(*has_values)).alias("_reported"))
+    )
+    is_complete = row_count(names) == F.size("_reported")
     # Incomplete rows are blanked rather than dropped, so that a key with none left keeps its
     # matrix, with n = 0.
-    blanked = marked.select(
-        *keys, "_reported", *[F.when(is_complete, column(name)).alias(name) for name in names]
+    marked = attach(rows, reported, keys).withColumn("_is_complete", is_complete)
+    blanked = marked.withColumns(
+        {name: F.when(F.col("_is_complete"), column(name)) for name in names}
+    )
+    return (
+        attach(correlation_matrix(blanked, keys, names), reported, keys)
+        .where(F.array_contains("_reported", F.col("a")))
+        .where(F.array_contains("_reported", F.col("b")))
+        .drop("_reported")
     )
-    matrix = correlation_matrix(blanked, [*keys, "_reported"], names)
-    is_reported = [F.array_contains("_reported", F.col(side)) for side in ("a", "b")]
-    return matrix.where(is_reported[0] & is_reported[1]).drop("_reported")
 
 
 def moments_against(

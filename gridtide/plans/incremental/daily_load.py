@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.periods import wall_time
 from gridtide.sources.catalog import INTERVAL_KEY, Catalog, has_start, latest_delivery, type_cells
 from gridtide.sources.keyed_table import KeyedTable
 from gridtide.sources.outputs import OutputFolder
@@ -31,11 +32,14 @@ def refresh_daily_load(
     out = OutputFolder(spark, output_dir)
     store = DailyLoadStore(out)
     catalog = Catalog(spark, data_dir)
-    year_received = F.year("received_at")
-    years = catalog.raw("actual_consumption").groupBy(year_received).count()
+    received = F.col("received_at")
+    years = catalog.raw("actual_consumption").groupBy(F.year(received)).count()
     for year, n_rows in sorted(years.collect()):
         if out.read_note(f"loads/{year}") != {"rows": n_rows}:
-            store.apply(catalog.cells("actual_consumption").where(year_received == year))
+            # A range, unlike a test of the year, is pushed down to the scan.
+            first = wall_time(f"{year:04d}-01-01")
+            in_year = (received >= first) & (received < first + F.expr("INTERVAL 1 YEAR"))
+            store.apply(catalog.cells("actual_consumption").where(in_year))
             out.write_note(f"loads/{year}", {"rows": n_rows})
     return store.days.read()
 

@@ -14,7 +14,7 @@ from gridtide.functions.csv_text import join_cells
 from gridtide.sources import filesystem
 
 
-def write_exports(files: DataFrame, lines: DataFrame, order: str, folder: str, prefix: str) -> int:
+def write_exports(files: DataFrame, lines: DataFrame, order: str, folder: str, prefix: str) -> None:
     """Write ``<prefix><file_name>`` for each parsed file: its header, then its ``csv_line``s.
 
     A delivered name cannot lead out of the folder.
@@ -22,24 +22,27 @@ def write_exports(files: DataFrame, lines: DataFrame, order: str, folder: str, p
     in_order = F.sort_array(F.collect_list(F.struct(order, "csv_line")))["csv_line"]
     bodies = lines.groupBy("file_id").agg(F.array_join(in_order, "\n").alias("body"))
     name = F.concat(F.lit(prefix), F.regexp_replace("file_name", r"[/\\\x00]", "_"))
-    text = F.concat_ws("\n", join_cells(F.col("columns.raw_name")), "body", F.lit(""))
+    text = F.concat_ws("\n", join_cells(F.col("columns.raw_name")), "body")
     documents = files.join(bodies, "file_id", "left").select(
         F.concat_ws("/", "location", name).alias("path"), text.alias("text")
     )
     return write_files(documents, folder)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``text`` to its ``path`` below ``folder``; returns how many there were.
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``text`` and a final line break to its ``path`` below ``folder``.
 
-    The executors write. A file appears under its name only when it is complete, so a retried
-    task merely replaces it with an equal one.
+    The executors write through Arrow. A file appears under its name only when it is complete, so
+    a retried task merely replaces it with an equal one. On a file system that only Hadoop can
+    reach, each file becomes a partition ``files/path=<path>`` instead.
     """
-    # Hadoop and Arrow name the S3 scheme differently.
-    target = re.sub("^s3[an]:", "s3:", filesystem.qualified(files.sparkSession, folder))
+    # Hadoop and Arrow spell local and S3 paths differently.
+    target = filesystem.qualified(files.sparkSession, folder).removeprefix("file:")
+    target = re.sub("^s3[an]:", "s3:", target)
+    files = files.select("path", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(target.removeprefix("file:"))
+        system, root = fs.FileSystem.from_uri(target)
         for batch in batches:
             for path, text in zip(batch["path"].to_pylist(), batch["text"]):
                 final = posixpath.join(root, path)
@@ -47,7 +50,20 @@ def write_files(files: DataFrame, folder: str) -> int:
                 system.create_dir(posixpath.dirname(final))
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(text.as_buffer())
+                    stream.write(b"\n")
                 system.move(draft, final)
             yield batch.select(["path"])
 
-    return files.select("path", "text").mapInArrow(write, "path STRING").count()
+    if _arrow_reaches(target):
+        files.mapInArrow(write, "path STRING").write.format("noop").mode("append").save()
+    else:
+        writer = files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("path").text(filesystem.child(folder, "files"))
+
+
+def _arrow_reaches(uri: str) -> bool:
+    try:
+        fs.FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True

@@ -53,7 +53,7 @@ def stream_refine_exports(
             quarantine.upsert(batch, parsed.where(F.col("status") == BROKEN))
             warn_of_skipped_files(log.upsert(batch, refinement_log(parsed, lines)), log.path)
 
-    catch_up(_arriving_files(out, data_dir, batches).dropDuplicates(["file_id"]), out, refine)
+    catch_up(_arriving_files(out, data_dir, batches).dropDuplicates(["file_id"]), log, refine)
     return log.read_appended().drop("file_name", "problem")
 
 

@@ -9,7 +9,7 @@ from gridtide.sources.catalog import INTERVAL_KEY, has_start, type_cells
 from gridtide.sources.keyed_table import KeyedTable
 from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.quarantine import quarantine_table, start_text
-from gridtide.streaming.runner import DEFAULT_BATCHES, catch_up, stream_dataset
+from gridtide.streaming.runner import DEFAULT_BATCHES, catch_up_into, stream_dataset
 
 _HOUR_SCHEMA = (
     "area_id LONG, hour_ts TIMESTAMP_NTZ, n_rows LONG, n_values LONG, "
@@ -49,13 +49,8 @@ def stream_hourly_load(
         )
     )
     startless = type_cells(raw, [], start_text=start_text()).where(~has_start())
-    catch_up(changed_hours, out, lambda rows, batch: hours.upsert(batch, rows), "update")
-    catch_up(
-        startless,
-        out,
-        lambda rows, batch: quarantine.upsert(batch, rows),
-        checkpoint="quarantine_checkpoint",
-    )
+    streams = [(changed_hours, hours, "update"), (startless, quarantine, "append")]
+    concurrently(spark, lambda stream: catch_up_into(*stream), streams)
     return hours.read()
 
 
@@ -86,5 +81,5 @@ def stream_consumption_imbalance(
     matched = actual.join(forecast, list(INTERVAL_KEY)).withColumn(
         "imbalance", F.col("actual_load") - F.col("forecast_load")
     )
-    catch_up(matched, out, lambda rows, batch: pairs.upsert(batch, rows))
+    catch_up_into(matched, pairs)
     return pairs.read_appended()

@@ -25,7 +25,7 @@ from gridtide.sources.keyed_table import WITHDRAWN, KeyedTable
 from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.scratch import materialize
 from gridtide.streaming.reach import BLOCK_KEY, BlockIndex, block_of
-from gridtide.streaming.runner import DEFAULT_BATCHES, catch_up, stream_dataset
+from gridtide.streaming.runner import DEFAULT_BATCHES, catch_up, catch_up_into, stream_dataset
 
 _DELIVERY = "area_id LONG, start_ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, row_id LONG"
 _FEATURE_SCHEMA = (
@@ -77,7 +77,7 @@ def stream_price_features(
         block_of(F.col("start_ts")).alias("block"),
         F.col(zone).alias("price"),
     )
-    catch_up(prices, out, revise)
+    catch_up(prices, features, revise)
     return features.read().drop(*DELIVERY_ORDER, "block")
 
 
@@ -120,7 +120,7 @@ def stream_movement_alerts(
     prices = price_stream(out, data_dir, BASKET_ZONES, batches).select(
         *INTERVAL_KEY, *DELIVERY_ORDER, snap_to_zero(row_mean(BASKET_ZONES)).alias("basket")
     )
-    catch_up(prices, out, revise)
+    catch_up(prices, alerts, revise)
     return alerts.read()
 
 
@@ -151,7 +151,7 @@ def stream_zone_correlation(
         )
         .select(*relations.columns)
     )
-    catch_up(changed, out, lambda rows, batch: relations.upsert(batch, rows), "update")
+    catch_up_into(changed, relations, "update")
     return relations.read()
 
 

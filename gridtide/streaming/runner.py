@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from gridtide.session import local_defaults, set_if_unset
 from gridtide.sources import filesystem, scratch
 from gridtide.sources.catalog import DATASETS, table_path
+from gridtide.sources.keyed_table import KeyedTable
 from gridtide.sources.outputs import OutputFolder
 
 DEFAULT_BATCHES = 3
@@ -55,26 +56,33 @@ def paced_reader(spark: SparkSession, folder: str, batches: int) -> DataStreamRe
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
+def catch_up_into(stream: DataFrame, table: KeyedTable, output_mode: str = "append") -> None:
+    """`catch_up` for a stream whose batches are already the rows to upsert."""
+    catch_up(stream, table, lambda rows, batch: table.upsert(batch, rows), output_mode)
+
+
 def catch_up(
     stream: DataFrame,
-    out: OutputFolder,
+    table: KeyedTable,
     handle_batch: Callable[[DataFrame, int], object],
     output_mode: str = "append",
-    checkpoint: str = "checkpoint",
 ) -> None:
-    """Pass every batch that is not yet in the checkpoint to ``handle_batch``, then stop."""
+    """Pass every batch that has not yet reached ``table`` to ``handle_batch``, then stop.
+
+    The checkpoint lies inside the table's folder, so that the two are moved or deleted together.
+    """
 
     def run_batch(rows: DataFrame, batch: int) -> None:
-        with scratch.short_lived(out.spark):
+        with scratch.short_lived(table.spark):
             handle_batch(rows, batch)
 
     writer = (
         stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", out.path(checkpoint))
+        .option("checkpointLocation", filesystem.child(table.path, "_checkpoint"))
         .trigger(availableNow=True)
     )
-    with _starting, _state_defaults(out.spark):
+    with _starting, _state_defaults(table.spark):
         query = writer.start()
     try:
         query.awaitTermination()

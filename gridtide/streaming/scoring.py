@@ -70,7 +70,7 @@ def stream_score_movements(
         .agg(*means_of(BASKET_ZONES))
         .withColumn("block", block_of(F.col("period")))
     )
-    catch_up(changed_means, out, rescore, "update")
+    catch_up(changed_means, predictions, rescore, "update")
     return predictions.read()
 
 

@@ -106,6 +106,14 @@ def test_delivered_names_stay_inside_the_output_folder(spark, odd_data, tmp_path
     assert (tmp_path / "1" / "2" / "refined_.._Actual_generation.csv").is_file()
 
 
+def test_a_file_system_unknown_to_arrow_gets_a_partition_per_file(spark, raw_folder, tmp_path):
+    (tmp_path / "mounted").mkdir()
+    mount = "fs.viewfs.mounttable.exports.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, (tmp_path / "mounted").as_uri())
+    refine_exports(spark, raw_folder, "viewfs://exports/shared/out")
+    assert text_of(tmp_path / "mounted/out/files/path=refined_capacity.csv") == REFINED
+
+
 def test_readings_are_stored_by_month_and_rejects_have_reasons(spark, odd_data, tmp_path):
     first = frame(load_raw_readings(spark, odd_data, tmp_path))
     assert_same_rows(load_raw_readings(spark, odd_data, tmp_path), first)

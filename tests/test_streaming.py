@@ -78,7 +78,7 @@ def test_rows_without_a_start_are_quarantined(spark, odd_data, tmp_path):
 def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_data, tmp_path):
     settings = spark.conf.getAll
     stream_hourly_load(spark, odd_data, tmp_path, batches=1)
-    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "hours/_checkpoint/offsets/0").read_text()
     assert spark.conf.getAll == settings
 
 
