@@ -73,14 +73,20 @@ def with_location(table: DataFrame) -> DataFrame:
 
 
 def from_binary_files(listing: DataFrame, folder: str | None = None) -> DataFrame:
-    """A files DataFrame from Spark's ``binaryFile`` source, in batch or stream."""
-    path = F.col("path")
+    """A files DataFrame from Spark's ``binaryFile`` source, in batch or stream.
+
+    Unless the kind of ``folder`` is given, a file with a semicolon in its header counts as raw,
+    and any other goes by the name of the folder that it lies in.
+    """
+    path, content = F.col("path"), F.make_valid_utf8(F.col("content").cast("string"))
+    parent = F.element_at(F.split(path, "/"), -2)
+    apparent = F.when(content.rlike(r"\A.*;"), RAW_FOLDER).otherwise(parent)
     return listing.select(
         F.xxhash64(path, "modificationTime").alias("file_id"),
         F.lit(1).cast("long").alias("area_id"),
-        (F.lit(folder) if folder else F.element_at(F.split(path, "/"), -2)).alias("folder"),
+        (F.lit(folder) if folder else apparent).alias("folder"),
         F.substring_index(path, "/", -1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        content.alias("content"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.lit(None).cast("string").alias("location"),
     )

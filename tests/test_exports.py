@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from gridtide.operators.columns import MissingColumnsError
-from gridtide.plans.exports.inspection import required_columns_check
+from gridtide.plans.exports.inspection import export_folder_status, required_columns_check
 from gridtide.plans.exports.large import refine_large_export, transform_large_export
 from gridtide.plans.exports.readings import load_decimal_comma_files, load_raw_readings
 from gridtide.plans.exports.refine import refine_exports
@@ -95,6 +95,11 @@ def test_refine_takes_a_separator_and_time_columns(spark, tmp_path):
     assert values(lines.orderBy("position"), "csv_line") == ["2024-01-01,y", "2024-02-01,x"]
 
 
+def test_a_real_folder_is_inspected_whatever_it_is_called(spark, raw_folder):
+    statuses = export_folder_status(spark, raw_folder).select("status", "n_columns", "kept_lines")
+    assert set(map(tuple, statuses.collect())) == {("ok", 5, 3), ("empty", 2, 0), ("ok", 1, 1)}
+
+
 def test_refine_can_stop_at_a_broken_file(spark, raw_folder, tmp_path):
     with pytest.raises(BrokenFileError, match="wide.csv .* longer than the header"):
         refine_exports(spark, raw_folder, tmp_path / "out", stop_at_broken=True)

@@ -14,6 +14,7 @@ from gridtide.models.stagewise import StagewiseBooster
 from gridtide.operators.columns import MissingColumnsError
 from gridtide.plans.market.finalize import finalize_market_tables
 from gridtide.plans.movement import classifying, forecasting, tuning
+from gridtide.plans.movement.examples import examples_of
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import OutputFolder
 from tests.support import assert_same_rows, defined, frame, table, values
@@ -85,6 +86,13 @@ def test_ensemble_trains_from_finalized_tables_and_survives_a_reload(spark, medi
     assert_same_rows(again[held_out.columns].astype(held_out.dtypes), held_out)
 
 
+def test_ensemble_can_start_from_the_datasets_themselves(spark, odd_data, tmp_path):
+    classifying.train_movement_ensemble(spark, odd_data, tmp_path, rounds=1)
+    expected = examples_of(finalize_market_tables(spark, odd_data))
+    stored = spark.read.parquet(str(tmp_path / "examples"))
+    assert_same_rows(stored.select(expected.columns), expected)
+
+
 def test_saved_models_score_later_hours(spark, medium_data, hours, tmp_path):
     rows = frame(classifying.score_saved_models(spark, medium_data, tmp_path))
     assert_same_rows(rows[[*KEY, "label"]], hours.query("period >= '2024-07-01'")[[*KEY, "label"]])
