@@ -5,6 +5,8 @@ residuals, and stores the trees, the cells' new scores and finally a note with t
 stored scores cut the lineage, and the last note tells a restart where to go on.
 """
 
+import logging
+
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from gridtide.models.boosting import (
 from gridtide.session import concurrently
 from gridtide.sources.outputs import OutputFolder
 
+log = logging.getLogger(__name__)
+
 CURVE_SCHEMA = "round_no INT, train_loss DOUBLE, validation_loss DOUBLE, validation_accuracy DOUBLE"
 
 _STEP = "_step"
@@ -114,6 +118,7 @@ class StagewiseBooster:
         point = {"round_no": round_no, "rate": rate, **measured.first().asDict()}
         self.out.write_note(f"{_folder(round_no)}/losses", point)
         self.curve.append(point)
+        log.info("Boosting: %s", point)
 
     def _binning(self) -> Binning:
         return Binning(self.out.read_note("bins"))

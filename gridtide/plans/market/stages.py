@@ -4,6 +4,8 @@ Every step stores its table and only then a note under ``progress/``. The note i
 step finished, so half-written output is redone rather than read.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from gridtide.session import concurrently
 from gridtide.sources.catalog import INTERVAL_KEY, Catalog, measures_of
 from gridtide.sources.outputs import OutputFolder, from_records
 
+log = logging.getLogger(__name__)
+
 STAGES = ("refine", "transform", "finalize")
 
 _DAILY_SCHEMA = (
@@ -110,6 +114,7 @@ class MarketLayers:
 
     def _finish(self, table: str, counts: dict) -> None:
         self.out.write_note(f"progress/{table}", counts)
+        log.info("Finished %s: %s", table, counts)
 
     def _size(self, table: str) -> int:
         return self._progress(table)["rows_written"]

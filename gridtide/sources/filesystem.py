@@ -5,6 +5,13 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Writer options for what the library relies on, whatever the cluster's defaults are: no old
+# partition survives an overwrite, and a finished folder is marked for `is_complete`.
+WHOLE_OVERWRITE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""

@@ -6,10 +6,12 @@ So a load costs what it touches, a stop leaves the old table or the new one, and
 is harmless.
 """
 
+from __future__ import annotations
+
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,7 @@ WITHDRAWN = "_withdrawn"
 # After this many loads the whole table is rewritten as a snapshot, from which reads then start.
 SNAPSHOT_EVERY = 50
 
+_DESCRIPTION = "_table.json"
 _FOLDER = re.compile(r"(load|snapshot)-(\d+)")
 
 
@@ -46,9 +49,19 @@ class KeyedTable:
         self.path = out.path(name)
         self.keys = list(keys)
         self.time = time
+        self._description = {"schema": schema, "keys": self.keys, "time": time}
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = StructType.fromDDL(f"{schema}, {WITHDRAWN} BOOLEAN, _load LONG")
 
+    @classmethod
+    def open(cls, spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
+        """A table that some job has stored in its output folder."""
+        out = OutputFolder(spark, output_dir)
+        description = filesystem.read_note(spark, out.path(name, _DESCRIPTION))
+        if description is None:
+            raise FileNotFoundError(f"There is no stored table at {out.path(name)}")
+        return cls(out, name, **description)
+
     def next_load(self) -> int:
         """The number after that of the last finished load."""
         return max((load + 1 for load, _ in self._live_folders()), default=0)
@@ -58,6 +71,10 @@ class KeyedTable:
 
         A row whose optional `WITHDRAWN` column is true deletes its key.
         """
+        if load == 0:
+            filesystem.write_note(
+                self.spark, filesystem.child(self.path, _DESCRIPTION), self._description
+            )
         if len(self._live_folders(load)) >= SNAPSHOT_EVERY:
             self._write("snapshot", load - 1, self.read(before=load))
         return self._scan([self._write("load", load, rows)]).select(*self.columns)
@@ -115,7 +132,7 @@ class KeyedTable:
         if self.time:
             stored = stored.sortWithinPartitions(self.time)
         folder = filesystem.child(self.path, f"{kind}-{load:09d}")
-        stored.write.parquet(folder, mode="overwrite")
+        stored.write.options(**filesystem.WHOLE_OVERWRITE).parquet(folder, mode="overwrite")
         return folder
 
     def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:

@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 from gridtide.functions.csv_text import join_cells
 from gridtide.sources import filesystem
 
+_MAX_NAME_BYTES = 255
+
 
 def write_exports(files: DataFrame, lines: DataFrame, order: str, folder: str, prefix: str) -> None:
     """Write ``<prefix><file_name>`` for each parsed file: its header, then its ``csv_line``s.
 
-    A delivered name cannot lead out of the folder.
+    A delivered name cannot lead out of the folder, and one too long to store gives way to the id.
     """
     in_order = F.sort_array(F.collect_list(F.struct(order, "csv_line")))["csv_line"]
     bodies = lines.groupBy("file_id").agg(F.array_join(in_order, "\n").alias("body"))
     name = F.concat(F.lit(prefix), F.regexp_replace("file_name", r"[/\\\x00]", "_"))
+    numbered = F.concat(F.lit(prefix), "file_id", F.lit(".csv"))
+    name = F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).otherwise(numbered)
     text = F.concat_ws("\n", join_cells(F.col("columns.raw_name")), "body")
     documents = files.join(bodies, "file_id", "left").select(
         F.concat_ws("/", "location", name).alias("path"), text.alias("text")
     )
-    return write_files(documents, folder)
+    write_files(documents, folder)
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -28,7 +28,8 @@ class OutputFolder:
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a table and return it as stored."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        writer = rows.write.options(**filesystem.WHOLE_OVERWRITE)
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*rows.columns) if partition_by else stored
 

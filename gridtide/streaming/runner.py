@@ -46,7 +46,8 @@ def stream_table(
         archive, landing = spark.read.schema(schema).parquet(landing), out.path("landing", name)
         if not filesystem.is_complete(spark, landing):
             rows_per_file = math.ceil(archive.count() / batches)
-            archive.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, "overwrite")
+            writer = archive.write.options(**filesystem.WHOLE_OVERWRITE)
+            writer.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="overwrite")
     return paced_reader(spark, landing, batches).schema(schema).parquet(landing)
 
 

@@ -61,7 +61,7 @@ EXPORTS = [
         'Jan 1, 2024;1;2;3;4;say "hi", twice;5;Jan 2, 2024\n'
         "Jan 1, 2023; 4 ; - ;;;;;Jan 2, 2023 1:05 PM\n",
     ),
-    ("raw", "no_times.csv", "From;X [MWh]\nb;2\na;1\n;\n"),
+    ("raw", "no_times" * 40 + ".csv", "From;X [MWh]\nb;2\na;1\n;\n"),
     ("raw", "header_only.csv", "Start date;X [MWh]\n"),
     ("raw", "all_dropped.csv", "Start date;X [MWh]\nsoon;1\n"),
     ("raw", "long_line.csv", "Start date;X [MWh]\nJan 1, 2023;1;\n"),

@@ -39,6 +39,8 @@ def test_later_loads_revise_and_withdraw_earlier_ones(spark, stored):
     )
     stored.upsert(1, changes)
     assert contents(stored.read()) == {1: None, 3: "c"}
+    reopened = KeyedTable.open(spark, Path(stored.path).parent, "table")
+    assert contents(reopened.read()) == {1: None, 3: "c"}
     assert contents(stored.read(before=1)) == {1: "a", 2: "b", 3: "c"}
     assert contents(stored.lookup(table(spark, "day DATE", DAY, DAY))) == {1: None}
 
