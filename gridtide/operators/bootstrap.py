@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.draws import DEFAULT_SEED, poisson_count, uniform
-from gridtide.operators.groups import attach, spread_evenly
+from gridtide.operators.groups import in_even_runs
+from gridtide.operators.joins import COPIES
 from gridtide.operators.regression import along_lines, fit_lines, fitted
 from gridtide.sources.scratch import materialize
 
 _TAIL = 0.025
 _PAIRS_PER_TASK = 100_000
+# Up to this many copies of a pair are drawn one by one. More are drawn in as many bundles, each
+# with a weight of the mean and variance that its copies would have together.
+_MAX_BUNDLES = 64
 
 
 def bootstrap_band(
@@ -29,26 +33,33 @@ def bootstrap_band(
 ) -> DataFrame:
     """Each key's line of y on x with the middle 95% of its resampled values.
 
-    ``identity`` must tell the pairs apart; it makes the draws repeatable.
+    Pairs carry their number of `COPIES`. Together with x and y, ``identity`` must tell a key's
+    pairs apart; it makes the draws repeatable.
     """
     pairs = materialize(pairs)
-    lines = fit_lines(pairs, keys, min_distinct_x)
-    centred = attach(pairs, lines, keys).select(
-        *keys,
-        *identity,
-        (F.col("x") - F.col("mean_x")).alias("dx"),
-        (F.col("y") - fitted(F.col("x"))).alias("residual"),
+    lines = materialize(fit_lines(pairs, keys, min_distinct_x))
+    n_bundles = F.least(F.col(COPIES), F.lit(_MAX_BUNDLES))
+    centred = (
+        pairs.join(lines, list(keys))
+        .withColumn("_bundle", F.explode(F.sequence(F.lit(1), n_bundles)))
+        .select(
+            *keys,
+            F.xxhash64(*keys, *identity, "x", "y", "_bundle").alias("bundle_id"),
+            (F.col(COPIES) / n_bundles).alias("size"),
+            (F.col("x") - F.col("mean_x")).alias("dx"),
+            (F.col("y") - fitted(F.col("x"))).alias("residual"),
+        )
     )
-    centred = spread_evenly(centred.dropna(subset="residual"), pairs.count(), _PAIRS_PER_TASK)
+    centred = in_even_runs(centred, [*keys, "bundle_id"], pairs.count(), _PAIRS_PER_TASK)
     departures = (
-        _resampled_fits(centred, keys, identity, resamples, seed)
+        _resampled_fits(centred, keys, resamples, seed)
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("level", "tilt")).alias("_fits"))
     )
     dx = F.col("x") - F.col("mean_x")
     offsets = F.sort_array(F.transform("_fits", lambda fit: fit["level"] + fit["tilt"] * dx))
     return (
-        along_lines(attach(departures, lines, keys))
+        along_lines(departures.join(lines, list(keys)))
         .withColumn("_offsets", offsets)
         .select(
             *keys,
@@ -63,10 +74,10 @@ def bootstrap_band(
 
 
 def _resampled_fits(
-    centred: DataFrame, keys: Sequence[str], identity: Sequence[str], resamples: int, seed: int
+    centred: DataFrame, keys: Sequence[str], resamples: int, seed: int
 ) -> DataFrame:
     """Per resample, the line through the residuals: how far its fit departs from the original."""
-    weight, dx, residual = F.col("_weight"), F.col("dx"), F.col("residual")
+    size, weight, dx, residual = map(F.col, ["size", "_weight", "dx", "residual"])
 
     def mean(value: Column) -> Column:
         return F.try_divide(F.sum(weight * value), F.sum(weight))
@@ -76,8 +87,8 @@ def _resampled_fits(
     )
     return (
         centred.withColumn("_resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("_draw", uniform(seed, "resample", *identity, "_resample"))
-        .withColumn("_weight", poisson_count(F.col("_draw")))
+        .withColumn("_draw", uniform(seed, "resample", "bundle_id", "_resample"))
+        .withColumn("_weight", size + F.sqrt(size) * (poisson_count(F.col("_draw")) - 1))
         .groupBy(*keys, "_resample")
         .agg(tilt.alias("tilt"), (mean(residual) - tilt * mean(dx)).alias("level"))
         .dropna(subset="tilt")

@@ -1,7 +1,7 @@
 """Pearson correlation between columns, in long form.
 
-Each row is expanded to one record per pair of *columns* and aggregated within its task, so the
-shuffle carries a few numbers per key and pair. Unlike one aggregate expression per pair, the
+Each row is expanded to one record per pair of *columns* and aggregated within its task, so only
+a few numbers per key and pair leave it. Unlike one aggregate expression per pair, the
 plan does not grow with the width of the table.
 """
 
@@ -15,7 +15,8 @@ from gridtide.functions.arithmetic import row_count
 from gridtide.functions.moments import correlation, paired_moments
 from gridtide.functions.names import column, quoted
 from gridtide.operators.cleaning import computed_once
-from gridtide.operators.groups import attach
+from gridtide.operators.groups import attach, gathered
+from gridtide.operators.joins import COPIES
 from gridtide.sources.scratch import materialize
 
 TOP_COUNT = 10
@@ -23,26 +24,61 @@ TOP_COUNT = 10
 _RANK_DECIMALS = 9
 
 
+def moments_by(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the `paired_moments` of ``x`` and ``y``, counting `COPIES` if the rows have them.
+
+    Spark's stable aggregates take no weights. So rows with equally many copies are aggregated
+    first, and those few parts are then pooled around their common mean.
+    """
+    moments = paired_moments(F.col("x"), F.col("y"))
+    if COPIES not in pairs.columns:
+        return pairs.groupBy(*keys).agg(*moments)
+
+    size, whole_key = F.col(COPIES) * F.col("n"), Window.partitionBy(*keys)
+
+    def centre(mean: str) -> Column:
+        return F.try_divide(F.sum(size * F.col(mean)).over(whole_key), F.sum(size).over(whole_key))
+
+    dx, dy = F.col("mean_x") - F.col("centre_x"), F.col("mean_y") - F.col("centre_y")
+    between = {"sxx": dx * dx, "syy": dy * dy, "sxy": dx * dy}
+    return (
+        pairs.groupBy(*keys, COPIES)
+        .agg(*moments)
+        .withColumns({"centre_x": centre("mean_x"), "centre_y": centre("mean_y")})
+        .groupBy(*keys)
+        .agg(
+            F.sum(size).alias("n"),
+            F.max("centre_x").alias("mean_x"),
+            F.max("centre_y").alias("mean_y"),
+            *[
+                F.sum(F.col(COPIES) * F.col(n) + size * more).alias(n)
+                for n, more in between.items()
+            ],
+            *[F.min(name).alias(name) for name in ("min_x", "min_y")],
+            *[F.max(name).alias(name) for name in ("max_x", "max_y")],
+        )
+    )
+
+
 def correlation_matrix(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Per key and ordered pair of columns ``a`` and ``b``: ``n`` and ``corr``.
 
     Each pair uses the rows in which both are present. Without keys the whole matrix is returned
     even for an empty table.
     """
-    values = rows.select(*keys, computed_once({"_values": _as_array(names)}))
+    carried = [*keys, COPIES] if COPIES in rows.columns else keys
+    values = gathered(rows.select(*carried, computed_once({"_values": _as_array(names)})), keys)
     if not keys:
-        no_values = F.array_repeat(F.lit(None).cast("double"), len(names))
-        values = values.union(rows.sparkSession.range(1, numPartitions=1).select(no_values))
+        blank = rows.sparkSession.range(1, numPartitions=1).select()
+        values = values.unionByName(blank, allowMissingColumns=True).fillna(0)
     triangle = combinations_with_replacement(range(len(names)), 2)
-    pairs = F.expr(f"array({', '.join(f'struct({i} AS _i, {j} AS _j)' for i, j in triangle)})")
+    index_pairs = ", ".join(f"struct({i} AS _i, {j} AS _j)" for i, j in triangle)
     i, j, labels = F.col("_i"), F.col("_j"), F.lit(list(names))
-    half = (
-        values.select("*", F.inline(pairs))
-        .select(*keys, i, j, F.get("_values", i).alias("_x"), F.get("_values", j).alias("_y"))
-        .groupBy(*keys, i, j)
-        .agg(*paired_moments(F.col("_x"), F.col("_y")))
-        .withColumn("corr", F.when(i == j, F.signum(correlation())).otherwise(correlation()))
+    pairs = values.selectExpr("*", f"inline(array({index_pairs}))").select(
+        *carried, i, j, F.get("_values", i).alias("x"), F.get("_values", j).alias("y")
     )
+    corr = F.when(i == j, F.signum(correlation())).otherwise(correlation())
+    half = moments_by(pairs, [*keys, "_i", "_j"]).withColumn("corr", corr)
     both_ways = F.array(
         F.struct(labels[i].alias("a"), labels[j].alias("b")),
         F.struct(labels[j].alias("a"), labels[i].alias("b")),

@@ -9,6 +9,7 @@ from gridtide.functions.names import quoted
 from gridtide.session import max_group_rows
 from gridtide.sources.scratch import materialize
 
+_TASKS_PER_KEY = 16
 _MAX_TASKS_PER_CORE = 16
 
 
@@ -46,10 +47,28 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def spread_evenly(rows: DataFrame, n_rows: int, rows_per_task: int) -> DataFrame:
-    """Deal about ``n_rows`` rows out in equal shares, before a step that multiplies them."""
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in a few tasks, before they are multiplied and aggregated.
+
+    With many keys, a task otherwise sees only a row or two of each, combines nothing, and
+    shuffles all the multiplied rows. Adaptive execution splits the share of a hot key further.
+    """
+    if not keys:
+        return rows
+    salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), _TASKS_PER_KEY)
+    return rows.withColumn("_lot", F.xxhash64(*keys, salt)).hint("rebalance", "_lot").drop("_lot")
+
+
+def in_even_runs(
+    rows: DataFrame, order: Sequence[str], n_rows: int, rows_per_task: int
+) -> DataFrame:
+    """Cut about ``n_rows`` rows into sorted runs of equal length, one for each task.
+
+    This serves the purpose of `gathered` where a few bytes of input already mean much work.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(max(cores, n_rows // rows_per_task), cores * _MAX_TASKS_PER_CORE))
+    tasks = min(max(cores, n_rows // rows_per_task), cores * _MAX_TASKS_PER_CORE)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

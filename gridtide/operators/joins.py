@@ -1,11 +1,15 @@
 """Joining interval tables on their start."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How many equal rows a row stands for.
+COPIES = "copies"
+
 
 def join_on_time(
     first: DataFrame, others: Mapping[str, DataFrame], on: Sequence[str]
@@ -37,6 +41,20 @@ def join_all(tables: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table, list(on)), tables)
 
 
+def join_counting_copies(tables: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
+    """`join_all` with equal joined rows given once, beside their number of `COPIES`.
+
+    Copies are counted before the join, so a row that was delivered a million times on each side
+    costs one joined row instead of a million million.
+    """
+    counted = {
+        f"_copies_{number}": table.groupBy(*table.columns).count()
+        for number, table in enumerate(tables)
+    }
+    joined = join_all((rows.withColumnRenamed("count", name) for name, rows in counted.items()), on)
+    return joined.withColumn(COPIES, math.prod(map(F.col, counted))).drop(*counted)
+
+
 def could_meet(coarse: DataFrame, time: str) -> Column:
     """A condition that holds for every time which equals one in ``coarse``.
 

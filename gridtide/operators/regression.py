@@ -1,6 +1,6 @@
 """Least-squares fits per key, each from one aggregation.
 
-The line operators take *pairs*: rows with non-null columns ``x`` and ``y``.
+The line operators take *pairs*: rows with columns ``x`` and ``y``, and optionally `COPIES`.
 """
 
 from collections.abc import Sequence
@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.arithmetic import finite, total
-from gridtide.functions.moments import intercept, paired_moments, slope
+from gridtide.functions.moments import intercept, slope
 from gridtide.operators.cleaning import drop_incomplete_rows
+from gridtide.operators.correlation import moments_by
 
 BAND_POINTS = 100
 # The normal quantile that leaves 2.5% on either side.
@@ -22,13 +23,11 @@ def fit_lines(pairs: DataFrame, keys: Sequence[str], min_distinct_x: int = 0) ->
 
     Keys with fewer than ``min_distinct_x`` different x are left out.
     """
-    return (
-        pairs.groupBy(*keys)
-        .agg(*paired_moments(F.col("x"), F.col("y")), F.count_distinct("x").alias("_distinct"))
-        .where(F.col("_distinct") >= min_distinct_x if min_distinct_x else F.lit(True))
-        .withColumns({"slope": slope(), "intercept": intercept()})
-        .drop("_distinct")
-    )
+    lines = moments_by(pairs, keys).withColumns({"slope": slope(), "intercept": intercept()})
+    if not min_distinct_x:
+        return lines
+    varieties = pairs.groupBy(*keys).agg(F.count_distinct("x").alias("_distinct"))
+    return lines.join(varieties.where(F.col("_distinct") >= min_distinct_x), list(keys), "semi")
 
 
 def fitted(x: Column) -> Column:

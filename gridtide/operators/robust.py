@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.arithmetic import NEAR_ZERO, finite
 from gridtide.operators.columns import union_all
-from gridtide.operators.ranks import group_medians, median_name
+from gridtide.operators.joins import COPIES
+from gridtide.operators.ranks import ranked_medians
 from gridtide.operators.regression import fit_lines, fitted
 from gridtide.sources.scratch import materialize
 
@@ -30,22 +31,24 @@ def fit_huber_lines(pairs: DataFrame, keys: Sequence[str], min_distinct_x: int =
     """Per key, the least-squares line of y on x, ``delta``, and the robust line.
 
     ``delta``, beyond which a residual's loss grows only linearly, is twice the median absolute
-    residual of the least-squares line. There must be at least one key column.
+    residual of the least-squares line. Pairs must carry a key and their number of `COPIES`.
     """
     keys = list(keys)
-    pairs = materialize(pairs.select(*keys, "x", "y"))
+    pairs = materialize(pairs.select(*keys, "x", "y", COPIES))
     lines = materialize(fit_lines(pairs, keys, min_distinct_x))
     x_unit = F.sqrt(F.col("sxx") / F.col("n"))
     # The search is for a correction to the least-squares line, in standardised x.
     points = materialize(
         pairs.join(lines, keys).select(
             *keys,
+            COPIES,
             F.try_divide(F.col("x") - F.col("mean_x"), x_unit).alias("u"),
             (F.col("y") - fitted(F.col("x"))).alias("residual"),
         )
     )
-    spreads = group_medians(points.withColumn("size", F.abs("residual")), keys, ["size"])
-    deltas = spreads.select(*keys, (2 * F.col(median_name("size"))).alias("delta"))
+    sizes = points.withColumn("size", F.abs("residual"))
+    medians = ranked_medians(sizes, keys, "size", F.col(COPIES))
+    deltas = medians.select(*keys, (2 * F.col("median")).alias("delta"))
     slope_change = F.try_divide("tilt", x_unit)
     return lines.join(_minimise(points, deltas, keys), keys).select(
         *keys,
@@ -86,13 +89,13 @@ def _evaluate(points: DataFrame, trials: DataFrame, keys: list[str]) -> DataFram
     is_inlier = F.abs(error) <= delta
 
     def power_sums(weight: Column) -> Column:
-        return F.array(F.sum(weight), F.sum(weight * u), F.sum(weight * u * u))
+        return F.array(*[F.sum(F.col(COPIES) * weight * power) for power in (1, u, u * u)])
 
     return (
         points.join(trials, keys)
         .groupBy(*keys)
         .agg(
-            F.sum(pull * (error - pull / 2)).alias("loss"),
+            F.sum(F.col(COPIES) * pull * (error - pull / 2)).alias("loss"),
             power_sums(pull).alias("pull"),
             power_sums(is_inlier.cast("double")).alias("inliers"),
             power_sums(F.when(is_inlier, 0.0).otherwise(delta / F.abs(error))).alias("outliers"),

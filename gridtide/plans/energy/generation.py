@@ -1,6 +1,8 @@
 """What was generated: over time, against capacity, and at what price."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.periods import hour_start, month_start, week_end
@@ -24,12 +26,15 @@ def capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     Only reported quarter-hours count as time in which the source could have run.
     """
     catalog = Catalog(spark, data_dir)
-    output = (
-        _by_source(catalog.values("actual_generation", SOURCES), "mwh")
-        .groupBy("area_id", month_start(F.col("start_ts")).alias("month"), "source")
-        .agg(F.count("mwh").alias("n"), F.sum("mwh").alias("energy_mwh"))
+    readings = catalog.values("actual_generation", SOURCES)
+    output = _summed_by_source(
+        readings.withColumn("month", month_start(F.col("start_ts"))),
+        ["area_id", "month"],
+        lambda mwh: [F.count(mwh).alias("n")],
+    )
+    capacity = catalog.values("installed_capacity", SOURCES).unpivot(
+        list(INTERVAL_KEY), list(SOURCES), "source", "capacity_mw"
     )
-    capacity = _by_source(catalog.values("installed_capacity", SOURCES), "capacity_mw")
     possible = F.when(
         F.col("capacity_mw") > 0, F.col("capacity_mw") * _HOURS_PER_READING * F.col("n")
     )
@@ -54,22 +59,39 @@ def generation_mix_value(spark: SparkSession, data_dir: str, *, zone: str = HOME
         .join(prices, ["area_id", "hour_ts"], "left")
         .select("market_id", week_end(F.col("start_ts")).alias("week_end"), "price", *SOURCES)
     )
-    mwh, price = F.col("mwh"), F.col("price")
-    priced_mwh = F.sum(F.when(price.isNotNull(), mwh).otherwise(0.0))
-    whole_week = F.sum(F.sum(mwh)).over(Window.partitionBy("market_id", "week_end"))
-    return (
-        _by_source(priced, "mwh")
-        .groupBy("market_id", "week_end", "source")
-        .agg(
-            F.sum(mwh).alias("energy_mwh"),
-            F.try_divide(F.sum(mwh), whole_week).alias("share"),
-            priced_mwh.alias("priced_mwh"),
-            F.try_divide(F.sum(mwh * price), priced_mwh).alias("capture_price"),
-        )
+    price = F.col("price")
+
+    def earnings(mwh: Column) -> list[Column]:
+        priced_mwh = F.coalesce(F.sum(F.when(price.isNotNull(), mwh)), F.lit(0.0))
+        return [priced_mwh.alias("priced_mwh"), F.sum(mwh * price).alias("revenue")]
+
+    keys = ["market_id", "week_end"]
+    whole_week = F.sum("energy_mwh").over(Window.partitionBy(*keys))
+    return _summed_by_source(priced, keys, earnings).select(
+        *keys,
+        "source",
+        "energy_mwh",
+        F.try_divide("energy_mwh", whole_week).alias("share"),
+        "priced_mwh",
+        F.try_divide("revenue", "priced_mwh").alias("capture_price"),
     )
 
 
-def _by_source(rows: DataFrame, value: str) -> DataFrame:
-    """One row per source that has a value."""
-    others = [name for name in rows.columns if name not in SOURCES]
-    return rows.unpivot(others, list(SOURCES), "source", value).dropna(subset=value)
+def _summed_by_source(
+    rows: DataFrame, keys: list[str], beside: Callable[[Column], list[Column]]
+) -> DataFrame:
+    """Per key and source that has a value, the aggregates ``beside`` and its ``energy_mwh``.
+
+    Sources become rows only after the aggregation, so a twelfth as many rows are shuffled.
+    """
+    summaries = [
+        F.struct(*beside(F.col(source)), F.sum(source).alias("energy_mwh")).alias(source)
+        for source in SOURCES
+    ]
+    return (
+        rows.groupBy(*keys)
+        .agg(*summaries)
+        .unpivot(keys, list(SOURCES), "source", "summary")
+        .select(*keys, "source", "summary.*")
+        .dropna(subset="energy_mwh")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.frames import DAY_ROWS, WEEK_ROWS
 from gridtide.functions.moments import correlation, pearson
 from gridtide.operators.correlation import TOP_COUNT, moments_against, strength_rank
-from gridtide.operators.groups import attach
+from gridtide.operators.groups import attach, gathered
 from gridtide.operators.joins import could_meet, join_on_time
 from gridtide.operators.regression import fit_linear_models
 from gridtide.operators.rolling import rolling_moments
@@ -29,7 +29,7 @@ def top_price_drivers(spark: SparkSession, data_dir: str, *, zone: str = HOME_ZO
     measures = {dataset: catalog.measures(dataset) for dataset in MAIN_DRIVERS}
     joined = _beside_price(catalog, zone, measures)
     candidates = [f"{dataset}/{name}" for dataset, names in measures.items() for name in names]
-    joined = joined.toDF(*INTERVAL_KEY, zone, *candidates)
+    joined = gathered(joined.toDF(*INTERVAL_KEY, zone, *candidates), ["area_id"])
     return (
         moments_against(joined, ["area_id"], zone, candidates)
         .withColumns(

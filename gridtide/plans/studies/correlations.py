@@ -12,7 +12,7 @@ from gridtide.operators.correlation import (
     correlation_matrix,
     strength_rank,
 )
-from gridtide.operators.joins import could_meet, join_on_time
+from gridtide.operators.joins import COPIES, could_meet, join_counting_copies, with_suffixes
 from gridtide.plans.datasets.quality import quarantine_times
 from gridtide.sources.catalog import HOME_ZONE, INTERVAL_KEY, Catalog, measures_of
 from gridtide.sources.outputs import OutputFolder
@@ -88,6 +88,6 @@ def _joined_matrix(catalog: Catalog, datasets: Sequence[str], keys: Sequence[str
     joinable = could_meet(catalog.typed(datasets[0], []), "start_ts")
     tables = {name: catalog.typed(name).where(joinable) for name in datasets}
     sides = {f"_{name}": t.select(*INTERVAL_KEY, *measures_of(t)) for name, t in tables.items()}
-    first = sides.pop(f"_{datasets[0]}")
-    joined = join_on_time(first, sides, INTERVAL_KEY)
-    return correlation_matrix(joined, keys, measures_of(joined)).withColumnsRenamed(_AS_MEASURES)
+    joined = join_counting_copies(with_suffixes(sides, INTERVAL_KEY), INTERVAL_KEY)
+    matrix = correlation_matrix(joined, keys, measures_of(joined.drop(COPIES)))
+    return matrix.withColumnsRenamed(_AS_MEASURES)

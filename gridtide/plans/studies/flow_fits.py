@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.operators.bootstrap import bootstrap_band
+from gridtide.operators.joins import join_counting_copies
 from gridtide.operators.regression import confidence_band
 from gridtide.operators.robust import fit_huber_lines
 from gridtide.sources.catalog import HOME_ZONE, INTERVAL_KEY, Catalog
@@ -22,7 +23,7 @@ def bootstrap_exchange_band(
     Unlike `flow_price_band`, this assumes nothing about how prices scatter around the line.
     """
     pairs = _pairs(Catalog(spark, data_dir), "scheduled_exchanges", zone)
-    return bootstrap_band(pairs, ["area_id"], ["x_row_id", "y_row_id"], resamples=resamples)
+    return bootstrap_band(pairs, ["area_id"], ["start_ts"], resamples=resamples)
 
 
 def robust_flow_price_fit(
@@ -37,9 +38,7 @@ def _pairs(catalog: Catalog, flow_dataset: str, zone: str) -> DataFrame:
 
     def side(dataset: str, measure: str, axis: str) -> DataFrame:
         rows = catalog.timed(dataset, [measure]).dropna(subset=measure)
-        return rows.select(
-            *INTERVAL_KEY, F.col("row_id").alias(f"{axis}_row_id"), F.col(measure).alias(axis)
-        )
+        return rows.select(*INTERVAL_KEY, F.col(measure).alias(axis))
 
-    prices = side("day_ahead_prices", zone, "y")
-    return prices.join(side(flow_dataset, "net_export", "x"), list(INTERVAL_KEY)).drop("start_ts")
+    sides = [side("day_ahead_prices", zone, "y"), side(flow_dataset, "net_export", "x")]
+    return join_counting_copies(sides, INTERVAL_KEY)

@@ -39,6 +39,18 @@ def assert_minimises_huber_loss(fit, x, y):
     )
 
 
+def assert_matches_classic_bootstrap(band, x, y):
+    grid = np.linspace(x.min(), x.max(), 100)
+    picks = np.random.default_rng(2).integers(len(x), size=(10_000, len(x)))
+    lines = [np.polyval(np.polyfit(x[pick], y[pick], 1), grid) for pick in picks]
+    low, high = np.percentile(lines, [2.5, 97.5], axis=0)
+    assert set(band["n"]) == {len(x)}
+    np.testing.assert_allclose(band["x"], grid)
+    np.testing.assert_allclose(band["fitted"], np.polyval(np.polyfit(x, y, 1), grid))
+    miss = np.maximum(abs(band["band_low"] - low), abs(band["band_high"] - high))
+    assert (miss <= 0.15 * (high - low)).mean() >= 0.95
+
+
 def test_robust_fit_of_odd_areas(spark, odd_data, group_limit):
     group_limit(200)
     pairs = flow_pairs(odd_data, "physical_flows")
@@ -59,6 +71,7 @@ def test_robust_fit_converges_on_awkward_shapes(spark):
     exact_line = [(-1, value, 2 * value + 1) for value in x]
     rows = [(key, *pair) for key, shape in enumerate(shapes) for pair in zip(*shape)]
     pairs = table(spark, "key INT, x DOUBLE, y DOUBLE", *exact_line, *rows)
+    pairs = pairs.selectExpr("*", "1 AS copies")
     exact, *fits = fit_huber_lines(pairs, ["key"]).orderBy("key").collect()
     assert (exact.slope, exact.intercept) == (exact.ols_slope, exact.ols_intercept)
     for fit, shape in zip(fits, shapes, strict=True):
@@ -69,20 +82,25 @@ def test_bootstrap_band_matches_many_classic_resamples(spark, odd_data):
     bands = frame(bootstrap_exchange_band(spark, odd_data)).sort_values("point_no")
     pairs = flow_pairs(odd_data, "scheduled_exchanges")
     assert set(bands["area_id"]) == set(pairs)
-    chance = np.random.default_rng(2)
     for area, (x, y) in pairs.items():
-        band, grid = bands[bands["area_id"] == area], np.linspace(x.min(), x.max(), 100)
-        picks = chance.integers(len(x), size=(10_000, len(x)))
-        lines = [np.polyval(np.polyfit(x[pick], y[pick], 1), grid) for pick in picks]
-        low, high = np.percentile(lines, [2.5, 97.5], axis=0)
-        np.testing.assert_allclose(band["x"], grid)
-        np.testing.assert_allclose(band["fitted"], np.polyval(np.polyfit(x, y, 1), grid))
-        miss = np.maximum(abs(band["band_low"] - low), abs(band["band_high"] - high))
-        assert (miss <= 0.15 * (high - low)).mean() >= 0.95
+        assert_matches_classic_bootstrap(bands[bands["area_id"] == area], x, y)
+
+
+def test_copies_count_like_rows_of_their_own(spark):
+    chance = np.random.default_rng(3)
+    x, y, copies = chance.normal(size=40), chance.standard_t(2, 40), [500, 200] + [1, 3] * 19
+    pairs = table(spark, "x DOUBLE, y DOUBLE, copies LONG", *zip(x, y, copies))
+    pairs = pairs.selectExpr("*", "int(x > 100) AS key")
+    x, y = np.repeat(x, copies), np.repeat(y, copies)
+    assert_minimises_huber_loss(fit_huber_lines(pairs, ["key"]).first(), x, y)
+    band = frame(bootstrap_band(pairs, ["key"], []).orderBy("point_no"))
+    assert_matches_classic_bootstrap(band, x, y)
 
 
 def test_bootstrap_draws_do_not_depend_on_partitioning(spark):
-    pairs = spark.range(50).selectExpr("1 AS key", "id", "double(id) AS x", "sin(id) AS y")
+    pairs = spark.range(50).selectExpr(
+        "1 AS key", "id", "double(id) AS x", "sin(id) AS y", "1 AS copies"
+    )
     first, second = (bootstrap_band(pairs.repartition(n), ["key"], ["id"]) for n in (1, 5))
     assert_same_rows(first, second)
 

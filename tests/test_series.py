@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtide.functions.frames import WEEK_ROWS, price_history
-from gridtide.operators.groups import split_by_group_size
+from gridtide.operators.groups import gathered, split_by_group_size
 from gridtide.operators.ranks import group_medians
 from gridtide.operators.rolling import rolling_moments
 from gridtide.operators.series import Series
@@ -101,6 +101,18 @@ def test_only_large_groups_leave_the_plain_plan(spark, group_limit, readings):
     assert set(frame(large)["key"]) == {0}
 
 
+def test_gathering_confines_small_keys_and_splits_a_hot_one(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # Key 50 has half the rows, so each of its lots is many times the advised size.
+    rows = session.range(3_000_000, numPartitions=32).selectExpr("least(id % 100, 50) AS key", "id")
+    placed = gathered(rows, ["key"]).withColumn("task", F.spark_partition_id())
+    tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
+    assert tasks.pop(50) > 16 >= max(tasks.values())
+
+
 def test_no_window_partition_of_a_hot_key_exceeds_the_limit(spark, group_limit):
     group_limit(1000)
     rows = spark.range(30_000).withColumns({"key": F.lit(7), "time": F.lit(0)})

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from gridtide.operators import columns
 from gridtide.operators.cleaning import drop_empty_rows, drop_incomplete_rows, with_inferred_types
 from gridtide.operators.correlation import complete_case_matrix, correlation_matrix
 from gridtide.operators.imputation import fill_and_scale, fill_with_medians, fill_with_modes
-from gridtide.operators.joins import join_on_time
+from gridtide.operators.joins import join_counting_copies, join_on_time
 from gridtide.operators.resampling import means_of, resample
 from tests.support import table, values
 
@@ -74,6 +75,16 @@ def test_join_suffixes_clashes_and_multiplies_repeats(spark):
     assert joined.count() == 8
 
 
+def test_copies_are_counted_instead_of_joined(spark):
+    side = spark.range(300_000).selectExpr("least(id, 2) AS t", "double(least(id, 2)) AS x")
+    joined = join_counting_copies([side, side.selectExpr("t", "x * x AS y")], ["t"])
+    assert sorted(values(joined, "copies")) == [1, 1, 299_998**2]
+    pair = correlation_matrix(joined, [], ["x", "y"]).where("a < b").first()
+    covariance = np.cov([0, 1, 2], [0, 1, 4], fweights=[1, 1, 299_998**2])
+    assert pair.n == 2 + 299_998**2
+    assert pair.corr == pytest.approx(covariance[0, 1] / np.sqrt(covariance.diagonal().prod()))
+
+
 def test_resampling_fills_holes_of_any_length(spark):
     first, last = datetime(2023, 1, 1, 0, 10), datetime(2024, 1, 1)
     rows = table(spark, "t TIMESTAMP_NTZ, x DOUBLE", (first, 1), (first, 3), (last, 5), (None, 9))
