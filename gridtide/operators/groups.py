@@ -51,7 +51,8 @@ def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together in a few tasks, before they are multiplied and aggregated.
 
     With many keys, a task otherwise sees only a row or two of each, combines nothing, and
-    shuffles all the multiplied rows. Adaptive execution splits the share of a hot key further.
+    shuffles all the multiplied rows. Adaptive execution further splits any partition that is
+    larger than advised, which takes care of a hot key.
     """
     if not keys:
         return rows

@@ -101,16 +101,21 @@ def test_only_large_groups_leave_the_plain_plan(spark, group_limit, readings):
     assert set(frame(large)["key"]) == {0}
 
 
-def test_gathering_confines_small_keys_and_splits_a_hot_one(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 64)
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    # Key 50 has half the rows, so each of its lots is many times the advised size.
-    rows = session.range(3_000_000, numPartitions=32).selectExpr("least(id % 100, 50) AS key", "id")
-    placed = gathered(rows, ["key"]).withColumn("task", F.spark_partition_id())
-    tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
-    assert tasks.pop(50) > 16 >= max(tasks.values())
+def test_gathering_confines_keys_until_a_partition_outgrows_the_advised_size(spark):
+    def tasks_per_key(advised_size):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", 64)
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", advised_size)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        rows = session.range(3_000_000, numPartitions=32)
+        rows = rows.selectExpr("least(id % 100, 50) AS key", "id")
+        placed = gathered(rows, ["key"]).withColumn("task", F.spark_partition_id())
+        return frame(placed).groupby("key")["task"].nunique().to_dict()
+
+    roomy, tight = tasks_per_key("64m"), tasks_per_key("200k")
+    assert all(8 <= tasks <= 16 for tasks in roomy.values())
+    # Key 50 has half the rows.
+    assert tight[50] >= 2 * roomy[50]
 
 
 def test_no_window_partition_of_a_hot_key_exceeds_the_limit(spark, group_limit):
