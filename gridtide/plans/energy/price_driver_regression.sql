@@ -36,6 +36,7 @@ WITH complete AS (
         g[1] - a21 * b2 - a31 * b3 - a41 * b4 AS b1
     FROM parts
 )
-SELECT area_id, n, mean_y - list_inner_product([b1, b2, b3, b4], means) AS intercept,
+SELECT area_id, n,
+    mean_y - b1 * means[1] - b2 * means[2] - b3 * means[3] - b4 * means[4] AS intercept,
     b1 AS b_grid_load, b2 AS b_wind_onshore, b3 AS b_photovoltaics, b4 AS b_net_export, r_squared
 FROM (SELECT area_id, count(*) AS n FROM complete GROUP BY ALL) LEFT JOIN solved USING (area_id)
