@@ -33,7 +33,7 @@ _STEP = "_step"
 
 
 class StagewiseBooster:
-    """The rounds stored in one folder. Round 0 gives every class the same score."""
+    """The boosting rounds stored in one folder, after a start with equal scores."""
 
     def __init__(self, out: OutputFolder):
         self.out = out
@@ -49,7 +49,7 @@ class StagewiseBooster:
     def start(
         self, examples: DataFrame, binning: Binning, target: str, is_validation: Column
     ) -> None:
-        """Store the cells of the examples as round 0."""
+        """Store the cells of the examples as the starting point, numbered 0."""
         self.out.write_note("bins", binning.edges)
         with binning.cells(examples, target, **{IS_VALIDATION: is_validation}) as cells:
             self._record(_with_even_scores(cells), rate=0.0)

@@ -101,6 +101,16 @@ def test_only_large_groups_leave_the_plain_plan(spark, group_limit, readings):
     assert set(frame(large)["key"]) == {0}
 
 
+def test_a_long_series_survives_the_loss_of_all_shuffle_outputs(spark, group_limit):
+    group_limit(100)
+    series = Series.of(spark.range(5000).repartition(7), [], [F.desc("id")])
+    rows = series.numbered("position").summed("so_far", F.lit(1)).rows()
+    before = sorted(rows.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(rows.collect()) == before == [(n, 4999 - n, 5000 - n) for n in range(5000)]
+
+
 def test_gathering_confines_keys_until_a_partition_outgrows_the_advised_size(spark):
     def tasks_per_key(advised_size):
         session = spark.newSession()
