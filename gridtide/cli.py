@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
@@ -13,9 +13,9 @@ from gridtide.sources import scratch
 from gridtide.sources.csv_tables import write_csv
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then save or show its result."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``jobs``, by default the market jobs, then save or show its result."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gridtide").setLevel(logging.INFO)
@@ -32,11 +32,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         scratch.release(spark)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("gridtide", description="Electricity-market jobs on Spark.")
+    parser = argparse.ArgumentParser("gridtide", description="Runs a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -43,6 +43,12 @@ class NumberFormat:
 
 
 DECIMAL_POINT = NumberFormat()
+DECIMAL_COMMA = NumberFormat(",", thousands=None)
+
+
+def number_format_of(decimal: str) -> NumberFormat:
+    """The format that goes with a decimal mark. Only numbers with a point group their thousands."""
+    return DECIMAL_POINT if decimal == "." else NumberFormat(decimal, thousands=None)
 
 
 def parse_number(name: str, number_format: NumberFormat = DECIMAL_POINT) -> Column:

@@ -5,6 +5,7 @@ files with different headers can share a Spark job.
 """
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,22 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTE = '"'
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """What separates the cells of a line, and whether they may stand in double quotes."""
+
+    separator: str
+    quoted: bool
+
+    def split(self, line: Column) -> Column:
+        """The line's cells; null if its quotes are unbalanced."""
+        return (split_quoted if self.quoted else split_plain)(line, self.separator)
+
+
+SEMICOLONS = Dialect(";", quoted=False)
+QUOTED_COMMAS = Dialect(",", quoted=True)
+
+
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a file, without a leading byte-order mark."""
     return F.array_remove(F.split(text, rf"\A{_BYTE_ORDER_MARK}|\r?\n"), "")

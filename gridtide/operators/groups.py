@@ -14,14 +14,15 @@ _MAX_TASKS_PER_CORE = 16
 
 
 def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None, held_columns: int = 1
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """Divide rows into those of small groups, which fit one task, and those of large ones.
 
     A side without groups is None. Sizes are counted in ``sized_by`` if it is given: a table
-    that is cheaper to scan than ``rows`` and has at least as many rows for every key.
+    that is cheaper to scan than ``rows`` and has at least as many rows for every key. See
+    `max_group_rows` for ``held_columns``.
     """
-    is_large = F.col("count") > max_group_rows(rows.sparkSession)
+    is_large = F.col("count") > max_group_rows(rows.sparkSession, held_columns)
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
     n_large, n_small = sizes.agg(F.count_if(is_large), F.count_if(~is_large)).first()
     if not n_large:

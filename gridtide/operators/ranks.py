@@ -58,7 +58,7 @@ def group_medians(
     An even count gives the mean of the middle two. Groups that fit a task are sorted in memory;
     large ones go through `ranked_medians`.
     """
-    small, large = split_by_group_size(rows, keys, sized_by)
+    small, large = split_by_group_size(rows, keys, sized_by, held_columns=len(names))
     if small is not None:
         small = small.groupBy(*keys).agg(*map(_sorted_values, names), *beside)
         small = small.withColumns({median_name(name): _middle(median_name(name)) for name in names})

@@ -57,6 +57,13 @@ class Series:
         chunk_rows = max(1, max_group_rows(rows.sparkSession) // _CHUNKS_PER_TASK)
         return cls(keys, order, short, long, chunk_rows)
 
+    @classmethod
+    def of_short(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> Series:
+        """`of` without counting, for a caller who knows that every series fits a task."""
+        return cls(keys, order, rows, None, 1)
+
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return union_all([self.short, None if self.long is None else self.long.drop("_position")])
@@ -75,6 +82,13 @@ class Series:
             lambda long: long.withColumn(name, F.col("_position")),
         )
 
+    def chunked(self, name: str) -> Series:
+        """Add the number of the chunk that each row of a long series is in; -1 in a short one."""
+        return self._apply(
+            lambda short: short.withColumn(name, F.lit(-1).cast("long")),
+            lambda long: long.withColumn(name, self._chunk_of(F.col("_position"))),
+        )
+
     def framed(self, lookback: int, *steps: Derive) -> Series:
         """Add the window columns of each step. Together they may look ``lookback`` rows back."""
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.gridtide.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
+MAX_FILE_BYTES = "spark.gridtide.maxFileBytes"
+DEFAULT_MAX_FILE_BYTES = 32 << 20
 
 # No result depends on these; they only make the jobs faster.
 _TUNING = {
@@ -23,6 +25,7 @@ _TUNING = {
 }
 
 _MAX_CONCURRENT_JOBS = 12
+_HELD_CELLS_PER_ROW = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,9 +62,23 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that an operator may hand to a single task."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+def max_group_rows(spark: SparkSession, held_columns: int = 1) -> int:
+    """The most rows of one key that an operator may hand to a single task.
+
+    It is fewer for an operator that holds many columns in memory that cannot spill, like a median.
+    """
+    rows = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    return rows * _HELD_CELLS_PER_ROW // max(held_columns, _HELD_CELLS_PER_ROW)
+
+
+def max_file_bytes(spark: SparkSession) -> int:
+    """The size up to which an export file is handed to a single task."""
+    return int(spark.conf.get(MAX_FILE_BYTES, str(DEFAULT_MAX_FILE_BYTES)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(

@@ -1,7 +1,9 @@
 """Listings and small notes on whatever file system the cluster is configured for."""
 
 import json
+import re
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,25 @@ WHOLE_OVERWRITE = {
 }
 
 
+class Entry(NamedTuple):
+    """A file or folder: its qualified path, its bytes, and when it changed, in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+    is_folder: bool
+
+    @property
+    def name(self) -> str:
+        """The last step of the path."""
+        return self.path.rpartition("/")[2]
+
+
+def literal(path: str) -> str:
+    """The path for a Spark reader, which would take brackets and stars in it for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", str(path))
+
+
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -49,6 +70,26 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """Everything in a folder, hidden or not, by name. Fails if the folder is absent."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    return sorted(map(_as_entry, system.listStatus(location)))
+
+
+def entry_at(spark: SparkSession, path: str) -> Entry:
+    """The file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return _as_entry(system.getFileStatus(location))
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``; 0 if nothing is there."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def count_entries(spark: SparkSession, path: str) -> int:
     """How many entries a folder has: 1 for a file, 0 if nothing is there."""
     system, location = _resolve(spark, path)
@@ -90,12 +131,39 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         return None
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file or folder to a new path, on the same file system or another."""
+    ends = (*_resolve(spark, source), *_resolve(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
+def publish(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a file that this run wrote its final name, in place of an earlier version."""
+    hadoop, (system, location) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    system.mkdirs(location.getParent())
+    hadoop.FileUtil.rename(system, hadoop.Path(draft), location, options)
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder with its contents. Only for scratch folders that this run has made."""
     system, location = _resolve(spark, folder)
     system.delete(location, True)
 
 
+def _as_entry(status) -> Entry:
+    is_folder = status.isDirectory()
+    size = 0 if is_folder else status.getLen()
+    return Entry(status.getPath().toString(), size, status.getModificationTime(), is_folder)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from gridtide.session import MAX_GROUP_ROWS, build_session
+from gridtide.session import MAX_FILE_BYTES, MAX_GROUP_ROWS, build_session
 from gridtide.sources import scratch
 from tests import odd_market
 
@@ -35,14 +35,27 @@ def group_limit(spark):
     spark.conf.unset(MAX_GROUP_ROWS)
 
 
+@pytest.fixture
+def file_limit(spark):
+    """Sets how many bytes make a file large, so that small files are read line by line."""
+    yield lambda size: spark.conf.set(MAX_FILE_BYTES, size)
+    spark.conf.unset(MAX_FILE_BYTES)
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
