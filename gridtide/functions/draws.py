@@ -4,17 +4,12 @@
 rerun on another cluster makes the same choices.
 """
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
 _MANTISSA_BITS = 53
-# Larger Poisson counts are less likely than the resolution of a double.
-_LARGEST_COUNT = 18
 
 
 def random_order(seed: int, purpose: str, *identity: Column | str) -> Column:
@@ -26,13 +21,3 @@ def uniform(seed: int, purpose: str, *identity: Column | str) -> Column:
     """A number in [0, 1)."""
     bits = F.shiftrightunsigned(random_order(seed, purpose, *identity), 64 - _MANTISSA_BITS)
     return bits * 2.0**-_MANTISSA_BITS
-
-
-def poisson_count(draw: Column) -> Column:
-    """Turn a `uniform` draw into a Poisson count with mean 1."""
-    chances = (math.exp(-1) / math.factorial(count) for count in range(_LARGEST_COUNT))
-    first, *rest = accumulate(chances)
-    result = F.when(draw < first, 0)
-    for count, bound in enumerate(rest, start=1):
-        result = result.when(draw < bound, count)
-    return result.otherwise(_LARGEST_COUNT)

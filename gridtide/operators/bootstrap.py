@@ -1,16 +1,21 @@
 """A confidence band around a fitted line by resampling.
 
 This is the Poisson bootstrap (Hanley and MacGibbon, 2006): every row enters every resample a
-Poisson(1) number of times. A row's weight needs no knowledge of other rows, so all resamples
-are summed in one pass, however the rows of a key are spread over the cluster.
+Poisson(1) number of times, and so a pair with ``n`` copies a Poisson(n) number. A weight needs no
+knowledge of other rows, so all resamples are summed in one pass, however the rows of a key are
+spread over the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.draws import DEFAULT_SEED, poisson_count, uniform
+from gridtide.functions.draws import DEFAULT_SEED, random_order
+from gridtide.functions.names import as_doubles
+from gridtide.operators.columns import extended_schema
 from gridtide.operators.groups import in_even_runs
 from gridtide.operators.joins import COPIES
 from gridtide.operators.regression import along_lines, fit_lines, fitted
@@ -18,9 +23,7 @@ from gridtide.sources.scratch import materialize
 
 _TAIL = 0.025
 _PAIRS_PER_TASK = 100_000
-# Up to this many copies of a pair are drawn one by one. More are drawn in as many bundles, each
-# with a weight of the mean and variance that its copies would have together.
-_MAX_BUNDLES = 64
+_TERMS = ("one", "dx", "residual", "dx_dx", "dx_residual")
 
 
 def bootstrap_band(
@@ -38,25 +41,20 @@ def bootstrap_band(
     """
     pairs = materialize(pairs)
     lines = materialize(fit_lines(pairs, keys, min_distinct_x))
-    n_bundles = F.least(F.col(COPIES), F.lit(_MAX_BUNDLES))
-    centred = (
-        pairs.join(lines, list(keys))
-        .withColumn("_bundle", F.explode(F.sequence(F.lit(1), n_bundles)))
-        .select(
-            *keys,
-            F.xxhash64(*keys, *identity, "x", "y", "_bundle").alias("bundle_id"),
-            (F.col(COPIES) / n_bundles).alias("size"),
-            (F.col("x") - F.col("mean_x")).alias("dx"),
-            (F.col("y") - fitted(F.col("x"))).alias("residual"),
-        )
+    dx, residual = F.col("x") - F.col("mean_x"), F.col("y") - fitted(F.col("x"))
+    terms = [F.lit(1.0), dx, residual, dx * dx, dx * residual]
+    centred = pairs.join(lines, list(keys)).select(
+        *keys,
+        COPIES,
+        random_order(seed, "resample", *keys, *identity, "x", "y").alias("draw"),
+        *[term.alias(name) for name, term in zip(_TERMS, terms)],
     )
-    centred = in_even_runs(centred, [*keys, "bundle_id"], pairs.count(), _PAIRS_PER_TASK)
+    centred = in_even_runs(centred, [*keys, "draw"], pairs.count(), _PAIRS_PER_TASK)
     departures = (
         _resampled_fits(centred, keys, resamples, seed)
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("level", "tilt")).alias("_fits"))
     )
-    dx = F.col("x") - F.col("mean_x")
     offsets = F.sort_array(F.transform("_fits", lambda fit: fit["level"] + fit["tilt"] * dx))
     return (
         along_lines(departures.join(lines, list(keys)))
@@ -77,20 +75,28 @@ def _resampled_fits(
     centred: DataFrame, keys: Sequence[str], resamples: int, seed: int
 ) -> DataFrame:
     """Per resample, the line through the residuals: how far its fit departs from the original."""
-    size, weight, dx, residual = map(F.col, ["size", "_weight", "dx", "residual"])
+    keys = list(keys)
 
-    def mean(value: Column) -> Column:
-        return F.try_divide(F.sum(weight * value), F.sum(weight))
+    def weighted_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, pairs in batch.groupby(keys):
+                sums = np.zeros((resamples, len(_TERMS)))
+                for draw, copies, terms in zip(pairs["draw"], pairs[COPIES], pairs[[*_TERMS]].values):
+                    weights = np.random.default_rng(draw % 2**64).poisson(copies, resamples)
+                    sums += np.outer(weights, terms)
+                named = dict(zip(keys, key)) | {"_resample": np.arange(resamples)}
+                yield pd.DataFrame(named | dict(zip(_TERMS, sums.T)))
 
-    tilt = F.try_divide(
-        mean(dx * residual) - mean(dx) * mean(residual), mean(dx * dx) - mean(dx) * mean(dx)
-    )
+    def mean(term: str) -> Column:
+        return F.try_divide(F.sum(term), F.sum("one"))
+
+    dx, residual = mean("dx"), mean("residual")
+    tilt = F.try_divide(mean("dx_residual") - dx * residual, mean("dx_dx") - dx * dx)
+    schema = extended_schema(centred.select(keys), f"_resample LONG, {as_doubles(_TERMS)}")
     return (
-        centred.withColumn("_resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("_draw", uniform(seed, "resample", "bundle_id", "_resample"))
-        .withColumn("_weight", size + F.sqrt(size) * (poisson_count(F.col("_draw")) - 1))
+        centred.mapInPandas(weighted_sums, schema)
         .groupBy(*keys, "_resample")
-        .agg(tilt.alias("tilt"), (mean(residual) - tilt * mean(dx)).alias("level"))
+        .agg(tilt.alias("tilt"), (residual - tilt * dx).alias("level"))
         .dropna(subset="tilt")
     )
 

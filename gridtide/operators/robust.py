@@ -71,13 +71,17 @@ def _minimise(points: DataFrame, deltas: DataFrame, keys: list[str]) -> DataFram
             "is_done": F.coalesce(F.col("delta") < NEAR_ZERO, F.lit(True)),
         }
     )
-    finished = []
+    finished, n_keys_in_points = [], None
     while True:
         trials = materialize(trials)
+        n_keys_in_points = n_keys_in_points or trials.count()
         finished.append(trials.where("is_done").select(*keys, "delta", "level", "tilt"))
         trials = trials.where(~F.col("is_done"))
-        if trials.isEmpty():
+        n_open = trials.count()
+        if not n_open:
             return union_all(finished)
+        if 2 * n_open <= n_keys_in_points:
+            points, n_keys_in_points = materialize(points.join(trials, keys, "semi")), n_open
         trials = _next_trials(trials.join(_evaluate(points, trials, keys), keys), keys)
 
 

@@ -97,6 +97,17 @@ def test_copies_count_like_rows_of_their_own(spark):
     assert_matches_classic_bootstrap(band, x, y)
 
 
+def test_any_number_of_copies_is_resampled_alike(spark):
+    def widths(copies):
+        pairs = spark.range(50).selectExpr(
+            "1 AS key", "double(id) AS x", "sin(id) AS y", f"{copies}L AS copies"
+        )
+        band = frame(bootstrap_band(pairs, ["key"], []).orderBy("point_no"))
+        return (band["band_high"] - band["band_low"]) * copies**0.5
+
+    np.testing.assert_allclose(widths(10**12), widths(40), rtol=0.15)
+
+
 def test_bootstrap_draws_do_not_depend_on_partitioning(spark):
     pairs = spark.range(50).selectExpr(
         "1 AS key", "id", "double(id) AS x", "sin(id) AS y", "1 AS copies"

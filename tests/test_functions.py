@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions import cells, csv_text, frames, names, periods
 from gridtide.functions.arithmetic import finite, percent_change, row_mean, row_sum
-from gridtide.functions.draws import poisson_count, uniform
+from gridtide.functions.draws import uniform
 from gridtide.functions.metrics import movement_metrics
 from gridtide.functions.movement import ensemble_vote, movement_label
 from tests.support import table, values
@@ -193,8 +193,5 @@ def test_metrics(spark, truth, predictions, expected):
 
 def test_draws_have_their_distributions(spark):
     draw, other = uniform(1, "a", "id"), uniform(1, "b", "id")
-    count = poisson_count(draw)
-    moments = spark.range(200_000).agg(
-        F.avg(draw), F.corr(draw, other), F.avg(count), F.var_pop(count)
-    )
-    assert list(moments.first()) == pytest.approx([0.5, 0, 1, 1], abs=0.015)
+    moments = spark.range(200_000).agg(F.avg(draw), F.var_pop(draw), F.corr(draw, other))
+    assert list(moments.first()) == pytest.approx([0.5, 1 / 12, 0], abs=0.015)
