@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridtide.operators import kdtree
+from gridtide.operators import kdtree, neighbours
 from gridtide.operators.oversampling import oversample
 from gridtide.operators.sampling import split_stratified, with_permuted
 from gridtide.plans.movement.balancing import oversample_movement_classes, same_class_neighbours
@@ -90,9 +91,18 @@ def test_the_tree_finds_what_brute_force_finds(size, width, levels, seed):
     assert (expected[asker, rank] == member).all()
 
 
-@pytest.mark.parametrize("limit", [250_000, 100], ids=["one tile", "many tiles"])
-def test_neighbours_are_exact(spark, odd_data, hours, group_limit, limit):
+@pytest.mark.parametrize(
+    ("limit", "depth"), [(250_000, 16), (100, 16), (60, 1)], ids=["one tile", "many tiles", "slabs"]
+)
+def test_neighbours_are_exact(spark, odd_data, hours, group_limit, monkeypatch, limit, depth):
+    def bounded_search(points, *arguments, search=kdtree.nearest):
+        if len(points) > limit:
+            raise MemoryError(f"{len(points)} points in one task")
+        return search(points, *arguments)
+
     group_limit(limit)
+    monkeypatch.setattr(neighbours, "_MAX_TILE_DEPTH", depth)
+    monkeypatch.setattr(kdtree, "nearest", bounded_search)
     found = frame(same_class_neighbours(spark, odd_data)).sort_values([*KEY, "neighbour_no"])
     own, other = examples_at(hours, found, KEY), examples_at(hours, found, NEIGHBOUR_KEY)
     np.testing.assert_allclose(
