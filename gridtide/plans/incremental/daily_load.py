@@ -11,6 +11,7 @@ from gridtide.sources.quarantine import quarantine_table, start_text
 from gridtide.sources.scratch import materialize
 
 _DAY_KEY = ("area_id", "day")
+_APPLIED_SCHEMA = "row_id LONG, received_at TIMESTAMP_NTZ"
 _READING_SCHEMA = (
     "area_id LONG, start_ts TIMESTAMP_NTZ, day DATE, grid_load DOUBLE, "
     "received_at TIMESTAMP_NTZ, row_id LONG"
@@ -26,8 +27,8 @@ def refresh_daily_load(
 ) -> DataFrame:
     """Bring each area's daily mean and peak load up to date, one year of deliveries at a time.
 
-    A finished year is noted under ``loads/`` with its number of rows, and is applied again
-    only if it has grown since.
+    A finished year is noted under ``loads/`` with its number of rows. If it has grown since, only
+    its new rows are applied, and only the days that they touch are computed again.
     """
     out = OutputFolder(spark, output_dir)
     store = DailyLoadStore(out)
@@ -45,17 +46,24 @@ def refresh_daily_load(
 
 
 class DailyLoadStore:
-    """``days``, and the latest ``readings`` from which a touched day is computed again."""
+    """``days``, and the latest ``readings`` from which a touched day is computed again.
+
+    ``applied`` lists the rows that have been taken in.
+    """
 
     def __init__(self, out: OutputFolder):
         self.days = KeyedTable(out, "days", _DAY_SCHEMA, _DAY_KEY, "day")
         self.readings = KeyedTable(out, "readings", _READING_SCHEMA, INTERVAL_KEY, "day")
+        self.applied = KeyedTable(out, "applied", _APPLIED_SCHEMA, ["row_id"], "received_at")
         self.quarantine = quarantine_table(out)
 
     def apply(self, deliveries: DataFrame) -> None:
-        """Apply raw consumption rows as one load, which takes effect when ``days`` is written."""
+        """Apply the raw rows that are new as one load, which takes effect with ``days``."""
         load = self.days.next_load()
-        typed = materialize(type_cells(deliveries, ["grid_load"], start_text=start_text()))
+        known = self.applied.read_appended(before=load, within=deliveries)
+        unseen = deliveries.join(known, "row_id", "anti")
+        typed = materialize(type_cells(unseen, ["grid_load"], start_text=start_text()))
+        self.applied.upsert(load, typed)
         self.quarantine.upsert(load, typed.where(~has_start()))
 
         arrivals = typed.where(has_start()).withColumn("day", F.col("start_ts").cast("date"))

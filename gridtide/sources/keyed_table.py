@@ -11,10 +11,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtide.functions.periods import month_start
 from gridtide.operators.cleaning import keep_latest
 from gridtide.sources import filesystem
 from gridtide.sources.outputs import OutputFolder
@@ -25,6 +26,7 @@ WITHDRAWN = "_withdrawn"
 SNAPSHOT_EVERY = 50
 
 _DESCRIPTION = "_table.json"
+_MONTH = "stored_month"
 _FOLDER = re.compile(r"(load|snapshot)-(\d+)")
 
 
@@ -34,7 +36,7 @@ class KeyedTable:
     Readers pass ``before`` to see the table as it was ahead of that load; a load that is redone
     after a stop thereby computes from the same state as the first time.
 
-    Files are sorted by ``time``, so that a filter on it skips most of the history.
+    Loads are partitioned by the month of ``time``, so a lookup opens only the months it asks for.
     """
 
     def __init__(
@@ -88,7 +90,7 @@ class KeyedTable:
     ) -> DataFrame:
         """`read` without a shuffle, for a table in which no key is ever written twice.
 
-        Given ``within``, only the span of `time` that those rows cover is read.
+        Given ``within``, only the months of those rows' `time` are read.
         """
         return self._history(before, within).select(*self.columns)
 
@@ -96,17 +98,11 @@ class KeyedTable:
         """The current rows that match a row of ``wanted`` in all its columns.
 
         Those columns must be the same in all versions of a key. If `time` is among them, only
-        the span of time that ``wanted`` covers is scanned.
+        the months that ``wanted`` touches are scanned.
         """
         history = self._history(before, wanted if self.time in wanted.columns else None)
         return self._current(history.join(wanted.distinct(), wanted.columns, "semi"))
 
-    def _within_span_of(self, wanted: DataFrame) -> Column:
-        # As text, because a Python datetime would come back as an instant in the local zone.
-        bounds = wanted.agg(*[end(self.time).cast("string") for end in (F.min, F.max)]).first()
-        time_type = self._stored_schema[self.time].dataType
-        return F.col(self.time).between(*[F.lit(bound).cast(time_type) for bound in bounds])
-
     def _current(self, history: DataFrame) -> DataFrame:
         newest = keep_latest(history, self.keys, ["_load"])
         return newest.where(~F.col(WITHDRAWN)).select(*self.columns)
@@ -115,11 +111,21 @@ class KeyedTable:
         folders = [folder for _, folder in self._live_folders(before)]
         if within is None or not folders:
             return self._scan(folders)
-        return self._scan(folders).where(self._within_span_of(within))
+        months = within.select(month_start(F.col(self.time)).cast("string")).distinct().collect()
+        wanted = {f"{_MONTH}={month}" for (month,) in months}
+        return self._scan([path for folder in folders for path in self._parts(folder, wanted)])
+
+    def _parts(self, folder: str, wanted: set[str]) -> list[str]:
+        """The wanted months that a folder has; the folder itself if that is all of them."""
+        held = {name for name in filesystem.names_in(self.spark, folder) if name.startswith(_MONTH)}
+        if held <= wanted:
+            return [folder]
+        return [filesystem.child(folder, name) for name in sorted(held & wanted)]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if folders:
-            return self.spark.read.schema(self._stored_schema).parquet(*folders)
+            reader = self.spark.read.schema(self._stored_schema)
+            return reader.option("recursiveFileLookup", True).parquet(*folders)
         nulls = [
             F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema
         ]
@@ -129,10 +135,13 @@ class KeyedTable:
         withdrawn = F.col(WITHDRAWN) if WITHDRAWN in rows.columns else F.lit(False)
         marked = rows.withColumns({WITHDRAWN: withdrawn, "_load": F.lit(load)})
         stored = marked.to(self._stored_schema)
+        writer = stored.write
         if self.time:
-            stored = stored.sortWithinPartitions(self.time)
+            monthly = stored.withColumn(_MONTH, month_start(F.col(self.time)))
+            in_order = monthly.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, self.time)
+            writer = in_order.write.partitionBy(_MONTH)
         folder = filesystem.child(self.path, f"{kind}-{load:09d}")
-        stored.write.options(**filesystem.WHOLE_OVERWRITE).parquet(folder, mode="overwrite")
+        writer.options(**filesystem.WHOLE_OVERWRITE).parquet(folder, mode="overwrite")
         return folder
 
     def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:

@@ -115,7 +115,10 @@ def stream_movement_alerts(
             .withColumn("change_pct", percent_change(basket, previous))
             .withColumn("label", movement_label(basket, previous, threshold))
         )
-        alerts.upsert(batch, moves.withColumn(WITHDRAWN, F.col("label") == FLAT))
+        is_flat = F.col("label") == FLAT
+        standing = alerts.lookup(current.select(*INTERVAL_KEY), before=batch)
+        undone = moves.where(is_flat).join(standing, list(INTERVAL_KEY), "semi")
+        alerts.upsert(batch, moves.where(~is_flat).unionByName(undone).withColumn(WITHDRAWN, is_flat))
 
     prices = price_stream(out, data_dir, BASKET_ZONES, batches).select(
         *INTERVAL_KEY, *DELIVERY_ORDER, snap_to_zero(row_mean(BASKET_ZONES)).alias("basket")

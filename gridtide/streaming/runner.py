@@ -15,6 +15,8 @@ from gridtide.sources.keyed_table import KeyedTable
 from gridtide.sources.outputs import OutputFolder
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = "spark.gridtide.maxBatchBytes"
+DEFAULT_MAX_BATCH_BYTES = 64 << 30
 
 # State without a watermark grows with the history, so it belongs on disk and not in the heap.
 _STATE_SETTINGS = {
@@ -52,7 +54,14 @@ def stream_table(
 
 
 def paced_reader(spark: SparkSession, folder: str, batches: int) -> DataStreamReader:
-    """A file stream that takes the files now in ``folder`` in about ``batches`` batches."""
+    """A file stream that takes the files now in ``folder`` in about ``batches`` batches.
+
+    There are more batches where one would exceed `MAX_BATCH_BYTES`, unless it is a single file.
+    """
+    backlog = filesystem.total_size(spark, folder)
+    limit = int(spark.conf.get(MAX_BATCH_BYTES, str(DEFAULT_MAX_BATCH_BYTES)))
+    if backlog > limit:
+        return spark.readStream.option("maxBytesPerTrigger", min(limit, backlog // batches + 1))
     files_per_batch = max(1, round(filesystem.count_entries(spark, folder) / batches))
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 

@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
@@ -45,6 +46,13 @@ def test_later_loads_revise_and_withdraw_earlier_ones(spark, stored):
     assert contents(stored.lookup(table(spark, "day DATE", DAY, DAY))) == {1: None}
 
 
+def test_a_lookup_opens_only_the_months_it_asks_for(spark, stored):
+    stored.upsert(0, table(spark, SCHEMA, *[(n, date(2024, n, 9), "a") for n in range(1, 13)]))
+    found = stored.lookup(table(spark, "day DATE", date(2024, 2, 9), date(2024, 10, 9)))
+    months = {Path(name).parent.name[-10:] for name in found.inputFiles()}
+    assert (set(contents(found)), months) == ({2, 10}, {"2024-02-01", "2024-10-01"})
+
+
 def test_an_unfinished_load_is_invisible(spark, stored, tmp_path):
     stored.upsert(0, table(spark, SCHEMA, (1, DAY, "a")))
     # A made-up remnant of a write that was cut short.
@@ -135,8 +143,10 @@ def test_daily_load_follows_a_year_that_grows_and_rewrites_only_touched_days(
     expected = defined(odd_data, "refresh_daily_load")
     assert_same_rows(refresh_daily_load(spark, odd_data, tmp_path), expected)
 
-    store = DailyLoadStore(OutputFolder(spark, tmp_path))
-    load = store.days.next_load()
-    store.apply(Catalog(spark, odd_data).raw("actual_consumption").where("area_id = 4"))
-    assert spark.read.parquet(str(tmp_path / "days" / f"load-{load:09d}")).count() == 1
-    assert_same_rows(store.days.read(), expected)
+    load = DailyLoadStore(OutputFolder(spark, tmp_path)).days.next_load()
+    late = rows.to_pylist()[0] | {"row_id": 10**6, "area_id": 1, "start_date": "2024-06-21 00:07:00"}
+    grown = pa.concat_tables([rows, pa.Table.from_pylist([late], rows.schema)])
+    later = odd_market.write_tables(tmp_path / "later", {"actual_consumption": grown})
+    assert_same_rows(refresh_daily_load(spark, later, tmp_path), defined(later, "refresh_daily_load"))
+    new_loads = sorted((tmp_path / "days").glob("load-*"))[load:]
+    assert [spark.read.parquet(str(folder)).count() for folder in new_loads] == [1]
