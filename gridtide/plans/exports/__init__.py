@@ -1,5 +1,6 @@
 """Jobs on folders of CSV exports in which every file has its own header."""
 
+from gridtide.plans.exports.chain import chain_export_stages
 from gridtide.plans.exports.inspection import (
     export_folder_status,
     export_header_catalog,
@@ -9,14 +10,18 @@ from gridtide.plans.exports.inspection import (
 from gridtide.plans.exports.large import refine_large_export, transform_large_export
 from gridtide.plans.exports.readings import load_decimal_comma_files, load_raw_readings
 from gridtide.plans.exports.refine import refine_exports
+from gridtide.plans.exports.series import border_flows_from_files, mean_price_by_unit
 from gridtide.plans.exports.transform import transform_exports
 
 __all__ = [
+    "border_flows_from_files",
+    "chain_export_stages",
     "export_folder_status",
     "export_header_catalog",
     "infer_export_schemas",
     "load_decimal_comma_files",
     "load_raw_readings",
+    "mean_price_by_unit",
     "refine_exports",
     "refine_large_export",
     "required_columns_check",

@@ -1,5 +1,7 @@
 """What a delivery of exports holds, found out before anything is loaded from it."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from gridtide.operators.cleaning import computed_once
 from gridtide.operators.columns import MissingColumnsError
 from gridtide.plans.exports.refine import EMPTY, is_kept, lines_with_times
 from gridtide.sources.export_files import (
-    DECIMAL_COMMA_FOLDER,
     SOUND,
     cell_at,
     data_lines,
@@ -20,8 +21,11 @@ from gridtide.sources.export_files import (
     read_sightings,
     sound_files,
 )
+from gridtide.sources.export_folders import DECIMAL_COMMA_FOLDER
 from gridtide.sources.outputs import OutputFolder
 
+log = logging.getLogger(__name__)
+
 # By what a file's name contains: how the cleaned headers that the jobs rely on begin.
 REQUIRED_HEADERS = {
     "Day-ahead_prices": ["Germany/Luxembourg [/MWh]", "Belgium [/MWh]", "France [/MWh]"],
@@ -36,7 +40,7 @@ REQUIRED_HEADERS = {
     ],
 }
 
-_FILES_NAMED_IN_ERROR = 20
+_FILES_NAMED_IN_MESSAGE = 20
 
 
 def export_folder_status(
@@ -128,11 +132,12 @@ def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_columns_check(
-    spark: SparkSession, data_dir: str, *, strict: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Find in each price, generation and flow export the columns that the jobs require.
 
-    With ``strict``, a file that lacks any of them fails the job.
+    The result is stored as ``findings``, and every file that lacks a column is listed in
+    ``lacking``. With ``strict``, such files fail the job.
     """
     by_mark = [
         F.when(F.col("file_name").contains(mark), F.lit(names))
@@ -151,18 +156,22 @@ def required_columns_check(
         .withColumn("file_ok", F.forall("found.column_no", F.isnotnull))
         .select("file_id", "file_name", F.inline("found"), "file_ok")
     )
-    if strict:
-        _fail_on_absent_columns(findings)
+    out = OutputFolder(spark, output_dir)
+    findings = out.store("findings", findings)
+    absent = F.sort_array(F.collect_list("required_name")).alias("absent")
+    unfound = findings.where(F.col("column_no").isNull())
+    report_lacking_files(out, unfound.groupBy("file_id", "file_name").agg(absent), strict)
     return findings.drop("file_name")
 
 
-def _fail_on_absent_columns(findings: DataFrame) -> None:
-    lacking = (
-        findings.where(F.col("column_no").isNull())
-        .groupBy("file_name", "file_id")
-        .agg(F.array_join(F.sort_array(F.collect_list("required_name")), ", ").alias("absent"))
-    )
-    named = lacking.orderBy("file_name", "file_id").head(_FILES_NAMED_IN_ERROR)
-    if named:
-        details = "; ".join(f"{row.file_name} (file {row.file_id}): {row.absent}" for row in named)
-        raise MissingColumnsError(f"{lacking.count()} file(s) lack required columns. {details}")
+def report_lacking_files(out: OutputFolder, files: DataFrame, strict: bool) -> None:
+    """Store all ``files`` with their ``absent`` columns as ``lacking``, then warn or fail."""
+    lacking = out.store("lacking", files.select("file_id", "file_name", "absent"))
+    first = lacking.orderBy("file_name", "file_id").head(_FILES_NAMED_IN_MESSAGE)
+    if not first:
+        return
+    details = "; ".join(f"{name} (file {n}): {', '.join(absent)}" for n, name, absent in first)
+    summary = f"{lacking.count()} file(s) lack required columns; all are in {out.path('lacking')}"
+    if strict:
+        raise MissingColumnsError(f"{summary}. {details}")
+    log.warning("%s", summary)

@@ -1,25 +1,23 @@
 """Refining and transforming a single export that is too large for one task.
 
-The rules are those of `refine_exports` and `transform_exports`, but the file is split over the
-cluster, its cells are typed, and the output is a folder of CSV part files.
+These run the code of `refine_exports` and `transform_exports` on one file, or one folder of part
+files, and write the same lines as a folder of part files.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.functions.cells import NumberFormat, parse_time, parse_time_strictly
-from gridtide.functions.names import column
-from gridtide.operators.cleaning import drop_empty_rows
-from gridtide.operators.columns import normalize_headers, numeric_columns, time_columns
-from gridtide.operators.imputation import fill_and_scale, fill_with_medians, fill_with_modes
-from gridtide.sources.csv_tables import read_csv, read_typed_csv, write_csv
+from gridtide.functions.cells import number_format_of, parse_time
+from gridtide.functions.csv_text import QUOTED_COMMAS, Dialect
+from gridtide.plans.datasets.quality import UnreadableTimeError
+from gridtide.plans.exports.refine import fail_at_first_broken, refine_delivery
+from gridtide.plans.exports.transform import CellRules, transform_delivery
+from gridtide.sources.deliveries import Delivery, large_delivery
+from gridtide.sources.export_files import cell_at, data_lines
+from gridtide.sources.export_folders import RAW_FOLDER, REFINED_FOLDER
 from gridtide.sources.outputs import OutputFolder
-from gridtide.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
 
 
 def refine_large_export(
@@ -31,25 +29,18 @@ def refine_large_export(
     times: Sequence[str] | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Rewrite one large raw export in time order as ``refined_<name>``, and return its rows.
+    """Rewrite one large raw export in time order as ``refined_<name>``, and return its lines.
 
-    ``times`` names the time columns, if their headers do not give them away. Rows without any
-    readable time are dropped; with ``strict``, an unreadable time fails the job instead.
+    ``times`` names the time columns, if their headers do not give them away. Cells may be quoted
+    only if the separator is a comma. A broken file fails the job, and with ``strict`` so does an
+    unreadable time.
     """
-    text = read_csv(spark, path, separator)
-    times = time_columns(text, times)
-    parse = parse_time_strictly if strict else parse_time
-    parsed = materialize(text.withColumns({name: parse(name) for name in times}))
-    if times:
-        missing = parsed.agg(*[F.count_if(column(name).isNull()).alias(name) for name in times])
-        log.info("Missing times in %s: %s", path, missing.first().asDict())
-    rows = drop_empty_rows(parsed, times)
-    if rows.isEmpty():
-        log.warning("Nothing is left of %s, so nothing is written", path)
-        return rows
-    ordered = rows.orderBy(column(times[0]).asc_nulls_last()) if times else rows
-    write_csv(ordered, _output_path(spark, path, output_dir, "refined_"))
-    return rows
+    dialect = Dialect(separator, quoted=separator == ",")
+    delivery = large_delivery(spark, path, RAW_FOLDER, dialect, times)
+    fail_at_first_broken(delivery.files)
+    if strict:
+        _fail_at_unreadable_time(delivery)
+    return refine_delivery(delivery, OutputFolder(spark, output_dir)).drop("file_id")
 
 
 def transform_large_export(
@@ -61,24 +52,28 @@ def transform_large_export(
     decimal: str = ".",
     plain_headers: bool = False,
 ) -> DataFrame:
-    """Fill and scale one large refined export as ``transformed_<name>``, and return its rows.
+    """Fill and scale one large refined export as ``transformed_<name>``, and return its cells.
 
-    Numeric columns take their exact median and are scaled to 0..1; text columns take their
-    commonest value. ``plain_headers`` also strips the headers of padding and non-ASCII signs.
+    ``plain_headers`` also strips the headers of padding and non-ASCII signs. A broken file fails
+    the job.
     """
-    number_format = NumberFormat(decimal, thousands="," if decimal == "." else None)
-    rows = materialize(read_typed_csv(spark, path, ",", number_format))
-    numbers = numeric_columns(rows)
-    words = [name for name, kind in rows.dtypes if kind == "string"]
-    if numbers:
-        rows = (fill_and_scale if scale else fill_with_medians)(rows, [], numbers)
-    if words:
-        rows = fill_with_modes(rows, [], words)
-    if plain_headers:
-        rows = normalize_headers(rows)
-    write_csv(rows, _output_path(spark, path, output_dir, "transformed_"))
-    return rows
+    delivery = large_delivery(spark, path, REFINED_FOLDER, QUOTED_COMMAS)
+    fail_at_first_broken(delivery.files)
+    rules = CellRules(scale, number_format_of(decimal))
+    title = "clean_name" if plain_headers else "raw_name"
+    return transform_delivery(delivery, OutputFolder(spark, output_dir), rules, title).drop("file_id")
 
 
-def _output_path(spark: SparkSession, path: str, output_dir: str | None, prefix: str) -> str:
-    return OutputFolder(spark, output_dir).path(prefix + str(path).rstrip("/").rsplit("/", 1)[-1])
+def _fail_at_unreadable_time(delivery: Delivery) -> None:
+    first = (
+        data_lines(delivery.in_lines)
+        .select("line_no", "cells", F.inline("columns"))
+        .withColumn("cell", cell_at(F.col("column_no")))
+        .where(F.col("is_time") & F.col("cell").isNotNull() & parse_time("cell").isNull())
+        .orderBy("line_no", "column_no")
+        .first()
+    )
+    if first:
+        raise UnreadableTimeError(
+            f"Unreadable time in {first.raw_name}: {first.cell} (data line {first.line_no})"
+        )

@@ -4,16 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.cells import NumberFormat, is_gap, parse_number, parse_time
+from gridtide.functions.csv_text import QUOTED_COMMAS, SEMICOLONS
 from gridtide.functions.names import ENERGY_UNIT, START_HEADER
 from gridtide.functions.periods import month_start
 from gridtide.operators.cleaning import computed_once
 from gridtide.operators.columns import union_all
 from gridtide.sources.catalog import has_start
 from gridtide.sources.export_files import (
-    DECIMAL_COMMA_FOLDER,
-    QUOTED_COMMAS,
-    RAW_FOLDER,
-    SEMICOLONS,
     SOUND,
     cell_at,
     data_lines,
@@ -22,6 +19,7 @@ from gridtide.sources.export_files import (
     parse_files,
     read_exports,
 )
+from gridtide.sources.export_folders import DECIMAL_COMMA_FOLDER, RAW_FOLDER
 from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.scratch import cached
 
@@ -54,7 +52,7 @@ def load_decimal_comma_files(
     parsed = parse_files(read_exports(spark, data_dir, DECIMAL_COMMA_FOLDER), QUOTED_COMMAS)
     start_no = first_column_no(lambda header: F.trim(header["raw_name"]) == START_HEADER)
     energies = F.filter("columns", lambda header: header["raw_name"].contains(ENERGY_UNIT))
-    return _cells(_started_lines(parsed, start_no, energies)).select(
+    return _cells(started_lines(parsed, start_no, energies)).select(
         "file_id",
         "line_no",
         "column_no",
@@ -85,10 +83,10 @@ def _measure_lines(parsed: DataFrame) -> DataFrame:
     measures = F.filter(
         "columns", lambda header: header["clean_name"].contains("[") & ~is_repeat(header)
     )
-    return _started_lines(parsed, _start_no(), measures).where(F.col("start_no").isNotNull())
+    return started_lines(parsed, _start_no(), measures).where(F.col("start_no").isNotNull())
 
 
-def _started_lines(parsed: DataFrame, start_no: Column, columns: Column) -> DataFrame:
+def started_lines(parsed: DataFrame, start_no: Column, columns: Column) -> DataFrame:
     """The data lines with their ``start_ts``, and with ``columns`` narrowed to those wanted."""
     return (
         data_lines(parsed.withColumns({"start_no": start_no, "columns": columns}))

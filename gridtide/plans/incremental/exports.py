@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.csv_text import SEMICOLONS
 from gridtide.functions.periods import wall_time
 from gridtide.plans.exports.readings import readings
 from gridtide.plans.exports.refine import warn_of_skipped_files
 from gridtide.plans.incremental.prices import FIRST_LOAD_END
-from gridtide.sources.export_files import RAW_FOLDER, SEMICOLONS, parse_files, read_sightings
+from gridtide.sources.export_files import parse_files, read_sightings
+from gridtide.sources.export_folders import RAW_FOLDER
 from gridtide.sources.keyed_table import KeyedTable
 from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.scratch import cached, materialize

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtide.functions.cells import parse_number
+from gridtide.functions.cells import number_format_of, parse_number
 from gridtide.functions.frames import DAY_ROWS, rolling_mean
-from gridtide.operators.columns import require_any
+from gridtide.operators.columns import require_any, require_columns
 from gridtide.operators.regression import fit_lines, fitted
 from gridtide.operators.series import Series
 from gridtide.sources.catalog import DIRECTIONS, INTERVAL_KEY, Catalog
@@ -23,18 +23,26 @@ def study_border_flows(
     output_dir: str | None = None,
     *,
     borders: Sequence[str] = STUDIED_BORDERS,
+    decimal: str = ".",
 ) -> DataFrame:
-    """Extract each area's exports and imports per border in long form, as the table ``series``."""
+    """Extract each area's exports and imports per border in long form, as the table ``series``.
+
+    ``decimal`` is the decimal mark that the flows are written with.
+    """
     ways = {f"{border}_{way}": (border, way) for border in borders for way in DIRECTIONS}
     cells = [
         F.struct(
-            F.lit(border).alias("border"), F.lit(way).alias("direction"), F.col(name).alias("mwh")
+            F.lit(border).alias("border"),
+            F.lit(way).alias("direction"),
+            F.col(f"{name}_mwh").alias("mwh"),
         )
         for name, (border, way) in ways.items()
     ]
+    catalog = Catalog(spark, data_dir)
+    require_columns(catalog.raw("physical_flows"), ways, "physical_flows")
+    flows = {f"{name}_mwh": parse_number(name, number_format_of(decimal)) for name in ways}
     series = (
-        Catalog(spark, data_dir)
-        .timed("physical_flows", list(ways))
+        catalog.timed("physical_flows", [], **flows)
         .select("*", F.inline(F.array(*cells)))
         .select("row_id", "border", "direction", *INTERVAL_KEY, "mwh")
     )

@@ -4,18 +4,22 @@ A dataset is a table of text cells, one row per line of an export. `Catalog` fin
 folder and offers it in increasingly clean views: `raw`, `typed`, `timed` and `latest`.
 """
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.cells import parse_number, parse_numbers, parse_time
-from gridtide.functions.names import column, measure_name, quoted
+from gridtide.functions.names import PRICE_UNIT, measure_name, quoted
 from gridtide.operators.cleaning import computed_once, keep_latest
-from gridtide.operators.columns import columns_containing, first_of_each_name, require_columns
-from gridtide.sources import filesystem
-from gridtide.sources.csv_tables import read_csv
+from gridtide.operators.columns import require_any, require_columns
+from gridtide.sources import export_folders, filesystem
+from gridtide.sources.csv_tables import SOURCE_COLUMNS, read_columns
+from gridtide.sources.outputs import from_records
+from gridtide.sources.scratch import materialize
 
 HOME_ZONE = "germany"
 ZONES = (
@@ -48,10 +52,14 @@ Measures = Sequence[str] | None
 
 @dataclass(frozen=True)
 class Dataset:
-    """What the names of a dataset's export files contain, and the measures it usually has."""
+    """What the names of a dataset's export files contain, and the measures it usually has.
+
+    In an export, the measures are the columns whose header contains ``unit_mark``.
+    """
 
     file_marks: tuple[str, ...]
     measures: tuple[str, ...]
+    unit_mark: str = "["
 
     @property
     def schema(self) -> str:
@@ -61,7 +69,7 @@ class Dataset:
 
 
 DATASETS = {
-    "day_ahead_prices": Dataset(("Day-ahead_prices",), ZONES),
+    "day_ahead_prices": Dataset(("Day-ahead_prices",), ZONES, PRICE_UNIT),
     "actual_consumption": Dataset(
         ("Actual_consumption",), ("grid_load", "residual_load", "pumped_storage")
     ),
@@ -86,15 +94,18 @@ class Catalog:
     """The datasets in one folder.
 
     A dataset is the Parquet table ``<name>.parquet`` or, failing that, the CSV exports whose
-    file names carry its mark. CSV exports count as one area of one market.
+    file names carry its mark. Those count as one market, whose areas are the numbered subfolders
+    that they lie in; see `gridtide.sources.export_folders`. Their headers may differ.
 
     Views take the measures that a job needs, so that only those are scanned and parsed. The
     default is every measure that the table has.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, absent_is_empty: bool = False):
         self.spark = spark
         self.data_dir = str(data_dir)
+        self._absent_is_empty = absent_is_empty
+        self._listing = threading.Lock()
         self._tables: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -133,25 +144,39 @@ class Catalog:
         return self.latest(name, measures).select(*INTERVAL_KEY, *measures)
 
     def _csv(self, name: str) -> DataFrame:
-        paths = [
-            filesystem.child(self.data_dir, file_name)
-            for file_name in filesystem.names_in(self.spark, self.data_dir)
-            if file_name.endswith(".csv")
-            and any(mark in file_name for mark in DATASETS[name].file_marks)
-        ]
-        if not paths:
+        dataset = DATASETS[name]
+        with self._listing:
+            listed = filter(export_folders.is_csv, self._exports)
+        exports = [file for file in listed if any(mark in file.name for mark in dataset.file_marks)]
+        if not exports and self._absent_is_empty:
+            return from_records(self.spark, [], dataset.schema)
+        if not exports:
             raise FileNotFoundError(f"No table or export of {name} in {self.data_dir}")
-        export = read_csv(self.spark, paths)
-        times = [header for header in export.columns if measure_name(header) in _TIMES]
-        headers = times + columns_containing(export, "[")
-        table = export.select(
-            F.monotonically_increasing_id().alias("row_id"),
+        if hidden := next(filter(export_folders.is_hidden, exports), None):
+            raise ValueError(f"Spark skips names like {hidden.path}; refine or rename it first")
+
+        def name_of(header: str) -> str | None:
+            is_time = measure_name(header) in ("start_date", "end_date")
+            is_measure = dataset.unit_mark in header and measure_name(header) not in _IDENTITY
+            return measure_name(header) if is_time or is_measure else None
+
+        table = read_columns(self.spark, [entry.path for entry in exports], name_of)
+        cells = table.drop(*SOURCE_COLUMNS)
+        require_any(measures_of(cells), f"{name} measure ({dataset.unit_mark!r})")
+        steps = export_folders.steps_below(self.spark, self.data_dir, F.col("_path"))
+        rows = table.select(
+            F.col("_serial").alias("row_id"),
             F.lit(1).cast("long").alias("market_id"),
-            F.lit(1).cast("long").alias("area_id"),
-            *[column(header).alias(measure_name(header)) for header in headers],
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+            export_folders.area_of(steps).alias("area_id"),
+            *map(quoted, cells.columns),
+            F.col("_modified").alias("received_at"),
         )
-        return first_of_each_name(table)
+        # Stored, so that the text is split once and every row keeps its id.
+        return materialize(rows)
+
+    @cached_property
+    def _exports(self) -> list[filesystem.Entry]:
+        return export_folders.list_exports(self.spark, self.data_dir)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,36 +1,105 @@
-"""CSV tables of any size with one header, read and written by Spark's splittable CSV source.
+"""CSV files of any size as one table, read line by line so that no cell is lost or merged.
 
-For many files that each have their own header, see `gridtide.sources.export_files`.
+For many small files that are each treated on their own, see `gridtide.sources.export_files`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtide.functions.cells import DECIMAL_POINT, NumberFormat
-from gridtide.functions.csv_text import format_number
+from gridtide.functions.csv_text import QUOTED_COMMAS, SEMICOLONS, Dialect, format_number
 from gridtide.functions.names import column
-from gridtide.operators.cleaning import with_inferred_types
+from gridtide.operators.cleaning import computed_once, with_inferred_types
+from gridtide.sources import filesystem
+from gridtide.sources.scratch import materialize
 
-_DOUBLED_QUOTES = {"header": True, "quote": '"', "escape": '"'}
+# Sorting `text_lines` by these puts them in the order of their files.
+LINE_ORDER = ("_path", "_split", "_serial")
+# Where a row of `read_columns` comes from: its file, a number that rises within it, and its age.
+SOURCE_COLUMNS = ("_path", "_serial", "_modified")
+
+
+def text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every non-empty ``line`` of the files, with its `LINE_ORDER` and their ``_modified`` time."""
+    paths = paths if isinstance(paths, list | tuple) else [paths]
+    text = spark.read.text(list(map(filesystem.literal, paths)), lineSep="\n")
+    return text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_serial"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_modified"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
+    ).where(F.col("line") != "")
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], separator: str | None = None
+    spark: SparkSession, paths: str | Sequence[str], separator: str | None = None
+) -> DataFrame:
+    """All cells as text, under their headers. See `read_columns`."""
+    return read_columns(spark, paths, str, separator).drop(*SOURCE_COLUMNS)
+
+
+def read_columns(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    name_of: Callable[[str], str | None],
+    separator: str | None = None,
 ) -> DataFrame:
-    """All cells as text. Files whose headers differ fail the job instead of being misread.
+    """The columns whose headers ``name_of`` gives a name, after the `SOURCE_COLUMNS`.
+
+    Every file has its own header. Columns are matched by name, ignoring case; the first of a
+    repeated name counts, and one that a file lacks is null. A line that repeats the header is
+    skipped. One with too many cells or an open quote fails the job.
 
-    Without a separator, a semicolon in the header marks a raw export; otherwise it is a comma.
+    Only comma-separated cells may be quoted. Without a separator, a semicolon in the header marks a
+    raw export; otherwise it is a comma.
     """
-    if separator is None:
-        header = spark.read.text(paths).first()
-        separator = ";" if header and ";" in header.value else ","
-    return spark.read.csv(paths, sep=separator, enforceSchema=False, **_DOUBLED_QUOTES)
+
+    def cells_of(line: Column) -> Column:
+        if separator:
+            return Dialect(separator, quoted=separator == ",").split(line)
+        is_raw = F.col("header").contains(";")
+        return F.when(is_raw, SEMICOLONS.split(line)).otherwise(QUOTED_COMMAS.split(line))
+
+    lines = text_lines(spark, paths)
+    first_line = F.min_by("line", F.struct(*LINE_ORDER[1:])).alias("header")
+    headers = lines.groupBy("_path").agg(first_line)
+    headers = materialize(headers.withColumn("titles", cells_of(F.col("header"))))
+    places = headers.select(F.posexplode("titles")).groupBy("col").agg(F.min("pos").alias("pos"))
+    titles: dict[str, list[str]] = {}
+    for _, title in sorted(places.select("pos", "col").collect()):
+        if name := name_of(title):
+            known = next((other for other in titles if other.lower() == name.lower()), name)
+            titles.setdefault(known, []).append(title)
+
+    firsts = [
+        F.array_min(F.array_remove(F.array(*[F.array_position("titles", t) for t in spellings]), 0))
+        for spellings in titles.values()
+    ]
+    layouts = headers.select(
+        "_path", "header", F.size("titles").alias("width"), F.array(*firsts).alias("places")
+    )
+    unreadable = F.raise_error(F.format_string("%s has a broken line: %s", "_path", "line"))
+    checked = F.when(F.array_size("cells") <= F.col("width"), F.col("cells")).otherwise(unreadable)
+    picked = F.transform("places", lambda place: F.get("checked", place.cast("int") - 1))
+    return (
+        lines.join(layouts, "_path")
+        .where(F.col("line") != F.col("header"))
+        .select("*", computed_once({"cells": cells_of(F.col("line"))}))
+        .select("*", computed_once({"checked": checked}))
+        .select(*SOURCE_COLUMNS, computed_once({"picked": picked}))
+        .select(
+            *SOURCE_COLUMNS,
+            *[F.expr(f"nullif(picked[{n}], '')").alias(name) for n, name in enumerate(titles)],
+        )
+    )
 
 
 def read_typed_csv(
     spark: SparkSession,
-    paths: str | list[str],
+    paths: str | Sequence[str],
     separator: str | None = None,
     number_format: NumberFormat = DECIMAL_POINT,
     time_columns: Sequence[str] | None = None,
@@ -39,13 +108,28 @@ def read_typed_csv(
     return with_inferred_types(read_csv(spark, paths, separator), number_format, time_columns)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", separator: str = ",") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of part files that `read_typed_csv` reads back."""
     plain = {name: format_number(column(name)) for name, kind in rows.dtypes if kind == "double"}
     rows.withColumns(plain).write.mode(mode).options(
-        sep=separator,
+        header=True,
+        quote='"',
+        escape='"',
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        **_DOUBLED_QUOTES,
     ).csv(path)
+
+
+def write_lines(lines: DataFrame, order: str, header: str, path: str) -> None:
+    """Overwrite a folder of part files that hold, read by name, each ``csv_line`` in order.
+
+    Every part starts with the header.
+    """
+    # The low 33 bits of a generated id count the rows of its partition.
+    in_order = lines.orderBy(order).withColumn("_serial", F.monotonically_increasing_id())
+    heading = F.when(F.col("_serial") % (1 << 33) == 0, header)
+    text = in_order.select(F.concat_ws("\n", heading, "csv_line"))
+    if lines.isEmpty():
+        text = lines.sparkSession.range(1, numPartitions=1).select(F.lit(header))
+    text.write.mode("overwrite").text(path)

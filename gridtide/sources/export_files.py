@@ -3,28 +3,31 @@
 A *files* DataFrame has ``file_id``, ``area_id``, ``file_name``, ``location``, ``content`` and
 ``received_at``. It comes from a real folder or from the ``export_files`` table of a data folder.
 A million files cost one Spark job, not a million, and a bad file is a row with a status rather
-than an exception. A file is one row, so it must fit in a task's memory; a single large table
-belongs to `gridtide.sources.csv_tables`.
+than an exception. A file is one row, so it must fit in a task's memory; the stages that
+rewrite files take larger ones through `gridtide.sources.deliveries`.
 """
 
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.functions.csv_text import split_lines, split_plain, split_quoted
+from gridtide.functions.csv_text import QUOTED_COMMAS, SEMICOLONS, Dialect, split_lines
 from gridtide.functions.names import clean_header, is_time_header
 from gridtide.operators.cleaning import computed_once
+from gridtide.session import max_file_bytes
 from gridtide.sources import filesystem
 from gridtide.sources.catalog import spread, table_path
+from gridtide.sources.export_folders import RAW_FOLDER, as_files, list_exports, scan_folder
+
+log = logging.getLogger(__name__)
 
 EXPORT_TABLE = "export_files"
 EXPORT_SCHEMA = (
     "file_id LONG, market_id LONG, area_id LONG, folder STRING, file_name STRING, "
     "content STRING, received_at TIMESTAMP_NTZ"
 )
-RAW_FOLDER, REFINED_FOLDER, DECIMAL_COMMA_FOLDER = "raw", "refined", "decimal_comma"
 SOUND, BROKEN, IGNORED = "sound", "broken", "ignored"
 
 
@@ -32,20 +35,9 @@ class BrokenFileError(ValueError):
     """A job that was asked to stop at a broken file met one."""
 
 
-@dataclass(frozen=True)
-class Dialect:
-    """What separates the cells of a line, and whether they may stand in double quotes."""
-
-    separator: str
-    quoted: bool
-
-    def split(self, line: Column) -> Column:
-        """The line's cells; null if its quotes are unbalanced."""
-        return (split_quoted if self.quoted else split_plain)(line, self.separator)
-
-
-SEMICOLONS = Dialect(";", quoted=False)
-QUOTED_COMMAS = Dialect(",", quoted=True)
+def has_export_table(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` is a data folder with an ``export_files`` table."""
+    return filesystem.exists(spark, table_path(source, EXPORT_TABLE))
 
 
 def read_sightings(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
@@ -53,9 +45,13 @@ def read_sightings(spark: SparkSession, source: str, folder: str | None = None)
 
     ``source`` is a data folder with an ``export_files`` table, or else itself a folder of files.
     """
+    if not has_export_table(spark, source):
+        listed = list_exports(spark, source)
+        limit = max_file_bytes(spark)
+        if oversized := [entry.path for entry in listed if entry.size > limit]:
+            log.warning("%d file(s) may not fit a task, such as %s", len(oversized), oversized[0])
+        return as_files(scan_folder(spark, source, listed), source, folder, listed)
     path = table_path(source, EXPORT_TABLE)
-    if not filesystem.exists(spark, path):
-        return from_binary_files(spark.read.format("binaryFile").load(str(source)), folder)
     table = spark.read.schema(EXPORT_SCHEMA).parquet(path)
     if folder:
         table = table.where(F.col("folder") == folder)
@@ -72,26 +68,6 @@ def with_location(table: DataFrame) -> DataFrame:
     return table.withColumn("location", F.format_string("%d/%d", "area_id", "file_id"))
 
 
-def from_binary_files(listing: DataFrame, folder: str | None = None) -> DataFrame:
-    """A files DataFrame from Spark's ``binaryFile`` source, in batch or stream.
-
-    Unless the kind of ``folder`` is given, a file with a semicolon in its header counts as raw,
-    and any other goes by the name of the folder that it lies in.
-    """
-    path, content = F.col("path"), F.make_valid_utf8(F.col("content").cast("string"))
-    parent = F.element_at(F.split(path, "/"), -2)
-    apparent = F.when(content.rlike(r"\A.*;"), RAW_FOLDER).otherwise(parent)
-    return listing.select(
-        F.xxhash64(path, "modificationTime").alias("file_id"),
-        F.lit(1).cast("long").alias("area_id"),
-        (F.lit(folder) if folder else apparent).alias("folder"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        content.alias("content"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.lit(None).cast("string").alias("location"),
-    )
-
-
 def parse_files(
     files: DataFrame, dialect: Dialect | None = None, time_columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -99,7 +75,7 @@ def parse_files(
 
     ``status`` is 'ignored' unless the name ends in ``.csv``, 'broken' if there is a ``problem``,
     and else 'sound'. Sound files have ``columns``, one struct per header cell, and ``lines``,
-    the cells of each data line. Without a dialect, it follows from the file's ``folder``.
+    the cells of their ``n_lines`` data lines. Without a dialect, it follows from the ``folder``.
     """
 
     def cells_of(line: Column) -> Column:
@@ -139,6 +115,7 @@ def parse_files(
             "problem",
             F.when(status == SOUND, F.transform(header, describe)).alias("columns"),
             F.when(status == SOUND, F.slice(grid, 2, F.size(grid))).alias("lines"),
+            F.when(status == SOUND, F.size(grid) - 1).otherwise(0).cast("long").alias("n_lines"),
         )
     )
 
@@ -151,12 +128,14 @@ def sound_files(parsed: DataFrame) -> DataFrame:
 def data_lines(parsed: DataFrame, keep_lineless: bool = False) -> DataFrame:
     """One row per data line, with its ``line_no`` from 1 and its ``cells``.
 
-    With ``keep_lineless``, a file without data lines keeps one row in which both are null.
+    With ``keep_lineless``, a file without data lines keeps one row in which both are null. A row
+    that holds only a piece of its file says how many ``lines_before`` it there are.
     """
+    skipped = F.col("lines_before") if "lines_before" in parsed.columns else 0
     explode = F.posexplode_outer if keep_lineless else F.posexplode
     return (
         parsed.select("*", explode("lines").alias("line_no", "cells"))
-        .withColumn("line_no", F.col("line_no").cast("long") + 1)
+        .withColumn("line_no", F.col("line_no").cast("long") + skipped + 1)
         .drop("lines")
     )
 

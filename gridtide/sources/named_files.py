@@ -7,30 +7,25 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.csv_text import join_cells
 from gridtide.sources import filesystem
+from gridtide.sources.scratch import materialize
 
-_MAX_NAME_BYTES = 255
+# Of the usual 255, Hadoop needs five for the name of a checksum file.
+_MAX_NAME_BYTES = 250
 
 
-def write_exports(files: DataFrame, lines: DataFrame, order: str, folder: str, prefix: str) -> None:
-    """Write ``<prefix><file_name>`` for each parsed file: its header, then its ``csv_line``s.
+def output_path(prefix: str) -> Column:
+    """Where ``<prefix><file_name>`` goes for a row of a files DataFrame, below the output folder.
 
     A delivered name cannot lead out of the folder, and one too long to store gives way to the id.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(order, "csv_line")))["csv_line"]
-    bodies = lines.groupBy("file_id").agg(F.array_join(in_order, "\n").alias("body"))
-    name = F.concat(F.lit(prefix), F.regexp_replace("file_name", r"[/\\\x00]", "_"))
+    name = F.concat(F.lit(prefix), F.regexp_replace("file_name", r"[/\\\x00:]", "_"))
     numbered = F.concat(F.lit(prefix), "file_id", F.lit(".csv"))
-    name = F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).otherwise(numbered)
-    text = F.concat_ws("\n", join_cells(F.col("columns.raw_name")), "body")
-    documents = files.join(bodies, "file_id", "left").select(
-        F.concat_ws("/", "location", name).alias("path"), text.alias("text")
-    )
-    write_files(documents, folder)
+    storable = F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).otherwise(numbered)
+    return F.concat_ws("/", "location", storable)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -38,12 +33,13 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     The executors write through Arrow. A file appears under its name only when it is complete, so
     a retried task merely replaces it with an equal one. On a file system that only Hadoop can
-    reach, each file becomes a partition ``files/path=<path>`` instead.
+    reach, Spark writes drafts, which are then renamed; the outcome is the same.
     """
     # Hadoop and Arrow spell local and S3 paths differently.
     target = filesystem.qualified(files.sparkSession, folder).removeprefix("file:")
     target = re.sub("^s3[an]:", "s3:", target)
     files = files.select("path", "text")
+    filesystem.make_folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(target)
@@ -61,8 +57,19 @@ def write_files(files: DataFrame, folder: str) -> None:
     if _arrow_reaches(target):
         files.mapInArrow(write, "path STRING").write.format("noop").mode("append").save()
     else:
-        writer = files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("path").text(filesystem.child(folder, "files"))
+        _write_and_rename(files, folder)
+
+
+def _write_and_rename(files: DataFrame, folder: str) -> None:
+    spark, drafts = files.sparkSession, filesystem.child(folder, f"_drafts-{uuid.uuid4().hex}")
+    files = materialize(files.withColumn("draft", F.md5("path")))
+    try:
+        files.select("draft", "text").write.partitionBy("draft").text(drafts)
+        for draft, path in files.select("draft", "path").toLocalIterator():
+            written = filesystem.entries(spark, filesystem.child(drafts, f"draft={draft}"))
+            filesystem.publish(spark, written[-1].path, filesystem.child(folder, path))
+    finally:
+        filesystem.remove_folder(spark, drafts)
 
 
 def _arrow_reaches(uri: str) -> bool:

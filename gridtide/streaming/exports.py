@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.csv_text import SEMICOLONS
 from gridtide.plans.exports.refine import refined_lines, refinement_log, warn_of_skipped_files
 from gridtide.sources import filesystem
-from gridtide.sources.catalog import table_path
 from gridtide.sources.export_files import (
     BROKEN,
     EXPORT_SCHEMA,
     EXPORT_TABLE,
-    RAW_FOLDER,
-    SEMICOLONS,
-    from_binary_files,
+    has_export_table,
     parse_files,
+    with_location,
+)
+from gridtide.sources.export_folders import (
+    RAW_FOLDER,
+    SCAN_SCHEMA,
+    as_files,
+    list_exports,
+    unseen_files,
 )
 from gridtide.sources.keyed_table import KeyedTable
 from gridtide.sources.outputs import OutputFolder
@@ -28,7 +34,6 @@ _LOG_SCHEMA = (
     "lines_dropped LONG, min_time TIMESTAMP_NTZ, max_time TIMESTAMP_NTZ"
 )
 _QUARANTINE_SCHEMA = "file_id LONG, file_name STRING, problem STRING, text STRING"
-_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 
 
 def stream_refine_exports(
@@ -60,8 +65,17 @@ def stream_refine_exports(
 def _arriving_files(out: OutputFolder, source: str, batches: int) -> DataFrame:
     """The raw files of a data folder's export table, or else those that land in ``source``."""
     spark = out.spark
-    if filesystem.exists(spark, table_path(source, EXPORT_TABLE)):
+    if has_export_table(spark, source):
         table = stream_table(out, source, EXPORT_TABLE, EXPORT_SCHEMA, batches)
-        return table.where(F.col("folder") == RAW_FOLDER)
-    reader = paced_reader(spark, source, batches).format("binaryFile").schema(_LISTING_SCHEMA)
-    return from_binary_files(reader.load(str(source)), RAW_FOLDER)
+        return with_location(table.where(F.col("folder") == RAW_FOLDER))
+
+    # What a file stream passes over joins it through a table of its own.
+    missed_folder = out.path("landing", "unseen")
+    filesystem.make_folder(spark, missed_folder)
+    if (missed := unseen_files(spark, list_exports(spark, source))) is not None:
+        known = spark.read.schema(SCAN_SCHEMA).parquet(missed_folder)
+        missed.join(known, ["path", "modificationTime"], "anti").write.parquet(missed_folder, "append")
+    reader = paced_reader(spark, source, batches).format("binaryFile").schema(SCAN_SCHEMA)
+    seen = reader.option("recursiveFileLookup", True).load(str(source))
+    unseen = spark.readStream.schema(SCAN_SCHEMA).parquet(missed_folder)
+    return as_files(seen.unionByName(unseen), source, RAW_FOLDER)

@@ -42,6 +42,15 @@ FLOODED_HOUR = datetime(2024, 6, 25, 12)
 _PRICE_HEADER = (
     "Start date;End date;Germany/Luxembourg [€/MWh] x;Belgium [€/MWh] x;France [€/MWh] x"
 )
+_FLOW_HEADER = ",".join(
+    f"{border} ({way}) [MWh] x"
+    for border in ("Switzerland", "France", "Netherlands")
+    for way in ("import", "export")
+)
+FLOW_EXPORT = f'''{_FLOW_HEADER}, Start date
+"12,5","1,250",-3.5,-,,7,2024-02-03
+1,2,3,4,5,6,never
+'''
 EXPORTS = [
     (
         "raw",
@@ -91,6 +100,9 @@ EXPORTS = [
         '"1,000,5",2024-02-03,,-\n',
     ),
     ("decimal_comma", "startless.csv", 'X [MWh]\n"0,5"\n'),
+    ("decimal_comma", "physical_flows_3.csv", FLOW_EXPORT),
+    ("refined", "refined_physical_flows_4.csv", FLOW_EXPORT),
+    ("refined", "mixed_units.csv", "A [€/MWh],B [MWh], A [$/MWh],C [€],D [€/MWh]\n1,50,9,70,-4\n-\n"),
 ]
 
 

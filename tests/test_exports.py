@@ -1,15 +1,25 @@
 """What the export jobs write, report and refuse. All file contents are made up for the tests."""
 
+import random
+
 import pandas as pd
 import pytest
 
 from gridtide.operators.columns import MissingColumnsError
+from gridtide.plans.exports.chain import LostFileError, chain_export_stages, record_outcomes
 from gridtide.plans.exports.inspection import export_folder_status, required_columns_check
 from gridtide.plans.exports.large import refine_large_export, transform_large_export
 from gridtide.plans.exports.readings import load_decimal_comma_files, load_raw_readings
 from gridtide.plans.exports.refine import refine_exports
+from gridtide.plans.exports.series import border_flows_from_files, mean_price_by_unit
 from gridtide.plans.exports.transform import transform_exports
+from gridtide.plans.studies.flows import study_border_flows
+from gridtide.session import set_if_unset
+from gridtide.sources.catalog import DATASETS, Catalog
+from gridtide.sources.csv_tables import read_csv
 from gridtide.sources.export_files import BrokenFileError
+from gridtide.sources.outputs import OutputFolder
+from tests import odd_market
 from tests.support import assert_same_rows, frame, values
 
 RAW = (
@@ -42,6 +52,7 @@ def folder_of(path, **files):
 def text_of(parts):
     """The lines of a folder of CSV part files, with the header once."""
     texts = [part.read_text().splitlines(keepends=True) for part in sorted(parts.glob("part-*"))]
+    assert len({text[0] for text in texts}) == 1
     return texts[0][0] + "".join(line for text in texts for line in text[1:])
 
 
@@ -111,12 +122,80 @@ def test_delivered_names_stay_inside_the_output_folder(spark, odd_data, tmp_path
     assert (tmp_path / "1" / "2" / "refined_.._Actual_generation.csv").is_file()
 
 
-def test_a_file_system_unknown_to_arrow_gets_a_partition_per_file(spark, raw_folder, tmp_path):
+def test_a_file_system_unknown_to_arrow_gets_the_same_files(spark, raw_folder, tmp_path):
     (tmp_path / "mounted").mkdir()
     mount = "fs.viewfs.mounttable.exports.link./shared"
     spark._jsc.hadoopConfiguration().set(mount, (tmp_path / "mounted").as_uri())
-    refine_exports(spark, raw_folder, "viewfs://exports/shared/out")
-    assert text_of(tmp_path / "mounted/out/files/path=refined_capacity.csv") == REFINED
+    for _ in range(2):
+        refine_exports(spark, raw_folder, "viewfs://exports/shared/out")
+    transform_exports(spark, "viewfs://exports/shared/out", "viewfs://exports/shared/next")
+    written = {path.name for path in (tmp_path / "mounted/out").glob("[!.]*")}
+    assert written == {"_tables", "refined_capacity.csv"}
+    assert (tmp_path / "mounted/out/refined_capacity.csv").read_text() == REFINED
+    assert (tmp_path / "mounted/next/transformed_refined_capacity.csv").read_text() == TRANSFORMED
+
+
+def test_empty_hidden_and_nested_files_all_get_an_outcome(spark, tmp_path):
+    source = folder_of(tmp_path / "in [1]", zero="", _hidden=RAW, plain=RAW)
+    folder_of(tmp_path / "in [1]" / "7", plain=RAW)
+    (tmp_path / "in [1]" / "notes.txt").touch()
+    statuses = values(export_folder_status(spark, source), "status")
+    assert sorted(statuses) == ["broken", "ignored", "ok", "ok", "ok"]
+    with pytest.raises(BrokenFileError, match="zero.csv .* no header line"):
+        refine_exports(spark, source, stop_at_broken=True)
+
+    chain_export_stages(spark, source, tmp_path / "refined", tmp_path / "out")
+    outcomes = spark.read.parquet(str(tmp_path / "out/_tables/outcomes"))
+    told = outcomes.select("area_id", "file_name", "refine_status", "transform_status")
+    assert set(map(tuple, told.collect())) == {
+        (1, "zero.csv", "broken", None),
+        (1, "notes.txt", "ignored", None),
+        (1, "_hidden.csv", "written", "written"),
+        (1, "plain.csv", "written", "written"),
+        (7, "plain.csv", "written", "written"),
+    }
+    for name in ("transformed_refined__hidden.csv", "7/transformed_refined_plain.csv"):
+        assert (tmp_path / "out" / name).read_text() == TRANSFORMED
+
+    transform_exports(spark, tmp_path / "refined" / "7", tmp_path / "partial")
+    with pytest.raises(LostFileError, match="2 refined file"):
+        record_outcomes(*(OutputFolder(spark, tmp_path / name) for name in ("refined", "partial")))
+
+
+def test_a_chained_table_can_be_loaded_by_dataset(spark, small_data, tmp_path):
+    chain_export_stages(spark, small_data, tmp_path / "refined", tmp_path / "out")
+    log = pd.read_parquet(tmp_path / "refined/_tables/files").query("status == 'written'")
+    catalog = Catalog(spark, tmp_path / "out", absent_is_empty=True)
+    for name, dataset in DATASETS.items():
+        own = log[log["file_name"].str.contains("|".join(dataset.file_marks))]
+        loaded = dict(catalog.raw(name).groupBy("area_id").count().collect())
+        assert loaded == own.groupby("area_id")["lines_written"].sum().to_dict()
+
+
+def test_csv_tables_match_columns_by_name_and_lose_no_cell(spark, tmp_path):
+    source = folder_of(tmp_path / "in", a='x;y;X\n"2;"q";9\n3\n', b='z,y\n1,"a,b"\n', c="x\n1,LOST\n")
+    rows = read_csv(spark, [f"{source}/a.csv", f"{source}/b.csv"]).select("x", "y", "z").collect()
+    assert set(map(tuple, rows)) == {('"2', '"q"', None), ("3", None, None), (None, "a,b", "1")}
+    with pytest.raises(Exception, match="c.csv has a broken line: 1,LOST"):
+        read_csv(spark, f"{source}/c.csv").collect()
+
+
+def test_price_columns_are_chosen_by_their_unit(spark, tmp_path):
+    prices = "Start date;France [€/MWh];Volume [MWh];Poland [€/MWh]\nJan 1, 2024;10;5,000;20\n"
+    source = folder_of(tmp_path / "in", **{"Day-ahead_prices": prices, "capacity": RAW})
+    assert Catalog(spark, source).measures("day_ahead_prices") == ["france", "poland"]
+    assert values(mean_price_by_unit(spark, source), "avg_price") == [15]
+    with pytest.raises(MissingColumnsError, match="capacity.csv .*: /MWh"):
+        mean_price_by_unit(spark, source, strict=True)
+
+
+def test_the_flow_studies_take_a_decimal_mark(spark, odd_data, tmp_path):
+    source = folder_of(tmp_path / "in", physical_flows=odd_market.FLOW_EXPORT)
+    for study in (study_border_flows, border_flows_from_files):
+        assert set(values(study(spark, source, decimal=","), "mwh")) == {12.5, 1.25, 7, None}
+        assert set(values(study(spark, source), "mwh")) == {1250, -3.5, 7, None}
+    with pytest.raises(MissingColumnsError, match=r"physical_flows_2.csv .*France \(import\)"):
+        border_flows_from_files(spark, odd_data, strict=True)
 
 
 def test_readings_are_stored_by_month_and_rejects_have_reasons(spark, odd_data, tmp_path):
@@ -146,14 +225,62 @@ def test_the_strict_check_names_files_and_columns(spark, odd_data):
         required_columns_check(spark, odd_data, strict=True)
 
 
+def test_the_strict_check_stores_every_finding(spark, tmp_path):
+    source = folder_of(tmp_path / "in", **{f"Actual_generation_{n}": "x;y\n" for n in range(25)})
+    with pytest.raises(MissingColumnsError, match="25 file.* all are in .*lacking"):
+        required_columns_check(spark, source, tmp_path, strict=True)
+    assert len(pd.read_parquet(tmp_path / "lacking")) == 25
+
+
 def test_a_large_export_follows_the_same_rules(spark, raw_folder, tmp_path, group_limit):
     group_limit(2)
     refine_large_export(spark, f"{raw_folder}/capacity.csv", tmp_path)
-    assert text_of(tmp_path / "refined_capacity.csv") == REFINED.replace("-01,", "-01 00:00:00,")
+    assert text_of(tmp_path / "refined_capacity.csv") == REFINED
     transform_large_export(
         spark, str(tmp_path / "refined_capacity.csv"), tmp_path, plain_headers=True
     )
-    expected = TRANSFORMED.replace("-01,", "-01 00:00:00,").replace("€", "")
+    expected = TRANSFORMED.replace("€", "")
     assert text_of(tmp_path / "transformed_refined_capacity.csv") == expected
     with pytest.raises(Exception, match="Unreadable time in Start date: soon"):
         refine_large_export(spark, f"{raw_folder}/capacity.csv", strict=True)
+    with pytest.raises(BrokenFileError, match="wide.csv .* longer than the header"):
+        refine_large_export(spark, f"{raw_folder}/wide.csv")
+
+
+def test_files_of_any_size_get_the_same_lines(spark, tmp_path, group_limit, file_limit):
+    draw, header = random.Random(0), "Start date;End date;A [MW];A [MW];Note;Last update"
+    starts = [f"Jan {day}, 2024 {hour}:00 PM" for day in (3, 1, 2) for hour in (1, 2)] + ["soon"]
+    choices = [
+        starts,
+        ["Feb 1, 2024", "2024-02-02", ""],
+        ["1,000.5", "2", "-", "7.25", ""],
+        ["5"],
+        ['"2', '"q"', "a,b", "-"],
+        ["by hand"],
+    ]
+    lines = [";".join(map(draw.choice, choices[: draw.choice([2, 6, 6])])) for _ in range(900)]
+    text = "\r\n".join(["", header, *lines[:500], header, "", *lines[500:]])
+    source = folder_of(tmp_path / "in", big=text, wide=f"{text}\n1;2;3;4;5;6;LOST", small=RAW)
+
+    def run(name):
+        cells = chain_export_stages(spark, source, tmp_path / name, tmp_path / name / "_next")
+        return frame(cells), pd.read_parquet(tmp_path / name / "_tables/files")
+
+    whole = run("whole")
+    group_limit(100)
+    file_limit(1000)
+    splitting = {
+        "spark.sql.files.maxPartitionBytes": "9000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    changed = set_if_unset(spark, splitting)
+    try:
+        in_lines = run("lines")
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+    for actual, expected in zip(in_lines, whole):
+        assert_same_rows(actual, expected)
+    for name in ("refined_big.csv", "_next/transformed_refined_big.csv"):
+        assert len(list((tmp_path / "lines" / name).glob("part-*"))) > 1
+        assert text_of(tmp_path / "lines" / name) == (tmp_path / "whole" / name).read_text()
