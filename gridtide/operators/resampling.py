@@ -1,20 +1,20 @@
 """Aggregating rows to hours, days and weeks on a grid without holes.
 
-Rows are aggregated before they are shuffled. What is left of a key afterwards is bounded by the
-calendar, 8,784 hours a year at most, however many rows it had; so plain windows per key are
-safe on a grid.
+Rows are aggregated before they are shuffled. The empty periods are generated in pieces all over
+the cluster, since a single stray date in the year 9999 gives its key seventy million hours.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.arithmetic import choose
 from gridtide.functions.names import quoted
-from gridtide.functions.periods import GRAIN_SECONDS, GRAINS, period_label, shifted, to_seconds
+from gridtide.functions.periods import GRAIN_SECONDS, GRAINS, from_seconds, period_label, to_seconds
+from gridtide.session import shuffle_partitions
+from gridtide.sources.scratch import materialize
 
-# A long hole is generated in pieces, so that a stray far-off date builds no giant array.
 _PIECE_STEPS = 4096
 
 
@@ -29,38 +29,66 @@ def resample(
     time: str,
     aggregates: Sequence[Column],
     grains: Sequence[str] = GRAINS,
+    times: DataFrame | None = None,
 ) -> DataFrame:
     """One row per key, ``grain`` and ``period`` from the key's first period to its last.
 
-    Every grain aggregates the input rows themselves, in one pass. Empty periods hold nulls.
+    Every grain aggregates the input rows themselves, in one pass. Empty periods hold nulls. They
+    are found from ``times``, a cheap table with the same keys and times as ``rows``; without one,
+    the aggregates are stored and serve as such.
     """
     labels = [
         F.struct(F.lit(grain).alias("grain"), period_label(F.col(time), grain).alias("period"))
         for grain in grains
     ]
-    periods = (
-        rows.where(F.col(time).isNotNull())
-        .select("*", F.inline(F.array(*labels)))
-        .groupBy(*keys, "grain", "period")
-        .agg(*aggregates)
-    )
-    return fill_grid(periods, [*keys, "grain"], "period", choose(F.col("grain"), GRAIN_SECONDS))
+
+    def labelled(timed: DataFrame) -> DataFrame:
+        return timed.where(F.col(time).isNotNull()).select("*", F.inline(F.array(*labels)))
+
+    periods = labelled(rows).groupBy(*keys, "grain", "period").agg(*aggregates)
+    if times is None:
+        periods = materialize(periods)
+    present = periods if times is None else labelled(times)
+    absent = holes(present, [*keys, "grain"], "period", choose(F.col("grain"), GRAIN_SECONDS))
+    return periods.unionByName(absent, allowMissingColumns=True)
 
 
 def fill_grid(
     periods: DataFrame, keys: Sequence[str], period: str, step_seconds: Column | int
 ) -> DataFrame:
-    """Add a row of nulls for each period that is absent between a key's first and last."""
-    values = [quoted(name) for name in periods.columns if name not in (*keys, period)]
-    following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
-    distance = (to_seconds(following) - to_seconds(F.col(period))) / step_seconds
-    last, piece, step = F.col("_last"), F.col("_piece"), F.col("_step")
+    """Add a row of nulls for each of the `holes` of ``periods``, which should be stored."""
+    return periods.unionByName(holes(periods, keys, period, step_seconds), allowMissingColumns=True)
+
+
+def holes(
+    periods: DataFrame, keys: Sequence[str], period: str, step_seconds: Column | int
+) -> DataFrame:
+    """The keys and periods that are absent between each key's first period and its last."""
+    second = to_seconds(F.col(period))
+    steps = periods.select(
+        *keys,
+        F.floor(second / step_seconds).alias("_step"),
+        F.pmod(second, step_seconds).alias("_phase"),
+    )
+    spans = steps.groupBy(*keys).agg(
+        F.min("_step").alias("_first"), F.max("_step").alias("_last"), F.min("_phase").alias("_phase")
+    )
+
+    def piece_of(step: str) -> Column:
+        return F.floor(F.col(step) / _PIECE_STEPS)
+
+    wanted = spans.withColumn("_piece", F.explode(F.sequence(piece_of("_first"), piece_of("_last"))))
+    present = steps.withColumn("_piece", piece_of("_step"))
+    bounds = [F.max(name).alias(name) for name in ("_first", "_last", "_phase")]
+    start = F.col("_piece") * _PIECE_STEPS
+    every = F.sequence(F.greatest("_first", start), F.least("_last", start + _PIECE_STEPS - 1))
     return (
-        periods.withColumn("_last", F.coalesce(distance.cast("long") - 1, F.lit(0)))
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0), last, F.lit(_PIECE_STEPS))))
-        .withColumn("_step", F.explode(F.sequence(piece, F.least(piece + _PIECE_STEPS - 1, last))))
-        .withColumn(period, shifted(F.col(period), step * step_seconds))
-        .selectExpr(*keys, period, *[f"if(_step = 0, {name}, NULL) AS {name}" for name in values])
+        wanted.unionByName(present, allowMissingColumns=True)
+        .groupBy(*keys, "_piece")
+        .agg(F.collect_set("_step").alias("_present"), *bounds)
+        .repartition(shuffle_partitions(periods.sparkSession), *keys, "_piece")
+        .withColumn("_step", F.explode(F.array_except(every, "_present")))
+        .select(*keys, from_seconds(F.col("_step") * step_seconds + F.col("_phase")).alias(period))
     )
 
 

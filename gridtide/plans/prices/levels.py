@@ -1,12 +1,13 @@
 """The level and spread of prices per market, with its areas pooled."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.frames import DAY_ROWS, WEEK_ROWS, rolling_deviation, rolling_mean
 from gridtide.functions.periods import HOUR, hour_start, month_start
 from gridtide.operators.ranks import group_medians, median_name, ranked_values
 from gridtide.operators.resampling import fill_grid
+from gridtide.operators.series import Series
 from gridtide.sources.catalog import HOME_ZONE, Catalog
 from gridtide.sources.scratch import materialize
 
@@ -30,19 +31,18 @@ def market_price_index(spark: SparkSession, data_dir: str, *, zone: str = HOME_Z
         .groupBy(*keys, hour_start(F.col("start_ts")).alias("hour_ts"))
         .agg(F.count(zone).alias("n"), F.avg(zone).alias("price"))
     )
-    price, window = F.col("price"), Window.partitionBy(*keys).orderBy("hour_ts")
-    return (
-        fill_grid(hours, keys, "hour_ts", HOUR)
-        .fillna(0, "n")
-        .withColumns(
-            {
-                "mean_24h": rolling_mean(price, window, DAY_ROWS),
-                "mean_168h": rolling_mean(price, window, WEEK_ROWS),
-                "volatility_24h": rolling_deviation(price, window, DAY_ROWS),
-                "lag_24h": F.lag(price, DAY_ROWS).over(window),
-            }
-        )
-    )
+
+    def recent_past(window: WindowSpec) -> dict[str, Column]:
+        price = F.col("price")
+        return {
+            "mean_24h": rolling_mean(price, window, DAY_ROWS),
+            "mean_168h": rolling_mean(price, window, WEEK_ROWS),
+            "volatility_24h": rolling_deviation(price, window, DAY_ROWS),
+            "lag_24h": F.lag(price, DAY_ROWS).over(window),
+        }
+
+    grid = fill_grid(materialize(hours), keys, "hour_ts", HOUR).fillna(0, "n")
+    return Series.of(grid, keys, ["hour_ts"]).framed(WEEK_ROWS, recent_past).rows()
 
 
 def zone_price_spreads(spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE) -> DataFrame:

@@ -15,7 +15,13 @@ from gridtide.plans.datasets.quality import UnreadableTimeError, strict_time_che
 from gridtide.plans.market import stages
 from gridtide.plans.market.features import PRICE_FEATURES, periods_by_joining, periods_by_weighting
 from gridtide.plans.market.finalize import finalize_market_tables
-from gridtide.plans.market.joining import MARKET_DATASETS, load_market, market_sides
+from gridtide.plans.market.joining import (
+    MARKET_DATASETS,
+    fan_out,
+    load_market,
+    market_sides,
+    rows_per_start,
+)
 from gridtide.plans.movement.examples import (
     model_features,
     scale_model_features,
@@ -26,6 +32,7 @@ from gridtide.plans.prices.history import forward_fill_prices
 from gridtide.plans.studies import correlations, flows
 from gridtide.plans.studies.price_patterns import study_price_trends
 from gridtide.sources.catalog import DATASETS, ZONES, Catalog
+from gridtide.sources.scratch import materialize
 from tests import odd_market
 from tests.support import assert_same_rows, defined, frame, plan_of
 
@@ -80,7 +87,12 @@ def test_finalized_tables_hold_all_measures_and_an_optional_imbalance(spark, tmp
 def test_weighting_equals_joining_in_every_column(spark, odd_data, group_limit):
     group_limit(200)
     sides = market_sides(load_market(Catalog(spark, odd_data)))
-    assert_same_rows(periods_by_weighting(sides), periods_by_joining(sides))
+    starts = materialize(rows_per_start(sides).where(fan_out() > 0))
+    joined = periods_by_joining(sides, starts)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(joined))
+    keys = [re.sub(r"#\w+", "", shuffle) for shuffle in shuffles]
+    assert keys.count("area_id") == 1 and "area_id, grain, period" not in keys
+    assert_same_rows(periods_by_weighting(sides, starts), joined)
 
 
 def test_forty_deliveries_of_everything_are_finalized_without_joining_them(
