@@ -1,11 +1,11 @@
 """A separate classifier for each of very many keys, all trained in one Spark job.
 
 MLlib spreads one model over the cluster and would need hundreds of jobs per key. Here Spark
-spreads the keys instead. A key with too many examples for one task is first condensed to a
-bounded number of weighted ones.
+spreads the keys instead. Equal examples, such as those of a long empty stretch, reach a task as one
+weighted cell. Every key is treated alike, whatever its size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from gridtide.models import small_trees
 from gridtide.models.binning import WEIGHT
-from gridtide.models.boosting import BoosterSettings
-from gridtide.operators.columns import extended_schema, union_all
-from gridtide.operators.groups import attach, split_by_group_size
-from gridtide.operators.ranks import ranked_values
-from gridtide.session import max_group_rows
-
-SHORT_SERIES = BoosterSettings(depth=3, rate=0.3, rounds=30)
+from gridtide.models.boosting import BOOSTER_A, BoosterSettings
+from gridtide.operators.columns import extended_schema
+from gridtide.operators.groups import attach
+from gridtide.session import max_group_rows, shuffle_partitions
 
 _MODEL_SCHEMA = (
     "classes ARRAY<INT>, "
@@ -34,15 +31,12 @@ cloudpickle.register_pickle_by_value(small_trees)
 def fit_per_key(
     examples: DataFrame,
     keys: Sequence[str],
-    bins: Mapping[str, int],
+    features: Sequence[str],
     label: str = "label",
-    settings: BoosterSettings = SHORT_SERIES,
+    settings: BoosterSettings = BOOSTER_A,
 ) -> DataFrame:
-    """One row per key with its model: the ``classes`` that it saw, and its ``trees``.
-
-    ``bins`` names the features, and how finely each is kept where a key has to be condensed.
-    """
-    keys, features = list(keys), list(bins)
+    """One row per key with its model: the ``classes`` that it saw, and its ``trees``."""
+    keys, features = list(keys), list(features)
     growth = {"depth": settings.depth, "rate": settings.rate, "rounds": settings.rounds}
 
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -51,10 +45,10 @@ def fit_per_key(
         arrays = (group[name].to_numpy() for name in (features, label, WEIGHT))
         return pd.DataFrame([dict(zip(keys, key)) | small_trees.fit(*arrays, **growth)])
 
-    examples = examples.select(*keys, *features, label, F.lit(1.0).alias(WEIGHT))
-    small, large = split_by_group_size(examples, keys)
-    bounded = union_all([small, None if large is None else _condensed(large, keys, bins, label)])
-    return bounded.groupBy(*keys).applyInPandas(
+    cells = examples.groupBy(*keys, *features, label).agg(F.count("*").alias(WEIGHT))
+    # A few bytes of cells mean much work, so adaptive execution must not merge their partitions.
+    tasks = shuffle_partitions(examples.sparkSession)
+    return cells.repartition(tasks, *keys).groupBy(*keys).applyInPandas(
         fit, extended_schema(examples.select(*keys), _MODEL_SCHEMA)
     )
 
@@ -84,20 +78,3 @@ def predict_per_key(
     copies = models.join(sizes, keys).withColumn("_part", every_part)
     paired = salted.groupBy(*keys, "_part").cogroup(copies.groupBy(*keys, "_part"))
     return paired.applyInPandas(predict, extended_schema(salted, "prediction INT")).drop("_part")
-
-
-def _condensed(
-    examples: DataFrame, keys: list[str], bins: Mapping[str, int], label: str
-) -> DataFrame:
-    """One weighted example for each label and combination of the key's own quantile bins."""
-    binned = examples
-    for feature, count in bins.items():
-        bin_no = F.floor(F.col("n_below") * count / F.col("n")).alias(f"_bin_{feature}")
-        places = ranked_values(examples, keys, feature).select(*keys, feature, bin_no)
-        binned = attach(binned, places, [*keys, feature])
-    bin_names = [f"_bin_{feature}" for feature in bins]
-    return (
-        binned.groupBy(*keys, label, *bin_names)
-        .agg(*[F.min(feature).alias(feature) for feature in bins], F.sum(WEIGHT).alias(WEIGHT))
-        .drop(*bin_names)
-    )

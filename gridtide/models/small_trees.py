@@ -1,6 +1,6 @@
 """Boosted trees for one short series, fitted inside a task by `gridtide.models.per_key`.
 
-Like `gridtide.models.boosting`, this regresses class indicators on binned features. Trees are
+It regresses class indicators on binned features (L2 boosting; Bühlmann and Yu, 2003). Trees are
 complete and stored level by level: the children of node ``i`` are ``2i + 1`` and ``2i + 2``.
 """
 
@@ -17,9 +17,9 @@ def fit(
     rate: float,
     rounds: int,
 ) -> dict:
-    """Boost until every example is classified correctly, or for ``rounds`` rounds."""
+    """Boost for ``rounds`` rounds. A row with a weight counts as that many equal ones."""
     classes, codes = np.unique(labels, return_inverse=True)
-    edges = np.quantile(features, np.arange(1, _BINS) / _BINS, axis=0, method="midpoint").T
+    edges = np.array([_edges(values, weights) for values in features.T])
     bins = np.column_stack(list(map(np.searchsorted, edges, features.T)))
     indicators = np.eye(len(classes))[codes]
     scores = np.zeros_like(indicators)
@@ -33,8 +33,6 @@ def fit(
         }
         trees.append(tree)
         scores += _scores(tree, features)
-        if (scores.argmax(axis=1) == codes).all():
-            break
     return {"classes": classes.tolist(), "trees": trees}
 
 
@@ -43,6 +41,13 @@ def predict(classes: list[int], trees: list[dict], features: np.ndarray) -> np.n
     return np.asarray(classes)[sum(_scores(tree, features) for tree in trees).argmax(axis=1)]
 
 
+def _edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Cuts into equally heavy bins, each halfway between two values."""
+    shares, distinct = np.arange(1, _BINS) / _BINS, np.unique(values)
+    below = np.quantile(values, shares, weights=weights, method="inverted_cdf")
+    return below / 2 + distinct.take(np.searchsorted(distinct, below) + 1, mode="clip") / 2
+
+
 def _scores(tree: dict, features: np.ndarray) -> np.ndarray:
     split_features, thresholds = np.asarray(tree["features"]), np.asarray(tree["thresholds"])
     n_splits = len(thresholds)

@@ -17,6 +17,7 @@ from gridtide.models.binning import BINS, CLASS, WEIGHT, Binning
 from gridtide.models.boosting import (
     IS_VALIDATION,
     BoosterSettings,
+    EarlyStopping,
     best_class,
     indicator,
     leaf_share,
@@ -54,16 +55,11 @@ class StagewiseBooster:
         with binning.cells(examples, target, **{IS_VALIDATION: is_validation}) as cells:
             self._record(_with_even_scores(cells), rate=0.0)
 
-    def has_stalled(self, min_gain: float, patience: int) -> bool:
-        """Whether the last rounds failed to cut the validation loss by the fraction ``min_gain``.
-
-        Without examples to learn from or to validate on, no round can gain anything.
-        """
+    def has_stalled(self, stopping: EarlyStopping) -> bool:
+        """Whether to stop. Without examples to learn from or to validate on, nothing can be gained."""
         if None in self.curve[0].values():
             return True
-        losses = [point["validation_loss"] for point in self.curve]
-        earlier, recent = losses[:-patience], losses[-patience:]
-        return bool(earlier) and min(recent) >= min(earlier) * (1 - min_gain)
+        return stopping.has_stalled([point["validation_loss"] for point in self.curve])
 
     def add_round(self, settings: BoosterSettings) -> None:
         """Fit, store and evaluate the next round."""

@@ -9,6 +9,7 @@ from gridtide.plans.movement.classifying import (
     train_daily_weekly_classifiers,
     train_movement_ensemble,
 )
+from gridtide.plans.movement.drift import movement_feature_drift
 from gridtide.plans.movement.examples import (
     model_features,
     movement_labels,
@@ -16,6 +17,7 @@ from gridtide.plans.movement.examples import (
     stratified_split,
 )
 from gridtide.plans.movement.forecasting import forecast_next_movement, walk_forward_backtest
+from gridtide.plans.movement.from_files import run_files_to_models
 from gridtide.plans.movement.tuning import boost_until_no_gain, tune_booster_settings
 
 __all__ = [
@@ -23,10 +25,12 @@ __all__ = [
     "boost_until_no_gain",
     "forecast_next_movement",
     "model_features",
+    "movement_feature_drift",
     "movement_feature_importance",
     "movement_labels",
     "movement_transitions",
     "oversample_movement_classes",
+    "run_files_to_models",
     "same_class_neighbours",
     "scale_model_features",
     "score_saved_models",

@@ -1,18 +1,13 @@
 """What can be said about price movements without a model."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.frames import DAY_ROWS
 from gridtide.functions.metrics import movement_metrics
 from gridtide.functions.movement import FLAT, LABELS, ensemble_vote
 from gridtide.functions.periods import GRAINS
-from gridtide.plans.movement.examples import (
-    SERIES_KEY,
-    basket_periods,
-    movement_labels,
-    with_labels,
-)
+from gridtide.plans.movement.examples import basket_periods, labelled_series
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import from_records
 
@@ -22,16 +17,17 @@ def baseline_movement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A trained model is worth having only if it beats these and their ensemble.
     """
-    window = Window.partitionBy(*SERIES_KEY).orderBy("period")
-    guesses = {
-        "previous_hour": F.lag("label", 1, FLAT).over(window),
-        "previous_day": F.lag("label", DAY_ROWS, FLAT).over(window),
-    }
+    lags = {"previous_hour": 1, "previous_day": DAY_ROWS}
+
+    def guesses(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag("label", rows, FLAT).over(window) for name, rows in lags.items()}
+
     return (
-        with_labels(basket_periods(Catalog(spark, data_dir), ["hour"]))
-        .withColumns(guesses)
-        .withColumn("ensemble", ensemble_vote([F.col(name) for name in guesses]))
-        .unpivot(["area_id", "label"], [*guesses, "ensemble"], "predictor", "prediction")
+        labelled_series(basket_periods(Catalog(spark, data_dir), ["hour"]))
+        .framed(DAY_ROWS, guesses)
+        .rows()
+        .withColumn("ensemble", ensemble_vote([F.col(name) for name in lags]))
+        .unpivot(["area_id", "label"], [*lags, "ensemble"], "predictor", "prediction")
         .groupBy("area_id", "predictor")
         .agg(*movement_metrics(F.col("label"), F.col("prediction")))
     )
@@ -40,9 +36,9 @@ def baseline_movement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def movement_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count at every grain how often each move follows each other one, over all areas."""
     keys = ["grain", "from_label", "to_label"]
-    following = F.lead("label").over(Window.partitionBy(*SERIES_KEY).orderBy("period"))
-    labels = movement_labels(spark, data_dir)
-    seen = labels.select("grain", "label", following, F.lit(1)).toDF(*keys, "n")
+    labels = labelled_series(basket_periods(Catalog(spark, data_dir)))
+    steps = labels.framed(1, lambda window: {"from_label": F.lag("label").over(window)}).rows()
+    seen = steps.select("grain", "from_label", "label", F.lit(1)).toDF(*keys, "n")
     every_pair = [
         {"grain": grain, "from_label": first, "to_label": second, "n": 0}
         for grain in GRAINS
@@ -51,7 +47,7 @@ def movement_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     departures = F.sum("n").over(Window.partitionBy("grain", "from_label"))
     return (
-        seen.dropna(subset="to_label")
+        seen.dropna(subset="from_label")
         .union(from_records(spark, every_pair, "grain STRING, from_label INT, to_label INT, n INT"))
         .groupBy(*keys)
         .agg(F.sum("n").alias("n"))

@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.arithmetic import choose, finite, percent_change, row_mean, snap_to_zero
 from gridtide.functions.draws import DEFAULT_SEED
-from gridtide.functions.frames import full_rolling_mean, last_known
+from gridtide.functions.frames import full_rolling_mean
 from gridtide.functions.movement import BASKET_ZONES, MOVE_THRESHOLD, movement_label
 from gridtide.functions.periods import GRAINS
 from gridtide.models.scaling import Scaler
 from gridtide.operators.resampling import means_of, resample
 from gridtide.operators.sampling import split_stratified
+from gridtide.operators.series import Series
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.scratch import materialize
@@ -27,7 +28,7 @@ EXAMPLE_KEY = ("area_id", "period")
 # number of bins in which they see it. The change is cut finest, as the classes turn on it.
 ROLLING_PERIODS = {"hour": 24, "day": 7, "week": 4}
 FEATURE_BINS = {
-    "hour": {"rolling_mean": 16, "price_change": 1024, "lag_1": 16},
+    "hour": {"rolling_mean": 255, "price_change": 1024, "lag_1": 255},
     "day": {"rolling_mean": 255},
     "week": {"rolling_mean": 255},
 }
@@ -40,8 +41,8 @@ def movement_labels(
 
     The price that moves is the ``basket``, the mean of three zones.
     """
-    labelled = with_labels(basket_periods(Catalog(spark, data_dir)), threshold=threshold)
-    return labelled.select(*PERIOD_KEY, "basket", "label")
+    labelled = labelled_series(basket_periods(Catalog(spark, data_dir)), threshold=threshold)
+    return labelled.rows().select(*PERIOD_KEY, "basket", "label")
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,40 +81,41 @@ def hourly_examples(catalog: Catalog) -> DataFrame:
 
 def examples_of(periods: DataFrame) -> DataFrame:
     """The key, `FEATURES` and ``label`` of every period on a grid of basket zone prices."""
-    return with_features(periods).select(*PERIOD_KEY, *FEATURES, "label")
+    return featured_series(periods).rows().select(*PERIOD_KEY, *FEATURES, "label")
 
 
-def with_labels(
+def labelled_series(
     periods: DataFrame, keys: Sequence[str] = SERIES_KEY, threshold: float = MOVE_THRESHOLD
-) -> DataFrame:
-    """Add ``basket`` and ``label`` to a grid.
+) -> Series:
+    """A grid in time order, with ``basket`` and ``label``.
 
     An empty period keeps the last known price, so it is flat, and the move is booked to the
     period in which prices resume.
     """
-    window = Window.partitionBy(*keys).orderBy("period")
     return (
-        periods.withColumn("basket", row_mean(BASKET_ZONES))
-        .withColumn("known", last_known(F.col("basket"), window))
-        .withColumn("previous", F.lag("known").over(window))
-        .withColumn("label", movement_label(F.col("known"), F.col("previous"), threshold))
+        Series.of(periods.withColumn("basket", row_mean(BASKET_ZONES)), keys, ["period"])
+        .carried("known", F.col("basket"))
+        .framed(1, lambda window: {"previous": F.lag("known").over(window)})
+        .with_columns(label=movement_label(F.col("known"), F.col("previous"), threshold))
     )
 
 
-def with_features(periods: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """`with_labels`, plus the `FEATURES`, which are 0 wherever they are undefined."""
-    window = Window.partitionBy(*keys).orderBy("period")
-    basket = F.col("basket")
-    means = {grain: full_rolling_mean(basket, window, n) for grain, n in ROLLING_PERIODS.items()}
-    features = {
-        "rolling_mean": choose(F.col("grain"), means),
-        "price_change": percent_change(F.col("known"), snap_to_zero(F.col("previous"))),
-        "lag_1": F.lag(basket).over(window),
-    }
+def featured_series(periods: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Series:
+    """`labelled_series`, plus the `FEATURES`, which are 0 wherever they are undefined."""
+
+    def features(window: WindowSpec) -> dict[str, Column]:
+        basket = F.col("basket")
+        means = {name: full_rolling_mean(basket, window, n) for name, n in ROLLING_PERIODS.items()}
+        return {
+            "rolling_mean": choose(F.col("grain"), means),
+            "price_change": percent_change(F.col("known"), snap_to_zero(F.col("previous"))),
+            "lag_1": F.lag(basket).over(window),
+        }
+
     return (
-        with_labels(periods, keys)
-        .withColumns(features)
-        .withColumns({name: F.coalesce(finite(F.col(name)), F.lit(0.0)) for name in features})
+        labelled_series(periods, keys)
+        .framed(max(ROLLING_PERIODS.values()), features)
+        .with_columns(**{name: F.coalesce(finite(F.col(name)), F.lit(0.0)) for name in FEATURES})
     )
 
 

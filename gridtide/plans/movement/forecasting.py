@@ -1,19 +1,20 @@
 """Models that forecast the move of the *next* hour, always tested on later hours than they saw."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.periods import HOUR, shifted, wall_time
-from gridtide.models.boosting import BOOSTER_A, BoosterSettings
+from gridtide.models.boosting import BOOSTER_A, BoosterSettings, EarlyStopping
 from gridtide.models.classifier import Classifier
 from gridtide.operators.columns import union_all
 from gridtide.operators.ranks import ranked_values
 from gridtide.operators.sampling import TEST_SHARE
 from gridtide.plans.movement.evaluation import on_test_rows, store_metrics, store_predictions
-from gridtide.plans.movement.examples import EXAMPLE_KEY, SERIES_KEY, basket_periods, examples_of
+from gridtide.plans.movement.examples import EXAMPLE_KEY, FEATURES, basket_periods, featured_series
 from gridtide.session import concurrently
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import OutputFolder
@@ -21,8 +22,7 @@ from gridtide.sources.scratch import materialize
 
 FOLD_STARTS = ("2024-01-01", "2024-07-01", "2025-01-01")
 
-# No sharp threshold decides the next move, so the forecast needs fewer bins than the classifiers.
-FORECAST_BINS = {"rolling_mean": 24, "price_change": 48, "lag_1": 24}
+FORECAST_BINS = dict.fromkeys(FEATURES, 255)
 
 
 def forecast_next_movement(
@@ -33,15 +33,19 @@ def forecast_next_movement(
     depth: int = BOOSTER_A.depth,
     rate: float = BOOSTER_A.rate,
     rounds: int = BOOSTER_A.rounds,
+    patience: int | None = None,
 ) -> DataFrame:
     """Forecast next hour's move, and test it on the last fifth of the examples in time.
 
-    Stores ``model``, ``predictions`` and ``metrics``.
+    With a ``patience``, boosting ends once that many rounds in a row bring no gain. Stores
+    ``model``, ``predictions`` and ``metrics``.
     """
     out = OutputFolder(spark, output_dir)
     examples = next_hour_examples(Catalog(spark, data_dir))
     examples = examples.withColumn("is_test", in_last_fifth(examples))
-    model = _train(examples.where(~F.col("is_test")), BoosterSettings(depth, rate, rounds))
+    settings = BoosterSettings(depth, rate, rounds)
+    stopping = EarlyStopping(patience) if patience else None
+    model = _train(examples.where(~F.col("is_test")), settings, stopping)
     model.save(spark, out.path("model"))
     predictions = model.predict(examples).select(
         *EXAMPLE_KEY, "target", "is_test", on_test_rows("prediction")
@@ -61,11 +65,13 @@ def walk_forward_backtest(
 ) -> DataFrame:
     """Backtest the forecast by retraining at the start of each fold on all that was known then.
 
-    Stores ``fold-<n>`` as each fold finishes, which a restart keeps, and ``metrics`` per fold.
+    Stores ``fold-<n>`` as each fold finishes, which a restart with the same dates and settings
+    keeps, and ``metrics`` per fold.
     """
     out = OutputFolder(spark, output_dir)
+    settings = BoosterSettings(depth, rate, rounds)
     spans = {
-        fold: {"start": start, "end": end}
+        fold: {"start": start, "end": end, "settings": asdict(settings)}
         for fold, (start, end) in enumerate(zip(fold_starts, [*fold_starts[1:], None]), start=1)
     }
     pending = [fold for fold, span in spans.items() if out.read_note(f"fold-{fold}") != span]
@@ -77,8 +83,10 @@ def walk_forward_backtest(
         tested = examples.where(period >= wall_time(start))
         if end:
             tested = tested.where(period < wall_time(end))
-        facts = [F.lit(fold).alias("fold"), F.lit(known.count()).cast("long").alias("n_train")]
-        predictions = _train(known, BoosterSettings(depth, rate, rounds)).predict(tested)
+        model = _train(known, settings)
+        facts = [F.lit(fold).alias("fold"), F.lit(model.n_fitted).cast("long").alias("n_train")]
+        predictions = model.predict(tested)
+        out.write_note(f"fold-{fold}", {})
         out.store(f"fold-{fold}", predictions.select(*EXAMPLE_KEY, *facts, "target", "prediction"))
         out.write_note(f"fold-{fold}", spans[fold])
 
@@ -90,9 +98,14 @@ def walk_forward_backtest(
 
 def next_hour_examples(catalog: Catalog) -> DataFrame:
     """The stored hourly examples that have a next hour, whose label is their ``target``."""
-    target = F.lead("label").over(Window.partitionBy(*SERIES_KEY).orderBy("period"))
-    examples = examples_of(basket_periods(catalog, ["hour"])).withColumn("target", target)
-    return materialize(examples.dropna(subset="target").drop("grain", "label"))
+    own = ["period", *FEATURES]
+
+    def hour_before(window: WindowSpec) -> dict[str, Column]:
+        return {"before": F.lag(F.struct(*own)).over(window)}
+
+    hours = featured_series(basket_periods(catalog, ["hour"])).framed(1, hour_before).rows()
+    examples = hours.selectExpr("area_id", "before.*", "label AS target")
+    return materialize(examples.dropna(subset="period"))
 
 
 def periods_at(examples: DataFrame, shares: Sequence[Fraction]) -> list[Column]:
@@ -108,5 +121,9 @@ def in_last_fifth(examples: DataFrame) -> Column:
     return F.col("period") > cut
 
 
-def _train(examples: DataFrame, settings: BoosterSettings) -> Classifier:
-    return Classifier.train(examples, EXAMPLE_KEY, FORECAST_BINS, "target", {"a": settings})
+def _train(
+    examples: DataFrame, settings: BoosterSettings, stopping: EarlyStopping | None = None
+) -> Classifier:
+    return Classifier.train(
+        examples, EXAMPLE_KEY, FORECAST_BINS, "target", {"a": settings}, stopping=stopping
+    )

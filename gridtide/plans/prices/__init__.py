@@ -1,5 +1,6 @@
-"""Reports on day-ahead prices alone."""
+"""Reports on day-ahead prices, and their forecast."""
 
+from gridtide.plans.prices.forecast import forecast_day_ahead_prices
 from gridtide.plans.prices.history import (
     forward_fill_prices,
     negative_price_spells,
@@ -16,6 +17,7 @@ from gridtide.plans.prices.levels import (
 
 __all__ = [
     "approx_price_quantiles",
+    "forecast_day_ahead_prices",
     "forward_fill_prices",
     "market_price_index",
     "negative_price_spells",

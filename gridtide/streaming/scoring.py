@@ -1,13 +1,13 @@
 """Classifying hourly price moves as prices arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.arithmetic import row_count
 from gridtide.functions.movement import BASKET_ZONES
 from gridtide.functions.names import as_doubles
 from gridtide.functions.periods import HOUR, hour_start, wall_time
-from gridtide.models.classifier import Classifier
+from gridtide.models.classifier import SINGLE, Classifier, lasting
 from gridtide.operators.resampling import fill_grid, means_of
 from gridtide.plans.movement.classifying import SCORING_START
 from gridtide.plans.movement.examples import (
@@ -15,8 +15,8 @@ from gridtide.plans.movement.examples import (
     FEATURE_BINS,
     FEATURES,
     ROLLING_PERIODS,
+    featured_series,
     hourly_examples,
-    with_features,
 )
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.keyed_table import KeyedTable
@@ -38,6 +38,7 @@ def stream_score_movements(
     *,
     model_dir: str | None = None,
     start: str = SCORING_START,
+    rounds: int = 100,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep in ``predictions`` a saved model's class for every hour from ``start`` on.
@@ -49,7 +50,9 @@ def stream_score_movements(
     is_scored = F.col("period") >= wall_time(start)
     if model_dir is None and not Classifier.is_saved(spark, out.path("model")):
         earlier = materialize(hourly_examples(Catalog(spark, data_dir)).where(~is_scored))
-        Classifier.train(earlier, EXAMPLE_KEY, FEATURE_BINS["hour"]).save(spark, out.path("model"))
+        settings = lasting(SINGLE, rounds)
+        trained = Classifier.train(earlier, EXAMPLE_KEY, FEATURE_BINS["hour"], settings=settings)
+        trained.save(spark, out.path("model"))
     model = Classifier.load(spark, model_dir or out.path("model"))
 
     means = KeyedTable(out, "hourly_means", _MEAN_SCHEMA, EXAMPLE_KEY, "block")
@@ -77,12 +80,7 @@ def stream_score_movements(
 def _revised_examples(hours: DataFrame) -> DataFrame:
     """The examples of each stretch, less the leading hours that were read only to fill frames."""
     keys = ["area_id", "stretch"]
-    lead_in_end = F.max(F.when(~F.col("is_affected"), F.col("period"))).over(
-        Window.partitionBy(*keys)
-    )
+    lead_ins = hours.where(~F.col("is_affected")).groupBy(keys).agg(F.max("period").alias("lead_in"))
     grid = fill_grid(hours, keys, "period", HOUR).withColumn("grain", F.lit("hour"))
-    return (
-        with_features(grid, keys)
-        .withColumn("lead_in_end", lead_in_end)
-        .where(F.col("lead_in_end").isNull() | (F.col("period") > F.col("lead_in_end")))
-    )
+    examples = featured_series(grid, keys).rows().join(lead_ins, keys, "left")
+    return examples.where(F.col("lead_in").isNull() | (F.col("period") > F.col("lead_in")))

@@ -1,6 +1,7 @@
 """The whole way from raw CSV exports to a trained model, through the command line."""
 
 import inspect
+import shutil
 
 import pandas as pd
 import pytest
@@ -68,7 +69,8 @@ def test_raw_exports_become_a_model(spark, odd_data, tmp_path):
     daily = frame(read_typed_csv(spark, f"{market}/daily.csv", time_columns=["period"]))
     assert_same_rows(daily[expected.columns].astype(expected.dtypes), expected)
 
-    main(["train_movement_ensemble", market, model, "--rounds", "2", "--grain", "day"])
+    shutil.copytree(market, f"{market}-csv", ignore=shutil.ignore_patterns("finalized"))
+    main(["train_movement_ensemble", f"{market}-csv", model, "--rounds", "2", "--grain", "day"])
     assert pd.read_parquet(f"{model}/metrics")["n"].tolist() == [-(-len(expected) // 5)]
     main(["study_price_trends", raw, trends, "--zone", "france", "--result", f"{trends}.csv"])
     profile = frame(read_typed_csv(spark, f"{trends}.csv"))

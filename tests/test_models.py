@@ -2,12 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from gridtide.definitions import has_definition
+from gridtide.definitions import has_definition, self_contained
 from gridtide.jobs import all_jobs
 from gridtide.models import small_trees
 from gridtide.models.binning import WEIGHT, Binning
+from gridtide.models.boosting import EarlyStopping
 from gridtide.models.classifier import Classifier
 from gridtide.models.scaling import Scaler
 from gridtide.models.stagewise import StagewiseBooster
@@ -15,9 +17,11 @@ from gridtide.operators.columns import MissingColumnsError
 from gridtide.plans.market.finalize import finalize_market_tables
 from gridtide.plans.movement import classifying, forecasting, tuning
 from gridtide.plans.movement.examples import examples_of
+from gridtide.plans.prices.forecast import PriceModel, forecast_day_ahead_prices, price_examples
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import OutputFolder
-from tests.support import assert_same_rows, defined, frame, table, values
+from tests import odd_market
+from tests.support import assert_same_rows, defined, frame, run_sql, table, values
 
 KEY = ["area_id", "period"]
 UNDEFINED_JOBS = {
@@ -85,6 +89,21 @@ def test_ensemble_trains_from_finalized_tables_and_survives_a_reload(spark, medi
     again = frame(reloaded.predict(examples.where("grain = 'hour' AND is_test")))
     assert_same_rows(again[held_out.columns].astype(held_out.dtypes), held_out)
 
+    assert reloaded.n_fitted == 3 * rows.query("not is_test")["label"].value_counts().max()
+    assert min(map(len, reloaded.binning.edges.values())) > 100
+    for name, rate in {"a": 0.1, "b": 0.3}.items():
+        weights = [model.treeWeights for model in reloaded.boosters[name].models.values()]
+        assert weights == [[1.0] + [rate] * 99] * 3
+
+
+def test_early_stopping_is_patient_and_still_fits_every_example(spark, odd_data, tmp_path):
+    losses = [5, 4, 4.1, 3, 3.1, 3.2, 1]
+    assert [EarlyStopping(patience).best_rounds(losses) for patience in (1, 2, 3)] == [2, 4, 7]
+    rows = forecasting.forecast_next_movement(spark, odd_data, tmp_path, rate=1, rounds=12, patience=1)
+    model = Classifier.load(spark, tmp_path / "model")
+    assert model.n_fitted == rows.where("NOT is_test").count()
+    assert model.boosters["a"].models[0].getNumTrees < 12
+
 
 def test_ensemble_can_start_from_the_datasets_themselves(spark, odd_data, tmp_path):
     classifying.train_movement_ensemble(spark, odd_data, tmp_path, rounds=1)
@@ -94,7 +113,7 @@ def test_ensemble_can_start_from_the_datasets_themselves(spark, odd_data, tmp_pa
 
 
 def test_saved_models_score_later_hours(spark, medium_data, hours, tmp_path):
-    rows = frame(classifying.score_saved_models(spark, medium_data, tmp_path))
+    rows = frame(classifying.score_saved_models(spark, medium_data, tmp_path, rounds=5))
     assert_same_rows(rows[[*KEY, "label"]], hours.query("period >= '2024-07-01'")[[*KEY, "label"]])
     assert accuracy(rows) > 0.99
     model_dir = tmp_path / "model"
@@ -111,11 +130,7 @@ def test_saved_models_score_later_hours(spark, medium_data, hours, tmp_path):
         Classifier.load(spark, partial)
 
 
-@pytest.mark.parametrize("limit", [250_000, 200], ids=["whole", "condensed"])
-def test_every_area_gets_its_own_model(
-    spark, medium_data, hours, tmp_path, caplog, group_limit, limit
-):
-    group_limit(limit)
+def test_every_area_gets_its_own_model(spark, medium_data, hours, tmp_path, caplog, group_limit):
     rows = frame(classifying.train_area_classifiers(spark, medium_data, tmp_path))
     assert_same_rows(rows[[*KEY, "label"]], hours[[*KEY, "label"]])
     for _, area in rows.groupby("area_id"):
@@ -129,11 +144,19 @@ def test_every_area_gets_its_own_model(
         assert sorted(areas) == sorted(set(rows.loc[is_scored, "area_id"]))
     assert "too short to train" in caplog.text
 
+    group_limit(200)
+    assert_same_rows(classifying.train_area_classifiers(spark, medium_data, tmp_path / "low"), rows)
+    models, at_low_limit = (
+        sorted(spark.read.parquet(str(folder / "models")).collect())
+        for folder in (tmp_path, tmp_path / "low")
+    )
+    assert models == at_low_limit and {len(model.trees) for model in models} == {100}
+
 
 def test_daily_and_weekly_models_repeat_and_beat_the_commonest_label(
     spark, medium_data, group_limit
 ):
-    rows = frame(classifying.train_daily_weekly_classifiers(spark, medium_data))
+    rows = frame(classifying.train_daily_weekly_classifiers(spark, medium_data, rounds=5))
     shown = ["area_id", "grain", "period", "rolling_mean", "label"]
     assert_same_rows(
         rows[shown], defined(medium_data, "scale_model_features").query("grain != 'hour'")[shown]
@@ -142,11 +165,12 @@ def test_daily_and_weekly_models_repeat_and_beat_the_commonest_label(
     days = rows.query("grain == 'day' and not is_test")
     assert accuracy(days) >= days["label"].value_counts(normalize=True).max()
     group_limit(100)
-    assert_same_rows(classifying.train_daily_weekly_classifiers(spark, medium_data), rows)
+    assert_same_rows(classifying.train_daily_weekly_classifiers(spark, medium_data, rounds=5), rows)
 
 
 def test_only_the_price_change_matters(spark, medium_data, hours):
-    rows = frame(classifying.movement_feature_importance(spark, medium_data)).set_index("feature")
+    rows = frame(classifying.movement_feature_importance(spark, medium_data, rounds=5))
+    rows = rows.set_index("feature")
     assert set(rows["n_test"]) == {-(-len(hours) // 5)}
     assert rows["base_accuracy"].min() > 0.99
     assert rows.loc["price_change", "importance"] > 0.5
@@ -185,10 +209,12 @@ def test_backtest_learns_only_from_the_past_and_keeps_finished_folds(
     assert_same_rows(
         forecasting.walk_forward_backtest(spark, medium_data, tmp_path, fold_starts=starts), rows
     )
+    with pytest.raises(AttributeError, match="train"):
+        forecasting.walk_forward_backtest(spark, medium_data, tmp_path, fold_starts=starts, depth=2)
 
 
 def test_boosting_resumes_and_stops_when_the_gain_ends(spark, odd_data, tmp_path):
-    settings = {"depth": 2, "rate": 0.6, "min_gain": 0.02}
+    settings = {"depth": 2, "rate": 0.6, "min_gain": 0.02, "patience": 1}
     unbroken = frame(tuning.boost_until_no_gain(spark, odd_data, **settings))
     gains = -unbroken["validation_loss"].pct_change().dropna()
     assert len(gains) > 1
@@ -207,9 +233,53 @@ def test_boosting_resumes_and_stops_when_the_gain_ends(spark, odd_data, tmp_path
     assert accuracy(frame(scored), "target") == pytest.approx(best["validation_accuracy"])
 
 
-def test_tuning_chooses_the_least_loss_for_each_booster(spark, odd_data):
-    trials = frame(tuning.tune_booster_settings(spark, odd_data, rounds=3))
+def test_tuning_chooses_the_least_loss_for_each_booster(spark, odd_data, tmp_path):
+    trials = frame(tuning.tune_booster_settings(spark, odd_data, tmp_path, rounds=3))
     assert trials["rounds"].between(1, 3).all()
     assert set(trials["n_folds"]) == {2}
     chosen = trials.query("is_chosen").set_index("model")["validation_loss"]
     assert chosen.to_dict() == trials.groupby("model")["validation_loss"].min().to_dict()
+
+    classifying.train_movement_ensemble(spark, odd_data, tmp_path, grain="day", tuning_dir=tmp_path)
+    boosters = Classifier.load(spark, tmp_path / "model").boosters
+    for winner in trials.query("is_chosen").itertuples():
+        for model in boosters[winner.model].models.values():
+            fitted = (model.getMaxDepth(), model.getStepSize(), model.getNumTrees)
+            assert fitted == (winner.depth, winner.rate, winner.rounds)
+
+
+def test_the_price_forecast_beats_yesterday_and_survives_a_reload(spark, medium_data, tmp_path):
+    rows = frame(forecast_day_ahead_prices(spark, medium_data, tmp_path))
+    statement = """
+        SELECT area_id, today.start_ts, today.germany AS price, before.germany AS naive,
+            today.start_ts::DATE > quantile_disc(today.start_ts::DATE, 0.8) OVER () AS is_test
+        FROM latest_day_ahead_prices AS today
+        JOIN latest_forecast_consumption USING (area_id, start_ts)
+        JOIN latest_day_ahead_prices AS before USING (area_id)
+        WHERE before.start_ts = today.start_ts - INTERVAL 1 DAY
+            AND price + naive + grid_load + residual_load IS NOT NULL"""
+    assert_same_rows(rows.drop(columns="prediction"), run_sql(medium_data, self_contained(statement)))
+    assert (rows["prediction"].notna() == rows["is_test"]).all()
+    tested = rows.query("is_test")
+    overall = pd.read_parquet(tmp_path / "metrics").query("area_id.isna()").iloc[0]
+    assert overall["prediction_mae"] == pytest.approx(tested.eval("abs(prediction - price)").mean())
+    assert overall["prediction_mae"] < 0.6 * overall["naive_mae"]
+
+    model = PriceModel.load(OutputFolder(spark, tmp_path))
+    again = frame(model.predict(price_examples(Catalog(spark, medium_data))))
+    assert_same_rows(tested.drop(columns="prediction").merge(again)[tested.columns], tested)
+
+
+def test_price_features_ignore_the_prices_of_their_own_and_later_days(spark, odd_data, tmp_path):
+    tables = odd_market.tables()
+    unknown = set(defined(odd_data, "typed_day_ahead_prices").query("start_ts >= '2024-07-01'").row_id)
+    prices = [row for row in tables["day_ahead_prices"].to_pylist() if row["row_id"] not in unknown]
+    earlier = odd_market.write_tables(
+        tmp_path, tables | {"day_ahead_prices": pa.Table.from_pylist(prices)}
+    )
+    before, after = (
+        frame(price_examples(Catalog(spark, folder)).drop("price")).query("period == '2024-07-01'")
+        for folder in (earlier, odd_data)
+    )
+    assert len(before) > 10
+    assert_same_rows(before, after)

@@ -9,11 +9,13 @@ import pytest
 from gridtide.jobs import all_jobs
 from gridtide.models.classifier import Classifier
 from gridtide.sources.catalog import ZONES
+from gridtide.sources.keyed_table import WITHDRAWN
 from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.quarantine import quarantine_table
 from gridtide.streaming.exports import stream_refine_exports
 from gridtide.streaming.load import stream_hourly_load
 from gridtide.streaming.prices import stream_movement_alerts, stream_price_features
+from gridtide.streaming.runner import MAX_BATCH_BYTES
 from gridtide.streaming.scoring import stream_score_movements
 from tests.support import assert_same_rows, defined, stopped_before, values
 
@@ -92,6 +94,11 @@ def test_files_are_picked_up_from_a_real_folder(spark, tmp_path):
     log = stream_refine_exports(spark, landing, tmp_path / "out")
     assert sorted(values(log, "status")) == ["broken", "written"]
     assert values(spark.read.parquet(str(tmp_path / "out/quarantine/*")), "text") == ["x\n1;2\n"]
+    (landing / "empty.csv").touch()
+    (landing / "_c.csv").write_text("date;x\nJan 2, 2024;1\n")
+    for _ in range(2):
+        log = stream_refine_exports(spark, landing, tmp_path / "out")
+        assert sorted(values(log, "status")) == ["broken", "broken", "written", "written"]
 
 
 def test_corrections_revise_and_withdraw_alerts(spark, tmp_path):
@@ -106,6 +113,21 @@ def test_corrections_revise_and_withdraw_alerts(spark, tmp_path):
     deliver(tmp_path / "data", 1, {1: 999})
     deliver(tmp_path / "data", 4, {2: "-"})
     assert alerts() == {4: 2}
+    deliver(tmp_path / "data", 5, {10: 7, 11: 7, 12: 7})
+    assert alerts() == {4: 2}
+    written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "out/alerts"))
+    assert sorted(time.hour for time in values(written.where(WITHDRAWN), "start_ts")) == [1, 2, 3]
+
+
+def test_batches_are_bounded_in_bytes(spark, tmp_path):
+    for day in range(1, 4):
+        deliver(tmp_path / "data", day, {day: 100 * day})
+    spark.conf.set(MAX_BATCH_BYTES, 100)
+    try:
+        stream_movement_alerts(spark, tmp_path / "data", tmp_path / "out", batches=1)
+    finally:
+        spark.conf.unset(MAX_BATCH_BYTES)
+    assert len(list((tmp_path / "out/alerts").glob("load-*"))) == 3
 
 
 def test_a_late_price_rewrites_only_the_rows_within_reach(spark, tmp_path):
@@ -121,7 +143,7 @@ def test_a_late_price_rewrites_only_the_rows_within_reach(spark, tmp_path):
 
 def test_streamed_scores_equal_batch_scores_after_a_stop(spark, odd_data, tmp_path):
     with stopped_before("predictions", load=1):
-        stream_score_movements(spark, odd_data, tmp_path)
+        stream_score_movements(spark, odd_data, tmp_path, rounds=3)
     scored = stream_score_movements(spark, odd_data, tmp_path)
     examples = scored.drop("prediction")
     assert_same_rows(examples, scored_hours(odd_data))
