@@ -8,13 +8,15 @@ from unittest.mock import patch
 import duckdb
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from gridtide.definitions import definition
 from gridtide.sources.keyed_table import KeyedTable
 from gridtide.sources.outputs import from_records
 
+FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def table(spark: SparkSession, schema: str, *rows) -> DataFrame:
     """A DataFrame of the given tuples, or of single values for a schema of one column."""
@@ -37,6 +39,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no cross join and no row-wise Python."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    found = [step for step in FORBIDDEN_STEPS if step in plan]
+    assert not found, f"{', '.join(found)} in\n{plan}"
+
+
+@contextmanager
+def checked_plans() -> Iterator[None]:
+    """Apply `assert_scalable` to every table that is materialized, stored or upserted."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(self: DataFrameWriter, *args, **kwargs) -> None:
+        assert_scalable(self._df)
+        write(self, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
+
+
 def run_sql(data_dir: str, statement: str) -> pd.DataFrame:
     """A DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

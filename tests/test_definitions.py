@@ -7,24 +7,24 @@ import pytest
 from gridtide.definitions import has_definition
 from gridtide.jobs import all_jobs
 from gridtide.session import MAX_GROUP_ROWS
-from tests.support import assert_same_rows, defined, frame, plan_of
+from tests.support import assert_same_rows, assert_scalable, checked_plans, defined, frame
 
 JOBS = all_jobs()
-FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 pytestmark = pytest.mark.parametrize("name", sorted(filter(has_definition, JOBS)))
 
 
 def run_selected_jobs(request, spark, data_dir) -> dict[str, Future]:
-    """The rows and plan of each job under test. Tiny jobs mostly wait, so they run side by side."""
+    """The rows of each job under test. Tiny jobs mostly wait, so they run side by side."""
 
     def run(name):
         result = JOBS[name](spark, data_dir)
-        return frame(result), plan_of(result)
+        assert_scalable(result)
+        return frame(result)
 
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(4) as pool:
+    with checked_plans(), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 
@@ -48,17 +48,14 @@ def empty_runs(request, spark, empty_data):
 
 
 def test_on_market_data(market_runs, small_data, name):
-    rows, plan = market_runs[name].result()
-    assert_same_rows(rows, defined(small_data, name))
-    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+    assert_same_rows(market_runs[name].result(), defined(small_data, name))
 
 
 def test_on_odd_rows_with_large_groups(odd_runs, odd_data, name):
-    rows, _ = odd_runs[name].result()
+    rows = odd_runs[name].result()
     assert len(rows) > 0
     assert_same_rows(rows, defined(odd_data, name))
 
 
 def test_on_empty_tables(empty_runs, empty_data, name):
-    rows, _ = empty_runs[name].result()
-    assert_same_rows(rows, defined(empty_data, name))
+    assert_same_rows(empty_runs[name].result(), defined(empty_data, name))

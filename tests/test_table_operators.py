@@ -6,13 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridtide.functions.movement import BASKET_ZONES
 from gridtide.operators import columns
 from gridtide.operators.cleaning import drop_empty_rows, drop_incomplete_rows, with_inferred_types
 from gridtide.operators.correlation import complete_case_matrix, correlation_matrix
 from gridtide.operators.imputation import fill_and_scale, fill_with_medians, fill_with_modes
 from gridtide.operators.joins import join_counting_copies, join_on_time
 from gridtide.operators.resampling import means_of, resample
-from tests.support import table, values
+from gridtide.plans.movement.examples import examples_of
+from gridtide.sources.scratch import materialize
+from tests.support import assert_same_rows, checked_plans, frame, plan_of, table, values
 
 
 def test_choosing_columns(spark):
@@ -92,6 +95,25 @@ def test_resampling_fills_holes_of_any_length(spark):
     assert values(hours.orderBy("period"), "x") == [2] + [None] * (365 * 24 - 1) + [5]
 
 
+def test_a_far_off_date_is_spread_over_tasks_without_changing_a_row(spark, group_limit):
+    times = [datetime(2024, 1, 1, hour) for hour in range(24)] + [datetime(2044, 1, 1)]
+    rows = table(spark, "t TIMESTAMP_NTZ, x DOUBLE", *zip(times, range(1, 26)))
+    prices = rows.select(F.lit(1).alias("area_id"), "t", *map(F.col("x").alias, BASKET_ZONES))
+    grid = resample(prices, ["area_id"], "t", means_of(BASKET_ZONES), ["hour"])
+    per_task = values(grid.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 7305 * 24 + 1 and max(per_task) < sum(per_task) / 3
+    whole = frame(examples_of(grid))
+    group_limit(20_000)
+    chunked = examples_of(grid)
+    assert "_chunk" in plan_of(chunked)
+    assert_same_rows(chunked, whole)
+
+
+def test_a_cross_join_in_a_stored_step_is_caught(spark):
+    with checked_plans(), pytest.raises(AssertionError, match="NestedLoopJoin|CartesianProduct"):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
 def test_each_pair_of_columns_uses_its_own_rows(spark):
     pairs = [(1, 1), (2, 5), (4, 3), (None, 9), (7, None)]
     rows = table(spark, "x DOUBLE, y DOUBLE", *pairs).withColumn("flat", F.lit(0.1)).repartition(3)
