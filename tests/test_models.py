@@ -278,7 +278,7 @@ def test_price_features_ignore_the_prices_of_their_own_and_later_days(spark, odd
         tmp_path, tables | {"day_ahead_prices": pa.Table.from_pylist(prices)}
     )
     before, after = (
-        frame(price_examples(Catalog(spark, folder)).drop("price")).query("period == '2024-07-01'")
+        frame(price_examples(Catalog(spark, folder)).drop("price").where("period = '2024-07-01'"))
         for folder in (earlier, odd_data)
     )
     assert len(before) > 10
