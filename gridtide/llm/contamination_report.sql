@@ -8,11 +8,13 @@ WITH texts AS (
         UNION ALL SELECT item_id, true, text FROM benchmark)),
 phrases AS (
     SELECT id AS item_id, least(len(words), 10) AS width, unnest([
-        array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+        array_to_string(words[i:i + 9], ' ')
+        FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM texts WHERE is_item AND len(words) > 0),
 places AS (
     SELECT id AS doc_id, unnest(range(1, len(words) - width + 2)) AS place, unnest([
-        array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+        array_to_string(words[i:i + width - 1], ' ')
+        FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM texts, (SELECT DISTINCT width FROM phrases) WHERE NOT is_item),
 hits AS (
     SELECT doc_id, count(DISTINCT word_no) AS n_hit, list_sort(list_distinct(list(item))) AS items

@@ -4,6 +4,7 @@ The reports hold counts and digests rather than texts, so that runs are cheap to
 """
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,3 +161,20 @@ def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(sized, cycled_weights(docs, WEIGHT_CYCLE)).selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source"
     )
+
+
+def all_reports() -> dict[str, Callable[..., DataFrame]]:
+    """Every report by its name."""
+    reports = (
+        quality_rule_report,
+        quality_score_report,
+        near_duplicate_report,
+        duplicate_line_report,
+        repeated_passage_report,
+        contamination_report,
+        personal_data_report,
+        token_count_report,
+        source_mix_report,
+        shard_report,
+    )
+    return {report.__name__: report for report in reports}

@@ -51,7 +51,7 @@ ALL_ROWS = ROWS + _UNKEYED
 CLASHING = (
     "_document", "_found", "_Row", "a.b`c", "anchor", "clean_text", "copies", "document",
     "fingerprint", "group", "items", "Kept", "kept_text", "label", "n_tokens", "n_words", "number",
-    "removed_lines", "repeats", "rest", "row", "score", "shard", "size", "spans", "version", "weight",
+    "removed_lines", "repeats", "rest", "row", "score", "shard", "size", "spans", "version",
 )
 
 

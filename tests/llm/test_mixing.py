@@ -50,7 +50,8 @@ def test_sources_meet_their_targets_through_a_deep_tree_and_reruns_agree(spark):
         assert ((source["copies"] - source["target"] / source["source_size"]).abs() < 1).all()
     assert set(plan.query("source == 'rare' and size > 0")["copies"]) == {3}
     assert set(plan.query("source == 'unwanted' or not size > 0")["copies"]) == {0}
-    assert bag(repeat_rows(planned)) == bag(r[:3] for r in planned.collect() for _ in range(r.copies))
+    repeated = [row[:3] for row in planned.collect() for _ in range(row.copies)]
+    assert bag(repeat_rows(planned)) == bag(repeated)
 
     reordered = table(spark, SCHEMA, *rows[::-1]).repartition(4)
     assert bag(plan_mix(reordered, weights, fan_in=8)) == bag(planned)

@@ -1,8 +1,8 @@
 """Personal data. Every address, number, name and key here is made up for the tests."""
 
-import hashlib
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -58,7 +58,7 @@ def base_spans(text: str | None) -> list[tuple]:
 
 def test_base_spans_equal_the_plain_patterns(spark):
     draw = random.Random(0)
-    parts = [*"@.+-( )_é😀\n07a", "a@b.c", "1.2.3", "255", "256", "0000000000", "4111 1111 1111 1111"]
+    parts = [*"@.+-( )_é😀\n07a", "a@b.c", "1.2.3", "255", "256", "0" * 10, "4111 1111 1111 1111"]
     contents = ["".join(draw.choices(parts, k=30)) for _ in range(1500)]
     contents += [text for _, text, _ in ALL_ROWS] + ["é 1.2.3.4 a@b.c" * n for n in (256, 700)]
     found = find_personal_data(texts(spark, *contents))
@@ -102,5 +102,5 @@ def test_the_report_digests_base_spans_and_adds_only_secrets(spark, small_data):
         keys = [("secret", *key.span()) for key in re.finditer("(?i)[0-9a-f]{40}", row.text)]
         written = [":".join(map(str, span)) for span in base + keys]
         assert row.spans == ",".join(written)
-        assert row.base_sha256 == hashlib.sha256(",".join(written[: len(base)]).encode()).hexdigest()
+        assert row.base_sha256 == sha256(",".join(written[: len(base)]).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(base)

@@ -1,12 +1,12 @@
 """What holds for all operators: empty tables, clashing columns, and the SQL definitions."""
 
-import inspect
 import os
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridtide.cli import build_parser
 from gridtide.definitions import has_definition
 from gridtide.llm import queries
 from gridtide.llm.decontamination import find_contamination
@@ -20,9 +20,9 @@ from gridtide.llm.sharding import assign_shards
 from gridtide.llm.substring_dedup import remove_repeated_passages
 from gridtide.llm.token_counts import count_tokens
 from tests.llm.corpus import ALL_ROWS, CLASHING, ROWS, bag, documents, words
-from tests.support import assert_same_rows, defined, frame
+from tests.support import assert_same_rows, assert_scalable, checked_plans, defined, frame
 
-REPORTS = {name: job for name, job in inspect.getmembers(queries) if name.endswith("_report")}
+REPORTS = queries.all_reports()
 OPERATORS = {
     "near_duplicates": near_duplicate_groups,
     "personal_data": find_personal_data,
@@ -41,12 +41,17 @@ OPERATORS = {
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_documents_give_no_rows(spark, empty_corpus, name):
-    assert REPORTS[name](spark, empty_corpus).collect() == []
+    arguments = vars(build_parser(REPORTS).parse_args([name, empty_corpus]))
+    report, _ = arguments.pop("job"), arguments.pop("result")
+    assert report(spark, **arguments).collect() == []
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_extra_columns_are_carried_along_or_replaced(spark, name):
-    result = OPERATORS[name](documents(spark).withColumns(dict.fromkeys(CLASHING, F.lit(b"mine"))))
+    docs = documents(spark).withColumns(dict.fromkeys(CLASHING, F.lit(b"mine")))
+    with checked_plans():
+        result = OPERATORS[name](docs)
+    assert_scalable(result)
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     carried = [column for column, kind in result.dtypes if kind == "binary"]
     rows = result.collect()

@@ -29,7 +29,8 @@ def test_exactly_the_words_of_earlier_windows_go(spark, width, tuning):
     assert bag(row[:3] for row in found) == bag(rows)
     for row in found:
         own = [] if row.doc_id is None else windows(row.text)
-        gone = {at + n for at, seen in enumerate(own) if first[seen] < row.doc_id for n in range(width)}
+        starts = [at for at, window in enumerate(own) if first[window] < row.doc_id]
+        gone = {start + step for start in starts for step in range(width)}
         assert [at for run in row.repeats for at in range(*run)] == sorted(gone)
         assert not any(run.end in gone for run in row.repeats)
         assert words(row.kept_text) == [w for at, w in enumerate(words(row.text)) if at not in gone]
