@@ -56,7 +56,7 @@ class StagewiseBooster:
             self._record(_with_even_scores(cells), rate=0.0)
 
     def has_stalled(self, stopping: EarlyStopping) -> bool:
-        """Whether to stop. Without examples to learn from or to validate on, nothing can be gained."""
+        """Whether to stop. Without examples to learn from or validate on, nothing is gained."""
         if None in self.curve[0].values():
             return True
         return stopping.has_stalled([point["validation_loss"] for point in self.curve])

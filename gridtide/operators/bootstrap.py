@@ -80,8 +80,8 @@ def _resampled_fits(
     def weighted_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, pairs in batch.groupby(keys):
-                sums = np.zeros((resamples, len(_TERMS)))
-                for draw, copies, terms in zip(pairs["draw"], pairs[COPIES], pairs[[*_TERMS]].values):
+                sums, all_terms = np.zeros((resamples, len(_TERMS))), pairs[list(_TERMS)].to_numpy()
+                for draw, copies, terms in zip(pairs["draw"], pairs[COPIES], all_terms):
                     weights = np.random.default_rng(draw % 2**64).poisson(copies, resamples)
                     sums += np.outer(weights, terms)
                 named = dict(zip(keys, key)) | {"_resample": np.arange(resamples)}

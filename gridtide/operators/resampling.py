@@ -71,13 +71,16 @@ def holes(
         F.pmod(second, step_seconds).alias("_phase"),
     )
     spans = steps.groupBy(*keys).agg(
-        F.min("_step").alias("_first"), F.max("_step").alias("_last"), F.min("_phase").alias("_phase")
+        F.min("_step").alias("_first"),
+        F.max("_step").alias("_last"),
+        F.min("_phase").alias("_phase"),
     )
 
     def piece_of(step: str) -> Column:
         return F.floor(F.col(step) / _PIECE_STEPS)
 
-    wanted = spans.withColumn("_piece", F.explode(F.sequence(piece_of("_first"), piece_of("_last"))))
+    pieces = F.sequence(piece_of("_first"), piece_of("_last"))
+    wanted = spans.withColumn("_piece", F.explode(pieces))
     present = steps.withColumn("_piece", piece_of("_step"))
     bounds = [F.max(name).alias(name) for name in ("_first", "_last", "_phase")]
     start = F.col("_piece") * _PIECE_STEPS

@@ -61,7 +61,8 @@ def transform_large_export(
     fail_at_first_broken(delivery.files)
     rules = CellRules(scale, number_format_of(decimal))
     title = "clean_name" if plain_headers else "raw_name"
-    return transform_delivery(delivery, OutputFolder(spark, output_dir), rules, title).drop("file_id")
+    cells = transform_delivery(delivery, OutputFolder(spark, output_dir), rules, title)
+    return cells.drop("file_id")
 
 
 def _fail_at_unreadable_time(delivery: Delivery) -> None:

@@ -66,7 +66,7 @@ def border_flows_from_files(
     """Extract the exports and imports per border from flow files, as the table ``series``.
 
     Without a ``decimal`` mark, it is a comma in the folder ``decimal_comma`` and else a point.
-    Files that lack the start or a flow are listed in ``lacking``; with ``strict`` they fail the job.
+    Files without the start or a flow are listed in ``lacking``; with ``strict`` they fail the job.
     """
     out = OutputFolder(spark, output_dir)
     files = read_exports(spark, data_dir).where(F.col("file_name").contains(_FLOW_MARK))
@@ -84,8 +84,8 @@ def border_flows_from_files(
     if decimal:
         mwh = parse_number("cell", number_format_of(decimal))
     else:
-        has_commas = F.col("folder") == DECIMAL_COMMA_FOLDER
-        mwh = F.when(has_commas, parse_number("cell", DECIMAL_COMMA)).otherwise(parse_number("cell"))
+        with_comma, with_point = parse_number("cell", DECIMAL_COMMA), parse_number("cell")
+        mwh = F.when(F.col("folder") == DECIMAL_COMMA_FOLDER, with_comma).otherwise(with_point)
 
     with cached(sound_files(parse_files(files)).withColumn("absent", absent)) as parsed:
         is_complete = F.size("absent") == 0

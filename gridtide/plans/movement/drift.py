@@ -24,13 +24,14 @@ def movement_feature_drift(
     The two distributions are furthest apart at or just below one of the month's own values. So the
     training values are ranked once, among the later ones, rather than once for every month.
     """
+    period = F.col("period")
     values = materialize(
         hourly_examples(Catalog(spark, data_dir))
         .unpivot("period", list(FEATURES), "feature", "value")
         .select(
             "feature",
             F.round("value", _DECIMALS).alias("value"),
-            F.when(F.col("period") >= wall_time(start), month_start(F.col("period"))).alias("month"),
+            F.when(period >= wall_time(start), month_start(period)).alias("month"),
         )
     )
     is_training = F.col("month").isNull()

@@ -12,7 +12,8 @@ WITH observed AS (
     WHERE observed.month IS NULL
 ), shares AS (
     SELECT *,
-        count(*) FILTER (is_training) OVER upto / nullif(count(*) FILTER (is_training) OVER whole, 0)
+        count(*) FILTER (is_training) OVER upto
+            / nullif(count(*) FILTER (is_training) OVER whole, 0)
         - count(*) FILTER (NOT is_training) OVER upto / count(*) FILTER (NOT is_training) OVER whole
             AS gap,
         min(value) FILTER (is_training) OVER whole AS low,

@@ -56,7 +56,7 @@ def readable_path(spark: SparkSession, entry: Entry) -> str:
 
 
 def scan_folder(spark: SparkSession, root: str, listed: Sequence[Entry]) -> DataFrame:
-    """A row of `SCAN_SCHEMA` for each of the exports that `list_exports` found, or for its parts."""
+    """A row of `SCAN_SCHEMA` for each export that `list_exports` found, or for its parts."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     seen, missed = reader.load(filesystem.literal(root)), unseen_files(spark, listed)
     return seen if missed is None else seen.unionByName(missed)
@@ -74,13 +74,15 @@ def unseen_files(spark: SparkSession, listed: Sequence[Entry]) -> DataFrame | No
             filesystem.copy(spark, entry.path, filesystem.child(copies, str(number)))
     copy_no = F.substring_index("path", "/", -1).cast("long").alias("number")
     contents = spark.read.format("binaryFile").load(copies).select(copy_no, "content")
-    return without_content(spark, missed).drop("content").join(contents, "number", "left").drop("number")
+    files = without_content(spark, missed).drop("content")
+    return files.join(contents, "number", "left").drop("number")
 
 
 def without_content(spark: SparkSession, listed: Sequence[Entry]) -> DataFrame:
     """Rows of `SCAN_SCHEMA` whose ``content`` is null, each with its ``number`` in the list."""
     records = [entry._asdict() | {"number": number} for number, entry in enumerate(listed)]
-    return from_records(spark, records, "number LONG, path STRING, size LONG, modified LONG").select(
+    files = from_records(spark, records, "number LONG, path STRING, size LONG, modified LONG")
+    return files.select(
         "number",
         "path",
         F.timestamp_millis("modified").alias("modificationTime"),

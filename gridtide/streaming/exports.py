@@ -74,7 +74,8 @@ def _arriving_files(out: OutputFolder, source: str, batches: int) -> DataFrame:
     filesystem.make_folder(spark, missed_folder)
     if (missed := unseen_files(spark, list_exports(spark, source))) is not None:
         known = spark.read.schema(SCAN_SCHEMA).parquet(missed_folder)
-        missed.join(known, ["path", "modificationTime"], "anti").write.parquet(missed_folder, "append")
+        new = missed.join(known, ["path", "modificationTime"], "anti")
+        new.write.parquet(missed_folder, mode="append")
     reader = paced_reader(spark, source, batches).format("binaryFile").schema(SCAN_SCHEMA)
     seen = reader.option("recursiveFileLookup", True).load(str(source))
     unseen = spark.readStream.schema(SCAN_SCHEMA).parquet(missed_folder)

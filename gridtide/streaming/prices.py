@@ -118,7 +118,8 @@ def stream_movement_alerts(
         is_flat = F.col("label") == FLAT
         standing = alerts.lookup(current.select(*INTERVAL_KEY), before=batch)
         undone = moves.where(is_flat).join(standing, list(INTERVAL_KEY), "semi")
-        alerts.upsert(batch, moves.where(~is_flat).unionByName(undone).withColumn(WITHDRAWN, is_flat))
+        changes = moves.where(~is_flat).unionByName(undone)
+        alerts.upsert(batch, changes.withColumn(WITHDRAWN, is_flat))
 
     prices = price_stream(out, data_dir, BASKET_ZONES, batches).select(
         *INTERVAL_KEY, *DELIVERY_ORDER, snap_to_zero(row_mean(BASKET_ZONES)).alias("basket")

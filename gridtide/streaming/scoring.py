@@ -80,7 +80,7 @@ def stream_score_movements(
 def _revised_examples(hours: DataFrame) -> DataFrame:
     """The examples of each stretch, less the leading hours that were read only to fill frames."""
     keys = ["area_id", "stretch"]
-    lead_ins = hours.where(~F.col("is_affected")).groupBy(keys).agg(F.max("period").alias("lead_in"))
+    lead_ins = hours.where("NOT is_affected").groupBy(keys).agg(F.max("period").alias("lead_in"))
     grid = fill_grid(hours, keys, "period", HOUR).withColumn("grain", F.lit("hour"))
     examples = featured_series(grid, keys).rows().join(lead_ins, keys, "left")
     return examples.where(F.col("lead_in").isNull() | (F.col("period") > F.col("lead_in")))

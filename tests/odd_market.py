@@ -102,7 +102,7 @@ EXPORTS = [
     ("decimal_comma", "startless.csv", 'X [MWh]\n"0,5"\n'),
     ("decimal_comma", "physical_flows_3.csv", FLOW_EXPORT),
     ("refined", "refined_physical_flows_4.csv", FLOW_EXPORT),
-    ("refined", "mixed_units.csv", "A [€/MWh],B [MWh], A [$/MWh],C [€],D [€/MWh]\n1,50,9,70,-4\n-\n"),
+    ("refined", "units.csv", "A [€/MWh],B [MWh], A [$/MWh],C [€],D [€/MWh]\n1,50,9,70,-4\n-\n"),
 ]
 
 

@@ -173,7 +173,8 @@ def test_a_chained_table_can_be_loaded_by_dataset(spark, small_data, tmp_path):
 
 
 def test_csv_tables_match_columns_by_name_and_lose_no_cell(spark, tmp_path):
-    source = folder_of(tmp_path / "in", a='x;y;X\n"2;"q";9\n3\n', b='z,y\n1,"a,b"\n', c="x\n1,LOST\n")
+    files = {"a": 'x;y;X\n"2;"q";9\n3\n', "b": 'z,y\n1,"a,b"\n', "c": "x\n1,LOST\n"}
+    source = folder_of(tmp_path / "in", **files)
     rows = read_csv(spark, [f"{source}/a.csv", f"{source}/b.csv"]).select("x", "y", "z").collect()
     assert set(map(tuple, rows)) == {('"2', '"q"', None), ("3", None, None), (None, "a,b", "1")}
     with pytest.raises(Exception, match="c.csv has a broken line: 1,LOST"):

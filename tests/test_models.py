@@ -99,7 +99,8 @@ def test_ensemble_trains_from_finalized_tables_and_survives_a_reload(spark, medi
 def test_early_stopping_is_patient_and_still_fits_every_example(spark, odd_data, tmp_path):
     losses = [5, 4, 4.1, 3, 3.1, 3.2, 1]
     assert [EarlyStopping(patience).best_rounds(losses) for patience in (1, 2, 3)] == [2, 4, 7]
-    rows = forecasting.forecast_next_movement(spark, odd_data, tmp_path, rate=1, rounds=12, patience=1)
+    settings = {"rate": 1, "rounds": 12, "patience": 1}
+    rows = forecasting.forecast_next_movement(spark, odd_data, tmp_path, **settings)
     model = Classifier.load(spark, tmp_path / "model")
     assert model.n_fitted == rows.where("NOT is_test").count()
     assert model.boosters["a"].models[0].getNumTrees < 12
@@ -258,7 +259,8 @@ def test_the_price_forecast_beats_yesterday_and_survives_a_reload(spark, medium_
         JOIN latest_day_ahead_prices AS before USING (area_id)
         WHERE before.start_ts = today.start_ts - INTERVAL 1 DAY
             AND price + naive + grid_load + residual_load IS NOT NULL"""
-    assert_same_rows(rows.drop(columns="prediction"), run_sql(medium_data, self_contained(statement)))
+    expected = run_sql(medium_data, self_contained(statement))
+    assert_same_rows(rows.drop(columns="prediction"), expected)
     assert (rows["prediction"].notna() == rows["is_test"]).all()
     tested = rows.query("is_test")
     overall = pd.read_parquet(tmp_path / "metrics").query("area_id.isna()").iloc[0]
@@ -271,8 +273,8 @@ def test_the_price_forecast_beats_yesterday_and_survives_a_reload(spark, medium_
 
 
 def test_price_features_ignore_the_prices_of_their_own_and_later_days(spark, odd_data, tmp_path):
-    tables = odd_market.tables()
-    unknown = set(defined(odd_data, "typed_day_ahead_prices").query("start_ts >= '2024-07-01'").row_id)
+    tables, typed = odd_market.tables(), defined(odd_data, "typed_day_ahead_prices")
+    unknown = set(typed.query("start_ts >= '2024-07-01'")["row_id"])
     prices = [row for row in tables["day_ahead_prices"].to_pylist() if row["row_id"] not in unknown]
     earlier = odd_market.write_tables(
         tmp_path, tables | {"day_ahead_prices": pa.Table.from_pylist(prices)}

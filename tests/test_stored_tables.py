@@ -144,9 +144,10 @@ def test_daily_load_follows_a_year_that_grows_and_rewrites_only_touched_days(
     assert_same_rows(refresh_daily_load(spark, odd_data, tmp_path), expected)
 
     load = DailyLoadStore(OutputFolder(spark, tmp_path)).days.next_load()
-    late = rows.to_pylist()[0] | {"row_id": 10**6, "area_id": 1, "start_date": "2024-06-21 00:07:00"}
-    grown = pa.concat_tables([rows, pa.Table.from_pylist([late], rows.schema)])
+    late = {"row_id": 10**6, "area_id": 1, "start_date": "2024-06-21 00:07:00"}
+    grown = pa.Table.from_pylist([*rows.to_pylist(), rows.to_pylist()[0] | late])
     later = odd_market.write_tables(tmp_path / "later", {"actual_consumption": grown})
-    assert_same_rows(refresh_daily_load(spark, later, tmp_path), defined(later, "refresh_daily_load"))
+    expected = defined(later, "refresh_daily_load")
+    assert_same_rows(refresh_daily_load(spark, later, tmp_path), expected)
     new_loads = sorted((tmp_path / "days").glob("load-*"))[load:]
     assert [spark.read.parquet(str(folder)).count() for folder in new_loads] == [1]
