@@ -85,11 +85,13 @@ def holes(
     bounds = [F.max(name).alias(name) for name in ("_first", "_last", "_phase")]
     start = F.col("_piece") * _PIECE_STEPS
     every = F.sequence(F.greatest("_first", start), F.least("_last", start + _PIECE_STEPS - 1))
+    # On the keys of the aggregation, Spark would drop this shuffle and merge the few rows it has.
+    lot = F.xxhash64(*keys, "_piece")
     return (
         wanted.unionByName(present, allowMissingColumns=True)
         .groupBy(*keys, "_piece")
         .agg(F.collect_set("_step").alias("_present"), *bounds)
-        .repartition(shuffle_partitions(periods.sparkSession), *keys, "_piece")
+        .repartition(shuffle_partitions(periods.sparkSession), lot)
         .withColumn("_step", F.explode(F.array_except(every, "_present")))
         .select(*keys, from_seconds(F.col("_step") * step_seconds + F.col("_phase")).alias(period))
     )
