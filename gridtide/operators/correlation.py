@@ -1,12 +1,6 @@
-"""Pearson correlation between columns, in long form.
-
-Each row is expanded to one record per pair of *columns* and aggregated within its task, so only
-a few numbers per key and pair leave it. Unlike one aggregate expression per pair, the
-plan does not grow with the width of the table.
-"""
+"""Pearson correlation between columns, in long form."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +8,9 @@ from pyspark.sql import functions as F
 from gridtide.functions.arithmetic import row_count
 from gridtide.functions.moments import correlation, paired_moments
 from gridtide.functions.names import column, quoted
-from gridtide.operators.cleaning import computed_once
-from gridtide.operators.groups import attach, gathered
+from gridtide.operators.groups import attach
 from gridtide.operators.joins import COPIES
+from gridtide.operators.pair_moments import join_moments, table_moments
 from gridtide.sources.scratch import materialize
 
 TOP_COUNT = 10
@@ -66,24 +60,15 @@ def correlation_matrix(rows: DataFrame, keys: Sequence[str], names: Sequence[str
     Each pair uses the rows in which both are present. Without keys the whole matrix is returned
     even for an empty table.
     """
-    carried = [*keys, COPIES] if COPIES in rows.columns else keys
-    values = gathered(rows.select(*carried, computed_once({"_values": _as_array(names)})), keys)
-    if not keys:
-        blank = rows.sparkSession.range(1, numPartitions=1).select()
-        values = values.unionByName(blank, allowMissingColumns=True).fillna(0)
-    triangle = combinations_with_replacement(range(len(names)), 2)
-    index_pairs = ", ".join(f"struct({i} AS _i, {j} AS _j)" for i, j in triangle)
-    i, j, labels = F.col("_i"), F.col("_j"), F.lit(list(names))
-    pairs = values.selectExpr("*", f"inline(array({index_pairs}))").select(
-        *carried, i, j, F.get("_values", i).alias("x"), F.get("_values", j).alias("y")
-    )
-    corr = F.when(i == j, F.signum(correlation())).otherwise(correlation())
-    half = moments_by(pairs, [*keys, "_i", "_j"]).withColumn("corr", corr)
-    both_ways = F.array(
-        F.struct(labels[i].alias("a"), labels[j].alias("b")),
-        F.struct(labels[j].alias("a"), labels[i].alias("b")),
-    )
-    return half.select(*keys, F.inline(F.array_distinct(both_ways)), "n", "corr")
+    return _as_matrix(table_moments(rows, keys, names), keys, names)
+
+
+def join_correlation_matrix(
+    sides: Sequence[DataFrame], on: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """`correlation_matrix` of all other columns in the join of ``sides``, without building it."""
+    names = [name for side in sides for name in side.columns if name not in on]
+    return _as_matrix(join_moments(sides, on, keys), keys, names)
 
 
 def complete_case_matrix(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -133,5 +118,15 @@ def strength_rank(groups: Sequence[Column | str], tie_break: Sequence[str]) -> C
     return F.row_number().over(Window.partitionBy(*groups).orderBy(strength, *tie_break))
 
 
+def _as_matrix(moments: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    i, j, labels = F.col("i"), F.col("j"), F.lit(list(names))
+    corr = F.when(i == j, F.signum(correlation())).otherwise(correlation())
+    both_ways = F.array(
+        F.struct(labels[i].alias("a"), labels[j].alias("b")),
+        F.struct(labels[j].alias("a"), labels[i].alias("b")),
+    )
+    return moments.select(*keys, F.inline(F.array_distinct(both_ways)), "n", corr.alias("corr"))
+
+
 def _as_array(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")

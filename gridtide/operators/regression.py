@@ -23,7 +23,7 @@ def fit_lines(pairs: DataFrame, keys: Sequence[str], min_distinct_x: int = 0) ->
 
     Keys with fewer than ``min_distinct_x`` different x are left out.
     """
-    lines = moments_by(pairs, keys).withColumns({"slope": slope(), "intercept": intercept()})
+    lines = _with_line(moments_by(pairs, keys))
     if not min_distinct_x:
         return lines
     varieties = pairs.groupBy(*keys).agg(F.count_distinct("x").alias("_distinct"))
@@ -46,10 +46,13 @@ def along_lines(lines: DataFrame, points: int = BAND_POINTS) -> DataFrame:
     )
 
 
-def confidence_band(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's line with its analytic 95% band. It takes three pairs and a varying x."""
+def confidence_band(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From each key's `paired_moments`, its line with the analytic 95% band.
+
+    It takes three pairs and a varying x.
+    """
     n = F.col("n")
-    lines = fit_lines(pairs, keys).where((n >= 3) & F.col("slope").isNotNull())
+    lines = _with_line(moments).where((n >= 3) & F.col("slope").isNotNull())
     variance = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0)) / (n - 2)
     leverage = 1 / n + (F.col("x") - F.col("mean_x")) ** 2 / F.col("sxx")
     margin = _Z_95 * F.sqrt(variance * leverage)
@@ -125,3 +128,7 @@ def _eliminate(pivot: int, cells: Sequence[tuple[int, int]]) -> dict[str, Column
             reduced = F.col(_entry(i, j)) - F.col(_entry(i, pivot)) * ratio
             changes[_entry(i, j)] = ratio if i == pivot else reduced
     return changes
+
+
+def _with_line(moments: DataFrame) -> DataFrame:
+    return moments.withColumns({"slope": slope(), "intercept": intercept()})

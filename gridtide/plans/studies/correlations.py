@@ -10,9 +10,10 @@ from gridtide.operators.correlation import (
     TOP_COUNT,
     complete_case_matrix,
     correlation_matrix,
+    join_correlation_matrix,
     strength_rank,
 )
-from gridtide.operators.joins import COPIES, could_meet, join_counting_copies, with_suffixes
+from gridtide.operators.joins import could_meet, with_suffixes
 from gridtide.plans.datasets.quality import quarantine_times
 from gridtide.sources.catalog import HOME_ZONE, INTERVAL_KEY, Catalog, measures_of
 from gridtide.sources.outputs import OutputFolder
@@ -88,6 +89,5 @@ def _joined_matrix(catalog: Catalog, datasets: Sequence[str], keys: Sequence[str
     joinable = could_meet(catalog.typed(datasets[0], []), "start_ts")
     tables = {name: catalog.typed(name).where(joinable) for name in datasets}
     sides = {f"_{name}": t.select(*INTERVAL_KEY, *measures_of(t)) for name, t in tables.items()}
-    joined = join_counting_copies(with_suffixes(sides, INTERVAL_KEY), INTERVAL_KEY)
-    matrix = correlation_matrix(joined, keys, measures_of(joined.drop(COPIES)))
+    matrix = join_correlation_matrix(with_suffixes(sides, INTERVAL_KEY), INTERVAL_KEY, keys)
     return matrix.withColumnsRenamed(_AS_MEASURES)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtide.operators.bootstrap import bootstrap_band
 from gridtide.operators.joins import join_counting_copies
+from gridtide.operators.pair_moments import join_moments
 from gridtide.operators.regression import confidence_band
 from gridtide.operators.robust import fit_huber_lines
 from gridtide.sources.catalog import HOME_ZONE, INTERVAL_KEY, Catalog
@@ -12,7 +13,9 @@ from gridtide.sources.catalog import HOME_ZONE, INTERVAL_KEY, Catalog
 
 def flow_price_band(spark: SparkSession, data_dir: str, *, zone: str = HOME_ZONE) -> DataFrame:
     """Give each area's line of price on physical net export with its 95% band at 100 points."""
-    return confidence_band(_pairs(Catalog(spark, data_dir), "physical_flows", zone), ["area_id"])
+    sides = _sides(Catalog(spark, data_dir), "physical_flows", zone)
+    moments = join_moments(sides, INTERVAL_KEY, ["area_id"]).where("i < j")
+    return confidence_band(moments, ["area_id"])
 
 
 def bootstrap_exchange_band(
@@ -35,10 +38,12 @@ def robust_flow_price_fit(
 
 def _pairs(catalog: Catalog, flow_dataset: str, zone: str) -> DataFrame:
     """Net export (``x``) and price (``y``) wherever both exist for a start; repeats multiply."""
+    return join_counting_copies(_sides(catalog, flow_dataset, zone), INTERVAL_KEY)
 
+
+def _sides(catalog: Catalog, flow_dataset: str, zone: str) -> list[DataFrame]:
     def side(dataset: str, measure: str, axis: str) -> DataFrame:
         rows = catalog.timed(dataset, [measure]).dropna(subset=measure)
         return rows.select(*INTERVAL_KEY, F.col(measure).alias(axis))
 
-    sides = [side("day_ahead_prices", zone, "y"), side(flow_dataset, "net_export", "x")]
-    return join_counting_copies(sides, INTERVAL_KEY)
+    return [side(flow_dataset, "net_export", "x"), side("day_ahead_prices", zone, "y")]

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from gridtide.functions.movement import BASKET_ZONES
 from gridtide.operators import columns
 from gridtide.operators.cleaning import drop_empty_rows, drop_incomplete_rows, with_inferred_types
-from gridtide.operators.correlation import complete_case_matrix, correlation_matrix
+from gridtide.operators.correlation import (
+    complete_case_matrix,
+    correlation_matrix,
+    join_correlation_matrix,
+)
 from gridtide.operators.imputation import fill_and_scale, fill_with_medians, fill_with_modes
-from gridtide.operators.joins import join_counting_copies, join_on_time
+from gridtide.operators.joins import join_all, join_counting_copies, join_on_time
 from gridtide.operators.resampling import means_of, resample
 from gridtide.plans.movement.examples import examples_of
 from gridtide.sources.scratch import materialize
@@ -80,14 +84,36 @@ def test_join_suffixes_clashes_and_multiplies_repeats(spark):
 
 def test_copies_are_counted_instead_of_joined(spark):
     side = spark.range(300_000).selectExpr("least(id, 2) AS t", "double(least(id, 2)) AS x")
-    joined = join_counting_copies([side, side.selectExpr("t", "x * x AS y")], ["t"])
+    sides = [side, side.selectExpr("t", "x * x AS y")]
+    joined = join_counting_copies(sides, ["t"])
     assert sorted(values(joined, "copies")) == [1, 1, 299_998**2]
-    pair = correlation_matrix(joined, [], ["x", "y"]).where("a < b").first()
+    pair = join_correlation_matrix(sides, ["t"], []).where("a < b").first()
     covariance = np.cov([0, 1, 2], [0, 1, 4], fweights=[1, 1, 299_998**2])
     assert pair.n == 2 + 299_998**2
     assert pair.corr == pytest.approx(covariance[0, 1] / np.sqrt(covariance.diagonal().prod()))
 
 
+def test_corrections_are_correlated_without_pairing_them(spark):
+    def side(size: int, *values: str):
+        return spark.range(size).selectExpr("int(sqrt(id % 23)) AS t", *values)
+
+    sides = [
+        side(40, "sin(id) AS a", "if(id % 3 = 0, NULL, id) AS b"),
+        side(12, "if(id > 8, NULL, 1e6 + cos(id)) AS c", "0.1 AS flat"),
+        side(30, "if(id % 4 = 0, NULL, id % 23) AS d"),
+    ]
+    joined = frame(join_all(sides, ["t"])).drop(columns="t").astype(float)
+    matrix = frame(join_correlation_matrix(sides, ["t"], [])).set_index(["a", "b"])
+    for (a, b), found in matrix.iterrows():
+        assert found["n"] == (joined[a] + joined[b]).count()
+        expected = np.nan if "flat" in (a, b) else joined[a].corr(joined[b])
+        assert found["corr"] == pytest.approx(expected, abs=1e-8, nan_ok=True)
+
+    crowds = [spark.range(200_000).selectExpr("1 AS t", f"id AS {name}") for name in "xy"]
+    pair = join_correlation_matrix(crowds, ["t"], []).where("a < b").first()
+    assert (pair.n, pair.corr) == (200_000**2, pytest.approx(0, abs=1e-9))
+
+
 def test_resampling_fills_holes_of_any_length(spark):
     first, last = datetime(2023, 1, 1, 0, 10), datetime(2024, 1, 1)
     rows = table(spark, "t TIMESTAMP_NTZ, x DOUBLE", (first, 1), (first, 3), (last, 5), (None, 9))
