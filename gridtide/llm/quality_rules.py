@@ -167,7 +167,7 @@ def _broken_rule(line: Column, rules: QualityRules) -> Column:
     """The first of `LINE_RULES` that the line breaks; null for a sound or blank line."""
     n_words = count_matches(line, WORD)
     is_short = F.length(line) <= rules.max_notice_length
-    is_label = is_short & line.rlike(rf"(?i)^\W*+(?:{'|'.join(MENU_LABELS)})\W*+$")
+    is_label = is_short & line.rlike(rf"(?i)^\P{{L}}*+(?:{'|'.join(MENU_LABELS)})\P{{L}}*+$")
     is_menu = let(
         count_matches(line, _MENU_SEPARATOR),
         lambda n: (n >= 2) & (n_words - n <= rules.max_words_per_menu_entry * (n + 1)),

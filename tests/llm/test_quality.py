@@ -47,7 +47,7 @@ def test_lines_go_first_and_documents_only_if_they_lose_too_much(spark):
     # A made-up web page.
     clutter = "Home | News | About us\n» Sign in\nWe use cookies.\nBUY!! NOW$$$ here.\nno full stop"
     mention = f"{prose(0, 60)} The privacy policy came up too."
-    long, short = f"{mention}\n\n「そうです。」", prose(1, 10)
+    long, short = f"{mention}\n\n「そうです。」\nЭто menu дня.", prose(1, 10)
     pages = texts(spark, f"{clutter}\n{long}", f"{short}\n{clutter}", short)
     kept, rejected, untouched = apply_quality_rules(pages).orderBy("doc_id").collect()
     assert [kept[name] for name in REMOVED_LINES] == [2, 1, 2]
