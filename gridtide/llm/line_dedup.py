@@ -11,7 +11,7 @@ The groups are therefore exactly those that verifying every proposal would give.
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ MIN_SIMILARITY = 0.8
 _LINE_KEY = ("line_hash", "fingerprint")
 _PLACE = (*DOCUMENT_KEY, "line_no")
 _BYTES_AT_ONCE = 1 << 17
+_STRETCH_LETTERS = 4096
 
 _ASCII_MARKS_TO_SPACE = bytes(
     code if code > 127 or chr(code).isalnum() or chr(code) == "\n" else 32 for code in range(256)
@@ -50,9 +51,9 @@ def remove_duplicate_lines(
     """Add ``removed_lines``, their numbers from 0, and ``kept_text`` to every row.
 
     Two `normalised_lines` are linked if they are equal, or if their `line_fingerprints` differ in
-    at most ``max_distance`` bits and their `edit_distance` is at most ``1 - min_similarity`` of the
-    longer one. Of each connected group, the occurrence with the smallest ``doc_id`` and line number
-    stays, within a document as well as across documents. Kept lines are not altered.
+    at most ``max_distance`` bits and they `are_similar`. Of each connected group, the occurrence
+    with the smallest ``doc_id`` and line number stays, within a document as well as across
+    documents. Kept lines are not altered.
 
     Lines without a letter or digit always stay, so null and empty texts are unchanged. Rows that
     agree in id and text are one document and get equal results; a hash orders different texts of
@@ -101,6 +102,26 @@ def line_fingerprints(lines: list[list[bytes]]) -> np.ndarray:
     return majority_bits(hashes, np.fromiter(map(len, features), np.int64))
 
 
+def are_similar(one: str, other: str, min_similarity: float) -> bool:
+    """Whether the `edit_distance` is at most ``1 - min_similarity`` of the longer line.
+
+    Editing long lines stretch by stretch takes linear time and bounds the distance from above,
+    which settles nearly all near copies.
+    """
+    shorter, longer = sorted((len(one), len(other)))
+    allowed = longer - round(min_similarity * longer, 9)
+    if longer - shorter > allowed:
+        return False
+    n = longer // _STRETCH_LETTERS
+
+    def stretches(line: str) -> list[str]:
+        return [line[len(line) * at // n : len(line) * (at + 1) // n] for at in range(n)]
+
+    if n > 1 and sum(map(edit_distance, stretches(one), stretches(other))) <= allowed:
+        return True
+    return edit_distance(one, other) <= allowed
+
+
 def edit_distance(one: str, other: str) -> int:
     """The Levenshtein distance, by Myers's bit-parallel method (JACM 1999).
 
@@ -240,15 +261,10 @@ def _with_wording(lines: DataFrame, texts: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``a`` and ``b``, each with whether its lines are ``similar``."""
 
-    def is_similar(one: str, other: str) -> bool:
-        shorter, longer = sorted((len(one), len(other)))
-        needed = round(min_similarity * longer, 9)
-        return shorter >= needed and longer - edit_distance(one, other) >= needed
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [map(bytes.decode, each_text(batch[f"{end}_wording"])) for end in ("a", "b")]
-            verdicts = pa.array(map(is_similar, *sides), pa.bool_())
+            verdicts = pa.array(map(are_similar, *sides, repeat(min_similarity)), pa.bool_())
             yield batch.select(["a", "b"]).append_column("similar", verdicts)
 
     for end in ("a", "b"):

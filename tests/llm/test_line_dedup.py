@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridtide.llm.line_dedup import (
+    are_similar,
     edit_distance,
     line_fingerprints,
     normalised_lines,
@@ -48,6 +49,13 @@ def test_edit_distance_equals_the_full_table(one, other):
     assert edit_distance(one, other) == levenshtein(one, other)
 
 
+def test_very_long_lines_are_judged_by_their_true_distance():
+    line = prose(10, 100_000)
+    assert are_similar(line, edited(line, 0, 50_000, 99_999), 0.8)
+    assert are_similar(line[:20_000], line[2000:22_000], 0.8)
+    assert not are_similar(line[:20_000], line[2100:22_100], 0.8)
+
+
 @pytest.mark.parametrize("max_distance", [3, 5])
 def test_groups_equal_those_of_verifying_every_pair(spark, max_distance):
     # Reordered words keep the fingerprint but fail the edit test, which breaks the first forest.
