@@ -38,6 +38,7 @@ _STRETCH_LETTERS = 4096
 _ASCII_MARKS_TO_SPACE = bytes(
     code if code > 127 or chr(code).isalnum() or chr(code) == "\n" else 32 for code in range(256)
 )
+_DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
 # Latin-1, general and CJK punctuation; and Thai, kana and Han, which are written without spaces.
 _OTHER_MARKS = r"\x80-\xBF\N{EN QUAD}-\N{WORD JOINER}\N{IDEOGRAPHIC SPACE}-〃〈-】！-／：-＠"
 _UNSPACED = "ก-๛ぁ-ヿ㐀-鿿"
@@ -82,7 +83,8 @@ def remove_duplicate_lines(
 def normalised_lines(content: bytes) -> list[list[bytes]]:
     """The words of each line, lower-cased and without punctuation.
 
-    In scripts without spaces every character counts as a word.
+    In scripts without spaces every character counts as a word. Digits become 0 where they are at
+    most a fifth of the line, which equates notices that differ in a date but not rows of figures.
     """
     if content.isascii():
         content = content.lower()
@@ -92,7 +94,10 @@ def normalised_lines(content: bytes) -> list[list[bytes]]:
             content.decode(errors="replace").lower(),
         )
         content = spaced.encode()
-    return [line.split() for line in content.translate(_ASCII_MARKS_TO_SPACE).split(b"\n")]
+    lines = content.translate(_ASCII_MARKS_TO_SPACE).split(b"\n")
+    if content.translate(_DIGITS_TO_ZERO) != content:
+        lines = map(_without_stray_digits, lines)
+    return [line.split() for line in lines]
 
 
 def line_fingerprints(lines: list[list[bytes]]) -> np.ndarray:
@@ -147,6 +152,11 @@ def edit_distance(one: str, other: str) -> int:
     return len(shorter) + rises.bit_count() - falls.bit_count()
 
 
+def _without_stray_digits(line: bytes) -> bytes:
+    masked = b" ".join(line.translate(_DIGITS_TO_ZERO).split())
+    return masked if 5 * masked.count(b"0") <= len(masked) else line
+
+
 @stored_step
 def _removals(texts: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
     occurrences = stored(_occurrences(texts))

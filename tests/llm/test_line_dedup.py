@@ -77,3 +77,9 @@ def test_the_first_wording_stays_and_blank_lines_too(spark):
     pages = texts(spark, f"Café – open!\n---\n{line}", f"{edited(line, 7)}\n---\n\nCAFÉ, open\nNew")
     kept = values(remove_duplicate_lines(pages).orderBy("doc_id"), "kept_text")
     assert kept == [f"Café – open!\n---\n{line}", "---\n\nNew"]
+
+
+def test_dates_do_not_tell_lines_apart_but_figures_do():
+    notices = normalised_lines(b"Last changed in May 2023.\nlast changed in may 2024")
+    figures = normalised_lines(b"Total 1,204 77\nTotal 3,950 12")
+    assert notices[0] == notices[1] and figures[0] != figures[1]
