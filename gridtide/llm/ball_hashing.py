@@ -22,6 +22,8 @@ from gridtide.llm.batches import run_heads, whole_groups
 from gridtide.llm.components import EDGES, local_forest
 from gridtide.llm.expressions import constant_array
 from gridtide.llm.simhash import BITS, bounded_buckets
+from gridtide.llm.tables import stored_step
+from gridtide.session import shuffle_partitions
 
 MAX_BUCKET_VARIANTS = 2_000_000
 
@@ -30,6 +32,7 @@ MAX_BUCKET_VARIANTS = 2_000_000
 _WIDTHS = (0, 12, 18, 24, 32, 40, 48, 56)
 
 
+@stored_step
 def links_within(
     fingerprints: DataFrame, max_distance: int, max_bucket_variants: int = MAX_BUCKET_VARIANTS
 ) -> DataFrame:
@@ -39,10 +42,15 @@ def links_within(
     and has no effect on the components.
     """
     radius = (max_distance + 1) // 2
-    splits = [partial(_vary, low=low, high=high, radius=radius) for low, high in pairwise(_WIDTHS)]
-    whole_balls = fingerprints.select(F.lit(1).cast("long").alias("bucket"), "fingerprint")
-    packed = bounded_buckets(whole_balls, splits, max_bucket_variants)
     rows_at_once = max(1, max_bucket_variants // _ball_size(BITS, radius))
+    # Levels at which even the average bucket would be overloaded are skipped.
+    n_prints = fingerprints.count()
+    widths = [width for width in _WIDTHS if not width or n_prints >> width < rows_at_once]
+    splits = [partial(_vary, low=low, high=high, radius=radius) for low, high in pairwise(widths)]
+    # Fingerprints take so few bytes that a scan would leave their expansion to a few tasks.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    whole_balls = spread.select(F.lit(1).cast("long").alias("bucket"), "fingerprint")
+    packed = bounded_buckets(whole_balls, splits, max_bucket_variants)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ball = np.array(_flips(0, BITS, radius), np.uint64)
