@@ -70,7 +70,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_count_report(
     spark: SparkSession, data_dir: str, *, model_path: str | None = None
 ) -> DataFrame:
-    """Count each document's tokens under a unigram vocabulary.
+    """Count each document's tokens under a unigram vocabulary, beside the model's own count.
 
     The default model is `DEFAULT_TOKENIZER` in the folder that ``TOKENIZER_DIR`` names.
     """
@@ -79,8 +79,8 @@ def token_count_report(
             raise ValueError("Give a model path, or set TOKENIZER_DIR")
         model_path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     n_bytes = F.octet_length(text()).cast("long").alias("n_bytes")
-    counted = count_tokens(read_documents(spark, data_dir), model_path)
-    return counted.select("doc_id", "n_tokens", n_bytes)
+    counted = count_tokens(read_documents(spark, data_dir), model_path, checked=True)
+    return counted.select("doc_id", "n_tokens", "n_model_tokens", n_bytes)
 
 
 def quality_score_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ backtracking. Words repeat, so a task remembers their counts. Nothing is shuffle
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from heapq import merge
 from operator import itemgetter
 from pathlib import Path
@@ -20,28 +20,49 @@ from sentencepiece import SentencePieceProcessor
 
 from gridtide.llm.batches import each_text
 from gridtide.llm.expressions import text
-from gridtide.llm.tables import with_computed
+from gridtide.llm.tables import with_fields
 
 MAX_MODEL_BYTES = 64 << 20
 
 # SentencePiece writes a space as "▁", and scores an unknown character this far below every piece.
 _WORD = re.compile("▁+[^▁]*|[^▁]+")
 _UNKNOWN_PENALTY = 10.0
+# Appended to a model file, this protocol buffer field turns off the normalizer's settings
+# add_dummy_prefix and remove_extra_whitespaces.
+_SPACES_AS_GIVEN = bytes.fromhex("1a04 1800 2000")
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 
 
-class UnigramCounter(dict):
-    """Counts the pieces of the best segmentation of normalised text; maps words to their counts.
+class _Remembered(dict):
+    """Maps words to their counts, keeping a bounded number of them."""
+
+    def __init__(self, count_word: Callable[[str], int]):
+        super().__init__()
+        self._count_word = count_word
+
+    def total(self, words: list[str]) -> int:
+        return sum(map(self.__getitem__, words))
+
+    def __missing__(self, word: str) -> int:
+        n_tokens = self._count_word(word)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = n_tokens
+        return n_tokens
+
+
+class UnigramCounter:
+    """Counts the pieces of the best segmentation of normalised text.
 
     Of equal scores, the path whose last piece is longest wins, at every position. A character that
     is no piece may be unknown. With ``byte_fallback`` it costs a token for each UTF-8 byte;
-    without, a run of such characters costs one. Scores add up in double precision, word by word.
+    without, a run of such characters costs one. Scores add up in double precision.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
-        super().__init__()
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score))
@@ -61,21 +82,12 @@ class UnigramCounter(dict):
         scores = {piece: score for piece, score, special in listed if not special}
         return cls(scores, byte_fallback=any(map(model.is_byte, ids)))
 
-    def count(self, normalised: str) -> int:
-        """The number of tokens. Words are counted apart unless some token could join two."""
-        if self._joins_words:
-            return self._viterbi(normalised)
-        return sum(map(self.__getitem__, _WORD.findall(normalised)))
+    def words(self, normalised: str) -> list[str]:
+        """Parts that can be counted apart: the words, unless some token could join two."""
+        return [normalised] if self._joins_words else _WORD.findall(normalised)
 
-    def __missing__(self, word: str) -> int:
-        n_tokens = self._viterbi(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = n_tokens
-        return n_tokens
-
-    def _viterbi(self, word: str) -> int:
+    def count(self, word: str) -> int:
+        """The number of tokens of a word, or of any longer text."""
         # Matches come by their end, the longest first, so only a higher score may replace a path.
         matches = self._pieces.iter(word)
         if not self._letters.issuperset(word):
@@ -105,13 +117,16 @@ class UnigramCounter(dict):
         return merge(matches, unknown, key=itemgetter(0))
 
 
-def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
+def count_tokens(docs: DataFrame, model_path: str, *, checked: bool = False) -> DataFrame:
     """Add ``n_tokens`` to every row, by the SentencePiece model file at ``model_path``.
 
     Texts are normalised as the model says, and its pieces and scores are read as a unigram
-    vocabulary; see `UnigramCounter`. A model that was trained by merging pairs is thus segmented by
-    score, not by its merges. No start or end token is counted. The file need only be readable where
-    the job is submitted, and may be up to `MAX_MODEL_BYTES` long.
+    vocabulary; see `UnigramCounter`. No start or end token is counted. The file need only be
+    readable where the job is submitted, and may be up to `MAX_MODEL_BYTES` long.
+
+    With ``checked``, ``n_model_tokens`` is what SentencePiece itself counts. For a unigram model
+    that confirms ``n_tokens``. For one trained by merging pairs it tells how far segmenting by
+    score departs from the merges.
 
     Null and empty texts have 0 tokens. Rows are counted alone and whole, so repeated rows get equal
     counts, ids may be null, and no rows give no rows.
@@ -120,13 +135,22 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is larger than {MAX_MODEL_BYTES} bytes")
     shared = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    names = ["n_tokens", "n_model_tokens"] if checked else ["n_tokens"]
 
-    @F.arrow_udf("long")
+    @F.arrow_udf(", ".join(f"{name} LONG" for name in names))
     def viterbi_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = SentencePieceProcessor(model_proto=shared.value)
-        counter = UnigramCounter.of_model(model)
+        of_words = SentencePieceProcessor(model_proto=shared.value + _SPACES_AS_GIVEN)
+        unigram = UnigramCounter.of_model(model)
+        counters = [_Remembered(unigram.count)]
+        if checked:
+            counters.append(_Remembered(lambda word: len(of_words.encode(word))))
+
+        def count(content: bytes) -> list[int]:
+            words = unigram.words(model.normalize(content.decode(errors="replace")))
+            return [counter.total(words) for counter in counters]
+
         for batch in batches:
-            texts = (content.decode(errors="replace") for content in each_text(batch))
-            yield pa.array(map(counter.count, map(model.normalize, texts)), pa.int64())
+            yield pa.StructArray.from_arrays(list(zip(*map(count, each_text(batch)))), names)
 
-    return with_computed(docs, {"n_tokens": viterbi_counts(text())})
+    return with_fields(docs, viterbi_counts(text()), names)

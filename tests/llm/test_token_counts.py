@@ -1,6 +1,8 @@
 """Token counts against a full unigram tokenizer with the same vocabulary."""
 
 import os
+import random
+import struct
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +12,7 @@ from tokenizers.models import Unigram
 
 from gridtide.llm.queries import DEFAULT_TOKENIZER, read_documents, token_count_report
 from gridtide.llm.token_counts import UnigramCounter, count_tokens
-from tests.llm.corpus import documents
+from tests.llm.corpus import ARTICLE, documents
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,8 @@ def tokenize(model_path):
 def test_ties_and_unknown_letters_go_as_in_the_tokenizer(scores, text, byte_fallback):
     specials = ["<unk>", *(f"<0x{byte:02X}>" for byte in range(256))]
     unigram = Unigram([*((piece, 0.0) for piece in specials), *scores.items()], 0, byte_fallback)
-    assert UnigramCounter(scores, byte_fallback).count(text) == len(unigram.tokenize(text))
+    counter = UnigramCounter(scores, byte_fallback)
+    assert sum(map(counter.count, counter.words(text))) == len(unigram.tokenize(text))
 
 
 def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
@@ -44,8 +47,30 @@ def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
 
 
 def test_odd_documents(spark, model_path, tokenize):
-    for row in count_tokens(documents(spark), model_path).collect():
+    model = SentencePieceProcessor(model_file=model_path)
+    for row in count_tokens(documents(spark), model_path, checked=True).collect():
         assert row.n_tokens == len(tokenize(row.text))
+        assert row.n_model_tokens == len(model.encode(row.text or ""))
+
+
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_a_unigram_model_gets_the_counts_of_sentencepiece(spark, tmp_path, byte_fallback):
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(spelling: str, score: float, kind: int) -> bytes:
+        scored = b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        return field(1, field(1, spelling.encode()) + scored)
+
+    # A made-up vocabulary with many ties, written as a model file in protocol buffer encoding.
+    draw, sample = random.Random(0), ARTICLE.replace(" ", "▁")
+    spellings = {sample[at : at + draw.randint(1, 5)] for at in range(1500)}
+    pieces = [piece("<unk>", 0, 2), *(piece(s, -draw.randint(1, 4), 1) for s in sorted(spellings))]
+    pieces += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256) if byte_fallback]
+    unigram_settings = field(2, bytes([0x18, 1, 0x98, 2, byte_fallback]))
+    (tmp_path / "unigram.model").write_bytes(b"".join(pieces) + unigram_settings)
+    counted = count_tokens(documents(spark), tmp_path / "unigram.model", checked=True).collect()
+    assert [row.n_tokens for row in counted] == [row.n_model_tokens for row in counted]
 
 
 def test_the_report_counts_every_document(spark, small_data, tokenize):
