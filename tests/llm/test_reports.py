@@ -20,7 +20,7 @@ from gridtide.llm.sharding import assign_shards
 from gridtide.llm.substring_dedup import remove_repeated_passages
 from gridtide.llm.token_counts import count_tokens
 from tests.llm.corpus import ALL_ROWS, CLASHING, ROWS, bag, documents, words
-from tests.support import assert_same_rows, assert_scalable, checked_plans, defined, frame
+from tests.support import assert_same_rows, assert_scalable, defined, frame, side_by_side
 
 REPORTS = queries.all_reports()
 OPERATORS = {
@@ -39,18 +39,30 @@ OPERATORS = {
 }
 
 
+@pytest.fixture(scope="module")
+def empty_reports(request, spark, empty_corpus):
+    def run(name):
+        arguments = vars(build_parser(REPORTS).parse_args([name, empty_corpus]))
+        report, _ = arguments.pop("job"), arguments.pop("result")
+        return report(spark, **arguments).collect()
+
+    return side_by_side(request, run)
+
+
+@pytest.fixture(scope="module")
+def clashing_runs(request, spark):
+    docs = documents(spark).withColumns(dict.fromkeys(CLASHING, F.lit(b"mine")))
+    return side_by_side(request, lambda name: OPERATORS[name](docs))
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_documents_give_no_rows(spark, empty_corpus, name):
-    arguments = vars(build_parser(REPORTS).parse_args([name, empty_corpus]))
-    report, _ = arguments.pop("job"), arguments.pop("result")
-    assert report(spark, **arguments).collect() == []
+def test_no_documents_give_no_rows(empty_reports, name):
+    assert empty_reports[name].result() == []
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_extra_columns_are_carried_along_or_replaced(spark, name):
-    docs = documents(spark).withColumns(dict.fromkeys(CLASHING, F.lit(b"mine")))
-    with checked_plans():
-        result = OPERATORS[name](docs)
+def test_extra_columns_are_carried_along_or_replaced(clashing_runs, name):
+    result = clashing_runs[name].result()
     assert_scalable(result)
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     carried = [column for column, kind in result.dtypes if kind == "binary"]
