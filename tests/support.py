@@ -1,6 +1,7 @@
 """Comparing results with SQL definitions and with each other."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -59,6 +60,17 @@ def checked_plans() -> Iterator[None]:
         yield
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """``run`` for the ``name`` of each selected test of a fixture, with `checked_plans`.
+
+    Tiny jobs mostly wait, so several run at a time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with checked_plans(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def run_sql(data_dir: str, statement: str) -> pd.DataFrame:
     """A DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

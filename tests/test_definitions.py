@@ -1,13 +1,13 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from gridtide.definitions import has_definition
 from gridtide.jobs import all_jobs
 from gridtide.session import MAX_GROUP_ROWS
-from tests.support import assert_same_rows, assert_scalable, checked_plans, defined, frame
+from tests.support import assert_same_rows, assert_scalable, defined, frame, side_by_side
 
 JOBS = all_jobs()
 
@@ -15,17 +15,14 @@ pytestmark = pytest.mark.parametrize("name", sorted(filter(has_definition, JOBS)
 
 
 def run_selected_jobs(request, spark, data_dir) -> dict[str, Future]:
-    """The rows of each job under test. Tiny jobs mostly wait, so they run side by side."""
+    """The rows of each job under test."""
 
     def run(name):
         result = JOBS[name](spark, data_dir)
         assert_scalable(result)
         return frame(result)
 
-    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
-    with checked_plans(), ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in names}
+    return side_by_side(request, run)
 
 
 @pytest.fixture(scope="module")

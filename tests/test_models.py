@@ -21,7 +21,7 @@ from gridtide.plans.prices.forecast import PriceModel, forecast_day_ahead_prices
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import OutputFolder
 from tests import odd_market
-from tests.support import assert_same_rows, defined, frame, run_sql, table, values
+from tests.support import assert_same_rows, defined, frame, run_sql, side_by_side, table, values
 
 KEY = ["area_id", "period"]
 UNDEFINED_JOBS = {
@@ -41,9 +41,14 @@ def accuracy(rows, truth="label", prediction="prediction"):
     return (rows[truth] == rows[prediction]).mean()
 
 
+@pytest.fixture(scope="module")
+def runs_on_nothing(request, spark, empty_data):
+    return side_by_side(request, lambda name: frame(UNDEFINED_JOBS[name](spark, empty_data)))
+
+
 @pytest.mark.parametrize("name", UNDEFINED_JOBS)
-def test_empty_tables_give_no_numbers_and_no_error(spark, empty_data, name):
-    result = frame(UNDEFINED_JOBS[name](spark, empty_data))
+def test_empty_tables_give_no_numbers_and_no_error(runs_on_nothing, name):
+    result = runs_on_nothing[name].result()
     assert result.select_dtypes("float").drop(columns="rate", errors="ignore").isna().all(axis=None)
 
 
@@ -179,7 +184,7 @@ def test_only_the_price_change_matters(spark, medium_data, hours):
 
 
 def test_forecast_is_tested_on_later_hours(spark, medium_data, hours, tmp_path):
-    rows = frame(forecasting.forecast_next_movement(spark, medium_data, tmp_path))
+    rows = frame(forecasting.forecast_next_movement(spark, medium_data, tmp_path, rounds=20))
     expected = hours.dropna(subset="target").astype({"target": "int32"})
     cut = sorted(expected["period"])[-(-4 * len(expected) // 5) - 1]
     expected = expected.assign(is_test=expected["period"] > cut)[[*KEY, "target", "is_test"]]
@@ -194,9 +199,8 @@ def test_backtest_learns_only_from_the_past_and_keeps_finished_folds(
     spark, medium_data, hours, tmp_path, monkeypatch
 ):
     starts = ["2020-01-01", "2024-01-01", "2024-10-01"]
-    rows = frame(
-        forecasting.walk_forward_backtest(spark, medium_data, tmp_path, fold_starts=starts)
-    )
+    settings = {"fold_starts": starts, "rounds": 10}
+    rows = frame(forecasting.walk_forward_backtest(spark, medium_data, tmp_path, **settings))
     answered_at = hours.dropna(subset="target")["period"] + pd.Timedelta(hours=1)
     assert len(rows) == len(answered_at)
     for (_, fold), start in zip(rows.groupby("fold"), starts, strict=True):
@@ -208,10 +212,10 @@ def test_backtest_learns_only_from_the_past_and_keeps_finished_folds(
 
     monkeypatch.delattr(Classifier, "train")
     assert_same_rows(
-        forecasting.walk_forward_backtest(spark, medium_data, tmp_path, fold_starts=starts), rows
+        forecasting.walk_forward_backtest(spark, medium_data, tmp_path, **settings), rows
     )
     with pytest.raises(AttributeError, match="train"):
-        forecasting.walk_forward_backtest(spark, medium_data, tmp_path, fold_starts=starts, depth=2)
+        forecasting.walk_forward_backtest(spark, medium_data, tmp_path, **settings, depth=2)
 
 
 def test_boosting_resumes_and_stops_when_the_gain_ends(spark, odd_data, tmp_path):
