@@ -1,8 +1,9 @@
 """From raw documents to shuffled training shards.
 
 Each of `STAGES` takes the session, the documents that the stage before kept, and the data folder.
-All but the last return the columns that they were given. Texts are read whole, however long, and
-no rows give no rows; each stage says what becomes of null, empty and repeated rows.
+All but the last return the columns that they were given, whatever those are called. Texts are read
+whole, however long, and no rows give no rows; each stage says what becomes of null, empty and
+repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,8 +1,7 @@
 """Operators that turn a text corpus into training data for language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``; any other columns are carried
-along. An operator that adds a column replaces an input column of the same name. Nothing else in
-the library depends on this package.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Working columns never disturb
+its other columns, whatever they are called. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -64,7 +64,8 @@ def find_contamination(
 
     A null text has no words, as a document and as an item, and its ``clean_text`` is null. An item
     without an id is found but not listed. Rows are searched alone and whole, so repeated rows get
-    equal findings. An empty benchmark contaminates nothing, and no rows give no rows.
+    equal findings. An empty benchmark contaminates nothing, and no rows give no rows. Input columns
+    named like the added ones are replaced.
     """
     spans, items = F.array().cast(_SPANS), F.array().cast("ARRAY<STRING>")
     name = spare_name(docs, "_found")

@@ -58,7 +58,8 @@ def remove_duplicate_lines(
 
     Lines without a letter or digit always stay, so null and empty texts are unchanged. Rows that
     agree in id and text are one document and get equal results; a hash orders different texts of
-    one id. Rows without an id neither lose nor cause anything. No rows give no rows.
+    one id. Rows without an id neither lose nor cause anything. No rows give no rows. Lines of any
+    length are compared whole. Input columns named like the added ones are replaced.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text().alias("text"))
     removed = F.col("removed_lines")

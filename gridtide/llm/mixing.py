@@ -51,7 +51,7 @@ def plan_mix(
 
     The null source is a source. A null size is 0, and a row of size 0 gets no copy. Repeated rows
     are decided one by one. The result depends on the rows and the seed, not on their order or
-    partitioning. No rows give no rows.
+    partitioning. No rows give no rows. Input columns named like the added ones are replaced.
     """
     if fan_in < 2:
         raise ValueError("A node of the tree needs at least two children")

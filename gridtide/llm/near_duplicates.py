@@ -35,6 +35,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to. Null and wordless texts have the
     fingerprint 0 and link like any other. Repeated rows stay repeated. A row without an id links
     too, and its ``component_id`` is null only if its whole group has no id. No rows give no rows.
+    Texts of any length are hashed whole, a bit set in exactly half the hashes is 0, and other
+    columns are ignored.
     """
     members, firsts = _groups(docs, shingle_words, max_distance)
     names = firsts.select("group", F.col("doc_id").alias("component_id"))

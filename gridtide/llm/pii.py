@@ -91,7 +91,8 @@ def find_personal_data(
     the end excluded, and spans of different kinds may overlap.
 
     Null and empty texts have no spans. Rows are searched alone and whole, so repeated rows get
-    equal spans, ids may be null, and no rows give no rows.
+    equal spans, ids may be null, and no rows give no rows. An input column called ``spans`` is
+    replaced.
     """
     candidates = _voted_candidates()
     model = model or _fit(docs, candidates)

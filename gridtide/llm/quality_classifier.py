@@ -88,7 +88,8 @@ def classify_quality(
 
     A null text is scored as an empty one. Null labels and labels without a document are ignored,
     and several for one id are averaged. Repeated rows get equal scores; rows without an id are
-    scored but not learnt from. Without labels every score is 0.5, and no rows give no rows.
+    scored but not learnt from. Without labels every score is 0.5, and no rows give no rows. Texts
+    of any length are measured whole, and other columns are ignored.
     """
     described = stored(docs.select("doc_id", document_statistics(text()).alias("statistics")))
     known = stored(labels.groupBy("doc_id").agg(F.avg("label").alias("label")))

@@ -66,7 +66,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     went. A document is ``kept`` unless it failed outright or lost too much.
 
     A null text is an empty one: all counts are 0 and it is not kept. Rows are judged alone and
-    whole, so repeated rows get equal findings, ids may be null, and no rows give no rows.
+    whole, so repeated rows get equal findings, ids may be null, and no rows give no rows. Input
+    columns named like the added ones are replaced.
     """
 
     def verdict(measures: Column, lines: Column) -> Column:

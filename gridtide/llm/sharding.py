@@ -64,8 +64,9 @@ def assign_shards(docs: DataFrame, n_shards: int, *, seed: int = DEFAULT_SEED) -
 
     A row's place is ``slot * n_shards + shard``, so the shards' counts are at most one apart. Rows
     are numbered by ``doc_id``, null first, then by a hash of all columns: the result does not
-    depend on how the input is ordered or partitioned. Every row gets a place of its own, whether
-    it is repeated or has no text. With fewer rows than shards, the last shards stay empty.
+    depend on how the input is ordered or partitioned. Every row gets a place of its own, whether it
+    is repeated or has no text. With fewer rows than shards, the last shards stay empty. No rows
+    give no rows. Input columns named like the added ones are replaced.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

@@ -75,9 +75,10 @@ def remove_repeated_passages(
     white space that followed it. The two other parameters only affect the cost: longer anchors are
     more numerous, but shared by chance less often.
 
-    Null, empty and short texts lose nothing, and neither does a text that only repeats itself.
-    Rows with the same id remove nothing from each other, and equal rows get equal results. Rows
-    without an id neither lose nor cause anything. No rows give no rows.
+    Null, empty and short texts lose nothing, and neither does a text that only repeats itself. Rows
+    with the same id remove nothing from each other, and equal rows get equal results. Rows without
+    an id neither lose nor cause anything. No rows give no rows. Texts of any length are searched
+    whole. Input columns named like the added ones are replaced.
     """
     winnowing = _Winnowing(min_words, min(anchor_words, min_words))
     texts = docs.where(F.col("doc_id").isNotNull()).select(

@@ -129,7 +129,8 @@ def count_tokens(docs: DataFrame, model_path: str, *, checked: bool = False) ->
     score departs from the merges.
 
     Null and empty texts have 0 tokens. Rows are counted alone and whole, so repeated rows get equal
-    counts, ids may be null, and no rows give no rows.
+    counts, ids may be null, and no rows give no rows. Input columns named like the added ones are
+    replaced.
     """
     path = Path(model_path)
     if path.stat().st_size > MAX_MODEL_BYTES:
