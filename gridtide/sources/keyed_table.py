@@ -22,7 +22,7 @@ from gridtide.sources.outputs import OutputFolder
 
 WITHDRAWN = "_withdrawn"
 
-# After this many loads the whole table is rewritten as a snapshot, from which reads then start.
+# After this many loads, the months that they touched are rewritten as a snapshot.
 SNAPSHOT_EVERY = 50
 
 _DESCRIPTION = "_table.json"
@@ -66,7 +66,7 @@ class KeyedTable:
 
     def next_load(self) -> int:
         """The number after that of the last finished load."""
-        return max((load + 1 for load, _ in self._live_folders()), default=0)
+        return max((load + 1 for load, _, _ in self._live_folders()), default=0)
 
     def upsert(self, load: int, rows: DataFrame) -> DataFrame:
         """Store one row per changed key and return them as stored.
@@ -77,8 +77,11 @@ class KeyedTable:
             filesystem.write_note(
                 self.spark, filesystem.child(self.path, _DESCRIPTION), self._description
             )
-        if len(self._live_folders(load)) >= SNAPSHOT_EVERY:
-            self._write("snapshot", load - 1, self.read(before=load))
+        loads = [folder for _, kind, folder in self._live_folders(load) if kind == "load"]
+        if len(loads) + 1 >= SNAPSHOT_EVERY:
+            touched = self._scan(self._paths(load, set().union(*map(self._months, loads))))
+            # Withdrawals stay, or a month left empty would show its older snapshot again.
+            self._write("snapshot", load - 1, keep_latest(touched, self.keys, ["_load"]))
         return self._scan([self._write("load", load, rows)]).select(*self.columns)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -108,19 +111,24 @@ class KeyedTable:
         return newest.where(~F.col(WITHDRAWN)).select(*self.columns)
 
     def _history(self, before: int | None, within: DataFrame | None = None) -> DataFrame:
-        folders = [folder for _, folder in self._live_folders(before)]
-        if within is None or not folders:
-            return self._scan(folders)
+        if within is None or before == 0:
+            return self._scan(self._paths(before))
         months = within.select(month_start(F.col(self.time)).cast("string")).distinct().collect()
-        wanted = {f"{_MONTH}={month}" for (month,) in months}
-        return self._scan([path for folder in folders for path in self._parts(folder, wanted)])
-
-    def _parts(self, folder: str, wanted: set[str]) -> list[str]:
-        """The wanted months that a folder has; the folder itself if that is all of them."""
-        held = {name for name in filesystem.names_in(self.spark, folder) if name.startswith(_MONTH)}
-        if held <= wanted:
-            return [folder]
-        return [filesystem.child(folder, name) for name in sorted(held & wanted)]
+        return self._scan(self._paths(before, {f"{_MONTH}={month}" for (month,) in months}))
+
+    def _paths(self, before: int | None, wanted: set[str] | None = None) -> list[str]:
+        """Where the ``wanted`` months, or all, lie: in recent loads and their newest snapshot."""
+        paths, compacted = [], set()
+        for _, kind, folder in self._live_folders(before):
+            held = self._months(folder)
+            needed = (held if wanted is None else held & wanted) - compacted
+            paths += [folder] if needed == held else [filesystem.child(folder, n) for n in needed]
+            if kind == "snapshot":
+                compacted |= held
+        return paths
+
+    def _months(self, folder: str) -> set[str]:
+        return {name for name in filesystem.names_in(self.spark, folder) if name.startswith(_MONTH)}
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if folders:
@@ -144,15 +152,16 @@ class KeyedTable:
         writer.options(**filesystem.WHOLE_OVERWRITE).parquet(folder, mode="overwrite")
         return folder
 
-    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The finished folders that make up the table, from the newest back to a snapshot."""
+    def _live_folders(self, before: int | None = None) -> list[tuple[int, str, str]]:
+        """Number, kind and path of the loads since the last snapshot, then of the snapshots."""
         matches = filter(None, map(_FOLDER.fullmatch, filesystem.names_in(self.spark, self.path)))
-        live = []
+        live, is_compacted = [], False
         for load, kind, name in sorted(((int(m[2]), m[1], m[0]) for m in matches), reverse=True):
             folder = filesystem.child(self.path, name)
-            is_wanted = before is None or load < before
+            is_wanted = (before is None or load < before) and not (is_compacted and kind == "load")
             if is_wanted and filesystem.is_complete(self.spark, folder):
-                live.append((load, folder))
-                if kind == "snapshot":
+                live.append((load, kind, folder))
+                is_compacted = kind == "snapshot"
+                if is_compacted and not self.time:
                     break
         return live

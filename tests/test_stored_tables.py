@@ -72,6 +72,15 @@ def test_snapshots_bound_the_folders_that_a_read_opens(spark, stored, monkeypatc
     assert len({Path(name).parent for name in stored.read().inputFiles()}) <= 3
 
 
+def test_a_snapshot_rewrites_only_the_months_that_changed(spark, stored, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
+    stored.upsert(0, table(spark, SCHEMA, (1, DAY, "a"), (2, date(2023, 5, 5), "old")))
+    stored.upsert(1, table(spark, f"{SCHEMA}, {WITHDRAWN} BOOLEAN", (1, DAY, None, True)))
+    stored.upsert(2, table(spark, SCHEMA, (3, date(2025, 1, 1), "new")))
+    assert contents(stored.read()) == {2: "old", 3: "new"}
+    assert len(list(Path(stored.path).glob("snapshot-*1/stored_month=*"))) == 1
+
+
 def test_a_note_can_be_replaced_and_a_partial_one_is_absent(spark, tmp_path):
     out = OutputFolder(spark, tmp_path)
     out.write_note("progress", {"rows": 1})
