@@ -7,9 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.arithmetic import constant_array
+
 # How many equal rows a row stands for.
 COPIES = "copies"
 
+_MASK_LOTS = 1024
+
 
 def join_on_time(
     first: DataFrame, others: Mapping[str, DataFrame], on: Sequence[str]
@@ -55,15 +59,22 @@ def join_counting_copies(tables: Iterable[DataFrame], on: Sequence[str]) -> Data
     return joined.withColumn(COPIES, math.prod(map(F.col, counted))).drop(*counted)
 
 
-def could_meet(coarse: DataFrame, time: str) -> Column:
-    """A condition that holds for every time which equals one in ``coarse``.
+def could_meet(coarse: DataFrame, key: str, time: str) -> Column:
+    """A condition that holds for every key and time which equal those of a row in ``coarse``.
 
     It tests three bit masks: of the minutes, hours and days of the month that occur there.
     Against an hourly table it drops three quarter-hours in four before they are parsed or
-    shuffled, without assuming anything about the table's grain.
+    shuffled, without assuming anything about the table's grain. Keys are hashed into a fixed
+    number of lots with masks of their own, so a stray time weakens the test for few others.
     """
+    lot = F.pmod(F.hash(F.col(key).cast("long")), _MASK_LOTS)
     fields = [F.minute(time), F.hour(time), F.dayofmonth(time)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), field) for field in fields]
-    masks = coarse.agg(*map(F.bit_or, bits)).first()
-    minute, hour, day = (bit.bitwiseAND(mask or 0) != 0 for bit, mask in zip(bits, masks))
+    masks = [[0] * len(bits)] * _MASK_LOTS
+    for number, *found in coarse.groupBy(lot).agg(*map(F.bit_or, bits)).collect():
+        masks[number] = [mask or 0 for mask in found]
+    minute, hour, day = (
+        bit.bitwiseAND(constant_array(by_lot, "long")[lot]) != 0
+        for bit, by_lot in zip(bits, zip(*masks))
+    )
     return minute & hour & day

@@ -105,7 +105,7 @@ def _beside_price(catalog: Catalog, zone: str, measures: Mapping[str, Sequence[s
 
     Choosing the latest rows partitions each table by area and start, which the joins reuse.
     """
-    on_the_hour = could_meet(catalog.typed("day_ahead_prices", []), "start_ts")
+    on_the_hour = could_meet(catalog.typed("day_ahead_prices", []), *INTERVAL_KEY)
     others = {
         f"_{dataset}": catalog.values(dataset, names).where(on_the_hour)
         for dataset, names in measures.items()

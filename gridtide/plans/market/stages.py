@@ -88,7 +88,7 @@ class MarketLayers:
         if self._progress(FINALIZED_TABLE):
             return
         tables = {name: self._finished(f"transformed/{name}") for name in MARKET_DATASETS}
-        sides = market_sides(joinable(tables, tables["day_ahead_prices"]))
+        sides = market_sides(joinable(tables))
         stored = store_finalized(self.out, sides)
         matched = rows_per_start(sides).where(fan_out() > 0)
         used = matched.agg(*[F.sum(name).alias(name) for name in tables]).fillna(0).first()

@@ -86,7 +86,7 @@ def study_balancing_costs(
 
 def _joined_matrix(catalog: Catalog, datasets: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The matrix of all measures of the datasets, the coarsest of which must come first."""
-    joinable = could_meet(catalog.typed(datasets[0], []), "start_ts")
+    joinable = could_meet(catalog.typed(datasets[0], []), *INTERVAL_KEY)
     tables = {name: catalog.typed(name).where(joinable) for name in datasets}
     sides = {f"_{name}": t.select(*INTERVAL_KEY, *measures_of(t)) for name, t in tables.items()}
     matrix = join_correlation_matrix(with_suffixes(sides, INTERVAL_KEY), INTERVAL_KEY, keys)

@@ -15,7 +15,7 @@ from gridtide.operators.correlation import (
     join_correlation_matrix,
 )
 from gridtide.operators.imputation import fill_and_scale, fill_with_medians, fill_with_modes
-from gridtide.operators.joins import join_all, join_counting_copies, join_on_time
+from gridtide.operators.joins import could_meet, join_all, join_counting_copies, join_on_time
 from gridtide.operators.resampling import means_of, resample
 from gridtide.plans.movement.examples import examples_of
 from gridtide.sources.scratch import materialize
@@ -82,6 +82,13 @@ def test_join_suffixes_clashes_and_multiplies_repeats(spark):
     assert joined.count() == 8
 
 
+def test_stray_starts_weaken_the_filter_only_for_their_own_area(spark):
+    quarters = [datetime(2024, 1, 1, 5, minute) for minute in (0, 15, 30, 45)]
+    schema, fine = "area LONG, t TIMESTAMP_NTZ", [(n, t) for n in (1, 2, 3) for t in quarters]
+    condition = could_meet(table(spark, schema, fine[0], *fine[4:8], (3, None)), "area", "t")
+    assert values(table(spark, schema, *fine, (2, None)).where(condition), "area") == [1] + [2] * 4
+
+
 def test_copies_are_counted_instead_of_joined(spark):
     side = spark.range(300_000).selectExpr("least(id, 2) AS t", "double(least(id, 2)) AS x")
     sides = [side, side.selectExpr("t", "x * x AS y")]
