@@ -60,6 +60,12 @@ def checked_plans() -> Iterator[None]:
         yield
 
 
+def lose_shuffle_outputs(spark: SparkSession) -> None:
+    """Forget all map outputs, as if every executor had been lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
     """``run`` for the ``name`` of each selected test of a fixture, with `checked_plans`.
 

@@ -10,7 +10,7 @@ from gridtide.operators.groups import gathered, split_by_group_size
 from gridtide.operators.ranks import group_medians
 from gridtide.operators.rolling import rolling_moments
 from gridtide.operators.series import Series
-from tests.support import frame, table
+from tests.support import frame, lose_shuffle_outputs, table
 
 
 @pytest.fixture(params=[10_000, 100, 16], ids=["small", "mixed", "large"])
@@ -106,8 +106,7 @@ def test_a_long_series_survives_the_loss_of_all_shuffle_outputs(spark, group_lim
     series = Series.of(spark.range(5000).repartition(7), [], [F.desc("id")])
     rows = series.numbered("position").summed("so_far", F.lit(1)).rows()
     before = sorted(rows.collect())
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    lose_shuffle_outputs(spark)
     assert sorted(rows.collect()) == before == [(n, 4999 - n, 5000 - n) for n in range(5000)]
 
 
