@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.expressions import constant_array, let, matches, running, text
+from gridtide.functions.arithmetic import constant_array
+from gridtide.llm.expressions import let, matches, running, text
 from gridtide.llm.pii_kinds import IMPERSONAL_CUES, KINDS, Kind, announced_by
 from gridtide.llm.tables import with_computed
 from gridtide.llm.weak_supervision import BASE_RATE, estimate_accuracies, fit_classifier, log_odds

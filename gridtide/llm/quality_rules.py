@@ -70,7 +70,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     columns named like the added ones are replaced.
     """
 
-    def verdict(measures: Column, lines: Column) -> Column:
+    def decide(measures: Column, lines: Column) -> Column:
         n_words, n_repeat_words = measures["n_words"], measures["n_repeat_words"]
         too_repetitive = 100 * n_repeat_words > rules.max_repeat_percent * n_words
         base_failed = (n_words < rules.min_words) | too_repetitive
@@ -86,7 +86,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
             _measures(content, rules.repeat_window).alias("measures"),
             _cleaned_lines(content, rules).alias("lines"),
         )
-        return let(both, lambda found: verdict(found["measures"], found["lines"]))
+        return let(both, lambda found: decide(found["measures"], found["lines"]))
 
     return with_fields(docs, let(text(), judge), FINDINGS)
 

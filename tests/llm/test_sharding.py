@@ -6,6 +6,7 @@ import pytest
 
 from gridtide.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.llm.corpus import ALL_ROWS, bag, documents
+from tests.support import lose_shuffle_outputs
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 5, 16, 17, 1000, 4097])
@@ -27,7 +28,10 @@ def test_places_are_scattered_by_the_seed_at_any_size():
 
 def test_every_row_gets_one_place_however_the_input_lies(spark):
     rows = ALL_ROWS + [ALL_ROWS[3]] * 30
-    sharded = assign_shards(documents(spark, rows), 8).collect()
+    placed = assign_shards(documents(spark, rows), 8)
+    sharded = placed.collect()
+    lose_shuffle_outputs(spark)
+    assert bag(placed) == bag(sharded)
     assert bag(row[:3] for row in sharded) == bag(rows)
     assert sorted(row.slot * 8 + row.shard for row in sharded) == list(range(len(rows)))
     assert bag(assign_shards(documents(spark, rows[::-1]).repartition(5), 8)) == bag(sharded)
