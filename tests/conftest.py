@@ -12,11 +12,15 @@ from tests import odd_market
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with clock changes, which no result may depend on."""
+    """A session in a zone with clock changes, which no result may depend on.
+
+    As on a cluster, its Python workers cannot import the package from the working directory.
+    """
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.ui.enabled": "false",
