@@ -95,7 +95,7 @@ def test_ensemble_trains_from_finalized_tables_and_survives_a_reload(spark, medi
     assert_same_rows(again[held_out.columns].astype(held_out.dtypes), held_out)
 
     assert reloaded.n_fitted == 3 * rows.query("not is_test")["label"].value_counts().max()
-    assert min(map(len, reloaded.binning.edges.values())) > 100
+    assert min(map(len, reloaded.binning.edges.values())) >= 255
     for name, rate in {"a": 0.1, "b": 0.3}.items():
         weights = [model.treeWeights for model in reloaded.boosters[name].models.values()]
         assert weights == [[1.0] + [rate] * 99] * 3
