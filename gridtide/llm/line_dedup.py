@@ -2,7 +2,8 @@
 
 Lines are normalised and fingerprinted, and equal ones merged. Close fingerprints propose links,
 which hold if the two lines are also similar by edit distance. Each connected group keeps its
-first occurrence.
+first occurrence. A line has so few words that one fingerprint often moves too far when a word
+changes, so each line has several, and any of them may propose.
 
 Edit distances are costly, so at first only a spanning forest of the proposals is verified. Where
 one of its edges fails, all the remaining proposals between the groups it touches are verified too.
@@ -11,7 +12,7 @@ The groups are therefore exactly those that verifying every proposal would give.
 
 import re
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gridtide.llm.batches import each_text, pieces
+from gridtide.llm.batches import each_text, pieces, ranges, scramble
 from gridtide.llm.components import connected_components, with_roots
 from gridtide.llm.expressions import between, let, text
 from gridtide.llm.pigeonhole import close_pairs
-from gridtide.llm.simhash import majority_bits
+from gridtide.llm.simhash import weighted_bits
 from gridtide.llm.tables import DOCUMENT_KEY, stored, stored_step, version, with_findings
 
+N_FINGERPRINTS = 3
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 
-# A normalised line is known by 128 bits, and an occurrence by its document and its number there.
-_LINE_KEY = ("line_hash", "fingerprint")
+# A normalised line is known by its hashes, and an occurrence by its document and its number there.
+_LINE_KEY = ("line_hash", "fingerprints")
 _PLACE = (*DOCUMENT_KEY, "line_no")
 _BYTES_AT_ONCE = 1 << 17
+_LINES_AT_ONCE = 2048
 _STRETCH_LETTERS = 4096
+_FEATURE_BYTES = 8
 
 _ASCII_MARKS_TO_SPACE = bytes(
     code if code > 127 or chr(code).isalnum() or chr(code) == "\n" else 32 for code in range(256)
@@ -47,14 +51,19 @@ _MARK = re.compile(f"[{_OTHER_MARKS}]")
 
 
 def remove_duplicate_lines(
-    docs: DataFrame, *, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame,
+    *,
+    max_distance: int = MAX_DISTANCE,
+    min_similarity: float = MIN_SIMILARITY,
+    n_fingerprints: int = N_FINGERPRINTS,
 ) -> DataFrame:
     """Add ``removed_lines``, their numbers from 0, and ``kept_text`` to every row.
 
-    Two `normalised_lines` are linked if they are equal, or if their `line_fingerprints` differ in
-    at most ``max_distance`` bits and they `are_similar`. Of each connected group, the occurrence
-    with the smallest ``doc_id`` and line number stays, within a document as well as across
-    documents. Kept lines are not altered.
+    Two `normalised_lines` are linked if they are equal, or if one of their `line_fingerprints`
+    differs in at most ``max_distance`` bits and they `are_similar`. Of each connected group, the
+    occurrence with the smallest ``doc_id`` and line number stays, within a document as well as
+    across documents. Kept lines are not altered. Each further fingerprint finds more of the heavily
+    edited lines, and costs as much as the first.
 
     Lines without a letter or digit always stay, so null and empty texts are unchanged. Rows that
     agree in id and text are one document and get equal results; a hash orders different texts of
@@ -73,7 +82,8 @@ def remove_duplicate_lines(
         ),
     )
     kept_text = F.when(removed.isNotNull(), F.array_join(F.flatten(kept), "\n"))
-    return with_findings(docs, _removals(texts, max_distance, min_similarity)).withColumns(
+    removals = _removals(texts, n_fingerprints, max_distance, min_similarity)
+    return with_findings(docs, removals).withColumns(
         {
             "removed_lines": F.coalesce(removed, F.array()),
             "kept_text": kept_text.otherwise(F.col("text")),
@@ -81,8 +91,8 @@ def remove_duplicate_lines(
     )
 
 
-def normalised_lines(content: bytes) -> list[list[bytes]]:
-    """The words of each line, lower-cased and without punctuation.
+def normalised_lines(content: bytes) -> list[bytes]:
+    """Each line lower-cased and without punctuation, with one space between its words.
 
     In scripts without spaces every character counts as a word. Digits become 0 where they are at
     most a fifth of the line, which equates notices that differ in a date but not rows of figures.
@@ -95,29 +105,36 @@ def normalised_lines(content: bytes) -> list[list[bytes]]:
             content.decode(errors="replace").lower(),
         )
         content = spaced.encode()
-    lines = content.translate(_ASCII_MARKS_TO_SPACE).split(b"\n")
+    content = content.translate(_ASCII_MARKS_TO_SPACE)
+    while len(tighter := content.replace(b"  ", b" ")) < len(content):
+        content = tighter
+    lines = map(bytes.strip, content.split(b"\n"))
     if content.translate(_DIGITS_TO_ZERO) != content:
         lines = map(_without_stray_digits, lines)
-    return [line.split() for line in lines]
+    return list(lines)
 
 
-def line_fingerprints(lines: list[list[bytes]]) -> np.ndarray:
-    """The SimHash of each line's distinct words; counting repeats would let common words rule."""
-    features = list(map(set, lines))
-    hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(features)), np.uint64)
-    return majority_bits(hashes, np.fromiter(map(len, features), np.int64))
+def line_fingerprints(lines: list[bytes], n_fingerprints: int = N_FINGERPRINTS) -> np.ndarray:
+    """A row of independent SimHashes for each normalised line that has a word."""
+    prints = np.empty((len(lines), n_fingerprints), np.int64)
+    for at in range(0, len(lines), _LINES_AT_ONCE):
+        lot = slice(at, at + _LINES_AT_ONCE)
+        prints[lot] = weighted_bits(*_feature_hashes(lines[lot]), n_fingerprints)
+    return prints
 
 
 def are_similar(one: str, other: str, min_similarity: float) -> bool:
     """Whether the `edit_distance` is at most ``1 - min_similarity`` of the longer line.
 
-    Editing long lines stretch by stretch takes linear time and bounds the distance from above,
-    which settles nearly all near copies.
+    Editing word by word, or long lines stretch by stretch, takes linear time and bounds the
+    distance from above, which settles nearly all near copies.
     """
     shorter, longer = sorted((len(one), len(other)))
     allowed = longer - round(min_similarity * longer, 9)
     if longer - shorter > allowed:
         return False
+    if rewording_cost(one, other) <= allowed:
+        return True
     n = longer // _STRETCH_LETTERS
 
     def stretches(line: str) -> list[str]:
@@ -128,6 +145,21 @@ def are_similar(one: str, other: str, min_similarity: float) -> bool:
     return edit_distance(one, other) <= allowed
 
 
+def rewording_cost(one: str, other: str) -> int:
+    """At least the `edit_distance`: the letters in the words that a greedy alignment exchanges."""
+    ours, theirs, cost = one.split(" "), other.split(" "), 0
+    while ours and theirs:
+        if ours[-1] == theirs[-1]:
+            del ours[-1], theirs[-1]
+        elif ours[-2:-1] == theirs[-1:]:
+            cost += len(ours.pop()) + 1
+        elif theirs[-2:-1] == ours[-1:]:
+            cost += len(theirs.pop()) + 1
+        else:
+            cost += max(len(ours.pop()), len(theirs.pop()))
+    return cost + sum(len(word) + 1 for word in ours + theirs)
+
+
 def edit_distance(one: str, other: str) -> int:
     """The Levenshtein distance, by Myers's bit-parallel method (JACM 1999).
 
@@ -154,13 +186,32 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def _without_stray_digits(line: bytes) -> bytes:
-    masked = b" ".join(line.translate(_DIGITS_TO_ZERO).split())
+    masked = line.translate(_DIGITS_TO_ZERO)
     return masked if 5 * masked.count(b"0") <= len(masked) else line
 
 
+def _feature_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every eight bytes of every word, and how many each line has.
+
+    A long word thus counts for more in the fingerprint, as it does in the edit distance.
+    """
+    content = b" ".join([*lines, bytes(_FEATURE_BYTES)])
+    ends = np.flatnonzero(np.frombuffer(content, np.uint8) == ord(" "))
+    starts = np.append(0, ends[:-1] + 1)
+    counts = -((starts - ends) // _FEATURE_BYTES)
+    firsts = np.repeat(starts, counts) + _FEATURE_BYTES * ranges(np.zeros_like(counts), counts)
+    beyond = np.maximum(firsts + _FEATURE_BYTES - np.repeat(ends, counts), 0).astype(np.uint64)
+    from_each_byte = np.ndarray(len(content) - _FEATURE_BYTES, "<u8", content, strides=(1,))
+    line_ends = np.cumsum([len(line) + 1 for line in lines])
+    per_line = np.diff(np.searchsorted(firsts, line_ends), prepend=0)
+    return scramble(from_each_byte[firsts].byteswap() >> 8 * beyond, 0), per_line
+
+
 @stored_step
-def _removals(texts: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    occurrences = stored(_occurrences(texts))
+def _removals(
+    texts: DataFrame, n_fingerprints: int, max_distance: int, min_similarity: float
+) -> DataFrame:
+    occurrences = stored(_occurrences(texts, n_fingerprints))
     distinct = occurrences.groupBy(*_LINE_KEY).agg(
         F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("n_copies")
     )
@@ -182,22 +233,24 @@ def _removals(texts: DataFrame, max_distance: int, min_similarity: float) -> Dat
     )
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
+def _occurrences(texts: DataFrame, n_fingerprints: int) -> DataFrame:
     """The place and key of every line that has a word."""
 
     def describe(batch: pa.Array) -> pa.ListArray:
         numbers, lines, offsets = [], [], [0]
         for content in each_text(batch):
             split = normalised_lines(content)
-            numbers += [line_no for line_no, words in enumerate(split) if words]
+            numbers += [line_no for line_no, line in enumerate(split) if line]
             lines += filter(None, split)
             offsets.append(len(lines))
-        hashes = np.fromiter(map(xxh3_64_intdigest, map(b" ".join, lines)), np.uint64)
-        fields = [np.array(numbers, np.int32), hashes.view(np.int64), line_fingerprints(lines)]
+        hashes = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64)
+        prints = line_fingerprints(lines, n_fingerprints).ravel()
+        bounds = np.arange(0, len(prints) + 1, n_fingerprints, np.int32)
+        fields = [np.array(numbers, np.int32), hashes, pa.ListArray.from_arrays(bounds, prints)]
         described = pa.StructArray.from_arrays(fields, ["line_no", *_LINE_KEY])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), described)
 
-    @F.arrow_udf("ARRAY<STRUCT<line_no INT, line_hash LONG, fingerprint LONG>>")
+    @F.arrow_udf("ARRAY<STRUCT<line_no INT, line_hash LONG, fingerprints ARRAY<LONG>>>")
     def describe_lines(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe(batch[at]) for at in pieces(batch, _BYTES_AT_ONCE)])
 
@@ -221,52 +274,56 @@ def _groups(
     doubtful = stored(doubtful.distinct())
     if doubtful.isEmpty():
         return groups
-    members = with_roots(wordings.select("id", "fingerprint"), groups, "id", "group")
+    members = with_roots(_each_fingerprint(wordings), groups, "id", "group")
     remaining = _proposals_between(stored(members.join(doubtful, "group")), max_distance)
     rechecked = _verified(remaining, wordings, min_similarity)
     further = stored(rechecked.where("similar").select("a", "b"))
     return groups if further.isEmpty() else connected_components(groups.union(further))
 
 
+def _each_fingerprint(lines: DataFrame) -> DataFrame:
+    return lines.select("id", F.posexplode("fingerprints").alias("family", "fingerprint"))
+
+
 @stored_step
 def _spanning_proposals(lines: DataFrame, max_distance: int) -> DataFrame:
     """Pairs of close lines that connect all close lines. One line speaks for its fingerprint."""
-    speakers = stored(
-        lines.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("n_lines"))
-    )
-    shared = speakers.where("n_lines > 1").selectExpr("fingerprint", "id AS a")
-    alike = shared.join(lines, "fingerprint").where("a != id").selectExpr("a", "id AS b")
-    return alike.union(close_pairs(speakers, max_distance, spanning=True).select("a", "b"))
+    prints, key = _each_fingerprint(lines), ["family", "fingerprint"]
+    speakers = stored(prints.groupBy(key).agg(F.min("id").alias("id"), F.count("*").alias("n")))
+    shared = speakers.where("n > 1").selectExpr(*key, "id AS a")
+    alike = shared.join(prints, key).where("a != id").selectExpr("a", "id AS b")
+    close = close_pairs(speakers, max_distance, spanning=True).select("a", "b")
+    return alike.union(close).distinct()
 
 
 def _proposals_between(members: DataFrame, max_distance: int) -> DataFrame:
     """Every pair of close lines that are not in the same group yet."""
-    units = members.selectExpr("group AS id", "fingerprint").distinct()
+    units = members.selectExpr("group AS id", "family", "fingerprint").distinct()
     pairs = close_pairs(stored(units), max_distance, spanning=False)
     pairs = pairs.withColumnsRenamed({"a": "a_group", "b": "b_group"})
     for end in ("a", "b"):
         keys = [f"{end}_group", f"{end}_fingerprint"]
         pairs = pairs.join(members.select("group", "fingerprint", "id").toDF(*keys, end), keys)
-    return pairs.select("a", "b")
+    return pairs.select("a", "b").distinct()
 
 
 def _with_wording(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``id``, ``fingerprint`` and the normalised ``wording``, read from each line's first place."""
+    """``id``, ``fingerprints`` and the normalised ``wording``, read at each line's first place."""
 
     @F.arrow_udf("ARRAY<STRING>")
     def read_lines(batch: pa.Array, numbers: pa.Array) -> pa.Array:
         split = map(normalised_lines, each_text(batch))
-        chosen = [[b" ".join(own[n]) for n in at] for own, at in zip(split, numbers.to_pylist())]
+        chosen = [[own[n] for n in at] for own, at in zip(split, numbers.to_pylist())]
         return pa.array(chosen, pa.list_(pa.string()))
 
     wanted = lines.groupBy("place.doc_id", "place.version").agg(
-        F.collect_list(F.struct("id", "fingerprint", "place.line_no")).alias("line")
+        F.collect_list(F.struct("id", "fingerprints", "place.line_no")).alias("line")
     )
     read = with_findings(texts, wanted, "inner").select(
         "line", read_lines("text", "line.line_no").alias("wording")
     )
     zipped = read.select(F.inline(F.arrays_zip("line", "wording")))
-    return zipped.select("line.id", "line.fingerprint", "wording").distinct()
+    return zipped.select("line.id", "line.fingerprints", "wording").distinct()
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:

@@ -29,10 +29,11 @@ def close_pairs(
 ) -> DataFrame:
     """The ids ``a < b`` of rows whose fingerprints differ in at most ``max_distance`` bits.
 
-    ``rows`` has an ``id`` and a ``fingerprint``. With ``spanning``, a bucket gives only enough of
-    its pairs to connect what all of them connect, so a crowd of near copies stays linear.
+    ``rows`` has an ``id``, a ``fingerprint`` and the number of its ``family``; only fingerprints of
+    one family are compared. With ``spanning``, a bucket gives only enough of its pairs to connect
+    what all of them connect, so a crowd of near copies stays linear.
     """
-    unsplit = rows.selectExpr("id", "fingerprint", "0L AS bucket", "fingerprint AS rest")
+    unsplit = rows.selectExpr("id", "fingerprint", "family AS bucket", "fingerprint AS rest")
     splits = _splits(max_distance + 1, max_bucket_rows)
     buckets = bounded_buckets(unsplit, splits, max_bucket_rows).drop("rest")
 

@@ -7,28 +7,46 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.llm.batches import scramble
 from gridtide.llm.tables import stored
 
 BITS = 64
 
-# Few enough to stay in the processor's cache, and for their set bits to be counted in 16 bits.
-_HASHES_AT_ONCE = 4096
+# Few enough to stay in the processor's cache, and for their votes to add up without overflow.
+_HASHES_AT_ONCE = 1024
+
+# Weighted votes are drawn 16 at a time from 2 ** 12 rows, and are stored above or below neutral.
+_ROW_BITS, _ROW_VOTES, _NEUTRAL = 12, 16, 1 << 21
+_DRAWS = scramble(np.arange(_ROW_VOTES << _ROW_BITS), 1).view(np.int64) / 2.0**63
+_WEIGHTS = np.copysign(np.minimum(np.abs(_DRAWS) ** -2.5, _NEUTRAL - 1), _DRAWS).round()
+_VOTES = (_NEUTRAL + _WEIGHTS).astype(np.uint32).reshape(-1, _ROW_VOTES)
 
 
 def majority_bits(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For consecutive runs of hashes, the bits set in over half of a run, as a signed long."""
-    counts = np.zeros((len(lengths), BITS), np.int64)
-    filled = np.flatnonzero(lengths)
-    starts = (np.cumsum(lengths) - lengths)[filled]
-    for at in range(0, len(hashes), _HASHES_AT_ONCE):
-        part = hashes[at : at + _HASHES_AT_ONCE]
-        first, last = np.searchsorted(starts, [at, at + len(part) - 1], side="right")
-        runs = slice(first - 1, last)
-        # Four 16-bit counters are added at a time, as one 64-bit word.
-        lanes = np.unpackbits(part.view(np.uint8)).astype(np.uint16).view(np.uint64)
-        sums = np.add.reduceat(lanes.reshape(len(part), -1), np.maximum(starts[runs] - at, 0))
-        counts[filled[runs]] += sums.view(np.uint16)
-    return np.packbits(2 * counts > lengths[:, None]).view(np.int64)
+
+    def votes(part: np.ndarray) -> np.ndarray:
+        return np.unpackbits(part.view(np.uint8)).astype(np.uint16)
+
+    return np.packbits(2 * _tally(hashes, lengths, votes, BITS) > lengths[:, None]).view(np.int64)
+
+
+def weighted_bits(hashes: np.ndarray, lengths: np.ndarray, n_fingerprints: int) -> np.ndarray:
+    """For consecutive runs of hashes, a row of independent fingerprints by weighted votes.
+
+    A hash votes for or against each bit with a heavy-tailed random weight (Li et al., NIPS 2013).
+    Equal votes often end in a near tie, so that changing one feature in ``n`` flips a share of the
+    bits of the order ``1 / sqrt(n)``. With these weights the share is about ``1 / n``.
+    """
+    width = n_fingerprints * BITS
+    factors = scramble(np.arange(width // _ROW_VOTES), 2) | 1
+
+    def votes(part: np.ndarray) -> np.ndarray:
+        rows = np.multiply.outer(part, factors) >> BITS - _ROW_BITS
+        return _VOTES.take(rows.view(np.int64), axis=0)
+
+    is_set = _tally(hashes, lengths, votes, width) > _NEUTRAL * lengths[:, None]
+    return np.packbits(is_set).view(np.int64).reshape(-1, n_fingerprints)
 
 
 def bounded_buckets(
@@ -50,3 +68,21 @@ def bounded_buckets(
         settled.append(rows.join(crowded, "bucket", "anti"))
         rows = stored(rows.join(crowded, "bucket", "semi"))
     return reduce(DataFrame.unionByName, settled, rows).drop("load")
+
+
+def _tally(
+    hashes: np.ndarray, lengths: np.ndarray, votes: Callable[[np.ndarray], np.ndarray], width: int
+) -> np.ndarray:
+    """For each run, the sums of the ``width`` unsigned ``votes`` that each of its hashes casts."""
+    totals = np.zeros((len(lengths), width), np.int64)
+    filled = np.flatnonzero(lengths)
+    starts = (np.cumsum(lengths) - lengths)[filled]
+    for at in range(0, len(hashes), _HASHES_AT_ONCE):
+        part = hashes[at : at + _HASHES_AT_ONCE]
+        first, last = np.searchsorted(starts, [at, at + len(part) - 1], side="right")
+        runs = slice(first - 1, last)
+        cast = votes(part).reshape(len(part), width)
+        # Several narrow counters are added at a time, as one 64-bit word.
+        sums = np.add.reduceat(cast.view(np.uint64), np.maximum(starts[runs] - at, 0))
+        totals[filled[runs]] += sums.view(cast.dtype)
+    return totals

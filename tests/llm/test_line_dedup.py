@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from gridtide.llm.line_dedup import (
     line_fingerprints,
     normalised_lines,
     remove_duplicate_lines,
+    rewording_cost,
 )
 from tests.llm.corpus import ALL_ROWS, bag, documents, edited, prose, roots, texts
 from tests.support import values
@@ -27,17 +29,26 @@ def levenshtein(one: str, other: str) -> int:
     return row[-1]
 
 
+def bits_apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The distance of two lines in the fingerprint in which they are closest."""
+    return np.bitwise_count((one ^ other).view(np.uint64)).min(axis=-1)
+
+
+def fingerprints(*lines: str) -> np.ndarray:
+    return line_fingerprints(normalised_lines("\n".join(lines).encode()))
+
+
 def removals(rows: list[tuple], max_distance: int) -> set[tuple]:
     places = {}
     for doc_id, text, _ in rows:
-        for line_no, words in enumerate(normalised_lines((text or "").encode())):
-            if words and doc_id is not None:
-                places.setdefault(b" ".join(words).decode(), set()).add((doc_id, line_no, text))
-    prints = dict(zip(places, line_fingerprints([line.encode().split() for line in places])))
+        for line_no, line in enumerate(normalised_lines((text or "").encode())):
+            if line and doc_id is not None:
+                places.setdefault(line.decode(), set()).add((doc_id, line_no, text))
+    prints = dict(zip(places, line_fingerprints([line.encode() for line in places])))
     links = [
         (min(places[a]), min(places[b]))
         for a, b in combinations(places, 2)
-        if (int(prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance
+        if bits_apart(prints[a], prints[b]) <= max_distance
         and 5 * edit_distance(a, b) <= max(len(a), len(b))
     ]
     return set().union(*places.values()) - set(roots(map(min, places.values()), links).values())
@@ -49,6 +60,27 @@ def test_edit_distance_equals_the_full_table(one, other):
     assert edit_distance(one, other) == levenshtein(one, other)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("ab ", max_size=40), st.text("ab ", max_size=40))
+def test_rewording_never_costs_less_than_the_edit_distance(one, other):
+    assert rewording_cost(one, other) >= edit_distance(one, other)
+
+
+@pytest.mark.parametrize("n_words, n_edits, share", [(10, 1, 0.3), (25, 1, 0.9), (100, 3, 0.95)])
+def test_edited_lines_are_proposed_and_unrelated_ones_are_not(n_words, n_edits, share):
+    draw, lines = random.Random(0), [prose(seed, n_words) for seed in range(1000)]
+    variants = [edited(line, *draw.sample(range(n_words), n_edits)) for line in lines]
+    prints = fingerprints(*lines)
+    assert (bits_apart(prints, fingerprints(*variants)) <= 3).mean() > share
+    assert bits_apart(prints[1:], prints[:-1]).min() > 3
+
+
+def test_fingerprints_do_not_depend_on_the_neighbouring_lines():
+    lines = ["a", "x" * 8, "x" * 9, "echo " * 5000, *(prose(n, n % 40 + 1) for n in range(2100))]
+    assert np.array_equal(fingerprints(*lines), np.vstack([fingerprints(line) for line in lines]))
+    assert line_fingerprints([]).size == 0
+
+
 def test_very_long_lines_are_judged_by_their_true_distance():
     line = prose(10, 100_000)
     assert are_similar(line, edited(line, 0, 50_000, 99_999), 0.8)
