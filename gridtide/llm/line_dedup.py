@@ -292,14 +292,14 @@ def _spanning_proposals(lines: DataFrame, max_distance: int) -> DataFrame:
     speakers = stored(prints.groupBy(key).agg(F.min("id").alias("id"), F.count("*").alias("n")))
     shared = speakers.where("n > 1").selectExpr(*key, "id AS a")
     alike = shared.join(prints, key).where("a != id").selectExpr("a", "id AS b")
-    close = close_pairs(speakers, max_distance, spanning=True).select("a", "b")
+    close = close_pairs(speakers, max_distance, spanning=True, within="family").select("a", "b")
     return alike.union(close).distinct()
 
 
 def _proposals_between(members: DataFrame, max_distance: int) -> DataFrame:
     """Every pair of close lines that are not in the same group yet."""
     units = members.selectExpr("group AS id", "family", "fingerprint").distinct()
-    pairs = close_pairs(stored(units), max_distance, spanning=False)
+    pairs = close_pairs(stored(units), max_distance, spanning=False, within="family")
     pairs = pairs.withColumnsRenamed({"a": "a_group", "b": "b_group"})
     for end in ("a", "b"):
         keys = [f"{end}_group", f"{end}_fingerprint"]

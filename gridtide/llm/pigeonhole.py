@@ -6,50 +6,82 @@ for the bits outside that block, so a crowded bucket is split by blocks of those
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import count
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.batches import whole_groups
+from gridtide.llm.batches import run_heads, whole_groups
 from gridtide.llm.components import local_forest
 from gridtide.llm.simhash import BITS, bounded_buckets
 
 MAX_BUCKET_ROWS = 2048
 
 _PAIR = ("a", "a_fingerprint", "b", "b_fingerprint")
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 20
 
 
 def close_pairs(
-    rows: DataFrame, max_distance: int, *, spanning: bool, max_bucket_rows: int = MAX_BUCKET_ROWS
+    rows: DataFrame,
+    max_distance: int,
+    *,
+    spanning: bool,
+    within: str | None = None,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """The ids ``a < b`` of rows whose fingerprints differ in at most ``max_distance`` bits.
 
-    ``rows`` has an ``id``, a ``fingerprint`` and the number of its ``family``; only fingerprints of
-    one family are compared. With ``spanning``, a bucket gives only enough of its pairs to connect
+    ``rows`` has an ``id`` and a ``fingerprint``. ``within`` names a column of small integers in
+    which a pair must agree. With ``spanning``, a bucket gives only enough of its pairs to connect
     what all of them connect, so a crowd of near copies stays linear.
     """
-    unsplit = rows.selectExpr("id", "fingerprint", "family AS bucket", "fingerprint AS rest")
+    bucket = f"{within or 0} AS bucket"
+    unsplit = rows.selectExpr("id", "fingerprint", bucket, "fingerprint AS rest")
     splits = _splits(max_distance + 1, max_bucket_rows)
     buckets = bounded_buckets(unsplit, splits, max_bucket_rows).drop("rest")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in whole_groups(batches, "bucket", _ROWS_AT_ONCE):
             ids, prints = lot["id"], lot["fingerprint"]
-            a, b = _close_in_buckets(lot["bucket"], prints.view(np.uint64), max_distance)
-            needed = local_forest(ids[a], ids[b]).spanning if spanning else ids[a] != ids[b]
-            a, b = a[needed], b[needed]
-            if len(a):
-                yield pa.record_batch([ids[a], prints[a], ids[b], prints[b]], _PAIR)
+            found = close_in_buckets(lot["bucket"], prints.view(np.uint64), max_distance)
+            if spanning:
+                found = [reduce(partial(_grown_forest, ids), found, np.empty((2, 0), np.int64))]
+            for pairs in found:
+                a, b = pairs[:, np.not_equal(*ids[pairs])]
+                if len(a):
+                    yield pa.record_batch([ids[a], prints[a], ids[b], prints[b]], _PAIR)
 
     gathered = buckets.repartition("bucket").sortWithinPartitions("bucket", "id")
     return gathered.mapInArrow(compare, ", ".join(f"{name} LONG" for name in _PAIR)).distinct()
 
 
+def close_in_buckets(
+    buckets: np.ndarray, prints: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
+    """The close pairs within sorted buckets, as two rows of indices, a bounded number at a time.
+
+    Every row is compared with the next, the one after that, and so on. The largest buckets are put
+    first, so the rows that still have a partner so far ahead are one shrinking slice.
+    """
+    sizes = np.diff(np.flatnonzero(run_heads(buckets)), append=len(buckets))
+    sizes = np.repeat(sizes, sizes)
+    order = np.argsort(-sizes, kind="stable")
+    prints, gaps = prints[order], np.arange(1, sizes.max())
+    held, n_held = [], 0
+    for gap, end in enumerate(np.searchsorted(-sizes[order], -gaps).tolist(), start=1):
+        distances = np.bitwise_count(prints[: end - gap] ^ prints[gap:end])
+        close = np.flatnonzero(distances <= max_distance)
+        held.append([close, close + gap])
+        n_held += len(close)
+        if n_held >= _PAIRS_AT_ONCE or gap == len(gaps):
+            pairs = order[np.concatenate(held, axis=1)]
+            yield pairs[:, np.equal(*buckets[pairs])]
+            held, n_held = [], 0
+
+
 def _splits(n_blocks: int, max_bucket_rows: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Ever finer levels, until too few bits are free to overfill a bucket."""
     free = BITS
@@ -71,13 +103,7 @@ def _by_blocks(rows: DataFrame, n_blocks: int, width: int) -> DataFrame:
     return rows.select("id", "fingerprint", finer, F.lit(1).alias("load"))
 
 
-def _close_in_buckets(buckets: np.ndarray, prints: np.ndarray, max_distance: int) -> np.ndarray:
-    """Two rows of indices. Every row is compared with the next, the one after that, and so on."""
-    ends = np.searchsorted(buckets, buckets, side="right")
-    active, pairs = np.arange(len(buckets)), []
-    for gap in count(1):
-        active = active[active + gap < ends[active]]
-        close = active[np.bitwise_count(prints[active] ^ prints[active + gap]) <= max_distance]
-        pairs.append([close, close + gap])
-        if not len(active):
-            return np.concatenate(pairs, axis=1)
+def _grown_forest(ids: np.ndarray, forest: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The fewest of both sets of pairs that connect the ids as all of them do."""
+    both = np.hstack([forest, pairs])
+    return both[:, local_forest(*ids[both]).spanning]

@@ -16,6 +16,7 @@ from gridtide.llm.line_dedup import (
     remove_duplicate_lines,
     rewording_cost,
 )
+from gridtide.llm.pigeonhole import close_in_buckets
 from tests.llm.corpus import ALL_ROWS, bag, documents, edited, prose, roots, texts
 from tests.support import values
 
@@ -81,6 +82,16 @@ def test_fingerprints_do_not_depend_on_the_neighbouring_lines():
     assert line_fingerprints([]).size == 0
 
 
+def test_buckets_give_exactly_their_close_pairs_in_bounded_lots():
+    buckets = np.repeat(np.arange(5), [3, 1, 2000, 40, 2])
+    prints = np.random.default_rng(0).integers(0, 64, len(buckets), np.uint64)
+    is_close = np.bitwise_count(prints[:, None] ^ prints) <= 3
+    expected = np.flatnonzero(np.triu(is_close & (buckets[:, None] == buckets), 1))
+    lots = list(close_in_buckets(buckets, prints, 3))
+    assert len(lots) > 1
+    assert np.array_equal(np.sort([len(buckets), 1] @ np.hstack(lots)), expected)
+
+
 def test_very_long_lines_are_judged_by_their_true_distance():
     line = prose(10, 100_000)
     assert are_similar(line, edited(line, 0, 50_000, 99_999), 0.8)
