@@ -50,11 +50,13 @@ def close_pairs(
             if spanning:
                 found = [reduce(partial(_grown_forest, ids), found, np.empty((2, 0), np.int64))]
             for pairs in found:
-                a, b = pairs[:, np.not_equal(*ids[pairs])]
+                ascending = np.where(np.less(*ids[pairs]), pairs, pairs[::-1])
+                a, b = ascending[:, np.not_equal(*ids[pairs])]
                 if len(a):
                     yield pa.record_batch([ids[a], prints[a], ids[b], prints[b]], _PAIR)
 
-    gathered = buckets.repartition("bucket").sortWithinPartitions("bucket", "id")
+    # Only a single sort key lets Spark sort by radix.
+    gathered = buckets.repartition("bucket").sortWithinPartitions("bucket")
     return gathered.mapInArrow(compare, ", ".join(f"{name} LONG" for name in _PAIR)).distinct()
 
 
