@@ -38,6 +38,8 @@ _BYTES_AT_ONCE = 1 << 17
 _LINES_AT_ONCE = 2048
 _STRETCH_LETTERS = 4096
 _FEATURE_BYTES = 8
+# More lines with one fingerprint are a crowd. No further block could tell them apart.
+_CROWD = 32
 
 _ASCII_MARKS_TO_SPACE = bytes(
     code if code > 127 or chr(code).isalnum() or chr(code) == "\n" else 32 for code in range(256)
@@ -287,11 +289,12 @@ def _each_fingerprint(lines: DataFrame) -> DataFrame:
 
 @stored_step
 def _spanning_proposals(lines: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs of close lines that connect all close lines. One line speaks for its fingerprint."""
+    """Pairs of close lines that connect all close lines. One line speaks for a crowd."""
     prints, key = _each_fingerprint(lines), ["family", "fingerprint"]
-    speakers = stored(prints.groupBy(key).agg(F.min("id").alias("id"), F.count("*").alias("n")))
-    shared = speakers.where("n > 1").selectExpr(*key, "id AS a")
-    alike = shared.join(prints, key).where("a != id").selectExpr("a", "id AS b")
+    sizes = prints.groupBy(key).agg(F.min("id").alias("a"), F.count("*").alias("n_lines"))
+    crowds = stored(sizes.where(F.col("n_lines") > _CROWD).drop("n_lines"))
+    alike = prints.join(crowds, key).where("a != id").selectExpr("a", "id AS b")
+    speakers = prints.join(crowds, key, "left").where("a IS NULL OR a = id")
     close = close_pairs(speakers, max_distance, spanning=True, within="family").select("a", "b")
     return alike.union(close).distinct()
 
