@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from gridtide.llm.batches import each_text, pieces, ranges, scramble
 from gridtide.llm.components import connected_components, with_roots
@@ -31,8 +31,8 @@ N_FINGERPRINTS = 3
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 
-# A normalised line is known by its hashes, and an occurrence by its document and its number there.
-_LINE_KEY = ("line_hash", "fingerprints")
+# A normalised line is known by 128 bits, and an occurrence by its document and its number there.
+_LINE_KEY = ("high", "low")
 _PLACE = (*DOCUMENT_KEY, "line_no")
 _BYTES_AT_ONCE = 1 << 17
 _LINES_AT_ONCE = 2048
@@ -214,7 +214,7 @@ def _removals(
     texts: DataFrame, n_fingerprints: int, max_distance: int, min_similarity: float
 ) -> DataFrame:
     occurrences = stored(_occurrences(texts, n_fingerprints))
-    distinct = occurrences.groupBy(*_LINE_KEY).agg(
+    distinct = occurrences.groupBy(*_LINE_KEY, "fingerprints").agg(
         F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("n_copies")
     )
     lines = stored(distinct.withColumn("id", F.monotonically_increasing_id()))
@@ -245,14 +245,14 @@ def _occurrences(texts: DataFrame, n_fingerprints: int) -> DataFrame:
             numbers += [line_no for line_no, line in enumerate(split) if line]
             lines += filter(None, split)
             offsets.append(len(lines))
-        hashes = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64)
+        keys = np.frombuffer(b"".join(map(xxh3_128_digest, lines)), np.int64).reshape(-1, 2).T
         prints = line_fingerprints(lines, n_fingerprints).ravel()
         bounds = np.arange(0, len(prints) + 1, n_fingerprints, np.int32)
-        fields = [np.array(numbers, np.int32), hashes, pa.ListArray.from_arrays(bounds, prints)]
-        described = pa.StructArray.from_arrays(fields, ["line_no", *_LINE_KEY])
+        fields = [np.array(numbers, np.int32), *keys, pa.ListArray.from_arrays(bounds, prints)]
+        described = pa.StructArray.from_arrays(fields, ["line_no", *_LINE_KEY, "fingerprints"])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), described)
 
-    @F.arrow_udf("ARRAY<STRUCT<line_no INT, line_hash LONG, fingerprints ARRAY<LONG>>>")
+    @F.arrow_udf("ARRAY<STRUCT<line_no INT, high LONG, low LONG, fingerprints ARRAY<LONG>>>")
     def describe_lines(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe(batch[at]) for at in pieces(batch, _BYTES_AT_ONCE)])
 
