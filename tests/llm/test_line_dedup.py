@@ -126,3 +126,11 @@ def test_dates_do_not_tell_lines_apart_but_figures_do():
     notices = normalised_lines(b"Last changed in May 2023.\nlast changed in may 2024")
     figures = normalised_lines(b"Total 1,204 77\nTotal 3,950 12")
     assert notices[0] == notices[1] and figures[0] != figures[1]
+
+
+def test_a_crowd_with_equal_fingerprints_keeps_its_first_line(spark):
+    found = [f"word{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(60)]
+    lines = [" ".join([*found[1:at], found[0], *found[at:]]) for at in range(1, 60)]
+    assert len(np.unique(fingerprints(*lines), axis=0)) == 1
+    kept = values(remove_duplicate_lines(texts(spark, "\n".join(lines))), "kept_text")
+    assert kept == lines[:1]
