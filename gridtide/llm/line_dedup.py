@@ -8,6 +8,9 @@ changes, so each line has several, and any of them may propose.
 Edit distances are costly, so at first only a spanning forest of the proposals is verified. Where
 one of its edges fails, all the remaining proposals between the groups it touches are verified too.
 The groups are therefore exactly those that verifying every proposal would give.
+
+Fingerprints of words gather crowds of near copies cheaply, but miss short lines and typos. A second
+search, by letters (`gridtide.llm.line_pairs`), proposes links between the groups found so far.
 """
 
 import re
@@ -23,6 +26,7 @@ from xxhash import xxh3_128_digest
 from gridtide.llm.batches import each_text, pieces, ranges, scramble
 from gridtide.llm.components import connected_components, with_roots
 from gridtide.llm.expressions import between, let, text
+from gridtide.llm.line_pairs import candidate_pairs, share_enough_grams
 from gridtide.llm.pigeonhole import close_pairs
 from gridtide.llm.simhash import weighted_bits
 from gridtide.llm.tables import DOCUMENT_KEY, stored, stored_step, version, with_findings
@@ -37,6 +41,8 @@ _PLACE = (*DOCUMENT_KEY, "line_no")
 _BYTES_AT_ONCE = 1 << 17
 _LINES_AT_ONCE = 2048
 _STRETCH_LETTERS = 4096
+# Up to this length the edit distance costs no more than a bound on it.
+_FEW_LETTERS = 80
 _FEATURE_BYTES = 8
 # More lines with one fingerprint are a crowd. No further block could tell them apart.
 _CROWD = 32
@@ -61,11 +67,11 @@ def remove_duplicate_lines(
 ) -> DataFrame:
     """Add ``removed_lines``, their numbers from 0, and ``kept_text`` to every row.
 
-    Two `normalised_lines` are linked if they are equal, or if one of their `line_fingerprints`
-    differs in at most ``max_distance`` bits and they `are_similar`. Of each connected group, the
+    Two `normalised_lines` are linked if they `are_similar`. Below 40 letters every such link is
+    found. Longer lines are compared if one of their `line_fingerprints` differs in at most
+    ``max_distance`` bits, or if they are among the `candidate_pairs`. Of each connected group, the
     occurrence with the smallest ``doc_id`` and line number stays, within a document as well as
-    across documents. Kept lines are not altered. Each further fingerprint finds more of the heavily
-    edited lines, and costs as much as the first.
+    across documents. Kept lines are not altered.
 
     Lines without a letter or digit always stay, so null and empty texts are unchanged. Rows that
     agree in id and text are one document and get equal results; a hash orders different texts of
@@ -137,6 +143,9 @@ def are_similar(one: str, other: str, min_similarity: float) -> bool:
         return False
     if rewording_cost(one, other) <= allowed:
         return True
+    if shorter > _FEW_LETTERS:
+        if not share_enough_grams(*sorted((one, other), key=len), int(allowed)):
+            return False
     n = longer // _STRETCH_LETTERS
 
     def stretches(line: str) -> list[str]:
@@ -260,13 +269,30 @@ def _occurrences(texts: DataFrame, n_fingerprints: int) -> DataFrame:
     return versioned.select(*DOCUMENT_KEY, F.inline(describe_lines("text")))
 
 
+@stored_step
 def _groups(
     lines: DataFrame, texts: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
     """The connected components of the verified links between distinct lines."""
     proposals = _spanning_proposals(lines, max_distance)
-    involved = proposals.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wordings = stored(_with_wording(lines.join(involved, "id"), texts))
+    wordings = stored(_with_wording(lines, texts))
+    groups = _close_groups(proposals, _involved(wordings, proposals), max_distance, min_similarity)
+    candidates = candidate_pairs(with_roots(wordings, groups, "id", "group"), min_similarity)
+    checked = _verified(candidates, _involved(wordings, candidates), min_similarity)
+    further = stored(checked.where("similar").select("a", "b"))
+    return groups if further.isEmpty() else connected_components(groups.union(further))
+
+
+def _involved(wordings: DataFrame, pairs: DataFrame) -> DataFrame:
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return stored(wordings.join(stored(ids), "id"))
+
+
+@stored_step
+def _close_groups(
+    proposals: DataFrame, wordings: DataFrame, max_distance: int, min_similarity: float
+) -> DataFrame:
+    """The groups of similar lines with close fingerprints, given their `_spanning_proposals`."""
     checked = stored(_verified(proposals, wordings, min_similarity))
     groups = connected_components(checked.where("similar").select("a", "b"))
 

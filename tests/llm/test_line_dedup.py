@@ -39,17 +39,23 @@ def fingerprints(*lines: str) -> np.ndarray:
     return line_fingerprints(normalised_lines("\n".join(lines).encode()))
 
 
-def removals(rows: list[tuple], max_distance: int) -> set[tuple]:
+def mistyped(line: str, n_typos: int, draw: random.Random) -> str:
+    letters = list(line)
+    for at in draw.sample(range(len(line)), n_typos):
+        letters[at] = draw.choice(["", draw.choice("bcfgh"), letters[at] + draw.choice("bcfgh")])
+    return "".join(letters)
+
+
+def removals(rows: list[tuple]) -> set[tuple]:
     places = {}
     for doc_id, text, _ in rows:
         for line_no, line in enumerate(normalised_lines((text or "").encode())):
             if line and doc_id is not None:
                 places.setdefault(line.decode(), set()).add((doc_id, line_no, text))
-    prints = dict(zip(places, line_fingerprints([line.encode() for line in places])))
     links = [
         (min(places[a]), min(places[b]))
         for a, b in combinations(places, 2)
-        if bits_apart(prints[a], prints[b]) <= max_distance
+        if 5 * abs(len(a) - len(b)) <= max(len(a), len(b))
         and 5 * edit_distance(a, b) <= max(len(a), len(b))
     ]
     return set().union(*places.values()) - set(roots(map(min, places.values()), links).values())
@@ -106,7 +112,7 @@ def test_groups_equal_those_of_verifying_every_pair(spark, max_distance):
     orders = [line, *(" ".join(draw.sample(line.split(), 120)) for _ in range(3))]
     variants = [edited(draw.choice(orders), *draw.sample(range(120), n % 3)) for n in range(60)]
     rows = ALL_ROWS + [(100 + n, "\n".join(variants[n::30]), "web") for n in range(30)]
-    removed = removals(rows, max_distance)
+    removed = removals(rows)
     found = remove_duplicate_lines(documents(spark, rows), max_distance=max_distance).collect()
     assert bag(row[:3] for row in found) == bag(rows)
     for row in found:
@@ -134,3 +140,31 @@ def test_a_crowd_with_equal_fingerprints_keeps_its_first_line(spark):
     assert len(np.unique(fingerprints(*lines), axis=0)) == 1
     kept = values(remove_duplicate_lines(texts(spark, "\n".join(lines))), "kept_text")
     assert kept == lines[:1]
+
+
+def test_mistyped_lines_are_found_at_every_length(spark):
+    # Lines and typos are made up. A document is a line and its corrupted copy.
+    draw, rows = random.Random(0), []
+    lengths = [*range(5, 33)] * 10 + [45, 70, 120, 250, 500, 1000] * 50
+    for doc_id, length in enumerate(lengths):
+        line = normalised_lines(prose(doc_id, 300).encode())[0].decode()[:length]
+        n_typos = length // 5 + doc_id % 3 // 2 if length < 40 else length // 10
+        rows.append((doc_id, f"{line}\n{mistyped(line, n_typos, draw)}", str(length)))
+    found = remove_duplicate_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    short = {(row.doc_id, n, row.text) for row in found[:280] for n in row.removed_lines}
+    assert short == removals(rows[:280])
+    for length in set(lengths[280:]):
+        band = [row for row in found if row.source == str(length)]
+        assert np.mean([row.removed_lines == [1] for row in band]) >= 0.9, length
+
+
+def test_similarity_is_exact_on_both_sides_of_the_threshold():
+    draw, verdicts = random.Random(0), set()
+    for seed in range(1000):
+        # A made-up line with about as many typos as are allowed, and sometimes a shift.
+        line = prose(seed, 30)
+        other = mistyped(line[seed % 4 :], len(line) // 5 + draw.randint(-3, 3), draw)
+        expected = 5 * edit_distance(line, other) <= max(len(line), len(other))
+        assert are_similar(line, other, 0.8) == expected
+        verdicts.add(expected)
+    assert verdicts == {False, True}
