@@ -10,16 +10,15 @@ from gridtide.functions.names import ENERGY_UNIT, PRICE_UNIT, header_unit
 from gridtide.operators.cleaning import computed_once
 from gridtide.operators.columns import MissingColumnsError
 from gridtide.plans.exports.refine import EMPTY, is_kept, lines_with_times
+from gridtide.sources.deliveries import read_delivery
 from gridtide.sources.export_files import (
     SOUND,
     cell_at,
     data_lines,
     first_column_no,
     is_repeat,
-    parse_files,
-    read_exports,
-    read_sightings,
     sound_files,
+    with_sightings,
 )
 from gridtide.sources.export_folders import DECIMAL_COMMA_FOLDER
 from gridtide.sources.outputs import OutputFolder
@@ -50,14 +49,6 @@ def export_folder_status(
 
     The result is also stored as the table ``status``.
     """
-    files = (
-        read_sightings(spark, data_dir)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("sightings"),
-            *[F.any_value(name).alias(name) for name in ("folder", "file_name", "content")],
-        )
-    )
     is_line = F.col("line_no").isNotNull()
     counts = {
         "n_lines": F.count_if(is_line),
@@ -69,12 +60,15 @@ def export_folder_status(
         F.when(~is_sound, F.col("status")).when(F.col("kept_lines") == 0, EMPTY).otherwise("ok")
     )
     status = (
-        lines_with_times(parse_files(files), keep_lineless=True)
+        lines_with_times(read_delivery(spark, data_dir).pieces, keep_lineless=True)
         .withColumn("n_time_columns", F.array_size("time_nos"))
-        .groupBy("file_id", "folder", "status", "sightings", "n_columns", "n_time_columns")
+        .groupBy("file_id", "folder", "status", "n_columns", "n_time_columns")
         .agg(*[F.when(is_sound, count).alias(name) for name, count in counts.items()])
         .withColumn("status", outcome)
     )
+    status = with_sightings(status, data_dir).select(
+        "file_id", "folder", "status", "sightings", "n_columns", "n_time_columns", *counts
+    )
     return OutputFolder(spark, output_dir).store("status", status)
 
 
@@ -96,7 +90,7 @@ def export_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             .withField("is_repeat", is_repeat(header))
         )
 
-    parsed = parse_files(read_exports(spark, data_dir))
+    parsed = read_delivery(spark, data_dir).files
     return parsed.select("file_id", F.inline(F.transform("columns", describe)))
 
 
@@ -105,7 +99,7 @@ def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files that use a decimal comma are left out.
     """
-    files = read_exports(spark, data_dir).where(F.col("folder") != DECIMAL_COMMA_FOLDER)
+    delivery = read_delivery(spark, data_dir).where(F.col("folder") != DECIMAL_COMMA_FOLDER)
     cell = F.col("cell")
     is_number = F.col("is_number")
     n_values, n_numbers = F.count(cell), F.count_if(is_number)
@@ -117,7 +111,7 @@ def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("integer")
     )
     return (
-        data_lines(parse_files(files), keep_lineless=True)
+        data_lines(delivery.pieces, keep_lineless=True)
         .select("file_id", "line_no", "cells", F.explode("columns.column_no").alias("column_no"))
         .withColumn("cell", gap_to_null(cell_at(F.col("column_no"))))
         .select("*", computed_once({"is_number": parse_number("cell").isNotNull()}))
@@ -149,9 +143,9 @@ def required_columns_check(
         return F.struct(name.alias("required_name"), column_no.alias("column_no"))
 
     required = F.flatten(F.array_compact(F.array(*by_mark)))
-    files = read_exports(spark, data_dir).withColumn("required", required)
+    files = read_delivery(spark, data_dir).files.withColumn("required", required)
     findings = (
-        sound_files(parse_files(files.where(F.size("required") > 0)))
+        sound_files(files.where(F.size("required") > 0))
         .withColumn("found", F.transform("required", locate))
         .withColumn("file_ok", F.forall("found.column_no", F.isnotnull))
         .select("file_id", "file_name", F.inline("found"), "file_ok")

@@ -10,18 +10,10 @@ from gridtide.functions.periods import month_start
 from gridtide.operators.cleaning import computed_once
 from gridtide.operators.columns import union_all
 from gridtide.sources.catalog import has_start
-from gridtide.sources.export_files import (
-    SOUND,
-    cell_at,
-    data_lines,
-    first_column_no,
-    is_repeat,
-    parse_files,
-    read_exports,
-)
+from gridtide.sources.deliveries import Delivery, open_delivery, read_delivery
+from gridtide.sources.export_files import SOUND, cell_at, data_lines, first_column_no, is_repeat
 from gridtide.sources.export_folders import DECIMAL_COMMA_FOLDER, RAW_FOLDER
 from gridtide.sources.outputs import OutputFolder
-from gridtide.sources.scratch import cached
 
 
 def load_raw_readings(
@@ -33,15 +25,15 @@ def load_raw_readings(
     start column, lines without a start, and junk cells.
     """
     out = OutputFolder(spark, output_dir)
-    with cached(parse_files(read_exports(spark, data_dir, RAW_FOLDER), SEMICOLONS)) as parsed:
+    with open_delivery(spark, data_dir, RAW_FOLDER, SEMICOLONS) as delivery:
         by_month = (
-            readings(parsed)
+            readings(delivery.pieces)
             .select("file_id", "line_no", "measure", "area_id", "start_ts", "value", "is_junk")
             .withColumn("month", month_start(F.col("start_ts")))
             .hint("rebalance", "month")
         )
         stored = out.store("readings", by_month, partition_by=["month"])
-        out.store("quarantine", _rejects(parsed))
+        out.store("quarantine", _rejects(delivery))
     return stored.drop("month")
 
 
@@ -49,7 +41,7 @@ def load_decimal_comma_files(
     spark: SparkSession, data_dir: str, *, decimal: str = ","
 ) -> DataFrame:
     """Read the energy columns of flow exports that write 12.5 as ``12,5``, one row per cell."""
-    parsed = parse_files(read_exports(spark, data_dir, DECIMAL_COMMA_FOLDER), QUOTED_COMMAS)
+    parsed = read_delivery(spark, data_dir, DECIMAL_COMMA_FOLDER, QUOTED_COMMAS).pieces
     start_no = first_column_no(lambda header: F.trim(header["raw_name"]) == START_HEADER)
     energies = F.filter("columns", lambda header: header["raw_name"].contains(ENERGY_UNIT))
     return _cells(started_lines(parsed, start_no, energies)).select(
@@ -99,7 +91,7 @@ def _cells(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.inline("columns")).withColumn("cell", cell_at(F.col("column_no")))
 
 
-def _rejects(parsed: DataFrame) -> DataFrame:
+def _rejects(delivery: Delivery) -> DataFrame:
     def entry(line_no: Column, measure: Column, reason: Column, text: Column) -> list[Column]:
         return [
             F.col("file_id"),
@@ -113,9 +105,9 @@ def _rejects(parsed: DataFrame) -> DataFrame:
     none, line_no = F.lit(None), F.col("line_no")
     lacks_start = (F.col("status") == SOUND) & _start_no().isNull()
     file_problem = F.coalesce("problem", F.when(lacks_start, f"no {START_HEADER} column"))
-    files = parsed.where(file_problem.isNotNull())
-    lines = _measure_lines(parsed).where(~has_start())
-    cells = readings(parsed).where("is_junk")
+    files = delivery.files.where(file_problem.isNotNull())
+    lines = _measure_lines(delivery.pieces).where(~has_start())
+    cells = readings(delivery.pieces).where("is_junk")
     return union_all(
         [
             files.select(entry(none, none, file_problem, none)),

@@ -8,17 +8,10 @@ from gridtide.functions.names import PRICE_UNIT, START_HEADER
 from gridtide.plans.exports.inspection import REQUIRED_HEADERS, report_lacking_files
 from gridtide.plans.exports.readings import started_lines
 from gridtide.sources.catalog import has_start
-from gridtide.sources.export_files import (
-    cell_at,
-    first_column_no,
-    is_repeat,
-    parse_files,
-    read_exports,
-    sound_files,
-)
+from gridtide.sources.deliveries import read_delivery
+from gridtide.sources.export_files import cell_at, first_column_no, is_repeat, sound_files
 from gridtide.sources.export_folders import DECIMAL_COMMA_FOLDER, RAW_FOLDER, REFINED_FOLDER
 from gridtide.sources.outputs import OutputFolder
-from gridtide.sources.scratch import cached
 
 _FLOW_MARK = "physical_flows"
 
@@ -32,17 +25,17 @@ def mean_price_by_unit(
     Files without a price column are listed in ``lacking``; with ``strict`` they fail the job.
     """
     out = OutputFolder(spark, output_dir)
-    files = read_exports(spark, data_dir).where(F.col("folder").isin(RAW_FOLDER, REFINED_FOLDER))
+    files = read_delivery(spark, data_dir).where(F.col("folder").isin(RAW_FOLDER, REFINED_FOLDER))
     prices = F.filter(
         "columns", lambda header: header["clean_name"].contains(PRICE_UNIT) & ~is_repeat(header)
     )
     start_no = first_column_no(lambda header: header["clean_name"] == START_HEADER)
-    with cached(sound_files(parse_files(files))) as parsed:
-        priceless = parsed.where(F.size(prices) == 0)
+    with files.transform(sound_files).cached() as delivery:
+        priceless = delivery.files.where(F.size(prices) == 0)
         report_lacking_files(out, priceless.withColumn("absent", F.lit([PRICE_UNIT])), strict)
-        # Files are partitioned by their id, so regrouping a line's cells takes no shuffle.
+        # Files are partitioned by their id, so regrouping takes no shuffle unless one is large.
         means = (
-            started_lines(parsed, start_no, prices)
+            started_lines(delivery.pieces, start_no, prices)
             .withColumn("cell", F.explode(F.transform("columns.column_no", cell_at)))
             .withColumn("price", parse_number("cell"))
             .groupBy("file_id", "line_no", "area_id", "start_ts")
@@ -69,7 +62,7 @@ def border_flows_from_files(
     Files without the start or a flow are listed in ``lacking``; with ``strict`` they fail the job.
     """
     out = OutputFolder(spark, output_dir)
-    files = read_exports(spark, data_dir).where(F.col("file_name").contains(_FLOW_MARK))
+    files = read_delivery(spark, data_dir).where(F.col("file_name").contains(_FLOW_MARK))
 
     def flow(title: str) -> Column:
         border, direction = title.lower().replace("(", "").replace(")", "").split()[:2]
@@ -87,11 +80,12 @@ def border_flows_from_files(
         with_comma, with_point = parse_number("cell", DECIMAL_COMMA), parse_number("cell")
         mwh = F.when(F.col("folder") == DECIMAL_COMMA_FOLDER, with_comma).otherwise(with_point)
 
-    with cached(sound_files(parse_files(files)).withColumn("absent", absent)) as parsed:
+    checked = files.transform(lambda parsed: sound_files(parsed).withColumn("absent", absent))
+    with checked.cached() as delivery:
         is_complete = F.size("absent") == 0
-        report_lacking_files(out, parsed.where(~is_complete), strict)
+        report_lacking_files(out, delivery.files.where(~is_complete), strict)
         series = (
-            started_lines(parsed.where(is_complete), start_no, flows)
+            started_lines(delivery.pieces.where(is_complete), start_no, flows)
             .where(has_start())
             .select("*", F.inline("columns"))
             .withColumn("cell", cell_at(F.col("column_no")))

@@ -8,11 +8,11 @@ from gridtide.functions.periods import wall_time
 from gridtide.plans.exports.readings import readings
 from gridtide.plans.exports.refine import warn_of_skipped_files
 from gridtide.plans.incremental.prices import FIRST_LOAD_END
-from gridtide.sources.export_files import parse_files, read_sightings
+from gridtide.sources.deliveries import Delivery, read_delivery
 from gridtide.sources.export_folders import RAW_FOLDER
 from gridtide.sources.keyed_table import KeyedTable
 from gridtide.sources.outputs import OutputFolder
-from gridtide.sources.scratch import cached, materialize
+from gridtide.sources.scratch import materialize
 
 _READING_KEY = ("area_id", "dataset", "measure", "start_ts")
 _READING_SCHEMA = (
@@ -32,7 +32,7 @@ def merge_overlapping_exports(
     never replaces a number. ``was_revised`` tells whether the downloads disagreed.
     """
     store = ReadingStore(OutputFolder(spark, output_dir))
-    files = read_sightings(spark, data_dir, RAW_FOLDER)
+    files = read_delivery(spark, data_dir, RAW_FOLDER, SEMICOLONS)
     is_early = F.col("received_at") < wall_time(cut)
     store.merge(files.where(is_early))
     store.merge(files.where(~is_early))
@@ -47,13 +47,14 @@ class ReadingStore:
         self.readings = KeyedTable(out, "readings", _READING_SCHEMA, _READING_KEY, "start_ts")
         self.merged_files = KeyedTable(out, "merged_files", _FILE_SCHEMA, ["file_id"])
 
-    def merge(self, files: DataFrame) -> None:
+    def merge(self, files: Delivery) -> None:
         """Merge the files not yet recorded as one load, which takes effect with ``readings``."""
         load = self.readings.next_load()
-        unseen = files.join(self.merged_files.read_appended(before=load), "file_id", "anti")
-        with cached(parse_files(unseen.dropDuplicates(["file_id"]), SEMICOLONS)) as parsed:
-            warn_of_skipped_files(self.merged_files.upsert(load, parsed), self.merged_files.path)
-            arrivals = materialize(_combined(_per_file(parsed)))
+        seen = self.merged_files.read_appended(before=load)
+        with files.transform(lambda rows: rows.join(seen, "file_id", "anti")).cached() as unseen:
+            recorded = self.merged_files.upsert(load, unseen.files)
+            warn_of_skipped_files(recorded, self.merged_files.path)
+            arrivals = materialize(_combined(_per_file(unseen.pieces)))
         stored = self.readings.lookup(arrivals.select(*_READING_KEY), before=load)
         self.readings.upsert(load, _combined(arrivals.unionByName(stored)))
 

@@ -3,11 +3,10 @@
 A *files* DataFrame has ``file_id``, ``area_id``, ``file_name``, ``location``, ``content`` and
 ``received_at``. It comes from a real folder or from the ``export_files`` table of a data folder.
 A million files cost one Spark job, not a million, and a bad file is a row with a status rather
-than an exception. A file is one row, so it must fit in a task's memory; the stages that
-rewrite files take larger ones through `gridtide.sources.deliveries`.
+than an exception. A file is one row, so it must fit in a task's memory; jobs read their files
+through `gridtide.sources.deliveries`, which takes larger ones by lines.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +15,9 @@ from pyspark.sql import functions as F
 from gridtide.functions.csv_text import QUOTED_COMMAS, SEMICOLONS, Dialect, split_lines
 from gridtide.functions.names import clean_header, is_time_header
 from gridtide.operators.cleaning import computed_once
-from gridtide.session import max_file_bytes
 from gridtide.sources import filesystem
 from gridtide.sources.catalog import spread, table_path
-from gridtide.sources.export_folders import RAW_FOLDER, as_files, list_exports, scan_folder
-
-log = logging.getLogger(__name__)
+from gridtide.sources.export_folders import RAW_FOLDER
 
 EXPORT_TABLE = "export_files"
 EXPORT_SCHEMA = (
@@ -41,16 +37,7 @@ def has_export_table(spark: SparkSession, source: str) -> bool:
 
 
 def read_sightings(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
-    """Every listing of a file in ``source``, optionally only those of one ``folder``.
-
-    ``source`` is a data folder with an ``export_files`` table, or else itself a folder of files.
-    """
-    if not has_export_table(spark, source):
-        listed = list_exports(spark, source)
-        limit = max_file_bytes(spark)
-        if oversized := [entry.path for entry in listed if entry.size > limit]:
-            log.warning("%d file(s) may not fit a task, such as %s", len(oversized), oversized[0])
-        return as_files(scan_folder(spark, source, listed), source, folder, listed)
+    """Every listing in the ``export_files`` table of ``source``, or those of one ``folder``."""
     path = table_path(source, EXPORT_TABLE)
     table = spark.read.schema(EXPORT_SCHEMA).parquet(path)
     if folder:
@@ -63,11 +50,28 @@ def read_exports(spark: SparkSession, source: str, folder: str | None = None) ->
     return read_sightings(spark, source, folder).dropDuplicates(["file_id"])
 
 
+def with_sightings(files: DataFrame, source: str) -> DataFrame:
+    """Add how often ``source`` lists each file. A real folder lists it once."""
+    spark = files.sparkSession
+    if not has_export_table(spark, source):
+        return files.withColumn("sightings", F.lit(1).cast("long"))
+    counts = read_sightings(spark, source).groupBy("file_id").agg(F.count("*").alias("sightings"))
+    return files.join(counts, "file_id")
+
+
 def with_location(table: DataFrame) -> DataFrame:
     """Names repeat in the table, so what is written for a file goes into a folder of its own."""
     return table.withColumn("location", F.format_string("%d/%d", "area_id", "file_id"))
 
 
+def split_cells(line: Column, dialect: Dialect | None) -> Column:
+    """The cells of a line. Without a dialect, it follows from the row's ``folder``."""
+    if dialect:
+        return dialect.split(line)
+    is_raw = F.col("folder") == RAW_FOLDER
+    return F.when(is_raw, SEMICOLONS.split(line)).otherwise(QUOTED_COMMAS.split(line))
+
+
 def parse_files(
     files: DataFrame, dialect: Dialect | None = None, time_columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -78,12 +82,6 @@ def parse_files(
     the cells of their ``n_lines`` data lines. Without a dialect, it follows from the ``folder``.
     """
 
-    def cells_of(line: Column) -> Column:
-        if dialect:
-            return dialect.split(line)
-        is_raw = F.col("folder") == RAW_FOLDER
-        return F.when(is_raw, SEMICOLONS.split(line)).otherwise(QUOTED_COMMAS.split(line))
-
     def describe(name: Column, index: Column) -> Column:
         is_time = is_time_header(name) if time_columns is None else name.isin(*time_columns)
         return F.struct(
@@ -105,7 +103,8 @@ def parse_files(
     )
     status = F.when(~is_csv, IGNORED).when(F.col("problem").isNull(), SOUND).otherwise(BROKEN)
     others = [name for name in files.columns if name != "content"]
-    all_cells = F.when(is_csv, F.transform(split_lines(F.col("content")), cells_of))
+    all_lines = split_lines(F.col("content"))
+    all_cells = F.when(is_csv, F.transform(all_lines, lambda line: split_cells(line, dialect)))
     return (
         files.select(*others, computed_once({"_grid": all_cells}))
         .withColumn("problem", problem)

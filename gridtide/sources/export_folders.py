@@ -103,7 +103,7 @@ def as_files(
     spark, path = scan.sparkSession, F.col("path")
     content = F.make_valid_utf8(F.col("content").cast("string"))
     apparent = (
-        F.when(content.rlike(r"\A.*;"), RAW_FOLDER)
+        F.when(has_raw_header(content), RAW_FOLDER)
         .when(F.element_at(F.split(path, "/"), -2) == DECIMAL_COMMA_FOLDER, DECIMAL_COMMA_FOLDER)
         .otherwise(REFINED_FOLDER)
     )
@@ -124,6 +124,11 @@ def as_files(
     )
 
 
+def has_raw_header(text: Column) -> Column:
+    """Whether the first line that is not empty has a semicolon."""
+    return text.rlike(r"\A\uFEFF?[\r\n]*+.*;")
+
+
 def steps_below(spark: SparkSession, root: str, path: Column) -> Column:
     """The names that lead from ``root`` to a path below it."""
     steps = F.split(F.regexp_replace(path, _SCHEME, ""), "/")
