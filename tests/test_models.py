@@ -253,6 +253,17 @@ def test_tuning_chooses_the_least_loss_for_each_booster(spark, odd_data, tmp_pat
             assert fitted == (winner.depth, winner.rate, winner.rounds)
 
 
+def test_tuning_can_find_the_last_round_at_every_rate(spark, odd_data, tmp_path, monkeypatch):
+    def ever_falling(booster, cells):
+        n_trees = min(model.getNumTrees for model in booster.models.values())
+        return [1 / n for n in range(1, n_trees + 1)]
+
+    monkeypatch.setattr(tuning.Booster, "loss_by_round", ever_falling)
+    trials = tuning.tune_booster_settings(spark, odd_data, tmp_path, rounds=3)
+    assert values(trials, "rounds") == [3] * 6
+    assert [chosen.rounds for chosen in tuning.chosen_settings(spark, tmp_path).values()] == [3, 3]
+
+
 def test_the_price_forecast_beats_yesterday_and_survives_a_reload(spark, medium_data, tmp_path):
     rows = frame(forecast_day_ahead_prices(spark, medium_data, tmp_path))
     statement = """
