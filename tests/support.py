@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 from unittest.mock import patch
 
 import duckdb
@@ -113,3 +114,18 @@ def stopped_before(table_name: str, load: int) -> Iterator[None]:
     with patch.object(KeyedTable, "upsert", upsert_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def jobs_run(spark):
+    """A list that afterwards has, for each job of the block, the task counts of its stages."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        jobs.append([stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage])

@@ -15,6 +15,7 @@ from gridtide.models.scaling import Scaler
 from gridtide.models.stagewise import StagewiseBooster
 from gridtide.operators.columns import MissingColumnsError
 from gridtide.plans.market.finalize import finalize_market_tables
+from gridtide.plans.market.joining import join_market_tables
 from gridtide.plans.movement import classifying, forecasting, tuning
 from gridtide.plans.movement.examples import examples_of
 from gridtide.plans.prices.forecast import PriceModel, forecast_day_ahead_prices, price_examples
@@ -118,6 +119,12 @@ def test_ensemble_can_start_from_the_datasets_themselves(spark, odd_data, tmp_pa
     assert_same_rows(stored.select(expected.columns), expected)
 
 
+def test_no_dataset_of_the_training_join_passes_through_a_broadcast(spark, odd_data, capsys):
+    join_market_tables(spark, odd_data).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 6 and "Broadcast" not in plan
+
+
 def test_saved_models_score_later_hours(spark, medium_data, hours, tmp_path):
     rows = frame(classifying.score_saved_models(spark, medium_data, tmp_path, rounds=5))
     assert_same_rows(rows[[*KEY, "label"]], hours.query("period >= '2024-07-01'")[[*KEY, "label"]])
