@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridtide.llm.line_dedup import (
+    _verified,
     are_similar,
     edit_distance,
     line_fingerprints,
@@ -16,9 +17,10 @@ from gridtide.llm.line_dedup import (
     remove_duplicate_lines,
     rewording_cost,
 )
+from gridtide.llm.line_pairs import close_under_seeds
 from gridtide.llm.pigeonhole import close_in_buckets
 from tests.llm.corpus import ALL_ROWS, bag, documents, edited, prose, roots, texts
-from tests.support import values
+from tests.support import table, values
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -168,3 +170,46 @@ def test_similarity_is_exact_on_both_sides_of_the_threshold():
         assert are_similar(line, other, 0.8) == expected
         verdicts.add(expected)
     assert verdicts == {False, True}
+
+
+def seeded_rows(seeds: np.ndarray, groups: np.ndarray) -> dict[str, np.ndarray]:
+    chance, size = np.random.default_rng(0), len(seeds)
+    lot = {"seed": seeds, "group": groups, "id": chance.permutation(size)}
+    lot |= {"length": chance.integers(64, 160, size), "at": chance.integers(0, 60, size)}
+    lot |= {f"print_{n}": chance.integers(0, 256, size) for n in range(4)}
+    return {name: column[np.lexsort((lot["at"], seeds))] for name, column in lot.items()}
+
+
+def test_seeds_give_exactly_their_close_aligned_pairs():
+    seeds = np.repeat(np.arange(5), [2, 1, 1200, 40, 300])
+    numbers = np.arange(len(seeds))
+    lot = seeded_rows(seeds, np.where(numbers % 3, numbers % 3, numbers))
+    a, b = {name: column[:, None] for name, column in lot.items()}, lot
+    apart = sum(np.bitwise_count(a[f"print_{n}"] ^ b[f"print_{n}"]) for n in range(4))
+    shifts = abs(a["at"] - b["at"]) + abs(a["length"] - a["at"] - b["length"] + b["at"])
+    in_order = np.where(a["length"] == b["length"], a["id"] < b["id"], a["length"] > b["length"])
+    meets = (a["seed"] == b["seed"]) & (a["group"] != b["group"]) & in_order
+    expected = np.argwhere(meets & (apart <= 13) & (5 * shifts <= a["length"]))
+    found = np.hstack(list(close_under_seeds(lot, 13, 0.8))).T
+    assert len(found) > 1000 and sorted(found.tolist()) == expected.tolist()
+
+
+def test_the_lines_of_a_large_group_are_not_compared_with_each_other(monkeypatch):
+    lot, sizes = seeded_rows(np.zeros(50_000, int), np.minimum(np.arange(50_000), 2)), []
+    count = np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda bits: sizes.append(bits.size) or count(bits))
+    assert sum(len(a) for a, _ in close_under_seeds(lot, 13, 0.8)) > 0
+    assert sum(sizes) <= 2 * 4 * 50_000
+
+
+def test_pairs_are_verified_exactly_at_every_length_and_in_any_script(spark):
+    draw, lines = random.Random(0), []
+    for seed in range(600):
+        # A made-up line with letters of two to four bytes, and about as many typos as are allowed.
+        line = prose(seed, 1 + seed // 4).translate(str.maketrans("aeo", "ä語𝔬"))
+        lines += [line, mistyped(line, len(line) // 5 + draw.randint(0, 1), draw)]
+    pairs = spark.range(0, len(lines), 2).selectExpr("id AS a", "id + 1 AS b")
+    found = _verified(pairs, table(spark, "id LONG, wording STRING", *enumerate(lines)), 0.8, 500)
+    both = zip(lines[::2], lines[1::2])
+    expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in both]
+    assert values(found.orderBy("a"), "similar") == expected and len(set(expected)) == 2
