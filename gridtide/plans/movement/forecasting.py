@@ -13,7 +13,7 @@ from gridtide.models.classifier import Classifier
 from gridtide.operators.columns import union_all
 from gridtide.operators.ranks import ranked_values
 from gridtide.operators.sampling import TEST_SHARE
-from gridtide.plans.movement.evaluation import on_test_rows, store_metrics, store_predictions
+from gridtide.plans.movement.evaluation import predict_test_rows, store_metrics, store_predictions
 from gridtide.plans.movement.examples import EXAMPLE_KEY, FEATURES, basket_periods, featured_series
 from gridtide.session import concurrently
 from gridtide.sources.catalog import Catalog
@@ -47,8 +47,8 @@ def forecast_next_movement(
     stopping = EarlyStopping(patience) if patience else None
     model = _train(examples.where(~F.col("is_test")), settings, stopping)
     model.save(spark, out.path("model"))
-    predictions = model.predict(examples).select(
-        *EXAMPLE_KEY, "target", "is_test", on_test_rows("prediction")
+    predictions = predict_test_rows(model, examples).select(
+        *EXAMPLE_KEY, "target", "is_test", "prediction"
     )
     return store_predictions(out, predictions, "target")
 

@@ -307,3 +307,12 @@ def test_price_features_ignore_the_prices_of_their_own_and_later_days(spark, odd
     )
     assert len(before) > 10
     assert_same_rows(before, after)
+
+
+def test_the_forecast_scores_only_its_hold_out(spark, odd_data, monkeypatch):
+    sizes, predict = [], Classifier.predict
+    monkeypatch.setattr(
+        Classifier, "predict", lambda own, rows: sizes.append(rows.count()) or predict(own, rows)
+    )
+    rows = forecasting.forecast_next_movement(spark, odd_data, rounds=1)
+    assert sizes == [rows.where("is_test").count()]
