@@ -2,6 +2,7 @@
 
 from gridtide.sources import filesystem
 from gridtide.sources.deliveries import read_delivery
+from gridtide.sources.named_files import write_files
 from tests.support import jobs_run, values
 
 
@@ -15,3 +16,12 @@ def test_many_small_files_cost_neither_a_task_nor_a_jvm_call_each(spark, tmp_pat
         files = read_delivery(spark, tmp_path, "raw").files.where("n_lines = area_id")
         assert sorted(values(files, "area_id")) == list(range(300))
     assert len(calls) < 30 and max(map(max, jobs)) < 100
+
+
+def test_a_file_is_streamed_from_its_lines_across_batches(spark, tmp_path):
+    lines = spark.range(50_000).selectExpr(
+        "concat(id % 2, '/a.csv') AS path", "concat('€', id) AS text", "nullif(-id, 0) AS place"
+    )
+    write_files(lines, tmp_path, "place")
+    expected = "".join(f"€{n}\n" for n in [0, *range(49_998, 0, -2)])
+    assert (tmp_path / "0" / "a.csv").read_text(encoding="utf-8") == expected
