@@ -1,5 +1,7 @@
 """What listing, reading and writing exports costs when they are many or long."""
 
+from gridtide.operators import groups
+from gridtide.plans.exports import refine_large_export
 from gridtide.sources import filesystem
 from gridtide.sources.deliveries import read_delivery
 from gridtide.sources.named_files import write_files
@@ -25,3 +27,19 @@ def test_a_file_is_streamed_from_its_lines_across_batches(spark, tmp_path):
     write_files(lines, tmp_path, "place")
     expected = "".join(f"€{n}\n" for n in [0, *range(49_998, 0, -2)])
     assert (tmp_path / "0" / "a.csv").read_text(encoding="utf-8") == expected
+
+
+def test_a_large_export_is_sorted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    lines = [f"{2999 - n}-01-01;{n}" for n in range(900)]
+    (tmp_path / "a.csv").write_text("\n\n".join(["Date;Price", *lines]))
+    monkeypatch.setattr(groups, "_MAX_TASK_ROWS", 100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    try:
+        rows = refine_large_export(spark, tmp_path / "a.csv", tmp_path / "out")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert values(rows.orderBy("position"), "line_no") == list(range(900, 0, -1))
+    parts = sorted((tmp_path / "out" / "refined_a.csv").glob("part-*"))
+    bodies = [part.read_text().splitlines()[1:] for part in parts]
+    assert sum(bodies, []) == [line.replace(";", ",") for line in reversed(lines)]
+    assert max(map(len, bodies)) <= 150
