@@ -1,7 +1,7 @@
 """What listing, reading and writing exports costs when they are many or long."""
 
 from gridtide.operators import groups
-from gridtide.plans.exports import refine_large_export
+from gridtide.plans.exports import refine_large_export, transform, transform_large_export
 from gridtide.sources import filesystem
 from gridtide.sources.deliveries import read_delivery
 from gridtide.sources.named_files import write_files
@@ -43,3 +43,15 @@ def test_a_large_export_is_sorted_in_tasks_of_bounded_size(spark, tmp_path, monk
     bodies = [part.read_text().splitlines()[1:] for part in parts]
     assert sum(bodies, []) == [line.replace(";", ",") for line in reversed(lines)]
     assert max(map(len, bodies)) <= 150
+
+
+def test_the_cells_of_a_large_export_are_not_regrouped_into_lines(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text('Date,Price,Note\n2024-01-01,2,"a,b"\n,-\n2024-01-03,6,c\n')
+    sizes, regroup = [], transform._as_lines
+    monkeypatch.setattr(
+        transform, "_as_lines", lambda cells: sizes.append(cells.count()) or regroup(cells)
+    )
+    transform_large_export(spark, tmp_path / "a.csv", tmp_path / "out")
+    (part,) = (tmp_path / "out" / "transformed_a.csv").glob("part-*")
+    expected = ["Date,Price,Note", '2024-01-01,0.0,"a,b"', ',0.5,"a,b"', "2024-01-03,1.0,c"]
+    assert part.read_text().splitlines() == expected and not any(sizes)
