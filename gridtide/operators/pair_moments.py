@@ -18,25 +18,30 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.names import as_doubles, column
 from gridtide.operators.columns import extended_schema, union_all
-from gridtide.operators.groups import gathered
+from gridtide.operators.groups import attach, gathered, tasks_for
 from gridtide.sources.scratch import materialize
 
 _PARTIAL = ("mean_x", "mean_y", "sxx", "sxy", "min_x", "max_x")
+_ROWS_PER_LOT = 20_000
 
 
 def table_moments(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The moments of the named columns. Without keys there are rows even for an empty table."""
     values = [column(name).cast("double").alias(f"_value_{n}") for n, name in enumerate(names)]
     own = [F.lit(0).alias("_first"), F.lit(len(names)).alias("_end")]
-    return _pooled(rows.select(*keys, *values, *own), keys, len(names))
+    rows = gathered(rows.select(*keys, *values, *own), keys)
+    return _pooled(rows.sortWithinPartitions(*keys) if keys else rows, keys, len(names))
 
 
 def join_moments(sides: Sequence[DataFrame], on: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """`table_moments` of the inner join of ``sides``, for all their columns but ``on``, in order.
 
     Where a side repeats a join key, each of its rows meets every row of the others. Summed over
-    those, the others enter only through their counts and means. So each row is joined with one
-    summary of its join key, however often that has been repeated or corrected.
+    those, the others enter only through their counts and means. So each row is given one summary
+    of its join key, however often that has been repeated or corrected.
+
+    One sort serves both the summaries and the moments. A key's rows are dealt into lots by their
+    join key, the more lots the more rows it has, so that no task grows with the table.
     """
     names = [[name for name in side.columns if name not in on] for side in sides]
     bounds = [0, *accumulate(map(len, names))]
@@ -50,12 +55,16 @@ def join_moments(sides: Sequence[DataFrame], on: Sequence[str], keys: Sequence[s
 
     rows = materialize(union_all(map(widened, range(len(sides)))).dropna(subset=list(on)))
     side, sizes = F.col("_side"), [F.col(f"_size_{number}") for number in range(len(sides))]
-    summaries = rows.groupBy(*on).agg(
-        *[F.count_if(side == number).alias(f"_size_{number}") for number in range(len(sides))],
-        *[F.expr(f"count(_own_{n}) AS _count_{n}") for n in every],
-        *[F.expr(f"avg(_own_{n}) AS _mean_{n}") for n in every],
-    )
-    joined = rows.join(materialize(summaries.where(F.least(*sizes) > 0)), list(on))
+    n_lots = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_LOT).alias("_lots"))
+    lots = attach(rows, n_lots, keys).withColumn("_lot", F.pmod(F.xxhash64(*on), "_lots"))
+    dealt = lots.repartition(tasks_for(rows.sparkSession, rows.count()), *keys, "_lot")
+    join_key = Window.partitionBy(*dict.fromkeys([*keys, "_lot", *on]))
+    joined = dealt.select(
+        "*",
+        *[F.count_if(side == n).over(join_key).alias(f"_size_{n}") for n in range(len(sides))],
+        *[F.count(f"_own_{n}").over(join_key).alias(f"_count_{n}") for n in every],
+        *[F.avg(f"_own_{n}").over(join_key).alias(f"_mean_{n}") for n in every],
+    ).where(F.least(*sizes) > 0)
     n_partners = math.prod(F.when(side == n, 1).otherwise(size) for n, size in enumerate(sizes))
     weighted = joined.withColumn("_partners", n_partners).selectExpr(
         *keys,
@@ -71,14 +80,15 @@ def join_moments(sides: Sequence[DataFrame], on: Sequence[str], keys: Sequence[s
 
 
 def _pooled(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """A row speaks for its columns from ``_first`` to ``_end`` as x, against every column as y."""
+    """A row speaks for its columns from ``_first`` to ``_end`` as x, against every column as y.
+
+    The rows of a key should follow each other, so that a batch holds few keys.
+    """
     keys = list(keys)
     if not keys:
         blank = rows.sparkSession.range(1, numPartitions=1)
         blank = blank.select(F.lit(0).alias("_first"), F.lit(width).alias("_end"))
         rows = rows.unionByName(blank, allowMissingColumns=True)
-    else:
-        rows = gathered(rows, keys).sortWithinPartitions(keys)
     parts = _partial_moments(rows, keys, width)
 
     n, pair = F.col("n"), [*keys, "i", "j"]
