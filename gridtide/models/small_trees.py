@@ -25,14 +25,14 @@ def fit(
     scores = np.zeros_like(indicators)
     trees = []
     for _ in range(rounds):
-        split_features, split_bins, leaves = _grow(bins, indicators - scores, weights, depth)
+        split_features, split_bins, leaves, nodes = _grow(bins, indicators - scores, weights, depth)
         tree = {
             "features": split_features.tolist(),
             "thresholds": edges[split_features, split_bins].tolist(),
             "leaves": (rate * leaves).ravel().tolist(),
         }
         trees.append(tree)
-        scores += _scores(tree, features)
+        scores += (rate * leaves)[nodes]
     return {"classes": classes.tolist(), "trees": trees}
 
 
@@ -59,26 +59,37 @@ def _scores(tree: dict, features: np.ndarray) -> np.ndarray:
 
 def _grow(
     bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The feature and last left bin of the best splits, and each leaf's mean residual."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The best splits' features and last left bins, the leaves' mean residuals, each row's leaf.
+
+    A node that passes all its rows to one child passes on its split too, so only the children of
+    real divisions are searched.
+    """
     rows, nodes = np.arange(len(bins)), np.zeros(len(bins), dtype=np.int64)
     terms = np.vstack([weights, weights * residuals.T])
+    best, is_new, splits = np.zeros(1, dtype=np.int64), np.ones(1, dtype=bool), []
+    for level in range(depth):
+        if is_new.any():
+            own, slots = np.flatnonzero(is_new[nodes]), is_new.cumsum() - 1
+            best[is_new] = _best_splits(bins[own], terms.take(own, axis=1), slots[nodes[own]])
+        splits.append(best)
+        feature, last_bin = np.divmod(best, _BINS - 1)
+        nodes = 2 * nodes + (bins.take(rows * bins.shape[1] + feature[nodes]) > last_bin[nodes])
+        is_filled = np.bincount(nodes, minlength=2 << level) > 0
+        best, is_new = best.repeat(2) * is_filled, (is_filled[::2] & is_filled[1::2]).repeat(2)
+    sums = np.array([np.bincount(nodes, term, 1 << depth) for term in terms])
+    return *np.divmod(np.concatenate(splits), _BINS - 1), (sums[1:] / (sums[0] + 1)).T, nodes
 
-    def tally(slots: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(slots, term, size) for term in terms])
+
+def _best_splits(bins: np.ndarray, terms: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For nodes numbered without gaps, the place of the best split among those of all features."""
 
     def explained(sums: np.ndarray) -> np.ndarray:
         return (sums[1:] ** 2).sum(axis=0) / (sums[0] + 1)
 
-    split_features, split_bins = [], []
-    for level in range(depth):
-        width = 1 << level
-        histograms = [tally(nodes * _BINS + column, width * _BINS) for column in bins.T]
-        below = np.stack([h.reshape(-1, width, _BINS) for h in histograms], axis=2).cumsum(axis=3)
-        gains = (explained(below) + explained(below[..., -1:] - below))[..., :-1]
-        feature, last_bin = np.divmod(gains.reshape(width, -1).argmax(axis=1), _BINS - 1)
-        split_features.append(feature)
-        split_bins.append(last_bin)
-        nodes = 2 * nodes + (bins[rows, feature[nodes]] > last_bin[nodes])
-    sums = tally(nodes, 1 << depth)
-    return np.concatenate(split_features), np.concatenate(split_bins), (sums[1:] / (sums[0] + 1)).T
+    n_nodes, width = nodes.max() + 1, bins.shape[1]
+    slots = ((nodes * width + np.arange(width)[:, None]) * _BINS + bins.T).ravel()
+    sums = [np.bincount(slots, term, n_nodes * width * _BINS) for term in np.tile(terms, width)]
+    below = np.reshape(sums, (-1, n_nodes, width, _BINS)).cumsum(axis=3)
+    gains = (explained(below) + explained(below[..., -1:] - below))[..., :-1]
+    return gains.reshape(n_nodes, -1).argmax(axis=1)

@@ -316,3 +316,12 @@ def test_the_forecast_scores_only_its_hold_out(spark, odd_data, monkeypatch):
     )
     rows = forecasting.forecast_next_movement(spark, odd_data, rounds=1)
     assert sizes == [rows.where("is_test").count()]
+
+
+def test_small_trees_search_no_node_twice(monkeypatch):
+    points, searches, search = np.arange(200.0)[:, None], [], small_trees._best_splits
+    labels = (points[:, 0] >= 80).astype(int)
+    monkeypatch.setattr(small_trees, "_best_splits", lambda *of: searches.append(1) or search(*of))
+    model = small_trees.fit(points, labels, np.ones(200), depth=5, rate=0.1, rounds=10)
+    assert (small_trees.predict(**model, features=points) == labels).all()
+    assert len(searches) == 2 * 10
