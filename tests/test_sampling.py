@@ -139,3 +139,10 @@ def test_tiny_classes_grow_repeatably_and_a_single_example_stays_alone(spark, gr
     assert balanced.query("label == 2")["id"].value_counts().tolist() == [70, 70]
     group_limit(20)
     assert_same_rows(oversample(rows.repartition(3), ["id"], ["x"]), balanced)
+
+
+def test_the_tree_ranks_only_a_few_points_for_each_query(monkeypatch):
+    points, ranked, lexsort = np.random.default_rng(0).normal(size=(5000, 3)), [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: ranked.append(len(keys[0])) or lexsort(keys))
+    assert len(kdtree.nearest(points, points, 6, np.full(5000, np.inf))[0]) == 6 * 5000
+    assert sum(ranked) < 20 * 5000
