@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridtide.operators import kdtree
-from gridtide.operators import kdtree, neighbours
+from gridtide.operators import kdtree, neighbours, oversampling
 from gridtide.operators.oversampling import oversample
 from gridtide.operators.sampling import split_stratified, with_permuted
 from gridtide.plans.movement.balancing import oversample_movement_classes, same_class_neighbours
@@ -146,3 +146,15 @@ def test_the_tree_ranks_only_a_few_points_for_each_query(monkeypatch):
     monkeypatch.setattr(np, "lexsort", lambda keys: ranked.append(len(keys[0])) or lexsort(keys))
     assert len(kdtree.nearest(points, points, 6, np.full(5000, np.inf))[0]) == 6 * 5000
     assert sum(ranked) < 20 * 5000
+
+
+def test_oversampling_passes_on_only_the_neighbours_that_it_uses(spark, monkeypatch):
+    found = []
+
+    def watched(*arguments, **options):
+        found.append(neighbours.nearest_in_class(*arguments, **options))
+        return found[0]
+
+    monkeypatch.setattr(oversampling, "nearest_in_class", watched)
+    assert oversample(classes_of(spark, 120, 100), ["id"], ["x"]).count() == 240
+    assert found[0].count() == 20
