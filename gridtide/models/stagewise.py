@@ -7,7 +7,7 @@ stored scores cut the lineage, and the last note tells a restart where to go on.
 
 import logging
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ from gridtide.models.boosting import (
     leaf_share,
     score_name,
 )
+from gridtide.models.growing import ScoredCells
+from gridtide.models.saved_trees import saved_tree
 from gridtide.session import concurrently
 from gridtide.sources.outputs import OutputFolder
 
@@ -65,25 +67,16 @@ class StagewiseBooster:
         """Fit, store and evaluate the next round."""
         cells = self.out.load(f"{_folder(len(self.curve) - 1)}/cells")
         fitting = cells.where(~F.col(IS_VALIDATION))
-        max_bins = self._binning().max_bins
-
-        def fit_class(label: int) -> DecisionTreeRegressionModel:
-            learner = DecisionTreeRegressor(
-                featuresCol=BINS,
-                weightCol=WEIGHT,
-                predictionCol=_STEP,
-                maxDepth=settings.depth,
-                maxBins=max_bins,
-                minWeightFractionPerNode=leaf_share(settings, self.curve[0]["n_train"]),
-                seed=0,
-            )
-            tree = learner.fit(
-                fitting.withColumn("label", indicator(label) - F.col(score_name(label)))
-            )
-            tree.write().overwrite().save(self._tree_path(len(self.curve), label))
-            return tree
-
-        trees = concurrently(self.out.spark, fit_class, LABELS)
+        share = leaf_share(settings, self.curve[0]["n_train"])
+        with ScoredCells.of(fitting, self._binning().max_bins, _scores()) as scored:
+            grown = scored.grow(lambda is_own, scores: is_own - scores, settings.depth, share)
+
+        def store_class(label: int) -> DecisionTreeRegressionModel:
+            folder = OutputFolder(self.out.spark, self._tree_path(len(self.curve), label))
+            params = {"predictionCol": _STEP, "maxDepth": settings.depth}
+            return saved_tree(folder, grown[label], params)
+
+        trees = concurrently(self.out.spark, store_class, LABELS)
         self._record(_advance(cells, trees, settings.rate), settings.rate)
 
     def predict(self, rows: DataFrame) -> DataFrame:
