@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.arithmetic import total
 from gridtide.functions.movement import LABELS
-from gridtide.models.binning import BINS, CLASS, WEIGHT, Binning
+from gridtide.models.binning import BIN_NUMBERS, CLASS, WEIGHT, Binning
 from gridtide.models.boosting import (
     IS_VALIDATION,
     BoosterSettings,
@@ -23,7 +23,7 @@ from gridtide.models.boosting import (
     leaf_share,
     score_name,
 )
-from gridtide.models.growing import ScoredCells
+from gridtide.models.growing import ScoredCells, TreeLimits
 from gridtide.models.saved_trees import saved_tree
 from gridtide.session import concurrently
 from gridtide.sources.outputs import OutputFolder
@@ -55,7 +55,7 @@ class StagewiseBooster:
         """Store the cells of the examples as the starting point, numbered 0."""
         self.out.write_note("bins", binning.edges)
         with binning.cells(examples, target, **{IS_VALIDATION: is_validation}) as cells:
-            self._record(_with_even_scores(cells), rate=0.0)
+            self._record(_with_even_scores(cells.drop(BIN_NUMBERS)), rate=0.0)
 
     def has_stalled(self, stopping: EarlyStopping) -> bool:
         """Whether to stop. Without examples to learn from or validate on, nothing is gained."""
@@ -67,14 +67,15 @@ class StagewiseBooster:
         """Fit, store and evaluate the next round."""
         cells = self.out.load(f"{_folder(len(self.curve) - 1)}/cells")
         fitting = cells.where(~F.col(IS_VALIDATION))
-        share = leaf_share(settings, self.curve[0]["n_train"])
-        with ScoredCells.of(fitting, self._binning().max_bins, _scores()) as scored:
-            grown = scored.grow(lambda is_own, scores: is_own - scores, settings.depth, share)
+        limits = TreeLimits(settings.depth, leaf_share(settings, self.curve[0]["n_train"]))
+        wanted, n_bins = {(0, label): limits for label in LABELS}, self._binning().max_bins
+        with ScoredCells.of(fitting, n_bins, _scores(), [F.lit(True)], gather=False) as scored:
+            grown = scored.grow(lambda is_own, scores: is_own - scores, wanted)
 
         def store_class(label: int) -> DecisionTreeRegressionModel:
             folder = OutputFolder(self.out.spark, self._tree_path(len(self.curve), label))
             params = {"predictionCol": _STEP, "maxDepth": settings.depth}
-            return saved_tree(folder, grown[label], params)
+            return saved_tree(folder, grown[0, label], params)
 
         trees = concurrently(self.out.spark, store_class, LABELS)
         self._record(_advance(cells, trees, settings.rate), settings.rate)
