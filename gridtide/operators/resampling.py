@@ -30,12 +30,14 @@ def resample(
     aggregates: Sequence[Column],
     grains: Sequence[str] = GRAINS,
     times: DataFrame | None = None,
+    store_holes: bool = False,
 ) -> DataFrame:
     """One row per key, ``grain`` and ``period`` from the key's first period to its last.
 
     Every grain aggregates the input rows themselves, in one pass. Empty periods hold nulls. They
     are found from ``times``, a cheap table with the same keys and times as ``rows``; without one,
-    the aggregates are stored and serve as such.
+    the aggregates are stored and serve as such. For a result that is read several times,
+    ``store_holes`` has the empty periods searched only once.
     """
     labels = [
         F.struct(F.lit(grain).alias("grain"), period_label(F.col(time), grain).alias("period"))
@@ -50,6 +52,8 @@ def resample(
         periods = materialize(periods)
     present = periods if times is None else labelled(times)
     absent = holes(present, [*keys, "grain"], "period", choose(F.col("grain"), GRAIN_SECONDS))
+    if store_holes:
+        absent = materialize(absent)
     return periods.unionByName(absent, allowMissingColumns=True)
 
 

@@ -70,18 +70,18 @@ def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_
 
 def basket_periods(catalog: Catalog, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The mean price of each basket zone per area and period, on a grid without holes."""
-    prices = catalog.typed("day_ahead_prices", BASKET_ZONES)
-    return resample(prices, ["area_id"], "start_ts", means_of(BASKET_ZONES), grains)
+    prices, means = catalog.typed("day_ahead_prices", BASKET_ZONES), means_of(BASKET_ZONES)
+    return resample(prices, ["area_id"], "start_ts", means, grains, store_holes=True)
 
 
 def hourly_examples(catalog: Catalog) -> DataFrame:
     """The hourly examples of the price dataset."""
-    return examples_of(basket_periods(catalog, ["hour"])).drop("grain")
+    return examples_of(basket_periods(catalog, ["hour"]), ["hour"]).drop("grain")
 
 
-def examples_of(periods: DataFrame) -> DataFrame:
+def examples_of(periods: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The key, `FEATURES` and ``label`` of every period on a grid of basket zone prices."""
-    return featured_series(periods).rows().select(*PERIOD_KEY, *FEATURES, "label")
+    return featured_series(periods, grains=grains).rows().select(*PERIOD_KEY, *FEATURES, "label")
 
 
 def labelled_series(
@@ -100,12 +100,17 @@ def labelled_series(
     )
 
 
-def featured_series(periods: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Series:
-    """`labelled_series`, plus the `FEATURES`, which are 0 wherever they are undefined."""
+def featured_series(
+    periods: DataFrame, keys: Sequence[str] = SERIES_KEY, grains: Sequence[str] = GRAINS
+) -> Series:
+    """`labelled_series`, plus the `FEATURES`, which are 0 wherever they are undefined.
+
+    ``grains`` are those that occur in ``periods``; every row pays for the rolling frame of each.
+    """
 
     def features(window: WindowSpec) -> dict[str, Column]:
         basket = F.col("basket")
-        means = {name: full_rolling_mean(basket, window, n) for name, n in ROLLING_PERIODS.items()}
+        means = {name: full_rolling_mean(basket, window, ROLLING_PERIODS[name]) for name in grains}
         return {
             "rolling_mean": choose(F.col("grain"), means),
             "price_change": percent_change(F.col("known"), snap_to_zero(F.col("previous"))),

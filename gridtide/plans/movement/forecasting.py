@@ -103,7 +103,8 @@ def next_hour_examples(catalog: Catalog) -> DataFrame:
     def hour_before(window: WindowSpec) -> dict[str, Column]:
         return {"before": F.lag(F.struct(*own)).over(window)}
 
-    hours = featured_series(basket_periods(catalog, ["hour"])).framed(1, hour_before).rows()
+    series = featured_series(basket_periods(catalog, ["hour"]), grains=["hour"])
+    hours = series.framed(1, hour_before).rows()
     examples = hours.selectExpr("area_id", "before.*", "label AS target")
     return materialize(examples.dropna(subset="period"))
 

@@ -17,7 +17,7 @@ from gridtide.operators.columns import MissingColumnsError
 from gridtide.plans.market.finalize import finalize_market_tables
 from gridtide.plans.market.joining import join_market_tables
 from gridtide.plans.movement import classifying, forecasting, tuning
-from gridtide.plans.movement.examples import examples_of
+from gridtide.plans.movement.examples import examples_of, hourly_examples
 from gridtide.plans.prices.forecast import PriceModel, forecast_day_ahead_prices, price_examples
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.outputs import OutputFolder
@@ -325,3 +325,12 @@ def test_small_trees_search_no_node_twice(monkeypatch):
     model = small_trees.fit(points, labels, np.ones(200), depth=5, rate=0.1, rounds=10)
     assert (small_trees.predict(**model, features=points) == labels).all()
     assert len(searches) == 2 * 10
+
+
+def test_hours_need_no_other_frame_and_no_second_search_for_holes(spark, odd_data, capsys):
+    examples = hourly_examples(Catalog(spark, odd_data))
+    examples.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("avg(basket") == 1 and "collect_set" not in plan
+    expected = defined(odd_data, "model_features").query("grain == 'hour'").drop(columns="grain")
+    assert_same_rows(examples, expected)
