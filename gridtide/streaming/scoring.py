@@ -1,12 +1,12 @@
 """Classifying hourly price moves as prices arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.arithmetic import row_count
 from gridtide.functions.movement import BASKET_ZONES
 from gridtide.functions.names import as_doubles
-from gridtide.functions.periods import HOUR, hour_start, wall_time
+from gridtide.functions.periods import HOUR, hour_start, shifted, wall_time
 from gridtide.models.classifier import SINGLE, Classifier, lasting
 from gridtide.operators.resampling import fill_grid, means_of
 from gridtide.plans.movement.classifying import SCORING_START
@@ -15,8 +15,9 @@ from gridtide.plans.movement.examples import (
     FEATURE_BINS,
     FEATURES,
     ROLLING_PERIODS,
+    basket_periods,
+    examples_of,
     featured_series,
-    hourly_examples,
 )
 from gridtide.sources.catalog import Catalog
 from gridtide.sources.keyed_table import KeyedTable
@@ -49,7 +50,9 @@ def stream_score_movements(
     out = OutputFolder(spark, output_dir)
     is_scored = F.col("period") >= wall_time(start)
     if model_dir is None and not Classifier.is_saved(spark, out.path("model")):
-        earlier = materialize(hourly_examples(Catalog(spark, data_dir)).where(~is_scored))
+        # Features only look back, so the earlier hours need none of the later ones.
+        known = basket_periods(Catalog(spark, data_dir), ["hour"]).where(~is_scored)
+        earlier = materialize(examples_of(known, ["hour"]))
         settings = lasting(SINGLE, rounds)
         trained = Classifier.train(earlier, EXAMPLE_KEY, FEATURE_BINS["hour"], settings=settings)
         trained.save(spark, out.path("model"))
@@ -65,7 +68,7 @@ def stream_score_movements(
         hours = materialize(nearby.join(blocks, BLOCK_KEY))
         # Only hours with a price count toward the reach, since a price is carried across the rest.
         index.record(batch, hours, counts=row_count(BASKET_ZONES) > 0)
-        predictions.upsert(batch, model.predict(_revised_examples(hours).where(is_scored)))
+        predictions.upsert(batch, model.predict(_revised_examples(hours, wall_time(start))))
 
     changed_means = (
         price_stream(out, data_dir, BASKET_ZONES, batches)
@@ -77,10 +80,22 @@ def stream_score_movements(
     return predictions.read()
 
 
-def _revised_examples(hours: DataFrame) -> DataFrame:
-    """The examples of each stretch, less the leading hours that were read only to fill frames."""
-    keys = ["area_id", "stretch"]
-    lead_ins = hours.where("NOT is_affected").groupBy(keys).agg(F.max("period").alias("lead_in"))
-    grid = fill_grid(hours, keys, "period", HOUR).withColumn("grain", F.lit("hour"))
-    examples = featured_series(grid, keys).rows().join(lead_ins, keys, "left")
-    return examples.where(F.col("lead_in").isNull() | (F.col("period") > F.col("lead_in")))
+def _revised_examples(hours: DataFrame, start: Column) -> DataFrame:
+    """The examples of each stretch from ``start`` on, less the hours read only to fill frames.
+
+    They depend on nothing earlier than the last price ahead of the frame that ends at ``start``.
+    """
+    keys, period = ["area_id", "stretch"], F.col("period")
+    is_ahead = period <= shifted(start, -ROLLING_PERIODS["hour"] * HOUR)
+    bounds = materialize(
+        hours.groupBy(keys).agg(
+            F.max(F.when(~F.col("is_affected"), period)).alias("lead_in"),
+            F.max(F.when(is_ahead & (row_count(BASKET_ZONES) > 0), period)).alias("first_needed"),
+            F.max(period >= start).alias("is_needed"),
+        )
+    ).where("is_needed")
+    needed = hours.join(bounds, keys).where(period >= F.coalesce("first_needed", period))
+    needed = materialize(needed.select(*keys, "period", *BASKET_ZONES))
+    grid = fill_grid(needed, keys, "period", HOUR).withColumn("grain", F.lit("hour"))
+    examples = featured_series(grid, keys, ["hour"]).rows().join(bounds, keys)
+    return examples.where((period >= start) & F.coalesce(period > F.col("lead_in"), F.lit(True)))

@@ -12,6 +12,7 @@ from gridtide.sources.catalog import ZONES
 from gridtide.sources.keyed_table import WITHDRAWN
 from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.quarantine import quarantine_table
+from gridtide.streaming import scoring
 from gridtide.streaming.exports import stream_refine_exports
 from gridtide.streaming.load import stream_hourly_load
 from gridtide.streaming.prices import stream_movement_alerts, stream_price_features
@@ -157,3 +158,15 @@ def test_streamed_scores_equal_batch_scores_after_a_stop(spark, odd_data, tmp_pa
     deliver(data_dir, 2, {300: 5, 1499: 400, 3300: 0, 5000: 9})
     revised = stream_score_movements(spark, data_dir, out, model_dir=model_dir)
     assert_same_rows(revised.drop("prediction"), scored_hours(data_dir))
+
+
+def test_a_stream_derives_no_features_that_it_cannot_need(spark, tmp_path, monkeypatch):
+    # Scoring starts at hour 264, within a gap across which the price of hour 199 is carried.
+    data_dir, sizes, featured = tmp_path / "data", [], scoring.featured_series
+    deliver(data_dir, 1, wavy_prices(range(400)) | dict.fromkeys(range(200, 270), "-"))
+    monkeypatch.setattr(
+        scoring, "featured_series", lambda *of: sizes.append(of[0].count()) or featured(*of)
+    )
+    scored = stream_score_movements(spark, data_dir, tmp_path / "out", rounds=1)
+    assert_same_rows(scored.drop("prediction"), scored_hours(data_dir))
+    assert sizes == [400 - 199]
