@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 from gridtide.operators.columns import require_any, require_columns
 from gridtide.operators.imputation import fill_and_scale
 from gridtide.plans.datasets.preparation import refined
-from gridtide.plans.market.finalize import FINALIZED_TABLE, store_finalized
-from gridtide.plans.market.joining import (
-    MARKET_DATASETS,
-    fan_out,
-    joinable,
-    market_sides,
-    rows_per_start,
-)
+from gridtide.plans.market.finalize import FINALIZED_TABLE, joined_starts, store_finalized
+from gridtide.plans.market.joining import MARKET_DATASETS, joinable, market_sides
 from gridtide.session import concurrently
 from gridtide.sources.catalog import INTERVAL_KEY, Catalog, measures_of
 from gridtide.sources.outputs import OutputFolder, from_records
@@ -89,8 +83,8 @@ class MarketLayers:
             return
         tables = {name: self._finished(f"transformed/{name}") for name in MARKET_DATASETS}
         sides = market_sides(joinable(tables))
-        stored = store_finalized(self.out, sides)
-        matched = rows_per_start(sides).where(fan_out() > 0)
+        matched = joined_starts(sides)
+        stored = store_finalized(self.out, sides, starts=matched)
         used = matched.agg(*[F.sum(name).alias(name) for name in tables]).fillna(0).first()
         read = {name: self._size(f"transformed/{name}") for name in tables}
         counts = {

@@ -12,7 +12,7 @@ import pytest
 from gridtide.operators.columns import MissingColumnsError
 from gridtide.plans.datasets.preparation import load_dataset_catalog
 from gridtide.plans.datasets.quality import UnreadableTimeError, strict_time_check
-from gridtide.plans.market import stages
+from gridtide.plans.market import joining, stages
 from gridtide.plans.market.features import PRICE_FEATURES, periods_by_joining, periods_by_weighting
 from gridtide.plans.market.finalize import finalize_market_tables
 from gridtide.plans.market.joining import (
@@ -172,3 +172,10 @@ def test_a_narrow_job_scans_few_columns_parses_once_and_shuffles_once(spark, sma
 def test_latest_rows_are_chosen_before_the_shuffle_too(spark, small_data):
     plan = plan_of(Catalog(spark, small_data).latest("day_ahead_prices", ["germany"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_stages_count_the_rows_of_each_start_once(spark, odd_data, monkeypatch):
+    counts, union_all = [], joining.union_all
+    monkeypatch.setattr(joining, "union_all", lambda sides: counts.append(1) or union_all(sides))
+    assert not stages.run_market_stages(spark, odd_data).isEmpty()
+    assert len(counts) == 1
