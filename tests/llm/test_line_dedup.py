@@ -213,3 +213,14 @@ def test_pairs_are_verified_exactly_at_every_length_and_in_any_script(spark):
     both = zip(lines[::2], lines[1::2])
     expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in both]
     assert values(found.orderBy("a"), "similar") == expected and len(set(expected)) == 2
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("abé", min_size=30), st.text("abc", min_size=30), st.integers(0, 60))
+def test_a_limited_edit_distance_is_exact_up_to_its_limit(one, other, limit):
+    found, expected = edit_distance(one, other, limit), levenshtein(one, other)
+    assert found == expected or limit < found < expected
+
+
+def test_unrelated_lines_are_given_up_soon_after_the_limit():
+    assert 200 < edit_distance("ab" * 500, "cd" * 500, 200) < 250
