@@ -4,10 +4,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridtide.llm import edit_bands
 from gridtide.llm.line_dedup import (
     _verified,
     are_similar,
@@ -17,7 +19,7 @@ from gridtide.llm.line_dedup import (
     remove_duplicate_lines,
     rewording_cost,
 )
-from gridtide.llm.line_pairs import close_under_seeds
+from gridtide.llm.line_pairs import close_under_seeds, opened_parcels, seed_parcels
 from gridtide.llm.pigeonhole import close_in_buckets
 from tests.llm.corpus import ALL_ROWS, bag, documents, edited, prose, roots, texts
 from tests.support import table, values
@@ -224,3 +226,44 @@ def test_a_limited_edit_distance_is_exact_up_to_its_limit(one, other, limit):
 
 def test_unrelated_lines_are_given_up_soon_after_the_limit():
     assert 200 < edit_distance("ab" * 500, "cd" * 500, 200) < 250
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.text("ab é", max_size=90), st.text("ab 𝔬", max_size=90)), max_size=8))
+def test_pairs_judged_together_are_exact_on_both_sides_of_their_limits(drawn):
+    pairs = [sorted(pair, key=len) for pair in drawn]
+    distances = np.array([levenshtein(*pair) for pair in pairs], int)
+    assert edit_bands.within_edits(pairs, distances).all()
+    assert not edit_bands.within_edits(pairs, distances - 1).any()
+
+
+def test_many_long_pairs_share_their_steps(monkeypatch):
+    draw, pairs, steps, number = random.Random(0), [], [], edit_bands._number
+    for seed in range(600):
+        # A made-up line, and a copy with typos that is shifted to either side.
+        line = prose(seed, 60 + seed // 10)
+        other = mistyped(line[seed % 40 :] + "x" * (seed % 50), len(line) // 10, draw)
+        pairs.append(sorted((line, other), key=len))
+    is_within = np.arange(len(pairs)) % 3 > 0
+    limits = np.array([edit_distance(*pair) for pair in pairs]) - ~is_within
+    monkeypatch.setattr(edit_bands, "_number", lambda bits: steps.append(1) or number(bits))
+    assert np.array_equal(edit_bands.within_edits(pairs, limits), is_within)
+    assert len(steps) < sum(len(shorter) for shorter, _ in pairs) / 50
+
+
+def test_shared_seeds_arrive_whole_in_one_row_per_batch_and_bucket():
+    chance = np.random.default_rng(0)
+    seeds, places = chance.integers(-9000, 9000, (1000, 24)), chance.integers(0, 99, (1000, 24))
+    own = np.rec.fromarrays([seeds, places], formats="<i8,<i4")
+    names = ["id", "group", "length", *(f"print_{n}" for n in range(4))]
+    lines = {name: np.arange(1000) * (n + 1) for n, name in enumerate(names)}
+    batch, found = pa.record_batch(lines | {"seeds": [row.tobytes() for row in own]}), []
+    for turn in range(3):
+        parcels = pa.Table.from_batches(seed_parcels([batch[:400], batch[400:]], turn, 5))
+        assert len(parcels) == 2 * 5
+        for lot in opened_parcels(parcels.sort_by("bucket").to_batches(3)):
+            assert all(np.array_equal(lot[name], lines[name][lot["id"]]) for name in names)
+            assert np.array_equal(np.lexsort((lot["at"], lot["seed"])), np.arange(len(lot["id"])))
+            found += zip(lot["seed"], lot["at"], lot["id"])
+    is_shared = np.bincount(seeds.ravel() + 9000)[seeds + 9000] > 1
+    assert sorted(found) == sorted(zip(seeds[is_shared], places[is_shared], is_shared.nonzero()[0]))
