@@ -1,6 +1,7 @@
 """Fuzzy line groups against verifying every pair of lines."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridtide.llm import edit_bands
+from gridtide.llm import edit_bands, simhash
+from gridtide.llm.batches import scramble
 from gridtide.llm.line_dedup import (
     _verified,
     are_similar,
@@ -267,3 +269,17 @@ def test_shared_seeds_arrive_whole_in_one_row_per_batch_and_bucket():
             found += zip(lot["seed"], lot["at"], lot["id"])
     is_shared = np.bincount(seeds.ravel() + 9000)[seeds + 9000] > 1
     assert sorted(found) == sorted(zip(seeds[is_shared], places[is_shared], is_shared.nonzero()[0]))
+
+
+def test_weighted_votes_are_summed_exactly_in_little_memory():
+    lengths = np.array([0, 768, 1, 767, 0, *[3] * 50, 20_000, 0])
+    hashes = scramble(np.arange(lengths.sum()), 0)
+    tracemalloc.start()
+    found = simhash.weighted_bits(hashes, lengths, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    rows = np.multiply.outer(hashes, scramble(np.arange(16), 2) | 1) >> 52
+    runs = np.split(rows, np.cumsum(lengths)[:-1])
+    sums = np.array([simhash._WEIGHTS.reshape(-1, 16)[run].sum(axis=0) for run in runs])
+    assert np.array_equal(found.ravel(), np.packbits(sums > 0).view(np.int64))
+    assert peak < 2_000_000
