@@ -46,16 +46,20 @@ def resample(
     they are shuffled by short stretches of time instead, which keeps neighbouring periods together
     and so makes the empty ones cheap to find.
     """
-    labels = [
-        F.struct(F.lit(grain).alias("grain"), period_label(F.col(time), grain).alias("period"))
-        for grain in grains
-    ]
+    labels = {grain: period_label(F.col(time), grain).alias("period") for grain in grains}
+    # The name of a single grain is added last, so no row takes it through a shuffle.
+    is_single = len(grains) == 1
+    if is_single:
+        series, label, step_seconds = list(keys), labels[grains[0]], GRAIN_SECONDS[grains[0]]
+    else:
+        named = [F.struct(F.lit(grain).alias("grain"), labels[grain]) for grain in grains]
+        series, label = [*keys, "grain"], F.inline(F.array(*named))
+        step_seconds = choose(F.col("grain"), GRAIN_SECONDS)
 
     def labelled(timed: DataFrame) -> DataFrame:
-        return timed.where(F.col(time).isNotNull()).select("*", F.inline(F.array(*labels)))
+        return timed.where(F.col(time).isNotNull()).select("*", label)
 
-    placed, series = labelled(rows), [*keys, "grain"]
-    step_seconds = choose(F.col("grain"), GRAIN_SECONDS)
+    placed = labelled(rows)
     if gather:
         word = F.floor(to_seconds(F.col("period")) / step_seconds / _WORD_STEPS)
         placed = placed.withColumn("_word", word).repartition(*series, "_word")
@@ -68,7 +72,11 @@ def resample(
     absent = holes(present, series, "period", step_seconds)
     if store_holes:
         absent = materialize(absent)
-    return periods.unionByName(absent, allowMissingColumns=True)
+    grid = periods.unionByName(absent, allowMissingColumns=True)
+    if not is_single:
+        return grid
+    names = list(map(quoted, grid.columns))
+    return grid.select(*names[: len(keys)], F.lit(grains[0]).alias("grain"), *names[len(keys) :])
 
 
 def fill_grid(

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtide.functions.periods import HOUR, from_seconds, to_seconds
+from gridtide.operators import resampling
 from gridtide.operators.resampling import means_of, resample
 from tests.support import table
 
@@ -19,3 +20,15 @@ def test_every_hour_comes_once_before_and_after_1970(spark, gather):
     found = grid.select("area", to_seconds(F.col("period")) / HOUR, "price").collect()
     expected = [(1, hour, 1.5 if hour in hours else None) for hour in range(-4100, 13_001)]
     assert sorted(map(tuple, found)) == [*expected, (2, 63, 5.0)]
+
+
+def test_a_single_grain_gives_the_same_rows_without_storing_its_name(spark, monkeypatch):
+    start = from_seconds(F.col("id") * F.col("id") * 50 * HOUR).alias("start")
+    rows = spark.range(8).select(F.expr("id % 2 AS area"), F.expr("id / 4 AS `a.price`"), start)
+    arguments, kept = (rows, ["area"], "start", means_of(["a.price"])), []
+    expected = resample(*arguments).where("grain = 'week'")
+    monkeypatch.setattr(resampling, "materialize", lambda own: kept.extend(own.columns) or own)
+    weeks = resample(*arguments, ["week"], store_holes=True)
+    assert weeks.dtypes == expected.dtypes
+    assert weeks.sort("area", "period").collect() == expected.sort("area", "period").collect()
+    assert "period" in kept and "grain" not in kept
