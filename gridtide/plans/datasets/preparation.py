@@ -13,16 +13,22 @@ from gridtide.operators.imputation import fill_and_scale, fill_with_medians
 from gridtide.operators.series import Series
 from gridtide.session import concurrently
 from gridtide.sources.catalog import DATASETS, Catalog, Measures, end_time, measures_of
-from gridtide.sources.outputs import OutputFolder, from_records
+from gridtide.sources.outputs import OutputFolder, RowCount, from_records
 from gridtide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def refined(catalog: Catalog, name: str, measures: Measures = None) -> DataFrame:
-    """A typed dataset without the rows that have neither a start nor an end."""
+def refined(
+    catalog: Catalog, name: str, measures: Measures = None, read: RowCount | None = None
+) -> DataFrame:
+    """A typed dataset without the rows that have neither a start nor an end.
+
+    ``read`` counts the rows before any is dropped.
+    """
     require_columns(catalog.raw(name), ["start_date", "end_date"], name)
-    return drop_empty_rows(catalog.typed(name, measures, end_ts=end_time()), ["start_ts", "end_ts"])
+    typed = catalog.typed(name, measures, end_ts=end_time())
+    return drop_empty_rows(read.attached_to(typed) if read else typed, ["start_ts", "end_ts"])
 
 
 def load_dataset_catalog(

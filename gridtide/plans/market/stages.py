@@ -16,7 +16,7 @@ from gridtide.plans.market.finalize import FINALIZED_TABLE, joined_starts, store
 from gridtide.plans.market.joining import MARKET_DATASETS, joinable, market_sides
 from gridtide.session import concurrently
 from gridtide.sources.catalog import INTERVAL_KEY, Catalog, measures_of
-from gridtide.sources.outputs import OutputFolder, from_records
+from gridtide.sources.outputs import OutputFolder, RowCount, from_records
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +65,9 @@ class MarketLayers:
         """Type a dataset and drop its rows without any time."""
         table = f"refined/{dataset}"
         if not self._progress(table):
-            stored = self.out.store(table, refined(self.catalog, dataset))
-            self._finish(table, _tally(self.catalog.raw(dataset).count(), stored.count()))
+            read = RowCount()
+            n_written = self._store(table, refined(self.catalog, dataset, read=read))
+            self._finish(table, _tally(read.total(), n_written))
 
     def transform(self, dataset: str) -> None:
         """Fill a refined dataset's gaps and scale its measures, area by area."""
@@ -74,8 +75,8 @@ class MarketLayers:
         if not self._progress(table):
             rows = self._finished(f"refined/{dataset}")
             measures = require_any(measures_of(rows), f"{dataset} measure")
-            stored = self.out.store(table, fill_and_scale(rows, ["area_id"], measures))
-            self._finish(table, _tally(self._size(f"refined/{dataset}"), stored.count()))
+            n_written = self._store(table, fill_and_scale(rows, ["area_id"], measures))
+            self._finish(table, _tally(self._size(f"refined/{dataset}"), n_written))
 
     def finalize(self) -> None:
         """Join the transformed datasets and store the hourly, daily and weekly tables."""
@@ -103,6 +104,12 @@ class MarketLayers:
         periods = reader.parquet(self.out.path(FINALIZED_TABLE))
         return periods.where(F.col("grain") == "day").drop("grain")
 
+    def _store(self, table: str, rows: DataFrame) -> int:
+        """Store a layer's table and return how many rows it has."""
+        written = RowCount()
+        self.out.store(table, written.attached_to(rows))
+        return written.total()
+
     def _progress(self, table: str) -> dict | None:
         return self.out.read_note(f"progress/{table}")
 

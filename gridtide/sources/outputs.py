@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +52,24 @@ class OutputFolder:
         return filesystem.read_note(self.spark, self.path(f"{name}.json"))
 
 
+class RowCount:
+    """Counts rows on their way into a stored table, which spares them a scan of their own.
+
+    No shuffle may lie between the count and the write, or a retried stage would count twice.
+    """
+
+    def __init__(self):
+        self._observation = Observation()
+
+    def attached_to(self, rows: DataFrame) -> DataFrame:
+        """The same rows, counted when they are computed."""
+        return rows.observe(self._observation, F.count("*").alias("n_rows"))
+
+    def total(self) -> int:
+        """The number of rows. To be asked only after they have been written."""
+        return self._observation.get["n_rows"]
+
+
 def from_records(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """A few report rows as a DataFrame. Going through Arrow starts no Python workers."""
     fields = StructType.fromDDL(schema)

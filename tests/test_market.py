@@ -32,9 +32,10 @@ from gridtide.plans.prices.history import forward_fill_prices
 from gridtide.plans.studies import correlations, flows
 from gridtide.plans.studies.price_patterns import study_price_trends
 from gridtide.sources.catalog import DATASETS, ZONES, Catalog
+from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.scratch import materialize
 from tests import odd_market
-from tests.support import assert_same_rows, defined, frame, plan_of
+from tests.support import assert_same_rows, defined, frame, jobs_run, plan_of
 
 
 def without(folder, dataset, *columns):
@@ -179,3 +180,42 @@ def test_stages_count_the_rows_of_each_start_once(spark, odd_data, monkeypatch):
     monkeypatch.setattr(joining, "union_all", lambda sides: counts.append(1) or union_all(sides))
     assert not stages.run_market_stages(spark, odd_data).isEmpty()
     assert len(counts) == 1
+
+
+def test_stages_count_their_rows_without_another_scan(spark, odd_data, tmp_path, monkeypatch):
+    with jobs_run(spark) as jobs:
+        stages.run_market_stages(spark, odd_data, tmp_path, stage="refine")
+    # One job finds a dataset's schema and one writes its table.
+    assert len(jobs) == 2 * len(MARKET_DATASETS)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("scanned to count"))
+    stages.run_market_stages(spark, odd_data, tmp_path, stage="transform")
+
+
+def test_stages_record_repeated_timeless_and_absent_rows(spark, tmp_path):
+    prices = odd_market.tables()["day_ahead_prices"].slice(0, 4)
+    # Made-up times, of which only the last two rows have none that can be read.
+    times = {
+        "start_date": ["2024-01-01", None, "soon", None],
+        "end_date": [None, "2024-01-02", "later", None],
+    }
+    for name, cells in times.items():
+        prices = prices.set_column(prices.column_names.index(name), name, pa.array(cells))
+    tables = {
+        "day_ahead_prices": pa.concat_tables([prices] * 2),
+        "actual_consumption": odd_market.tables()["actual_consumption"].slice(0, 0),
+    }
+    out = OutputFolder(spark, tmp_path / "out")
+    layers = stages.MarketLayers(Catalog(spark, odd_market.write_tables(tmp_path, tables)), out)
+    for name in tables:
+        layers.refine(name)
+        layers.transform(name)
+    expected = {
+        "refined/day_ahead_prices": (8, 4, 4),
+        "transformed/day_ahead_prices": (4, 0, 4),
+        "refined/actual_consumption": (0, 0, 0),
+        "transformed/actual_consumption": (0, 0, 0),
+    }
+    for name, counts in expected.items():
+        note = out.read_note(f"progress/{name}")
+        assert (note["rows_read"], note["rows_dropped"], note["rows_written"]) == counts
+        assert out.load(name).count() == note["rows_written"]
