stream_hourly_load: store each batch in few files per month

Symptom: Half of the CPU went to the stages that wrote the hours table and read it back, in hundreds of tiny files.
Evidence: Spark turns adaptive execution off for a stream with state and then ignores the table's rebalance hint, so every state partition wrote a file for every month. Reading the result took 180 tasks.
Fix: While a batch is written, the stream's session takes the caller's adaptive setting. Months are gathered, and a large one is still split. State and checkpoints are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1008 -> 484 s, shuffle 0.14 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1526 -> 1083 s, shuffle 0.83 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.70 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 168 -> 235 MB; with hot keys, at 1 GB of input CPU 905 -> 489 s, shuffle 0.14 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -26,6 +26,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 # Queries of one session start in turn, since each briefly changes the session's settings.
 _starting = threading.Lock()
 
@@ -68,7 +69,12 @@ def paced_reader(spark: SparkSession, folder: str, batches: int) -> DataStreamRe
 
 def catch_up_into(stream: DataFrame, table: KeyedTable, output_mode: str = "append") -> None:
     """`catch_up` for a stream whose batches are already the rows to upsert."""
-    catch_up(stream, table, lambda rows, batch: table.upsert(batch, rows), output_mode)
+
+    def upsert(rows: DataFrame, batch: int) -> None:
+        with _planned_like(table.spark, rows.sparkSession):
+            table.upsert(batch, rows)
+
+    catch_up(stream, table, upsert, output_mode)
 
 
 def catch_up(
@@ -100,6 +106,21 @@ def catch_up(
         query.stop()
 
 
+@contextmanager
+def _planned_like(spark: SparkSession, stream_session: SparkSession) -> Iterator[None]:
+    """Give a stream the adaptive execution of ``spark`` while an already planned batch is written.
+
+    Spark turns it off for a stream with state and then ignores the hint that gathers a table's
+    months, so that every state partition would write a small file for every month.
+    """
+    own = stream_session.conf.get(_ADAPTIVE)
+    stream_session.conf.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        stream_session.conf.set(_ADAPTIVE, own)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks, while a query takes its copy of them."""

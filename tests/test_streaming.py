@@ -71,6 +71,14 @@ def test_a_stream_stopped_within_a_batch_resumes(spark, odd_data, tmp_path, name
     assert not spark.streams.active
 
 
+def test_a_small_batch_of_hours_is_stored_as_one_file_a_month(spark, odd_data, tmp_path):
+    assert_same_rows(
+        stream_hourly_load(spark, odd_data, tmp_path), defined(odd_data, "stream_hourly_load")
+    )
+    months = (tmp_path / "hours").glob("load-*/stored_month=*")
+    assert {len(list(month.glob("*.parquet"))) for month in months} == {1}
+
+
 def test_rows_without_a_start_are_quarantined(spark, odd_data, tmp_path):
     stream_hourly_load(spark, odd_data, tmp_path)
     quarantined = quarantine_table(OutputFolder(spark, tmp_path)).read_appended()
