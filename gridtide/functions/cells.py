stream_hourly_load: parse only doubtful starts for the quarantine

Symptom: Every start was parsed twice, once for the hours and once to find the few rows that have none.
Evidence: The quarantine's three batches took 6.9 of 32.1 JVM CPU seconds to write 1,986 of 1,042,030 rows.
Fix: One pattern first passes over the times that are valid in any month. All other cells, nulls included, still go to the full parser, so the same rows are set aside.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1008 -> 484 s, shuffle 0.14 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1526 -> 1083 s, shuffle 0.83 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.70 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 168 -> 235 MB; with hot keys, at 1 GB of input CPU 905 -> 489 s, shuffle 0.14 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -22,6 +22,16 @@ _SPELLED_TIME = rf"(?i)^ *[a-z]{{3}} \d\d?, {_YEAR}(?: (?:0?[1-9]|1[0-2]):[0-5]\
 _ISO_TIME = rf"^ *{_YEAR}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *\z"
 _NON_FINITE = r"(?i)^ *[+-]?(?:nan|inf|infinity) *\z"
 
+# Accepted times that need no calendar to be valid, since every month has 28 days.
+_SURE_YEAR = r"(?:19|2\d)\d\d"
+_SURE_SPELLED_TIME = (
+    r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (?:1\d|2[0-8]|0?[1-9]), "
+    rf"{_SURE_YEAR}(?: (?:0?[1-9]|1[0-2]):[0-5]\d [AP]M)?"
+)
+_SURE_ISO_TIME = (
+    rf"{_SURE_YEAR}-(?:0[1-9]|1[0-2])-(?:1\d|2[0-8]|0[1-9])(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
+)
+
 # A number written with fewer characters than this cannot overflow a double.
 _OVERFLOW_LENGTH = 309
 
@@ -88,6 +98,11 @@ def parse_time_strictly(name: str) -> Column:
     return F.when(cell.isNotNull(), F.coalesce(parse_time(name), failure))
 
 
+def is_surely_time(cell: Column) -> Column:
+    """A cheap test that most readable times pass, and no cell that `parse_time` cannot read."""
+    return cell.isNotNull() & cell.rlike(rf"^(?:{_SURE_SPELLED_TIME}|{_SURE_ISO_TIME})\z")
+
+
 def is_gap(cell: Column) -> Column:
     """Whether a cell is null or holds only the publisher's mark for a missing value."""
     return cell.isNull() | (F.trim(cell) == MISSING_MARK)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.cells import is_surely_time
 from gridtide.functions.periods import hour_start
 from gridtide.session import concurrently
 from gridtide.sources.catalog import INTERVAL_KEY, has_start, type_cells
@@ -48,7 +49,9 @@ def stream_hourly_load(
             F.avg("residual_load").alias("mean_residual"),
         )
     )
-    startless = type_cells(raw, [], start_text=start_text()).where(~has_start())
+    # The hours have every start parsed already; here only those that might fail are.
+    doubtful = raw.where(~is_surely_time(start_text()))
+    startless = type_cells(doubtful, [], start_text=start_text()).where(~has_start())
     streams = [(changed_hours, hours, "update"), (startless, quarantine, "append")]
     concurrently(spark, lambda stream: catch_up_into(*stream), streams)
     return hours.read()

@@ -1,6 +1,8 @@
 """Column expressions against hand-worked cases."""
 
+from calendar import month_abbr
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -34,6 +36,24 @@ def test_numbers(spark):
     check_cells(spark, cells.parse_number("cell"), readable | dict.fromkeys(unreadable))
 
 
+def test_what_is_surely_a_time_can_be_parsed(spark):
+    # Made-up cells: every month and day, real or not, with clocks at and beyond their bounds.
+    days = list(product(["0000", "1582", "1900", "2023", "2024", "2999"], range(14), range(33)))
+    months = ["jan", *month_abbr[1:], "Foo"]
+    clocks = ["", " 0:30 AM", " 01:00 AM", " 12:59 PM", " 13:00 PM", " 1:60 AM", " 1:00", "\n"]
+    texts = [
+        f"{months[m]} {d:0{width}}, {y}{clock}"
+        for (y, m, d), clock, width in product(days, clocks, (1, 2))
+    ]
+    clocks = ["", " 00:00:00", " 23:59:59", " 24:00:00", " 02:60:00", " 02:30:60", " 02:30", "\n"]
+    texts += [f"{y}-{m:02}-{d:02}{clock}" for (y, m, d), clock in product(days, clocks)]
+    is_sure = cells.is_surely_time(F.col("cell"))
+    sure = table(spark, "cell STRING", *texts).where(is_sure)
+    assert not values(sure.where(cells.parse_time("cell").isNull()))
+    usual = ["Feb 3, 2024 1:15 PM", "Feb 3, 2024", "2024-02-03 13:15:00", "2024-02-03"]
+    check_cells(spark, is_sure, dict.fromkeys(usual, True) | dict.fromkeys([None, "", "-"], False))
+
+
 def test_other_number_formats(spark):
     commas = {"12,5": 12.5, "-1,250": -1.25, "3": 3.0, "12.5": None, "1,": None}
     check_cells(spark, cells.parse_number("cell", cells.NumberFormat(",", None)), commas)

@@ -1,5 +1,6 @@
 """Streams that are stopped, resumed, and fed late rows."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -12,12 +13,13 @@ from gridtide.sources.catalog import ZONES
 from gridtide.sources.keyed_table import WITHDRAWN
 from gridtide.sources.outputs import OutputFolder
 from gridtide.sources.quarantine import quarantine_table
-from gridtide.streaming import scoring
+from gridtide.streaming import load, scoring
 from gridtide.streaming.exports import stream_refine_exports
 from gridtide.streaming.load import stream_hourly_load
 from gridtide.streaming.prices import stream_movement_alerts, stream_price_features
 from gridtide.streaming.runner import MAX_BATCH_BYTES
 from gridtide.streaming.scoring import stream_score_movements
+from tests import odd_market
 from tests.support import assert_same_rows, defined, stopped_before, values
 
 FIRST_HOUR = datetime(2024, 6, 20)
@@ -79,6 +81,28 @@ def test_a_small_batch_of_hours_is_stored_as_one_file_a_month(spark, odd_data, t
     assert {len(list(month.glob("*.parquet"))) for month in months} == {1}
 
 
+def test_the_quarantine_parses_only_doubtful_starts_and_misses_none(spark, tmp_path, monkeypatch):
+    # Made-up starts. Every row is delivered twice under the same id.
+    readable = ["Feb 3, 2024 1:15 PM", "2024-02-29", " feb 3, 2024 "]
+    unreadable = [None, "", "Feb 29, 2023", "2024-04-31 00:00:00", "2024-02-03\n"]
+    starts = pa.array(readable + unreadable)
+    rows = odd_market.tables()["actual_consumption"].slice(0, len(starts))
+    rows = rows.set_column(rows.column_names.index("start_date"), "start_date", starts)
+    data = odd_market.write_tables(tmp_path, {"actual_consumption": pa.concat_tables([rows] * 2)})
+    filters, type_cells = [], load.type_cells
+
+    def recorded(raw, *measures, **derived):
+        filters.append(raw._jdf.queryExecution().analyzed().toString().count("RLIKE"))
+        return type_cells(raw, *measures, **derived)
+
+    monkeypatch.setattr(load, "type_cells", recorded)
+    hours = stream_hourly_load(spark, data, tmp_path / "out")
+    quarantined = quarantine_table(OutputFolder(spark, tmp_path / "out")).read_appended()
+    assert Counter(values(quarantined, "start_text")) == Counter(unreadable * 2)
+    assert sum(values(hours, "n_rows")) == 2 * len(readable)
+    assert filters == [0, 1]
+
+
 def test_rows_without_a_start_are_quarantined(spark, odd_data, tmp_path):
     stream_hourly_load(spark, odd_data, tmp_path)
     quarantined = quarantine_table(OutputFolder(spark, tmp_path)).read_appended()
