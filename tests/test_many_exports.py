@@ -1,11 +1,13 @@
 """What listing, reading and writing exports costs when they are many or long."""
 
+import re
+
 from gridtide.operators import groups
 from gridtide.plans.exports import refine_large_export, transform, transform_large_export
 from gridtide.sources import filesystem
 from gridtide.sources.deliveries import read_delivery
 from gridtide.sources.named_files import write_files
-from tests.support import jobs_run, values
+from tests.support import jobs_run, plan_of, values
 
 
 def test_many_small_files_cost_neither_a_task_nor_a_jvm_call_each(spark, tmp_path, monkeypatch):
@@ -45,6 +47,29 @@ def test_a_large_export_is_sorted_in_tasks_of_bounded_size(spark, tmp_path, monk
     assert max(map(len, bodies)) <= 150
 
 
+def test_cells_are_read_again_only_for_the_kinds_needed(spark, tmp_path, monkeypatch):
+    # Made-up files: gaps, a repeated line, a word in the last line only, no lines, no bytes.
+    header = "Date,Price,Note,Blank\n"
+    texts = {"a": header + "2024-01-01,2,\n" * 2 + ",6,late\n", "b": header, "c": ""}
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(text)
+    reports, column_kinds = [], transform._column_kinds
+    monkeypatch.setattr(
+        transform, "_column_kinds", lambda *of: reports.append(column_kinds(*of)) or reports[0]
+    )
+    cells = transform.transform_exports(spark, tmp_path / "in", tmp_path / "out")
+    assert re.search(r"PartitionFilters: \[[^\]]*\(kind#\d+ = text\)", plan_of(reports[0]))
+    assert re.search(r"PartitionFilters: \[[^\]]*NOT \(kind#\d+ = time\)", plan_of(cells))
+    assert sorted(values(cells, "column_no")) == [2, 2, 2, 3, 3, 3, 4, 4, 4]
+
+    stored = spark.read.parquet(str(tmp_path / "out/_tables/columns"))
+    kinds = values(stored.orderBy("file_name", "column_no"), "kind")
+    assert kinds == ["time", "numeric", "text", "numeric", "time", "numeric", "numeric", "numeric"]
+    lines = (tmp_path / "out" / "transformed_a.csv").read_text().splitlines()
+    assert lines[1:] == ["2024-01-01,0.0,late,", "2024-01-01,0.0,late,", ",1.0,late,"]
+
+
 def test_the_cells_of_a_large_export_are_not_regrouped_into_lines(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text('Date,Price,Note\n2024-01-01,2,"a,b"\n,-\n2024-01-03,6,c\n')
     sizes, regroup = [], transform._as_lines
